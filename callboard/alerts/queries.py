@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callboard.alerts import triggers
+from callboard.alerts import triggers, upkeep
 from callboard.alerts.outbox import Outbox
-from callboard.plans.queries import exported_board, polled_board
-from callboard.settings import EXPORTED_AT
+from callboard.plans.exported import exported_board, polled_board
+from callboard.settings import DEFAULTS, EXPORTED_AT, PollSettings
+from callboard.sources.snapshots import Snapshot
 from callboard.sources.storage import new_work_folder
 from callboard.sources.tables import TableFolder
 
@@ -19,14 +20,28 @@ def match_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers.match_triggers(*TableFolder(spark, data_dir).read_all("call_board", "alert_trigger"))
 
 
-def subscriber_alerts(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
+def subscriber_alerts(
+    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """After a poll, queue one alert per subscribed address and call for the newly met triggers."""
     rules = TableFolder(spark, data_dir).read_all("alert_trigger", "alert_subscription")
-    outbox = Outbox(spark, new_work_folder(spark, "outbox"))
-    return outbox.queue(clock, exported_board(spark, data_dir), polled_board(spark, data_dir, clock), *rules)
+    before = Snapshot(clock - settings.interval, exported_board(spark, data_dir))
+    after = Snapshot(clock, polled_board(spark, data_dir, clock, settings))
+    return Outbox(spark, new_work_folder(spark, "outbox"), settings).queue(before, after, *rules)
 
 
-def backtest_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each trigger would have matched over the whole archive."""
+def backtest_triggers(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """How often each trigger would have matched over the whole archive, to find silent and noisy ones."""
     tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event", "un_hi", "alert_trigger")
-    return triggers.backtest_triggers(*tables)
+    return upkeep.backtest_triggers(*tables, settings)
+
+
+def audit_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triggers that can never match, reach nobody, repeat another or no longer exist."""
+    return upkeep.audit_triggers(*TableFolder(spark, data_dir).read_all("alert_trigger", "alert_subscription"))
+
+
+def propose_location_triggers(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """The addresses that call day after day and that no location trigger watches yet."""
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event", "alert_trigger")
+    return upkeep.propose_location_triggers(*tables, min_days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -23,11 +24,6 @@ class NoiseRule:
     pattern: str
     marker: str = ""
 
-    def matches(self, column: str) -> Column:
-        """Whether the text matches; null for null text."""
-        found = F.rlike(column, F.lit(self.pattern))
-        return F.contains(column, F.lit(self.marker)) & found if self.marker else found
-
 
 # The standard noise patterns: upper-case labels, slashed codes, lookup trailers, rulers, flagged
 # ten-codes, licence lookups, banners, field-event notices and hold notices.
@@ -37,13 +33,25 @@ NOISE_RULES = (
     NoiseRule("N3", r"END OF (K)?DOR RESPONSE", marker="DOR RESPONSE"),
     NoiseRule("N4", r"-{3,}", marker="---"),
     NoiseRule("N5", r"10-[0-9]{2} \*{2,}", marker="**"),
-    NoiseRule("N6", r"LICENSE:", marker="LICENSE:"),
-    NoiseRule("N7", r"\*{3,}", marker="***"),
+    NoiseRule("N6", r"LICENSE:", marker=":"),
+    NoiseRule("N7", r"\*{3,}", marker="**"),
     NoiseRule("N8", r"Field Event", marker="Field Event"),
-    NoiseRule("N9", r"\*{2} Event held for [0-9]{2} minutes", marker="** Event held"),
+    NoiseRule("N9", r"\*{2} Event held for [0-9]{2} minutes", marker="**"),
 )
 
 
 def is_noise(column: str, rules: Iterable[NoiseRule] = NOISE_RULES) -> Column:
-    """Whether any of the rules matches the text."""
-    return reduce(operator.or_, (rule.matches(column) for rule in rules), F.lit(False))
+    """Whether any of the rules matches the text. Rules that share a marker look for it once."""
+    text, searches = F.col(column), defaultdict(list)
+    for rule in rules:
+        searches[rule.marker].append(text.rlike(rule.pattern))
+    guarded = (text.contains(marker) & reduce(operator.or_, found) for marker, found in searches.items())
+    return reduce(operator.or_, guarded, F.lit(False))
+
+
+def rule_hits(column: str, rules: Iterable[NoiseRule] = NOISE_RULES) -> Column:
+    """The ids of the rules that match the text, as an array in the order of the rules."""
+    rules = list(rules)
+    hits = F.array(*(F.when(is_noise(column, [rule]), rule.rule_id) for rule in rules))
+    found = F.array_except(hits.cast("array<string>"), F.expr("array(string(NULL))"))
+    return F.when(is_noise(column, rules), found).otherwise(F.array())

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.times import second_number, second_of, time_at
 
 STAMP_LENGTH = 14
 
-# Start and width of year, month, day, hour, minute and second.
-_FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
 # Spark would accept year 0 and second 60; neither is a real time.
 _DIGITS = "^(?!0000)[0-9]{12}[0-5][0-9]"
 
@@ -32,10 +30,23 @@ def from_stamp(stamp: str) -> datetime:
     return datetime.strptime(stamp[:STAMP_LENGTH], "%Y%m%d%H%M%S")
 
 
-def stamp_time(column: str) -> Column:
-    """The ``TIMESTAMP_NTZ`` in a stamp; null, never an error, if it is not readable."""
-    fields = ", ".join(f"try_cast(substr(`{column}`, {start}, {width}) AS INT)" for start, width in _FIELDS)
-    return F.expr(f"CASE WHEN `{column}` RLIKE '{_DIGITS}' THEN try_make_timestamp_ntz({fields}) END")
+def with_times(rows: DataFrame, **stamps: str) -> DataFrame:
+    """Add the ``TIMESTAMP_NTZ`` of each stamp column under a new name; null, never an error, if unreadable.
+
+    Catalyst copies a projected expression into every filter on its result. The times come out of
+    a one-row generator instead, so that a stamp is parsed once however often its time is tested.
+    """
+    numbers = {
+        f"_{name}": F.expr(f"bigint(if(`{stamp}` RLIKE '{_DIGITS}', substr(`{stamp}`, 1, {STAMP_LENGTH}), NULL))")
+        for name, stamp in stamps.items()
+    }
+    times = ", ".join(f"{_time_of_digits(number)} AS {name}" for name, number in zip(stamps, numbers))
+    return rows.withColumns(numbers).selectExpr(f"* EXCEPT ({', '.join(numbers)})", f"inline(array(struct({times})))")
+
+
+def _time_of_digits(number: str) -> str:
+    month_to_second = (f"{number} div {100**place} % 100" for place in reversed(range(5)))
+    return f"try_make_timestamp_ntz({number} div {100**5}, {', '.join(month_to_second)})"
 
 
 def format_stamp(time: Column) -> Column:
@@ -56,13 +67,13 @@ def is_expired(column: str, clock: datetime, retention: timedelta) -> Column:
     return F.col(column) < to_stamp(clock - retention)
 
 
-def last_cutoff(column: str) -> Column:
-    """The number of the latest second that, as a lookback cutoff, still lets a readable stamp in."""
-    return second_number(stamp_time(column)) - (F.length(column) == STAMP_LENGTH).cast("int")
+def last_cutoff(stamp: str, time: str) -> Column:
+    """The number of the latest second that, as a lookback cutoff, still lets a stamp with this time in."""
+    return second_number(time) - (F.length(stamp) == STAMP_LENGTH).cast("int")
 
 
-def last_cutoff_of_text(column: str) -> Column:
-    """:func:`last_cutoff` for any text; -1 if it is null or no cutoff lets it in.
+def last_cutoff_of_text(stamp: str) -> Column:
+    """:func:`last_cutoff` for a stamp without a time; -1 if it is null or no cutoff lets it in.
 
     An unreadable stamp still sorts somewhere among the cutoffs, and bisection finds the place.
     """
@@ -71,6 +82,6 @@ def last_cutoff_of_text(column: str) -> Column:
 
     def advance(found: Column, step: Column) -> Column:
         tried = F.least(found + step, F.lit(latest))
-        return F.when(format_stamp(time_at(tried)) < F.col(column), tried).otherwise(found)
+        return F.when(format_stamp(time_at(tried)) < F.col(stamp), tried).otherwise(found)
 
-    return F.coalesce(last_cutoff(column), F.aggregate(F.expr(f"array({steps})"), F.expr("-1L"), advance))
+    return F.aggregate(F.expr(f"array({steps})"), F.expr("-1L"), advance)

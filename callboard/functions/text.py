@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.schemas import ADDRESS_COLUMNS
-
 
-def empty_as_null(rows: DataFrame) -> DataFrame:
-    """Turn text of length zero into null, which is what it means in the dispatch database.
+def empty_as_null(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """All or the given columns, with text of length zero as null, which it means in the dispatch database.
 
     Apply filters first: one that sits above this projection no longer reaches the file scan.
     """
+    types = dict(rows.dtypes)
     return rows.selectExpr(
-        *(f"nullif(`{name}`, '') AS `{name}`" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes)
+        *(f"nullif(`{name}`, '') AS `{name}`" if types[name] == "string" else f"`{name}`" for name in columns or types)
     )
 
 
-def address() -> Column:
-    """A row's street address as a struct that ignores case and padding, with blank parts null.
-
-    Structs with nulls in the same places are equal, so the value serves as a join key.
-    """
-    return F.struct(*(F.expr(f"nullif(upper(trim({part})), '') AS {part}") for part in ADDRESS_COLUMNS))
+def address_part(column: str) -> Column:
+    """A part of a street address without padding and in upper case, null if blank."""
+    return F.expr(f"nullif(upper(trim(`{column}`)), '')")
 
 
 def mail_address(column: str) -> Column:
     """A mail address without padding and in lower case, null if blank."""
-    return F.nullif(F.lower(F.trim(column)), F.lit(""))
+    return F.expr(f"nullif(lower(trim(`{column}`)), '')")
 
 
 def line_shape(column: str) -> Column:

@@ -31,11 +31,20 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _units_since(origin: datetime, time: Column | str, unit: timedelta) -> Column:
-    elapsed = (F.col(time) if isinstance(time, str) else time) - time_literal(origin)
+    elapsed = _column(time) - time_literal(origin)
     return F.call_function("div", elapsed + interval(unit - MICROSECOND), interval(unit))
 
 
+def earlier(moment: datetime, span: timedelta) -> datetime:
+    """``moment - span``, stopping at the start of the calendar."""
+    return max(moment, datetime.min + span) - span
+
+
 def second_of(moment: datetime) -> int:
     """The second number of a Python time, fractions dropped."""
     return (moment - datetime.min) // SECOND
@@ -56,9 +65,9 @@ def time_at(second: Column) -> Column:
     return time_literal(datetime.min) + interval(SECOND) * second
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("bigint")
+    return (_column(end) - _column(start)).cast("bigint")
 
 
 def floor_to(second: Column, step: timedelta) -> Column:

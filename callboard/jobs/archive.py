@@ -14,14 +14,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import in_lookback, stamp_time
-from callboard.operators.joins import join_on
-from callboard.operators.rows import stack
+from callboard.concurrency import for_each
+from callboard.functions.stamps import in_lookback, with_times
+from callboard.operators.joins import broadcast_if_small, join_on
 from callboard.plans.records import call_records
 from callboard.run_log import logged
 from callboard.schemas import BOARD_COLUMNS, SOURCE_COLUMNS, schema_of
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import for_each, materialize
+from callboard.sources.storage import materialize
 from callboard.sources.tables import Sources, TableFolder
 
 
@@ -42,8 +42,9 @@ class Archive:
             return self.folder.replace_partitions(table, dated, "event_day")
 
         with logged("archiving the sources"):
-            first_day = F.min(stamp_time("ad_ts")).cast("date").alias("event_day")
-            days = materialize(sources.agency_event.groupBy("eid").agg(first_day))
+            calls = with_times(sources.agency_event.select("eid", "ad_ts"), created_at="ad_ts")
+            first_days = calls.groupBy("eid").agg(F.expr("date(min(created_at)) AS event_day"))
+            days = broadcast_if_small(materialize(first_days))
             return Sources(**for_each(self.folder.spark, SOURCE_COLUMNS, write))
 
     def read(self, days: Collection[date | None] | None = None) -> Sources:
@@ -56,7 +57,7 @@ class Archive:
             wanted = F.col("event_day").isin([day for day in days if day is not None])
             return rows.where(wanted | F.isnull("event_day") if None in days else wanted)
 
-        return Sources(**for_each(self.folder.spark, SOURCE_COLUMNS, read_table))
+        return Sources(*map(read_table, SOURCE_COLUMNS))
 
     def read_for_poll(self, clock: datetime, settings: PollSettings = DEFAULTS) -> Sources:
         """Only the days that hold a call inside a poll's lookbacks; the poll's result is the same."""
@@ -68,10 +69,8 @@ class Archive:
 
 def daily_counts(archived: Sources) -> DataFrame:
     """The rows and events that each table holds for each day."""
-    rows = stack(archived[table].select(F.lit(table).alias("src_table"), "event_day", "eid") for table in SOURCE_COLUMNS)
-    return rows.groupBy("src_table", "event_day").agg(
-        F.count("*").alias("row_count"), F.count_distinct("eid").alias("event_count")
-    )
+    per_day = archived.stacked("event_day", "eid").groupBy("src_table", "event_day")
+    return per_day.agg(F.count("*").alias("row_count"), F.count_distinct("eid").alias("event_count"))
 
 
 def backfill_call_records(sources: Sources, target: TableFolder, settings: PollSettings = DEFAULTS) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.concurrency import concurrently
 from callboard.functions.text import empty_as_null
-from callboard.operators.rows import listed, stack
+from callboard.operators.profile import profile_columns
+from callboard.operators.rows import stack
 from callboard.plans.calls import ACCEPTED, judge_versions
-from callboard.plans.feed import VERSION_KEYS, apply_versions, inapplicable_changes, unapplied_rows
+from callboard.plans.feed import VERSION_KEYS, apply_versions, changes_to, inapplicable_changes, new_changes
 from callboard.run_log import logged
-from callboard.schemas import CALL_COLUMNS, SOURCE_COLUMNS, TABLES, schema_of
+from callboard.schemas import SOURCE_COLUMNS, TABLES
 from callboard.sources.snapshots import VersionedTable
-from callboard.sources.storage import for_each, materialize
+from callboard.sources.storage import materialize
 from callboard.sources.tables import Sources, TableFolder, check_schema
 
 QUARANTINE = "quarantine"
@@ -21,56 +25,26 @@ QUARANTINE = "quarantine"
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """A table's declared columns, with empty text as null; fails if one is missing or mistyped."""
     check_schema(table, rows.schema, TABLES[table])
-    return empty_as_null(rows.select(*TABLES[table].names))
+    return empty_as_null(rows, TABLES[table].names)
 
 
 def conform_sources(sources: Sources, target: TableFolder) -> DataFrame:
     """Write the four conformed tables and report the state of each of their columns."""
     with logged("conforming the sources"):
-        conformed = {table: conform(sources[table], table) for table in SOURCE_COLUMNS}
-        for_each(target.spark, conformed, lambda table: target.write(table, conformed[table]))
-    return profile_columns({table: sources[table].select(*columns) for table, columns in SOURCE_COLUMNS.items()})
-
-
-def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Count the rows, empty texts, nulls and distinct values of every column, in one scan per table.
-
-    Values are counted before they are shuffled, so a frequent one travels once per partition.
-    """
-    cells = stack(_cells(rows).withColumn("src_table", F.lit(table)) for table, rows in tables.items())
-    values = cells.groupBy("src_table", "column_name", "is_text", "value").count()
-    every_column = (
-        listed(rows.sparkSession, "column_name", rows.columns).withColumn("src_table", F.lit(table))
-        for table, rows in tables.items()
-    )
-    return (
-        stack([values, *every_column])
-        .groupBy("src_table", "column_name")
-        .agg(
-            F.expr("zeroifnull(sum(count)) AS row_count"),
-            F.expr("zeroifnull(sum(count) FILTER (WHERE value = '')) AS emptied_count"),
-            F.expr("zeroifnull(sum(count) FILTER (WHERE value = '' OR value IS NULL)) AS null_count"),
-            F.expr("count_if(value != '') AS distinct_count"),
-            F.expr("max(length(value)) FILTER (WHERE is_text AND value != '') AS max_chars"),
-        )
+        target.write_all(**{table: conform(sources[table], table) for table in SOURCE_COLUMNS})
+    return stack(
+        profile_columns(sources[table].select(*columns)).select(F.lit(table).alias("src_table"), "*")
+        for table, columns in SOURCE_COLUMNS.items()
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    cells = ", ".join(
-        f"struct('{name}' AS column_name, {kind == 'string'} AS is_text, string(`{name}`) AS value)"
-        for name, kind in rows.dtypes
-    )
-    return rows.selectExpr(f"inline(array({cells}))")
-
-
 def validate_calls(agency_event: DataFrame, target: TableFolder) -> DataFrame:
     """Write one accepted row per call and quarantine the rest; return both with their verdicts."""
     with logged("validating the calls"):
-        judged = materialize(judge_versions(empty_as_null(agency_event.select(*CALL_COLUMNS))))
-        accepted = F.col("verdict") == ACCEPTED
-        parts = {"accepted_calls": judged.where(accepted), QUARANTINE: judged.where(~accepted)}
-        return stack(for_each(target.spark, parts, lambda name: target.write(name, parts[name])).values())
+        judged = materialize(judge_versions(agency_event))
+        is_accepted = F.col("verdict") == ACCEPTED
+        stored = target.write_all(accepted_calls=judged.where(is_accepted), quarantine=judged.where(~is_accepted))
+    return stack(stored.values())
 
 
 def apply_change_feed(originals: Sources, feed: DataFrame, target: TableFolder) -> Sources:
@@ -81,27 +55,27 @@ def apply_change_feed(originals: Sources, feed: DataFrame, target: TableFolder)
     Calls and locations are rewritten as a new version. The two logs are only appended to.
     """
 
-    def original(table: str) -> DataFrame:
-        return conform(originals[table], table).selectExpr("*", "bigint(NULL) AS change_id")
-
     def update(table: str) -> DataFrame:
-        if table == QUARANTINE:
-            return _extend_quarantine(target, inapplicable_changes(feed))
-        schema = schema_of(*SOURCE_COLUMNS[table], "change_id")
-        if table in VERSION_KEYS:
-            copy = VersionedTable(target.spark, f"{target.root}/{table}", schema)
-            stored = copy.current()
-            return copy.replace(apply_versions(original(table) if stored is None else stored, feed, table))
-        stored = target.read_as(table, schema) if target.has(table) else target.write(table, original(table))
-        return target.append(table, unapplied_rows(stored, feed, table))
+        original = conform(originals[table], table).selectExpr("*", "bigint(NULL) AS change_id")
+        if table not in VERSION_KEYS:
+            return _append_once(target, table, original, empty_as_null(changes_to(feed, table), original.columns))
+        copy = VersionedTable(target.spark, f"{target.root}/{table}", original.schema)
+        stored = copy.current()
+        return copy.replace(apply_versions(original if stored is None else stored, feed, table))
+
+    def set_aside() -> DataFrame:
+        changes = inapplicable_changes(feed)
+        return _append_once(target, QUARANTINE, changes.where("false"), changes)
 
     with logged("applying the change feed"):
-        stored_tables = for_each(target.spark, [*SOURCE_COLUMNS, QUARANTINE], update)
-    return Sources(*(stored_tables[table] for table in SOURCE_COLUMNS))
+        updates = {table: partial(update, table) for table in SOURCE_COLUMNS}
+        copies = concurrently(target.spark, **updates, quarantine=set_aside)
+    return Sources(*(copies[table] for table in SOURCE_COLUMNS))
 
 
-def _extend_quarantine(target: TableFolder, changes: DataFrame) -> DataFrame:
-    if not target.has(QUARANTINE):
-        return target.write(QUARANTINE, changes)
-    known = target.read_as(QUARANTINE, changes.schema).select("change_id")
-    return target.append(QUARANTINE, changes.join(known, "change_id", "left_anti"))
+def _append_once(target: TableFolder, name: str, initial: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the changes that a table does not hold yet; a new table starts with the ``initial`` rows."""
+    if not target.has(name):
+        return target.write(name, stack([initial, changes.distinct()]))
+    applied = target.read_as(name, changes.schema).where("change_id IS NOT NULL")
+    return target.append(name, new_changes(changes, applied))

@@ -16,10 +16,12 @@ from callboard.jobs import archive, ingest
 from callboard.jobs.board import StoredBoard
 from callboard.jobs.staging import StagingArea, stage_polls
 from callboard.operators.rows import stack
-from callboard.plans import board, feed, replay
-from callboard.plans.calls import rejected_versions
+from callboard.plans import board, feed
+from callboard.plans.collect import split_recent_calls
+from callboard.plans.exported import exported_board
 from callboard.plans.history import History
-from callboard.plans.queries import collect_calls, collect_comments, collect_unit_counts, exported_board
+from callboard.plans.queries import collect_comments, collect_unit_counts
+from callboard.reports import polls
 from callboard.schemas import BOARD_COLUMNS
 from callboard.settings import DEFAULTS, EXPORTED_AT, RECORDED_POLLS, PollSettings
 from callboard.sources.storage import new_work_folder
@@ -79,8 +81,8 @@ def poll_run_log(
     spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Log what every poll of a replay merged, inserted and evicted."""
-    history = History(TableFolder(spark, data_dir).read("change_feed"), schedule, settings)
-    return TableFolder.scratch(spark, "replay").write("poll_run_log", replay.poll_run_log(history))
+    history = History.of_feed(TableFolder(spark, data_dir).read("change_feed"), schedule, settings)
+    return TableFolder.scratch(spark, "replay").write("poll_run_log", polls.poll_run_log(history))
 
 
 def publish_board_snapshots(
@@ -106,17 +108,18 @@ def stage_and_reset(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Stage two successive polls, emptying the staging tables after each, and count what they held."""
-    area = StagingArea(TableFolder.scratch(spark, "staging"))
-    return stage_polls(TableFolder(spark, data_dir).sources(), area, [clock - settings.interval, clock], settings)
+    area = StagingArea(TableFolder.scratch(spark, "staging"), settings)
+    return stage_polls(TableFolder(spark, data_dir).sources(), area, [clock - settings.interval, clock])
 
 
 def merge_calls(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Upsert the recent calls into the board and quarantine the rejected ones."""
-    calls = collect_calls(spark, data_dir, clock, settings)
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event")
+    calls, rejected = split_recent_calls(*tables, clock, settings)
     target = TableFolder.scratch(spark, "merge")
-    target.write("quarantine", rejected_versions(calls))
+    target.write("quarantine", rejected)
     return target.write("call_board", board.merge_calls(exported_board(spark, data_dir), calls))
 
 

@@ -9,46 +9,58 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.concurrency import for_each
 from callboard.functions.times import time_literal
 from callboard.operators.rows import listed, no_rows, stack
-from callboard.plans.collect import STAGES, Collected, collect
+from callboard.plans.collect import collect_calls, collect_comments, collect_unit_counts
 from callboard.run_log import logged
 from callboard.schemas import CALL_KEY, DISPATCH_KEY, LOCATED_CALL_COLUMNS, schema_of
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import for_each, materialize
+from callboard.sources.storage import materialize
 from callboard.sources.tables import Sources, TableFolder
 
-STAGE_SCHEMAS = {
+STAGES = {
     "calls": schema_of(*LOCATED_CALL_COLUMNS),
     "comments": schema_of(*CALL_KEY, "comments"),
     "unit_counts": schema_of(*DISPATCH_KEY, "ad_ts", "unit_count"),
 }
 
+# What fills each stage, and the table that it reads beside the calls.
+_COLLECTORS = {
+    "calls": (collect_calls, "common_event"),
+    "comments": (collect_comments, "evcom"),
+    "unit_counts": (collect_unit_counts, "un_hi"),
+}
+
+Staged = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class StagingArea:
     """One stored table for each of a poll's three results."""
 
     folder: TableFolder
+    settings: PollSettings = DEFAULTS
 
-    def append(self, collected: Collected) -> Collected:
-        """Add a poll's results and return the tables as stored."""
-        return self._each(lambda stage: self.folder.append(stage, collected[stage]))
+    def append(self, sources: Sources, clock: datetime) -> Staged:
+        """Add what the poll at ``clock`` collects, and return the tables as stored."""
 
-    def reset(self) -> Collected:
-        """Empty the tables, leaving them readable with their schemas, and return them as stored."""
-        return self._each(lambda stage: self.folder.write(stage, no_rows(self.folder.spark, STAGE_SCHEMAS[stage])))
+        def fill(stage: str) -> DataFrame:
+            collector, table = _COLLECTORS[stage]
+            return self.folder.append(stage, collector(sources.agency_event, sources[table], clock, self.settings))
+
+        return for_each(self.folder.spark, STAGES, fill)
 
-    def _each(self, action: Callable[[str], DataFrame]) -> Collected:
-        return Collected(**for_each(self.folder.spark, STAGES, action))
+    def reset(self) -> Staged:
+        """Empty the tables, leaving them readable with their schemas, and return them as stored."""
+        return self.folder.write_all(**{stage: no_rows(self.folder.spark, schema) for stage, schema in STAGES.items()})
 
 
 def stage_polls(
     sources: Sources,
     area: StagingArea,
     clocks: Iterable[datetime],
-    settings: PollSettings = DEFAULTS,
-    consume: Callable[[datetime, Collected], None] | None = None,
+    consume: Callable[[datetime, Staged], None] | None = None,
 ) -> DataFrame:
     """For each clock in turn: stage the poll's results, hand them to ``consume``, and empty the tables.
 
@@ -59,7 +71,7 @@ def stage_polls(
     counts = []
     for clock in clocks:
         with logged(f"staging for the poll of {clock}"):
-            staged = area.append(collect(sources, clock, settings))
+            staged = area.append(sources, clock)
             counts.append(_count(staged, clock, "count(*) AS staged_rows", "count(DISTINCT eid) AS staged_events"))
             if consume:
                 consume(clock, staged)
@@ -69,7 +81,7 @@ def stage_polls(
     return stack(counts).groupBy("poll_at", "stage").agg(*sums)
 
 
-def _count(tables: Collected, clock: datetime, *measures: str) -> DataFrame:
+def _count(tables: Staged, clock: datetime, *measures: str) -> DataFrame:
     """Measure the tables now, before they change again. Every stage gets a row, even an empty one."""
     rows = stack(tables[stage].select("eid", F.lit(stage).alias("stage")) for stage in STAGES)
     counted = materialize(rows.groupBy("stage").agg(*map(F.expr, measures)))

@@ -1,4 +1,4 @@
-"""Suggest a call's type from its first usable lines."""
+"""Suggest a call's type from the usable lines of its first poll interval."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from callboard.learning.early_words import term_vector, with_early_terms
 from callboard.operators.rows import without_nulls
+from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import usable_lines
 from callboard.settings import DEFAULTS, PollSettings
 
 
-def described_calls(calls: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """The accepted calls that have an early usable line, with the terms of those lines."""
-    return with_early_terms(calls, usable_lines(evcom, settings)).where("size(terms) > 0")
+def described_calls(agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """The accepted calls that have an early usable line, with their ``tycod`` and the ``terms`` of those lines."""
+    calls = accepted_calls(agency_event, "tycod")
+    return with_early_terms(calls, usable_lines(evcom, settings), settings.interval).where("size(terms) > 0")
 
 
 def train(examples: DataFrame) -> PipelineModel:
@@ -25,7 +27,7 @@ def train(examples: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS suggested_tycod FROM __THIS__")])
     types = StringIndexer(inputCol="tycod", outputCol="label").fit(typed)
     stages = [
-        term_vector("features"),
+        term_vector(),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="suggested_tycod", labels=types.labels),
     ]

@@ -10,25 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import stamp_time
-from callboard.functions.times import seconds_between
 from callboard.operators.joins import join_on
 from callboard.operators.rows import without_nulls
+from callboard.plans.calls import accepted_calls, with_open_seconds
 
 # Each grouping, and the number of calls at which its median counts as much as the estimate so far.
 _GROUPINGS = ((("tycod",), 3), (("tycod", "sub_tycod"), 100), (("tycod", "sub_tycod", "ag_id"), 100))
 
 
-def with_actual_seconds(calls: DataFrame) -> DataFrame:
-    """Add how long each accepted call was open; null unless it has a sound closing stamp."""
-    seconds = seconds_between(F.col("created_at"), stamp_time("xdts"))
-    return calls.withColumn("actual_seconds", F.when(seconds >= 0, seconds))
+def timed_calls(agency_event: DataFrame) -> DataFrame:
+    """The accepted calls with what a prediction needs, and ``open_seconds`` for those that have closed."""
+    return with_open_seconds(accepted_calls(agency_event, "ag_id", "tycod", "sub_tycod", "xdts")).drop("xdts")
 
 
 def with_predicted_seconds(calls: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds``, learned from the ``actual_seconds`` of the examples; 0 if there are none."""
-    closed = without_nulls(examples, ["actual_seconds"])
-    log_median = F.log1p(F.percentile_approx("actual_seconds", 0.5))
+    """Add ``predicted_seconds``, learned from the ``open_seconds`` of the examples; 0 if there are none."""
+    closed = without_nulls(examples, ["open_seconds"])
+    log_median = F.log1p(F.percentile_approx("open_seconds", 0.5))
     estimated = calls.withColumn("estimate", F.lit(closed.agg(log_median).first()[0] or 0.0))
     for columns, half_weight in _GROUPINGS:
         group = F.struct(*columns)

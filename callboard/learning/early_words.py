@@ -8,38 +8,36 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.times import interval
+from callboard.functions.times import SECOND, second_number
 from callboard.operators.joins import join_on
 
-# How long after its creation a call is judged: one poll.
-EARLY = timedelta(minutes=2)
-
 # Words are hashed to this many terms, which bounds the list of even the largest event.
 _TERMS = 1 << 13
 
 
-def with_early_terms(calls: DataFrame, lines: DataFrame, early: timedelta = EARLY) -> DataFrame:
+def with_early_terms(calls: DataFrame, lines: DataFrame, early: timedelta) -> DataFrame:
     """Add ``terms``: the distinct hashed words of the lines visible by ``created_at`` plus ``early``.
 
-    Each event is reduced to the first time of each term, so its lines never meet its calls one
+    Each event is reduced to the first second of each term, so its lines never meet its calls one
     by one. A line without words has a term too; the list is empty only without a line.
     """
-    cutoff = F.col("created_at") + interval(early)
-    cutoffs = calls.groupBy("eid").agg(F.max(cutoff).alias("last_cutoff"))
-    words = F.regexp_extract_all(F.lower("comm"), F.lit(r"\p{L}+"), 0)
+    judged = calls.withColumn("cutoff", second_number("created_at") + early // SECOND)
+    last_cutoffs = judged.groupBy("eid").agg(F.max("cutoff").alias("last_cutoff"))
+    words = F.regexp_extract_all("comm", F.lit(r"\p{L}+"), 0)
     events = (
-        join_on(lines, cutoffs, ["eid"])
-        .where("visible_at <= last_cutoff")
-        .select("eid", "visible_at", F.explode_outer(words).alias("word"))
-        .groupBy("eid", F.pmod(F.hash("word"), _TERMS).alias("term"))
-        .agg(F.min("visible_at").alias("since"))
+        join_on(lines.select("eid", "comm", second_number("visible_at").alias("second")), last_cutoffs, ["eid"])
+        .where("second <= last_cutoff")
+        .select("eid", "second", F.explode_outer(words).alias("word"))
+        .groupBy("eid", F.pmod(F.hash(F.lower("word")), _TERMS).alias("term"))
+        .agg(F.min("second").alias("second"))
         .groupBy("eid")
-        .agg(F.collect_list(F.struct("term", "since")).alias("sightings"))
+        # A list of numbers is several times cheaper to gather than a list of pairs.
+        .agg(F.expr(f"collect_list(second * {_TERMS} + term) AS sightings"))
     )
-    seen = F.filter("sightings", lambda sighting: sighting["since"] <= cutoff)["term"]
-    return join_on(calls, events, ["eid"], "left").select(*calls.columns, F.coalesce(seen, F.array()).alias("terms"))
+    seen = f"transform(filter(sightings, each -> each div {_TERMS} <= cutoff), each -> int(each % {_TERMS}))"
+    return join_on(judged, events, ["eid"], "left").selectExpr(*calls.columns, f"coalesce({seen}, array()) AS terms")
 
 
-def term_vector(output: str) -> HashingTF:
-    """The stage that turns ``terms`` into an indicator vector."""
-    return HashingTF(inputCol="terms", outputCol=output, numFeatures=2 * _TERMS, binary=True)
+def term_vector() -> HashingTF:
+    """The stage that turns ``terms`` into the indicator vector ``features``."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=2 * _TERMS, binary=True)

@@ -3,42 +3,54 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.times import interval
 from callboard.learning.early_words import term_vector, with_early_terms
-from callboard.learning.models import fit_scorer
+from callboard.learning.models import fit_scorer, with_score
+from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import arrival_records, first_arrivals, with_units_by_deadline
+from callboard.schemas import CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 
 MAJOR_UNITS = 3
 
+# What is known of a call from the start, and the combinations of it that count as one term each.
+_ATTRIBUTES = ("ag_id", "tycod", "sub_tycod", "esz")
+_TRAITS = (("ag_id",), ("tycod",), ("tycod", "sub_tycod"), ("esz",))
 
-def with_call_features(calls: DataFrame, evcom: DataFrame) -> DataFrame:
-    """Add to accepted calls what the model needs beside their own columns."""
-    return with_early_terms(calls, evcom.where("comm != ''"))
 
-
-def with_outcome(
-    calls: DataFrame, un_hi: DataFrame, major_units: int = MAJOR_UNITS, settings: PollSettings = DEFAULTS
+def labelled_calls(
+    agency_event: DataFrame,
+    evcom: DataFrame,
+    un_hi: DataFrame,
+    major_units: int = MAJOR_UNITS,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Add ``is_major``: whether at least ``major_units`` arrived within the unit lookback."""
-    due = calls.withColumn("deadline_at", F.col("created_at") + interval(settings.unit_lookback))
-    counted = with_units_by_deadline(due, first_arrivals(arrival_records(un_hi, settings)))
-    return counted.select(*calls.columns, (F.zeroifnull("unit_count") >= major_units).alias("is_major"))
+    """Each accepted call with its ``terms`` and ``is_major``: whether that many units came within the unit lookback."""
+    deadline = F.col("created_at") + interval(settings.unit_lookback)
+    calls = accepted_calls(agency_event, *_ATTRIBUTES).withColumn("deadline_at", deadline)
+    counted = with_units_by_deadline(calls, first_arrivals(arrival_records(un_hi, settings)))
+    labelled = counted.selectExpr("*", f"zeroifnull(unit_count) >= {major_units} AS is_major")
+    return _with_terms(materialize(labelled), evcom, settings).select(*CALL_KEY, "created_at", "terms", "is_major")
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit the model to calls with features and outcome. Hashing lets it take unseen and missing values."""
-    kinds = ["ag_id", "tycod", "full_type", "zone"]
-    stages = [
-        SQLTransformer(
-            statement="SELECT *, concat_ws('/', tycod, sub_tycod) AS full_type, string(esz) AS zone FROM __THIS__"
-        ),
-        FeatureHasher(inputCols=kinds, outputCol="kind_vector", numFeatures=1 << 14),
-        term_vector("term_vector"),
-        VectorAssembler(inputCols=["kind_vector", "term_vector"], outputCol="features"),
-    ]
-    return fit_scorer(examples, stages, "is_major", penalty=0.002)
+    """Fit the model to :func:`labelled_calls`. Hashing lets it take unseen and missing values."""
+    return fit_scorer(examples, term_vector(), "is_major", penalty=0.002)
+
+
+def score_calls(
+    model: PipelineModel, agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS
+) -> DataFrame:
+    """The ``score`` of each accepted call under a fitted or loaded model."""
+    calls = _with_terms(accepted_calls(agency_event, *_ATTRIBUTES), evcom, settings)
+    return with_score(model, calls).select(*CALL_KEY, "score")
+
+
+def _with_terms(calls: DataFrame, evcom: DataFrame, settings: PollSettings) -> DataFrame:
+    traits = F.array(*(F.hash(F.lit(" ".join(columns)), *columns) for columns in _TRAITS))
+    described = with_early_terms(calls, evcom.where("comm != ''"), settings.interval)
+    return described.withColumn("terms", F.concat("terms", traits))

@@ -1,9 +1,7 @@
-"""Fitting, storing and applying yes/no classifiers."""
+"""Fitting and applying yes/no classifiers. ``save`` stores a model and ``PipelineModel.load`` reads it back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
@@ -15,18 +13,18 @@ _MAX_ITERATIONS = 20
 
 
 def fit_scorer(
-    examples: DataFrame, features: Sequence[Transformer], label: str, penalty: float, fallback: str = "0.5"
+    examples: DataFrame, features: Transformer, label: str, penalty: float, fallback: str = "0.5"
 ) -> PipelineModel:
-    """Fit a logistic regression of a boolean ``label`` on the ``features`` column that the stages make.
+    """Fit a logistic regression of a boolean ``label`` on the column that the ``features`` stage makes.
 
     With fewer than two classes to tell apart there is nothing to fit, and the model scores by
     the SQL expression ``fallback`` instead.
     """
-    if examples.agg(F.count_distinct(label)).first()[0] < 2:
+    if not examples.agg(F.min(label) != F.max(label)).first()[0]:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, double({fallback}) AS score FROM __THIS__")])
     # The features are indicators. Standardising them would spare the rare ones their penalty.
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS)
-    return Pipeline(stages=[*features, regression]).fit(examples.withColumn("label", F.col(label).cast("double")))
+    return Pipeline(stages=[features, regression]).fit(examples.withColumn("label", F.col(label).cast("double")))
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -34,9 +32,3 @@ def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("score")
     return scored.select(*rows.columns, score.alias("score"))
-
-
-def store_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model under a path that is not in use, and return it. ``PipelineModel.load`` reads it back."""
-    model.save(path)
-    return model

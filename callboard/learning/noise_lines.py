@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.noise import rule_hits
 from callboard.functions.text import line_shape
 from callboard.learning.models import fit_scorer, with_score
 from callboard.plans.logs import narrative_lines
@@ -24,10 +25,9 @@ def with_line_features(lines: DataFrame, settings: PollSettings = DEFAULTS) -> D
 
     With the hits as features, the model starts from the rules and has only their errors to learn.
     """
-    hits = F.array(*(F.when(rule.matches("comm"), f"rule {rule.rule_id}") for rule in settings.noise_rules))
     pieces = F.regexp_extract_all(line_shape("comm"), F.lit(r"\p{L}+|[^\p{L} ]+"), 0)
     return (
-        lines.withColumn("hits", F.array_compact(hits.cast("array<string>")))
+        lines.withColumn("hits", rule_hits("comm", settings.noise_rules))
         .withColumn("rule_noise", F.size("hits") > 0)
         .withColumn("tokens", F.concat(pieces, "hits", F.expr("if(rule_noise, array('any rule'), array())")))
         .drop("hits")
@@ -38,7 +38,7 @@ def train(comment_review: DataFrame, settings: PollSettings = DEFAULTS) -> Pipel
     """Fit the model. Until there are labels of both kinds, it scores as the rules do."""
     examples = materialize(with_line_features(labelled_lines(comment_review), settings))
     vector = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16, binary=True)
-    return fit_scorer(examples, [vector], "is_noise", penalty=0.0005, fallback="rule_noise")
+    return fit_scorer(examples, vector, "is_noise", penalty=0.0005, fallback="rule_noise")
 
 
 def score_texts(model: PipelineModel, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:

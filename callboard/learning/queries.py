@@ -1,6 +1,7 @@
 """Ready-made runs of the models over a folder of exported tables.
 
-Each learns from what came before ``learn_before`` and is applied to what it has not seen.
+Each learns from what came before ``learn_before`` and is applied to what it has not seen. A model
+is stored under ``model_path``, or else in a new folder in shared storage.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from callboard.functions.times import time_literal
 from callboard.learning import call_types, durations, major_calls, noise_lines, rule_proposals
-from callboard.learning.models import store_model, with_score
-from callboard.plans.calls import accepted_calls
+from callboard.learning.models import with_score
 from callboard.schemas import CALL_KEY
+from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize, new_work_folder
 from callboard.sources.tables import TableFolder
 
@@ -30,21 +31,27 @@ def _split(rows: DataFrame, column: str, at: datetime) -> tuple[DataFrame, DataF
 
 
 def predict_major_calls(
-    spark: SparkSession, data_dir: str, learn_before: datetime = CALLS_LEARNED_BEFORE, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime = CALLS_LEARNED_BEFORE,
+    model_path: str | None = None,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Score which calls will draw three or more units, and store the model."""
-    agency_event, evcom, un_hi = TableFolder(spark, data_dir).read_all("agency_event", "evcom", "un_hi")
-    calls = materialize(major_calls.with_outcome(accepted_calls(agency_event), un_hi))
-    past, later = _split(materialize(major_calls.with_call_features(calls, evcom)), "created_at", learn_before)
-    model = store_model(major_calls.train(past), model_path or new_work_folder(spark, "major-call-model"))
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "evcom", "un_hi")
+    calls = materialize(major_calls.labelled_calls(*tables, settings=settings))
+    past, later = _split(calls, "created_at", learn_before)
+    model = major_calls.train(past)
+    model.save(model_path or new_work_folder(spark, "major-call-model"))
     return with_score(model, later).select(*CALL_KEY, "is_major", "score")
 
 
-def suggest_call_type(spark: SparkSession, data_dir: str, learn_before: datetime = CALLS_LEARNED_BEFORE) -> DataFrame:
+def suggest_call_type(
+    spark: SparkSession, data_dir: str, learn_before: datetime = CALLS_LEARNED_BEFORE, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Suggest each call's type from its first lines, beside the type that it was given."""
-    agency_event, evcom = TableFolder(spark, data_dir).read_all("agency_event", "evcom")
-    calls = accepted_calls(agency_event).select(*CALL_KEY, "tycod", "created_at")
-    past, later = _split(materialize(call_types.described_calls(calls, evcom)), "created_at", learn_before)
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "evcom")
+    past, later = _split(materialize(call_types.described_calls(*tables, settings)), "created_at", learn_before)
     return call_types.train(past).transform(later).select(*CALL_KEY, "tycod", "suggested_tycod")
 
 
@@ -52,25 +59,34 @@ def predict_call_duration(
     spark: SparkSession, data_dir: str, learn_before: datetime = DURATIONS_LEARNED_BEFORE
 ) -> DataFrame:
     """Predict how long each call stays open, beside how long it did."""
-    calls = durations.with_actual_seconds(accepted_calls(TableFolder(spark, data_dir).read("agency_event")))
+    calls = durations.timed_calls(TableFolder(spark, data_dir).read("agency_event"))
     past, later = _split(materialize(calls), "created_at", learn_before)
-    return durations.with_predicted_seconds(later, past).select(*CALL_KEY, "actual_seconds", "predicted_seconds")
+    predicted = durations.with_predicted_seconds(later, past)
+    return predicted.selectExpr(*CALL_KEY, "open_seconds AS actual_seconds", "predicted_seconds")
 
 
 def learn_noise_lines(
-    spark: SparkSession, data_dir: str, learn_before: datetime = LABELS_LEARNED_BEFORE, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime = LABELS_LEARNED_BEFORE,
+    model_path: str | None = None,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Score every distinct narrative text as noise, beside the rules' verdict, and store the model."""
     comment_review, evcom = TableFolder(spark, data_dir).read_all("comment_review", "evcom")
     past, _ = _split(comment_review, "reviewed_at", learn_before)
-    model = store_model(noise_lines.train(past), model_path or new_work_folder(spark, "noise-model"))
-    return noise_lines.score_texts(model, evcom)
+    model = noise_lines.train(past, settings)
+    model.save(model_path or new_work_folder(spark, "noise-model"))
+    return noise_lines.score_texts(model, evcom, settings)
 
 
 def propose_noise_rules(
-    spark: SparkSession, data_dir: str, learn_before: datetime = LABELS_LEARNED_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime = LABELS_LEARNED_BEFORE,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Propose new noise patterns, each with an example, its reach in the log and its held-out precision."""
     comment_review, evcom = TableFolder(spark, data_dir).read_all("comment_review", "evcom")
     past, later = _split(comment_review, "reviewed_at", learn_before)
-    return rule_proposals.try_rules(rule_proposals.propose_rules(past), later, evcom)
+    return rule_proposals.try_rules(rule_proposals.propose_rules(past, settings=settings), later, evcom, settings)

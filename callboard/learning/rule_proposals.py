@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.noise import NoiseRule, is_noise
+from callboard.functions.noise import NoiseRule, is_noise, rule_hits
 from callboard.learning.noise_lines import labelled_lines
 from callboard.operators.joins import join_on
-from callboard.operators.rows import best_rows, stack
+from callboard.operators.rows import best_rows, listed, stack
 from callboard.plans.logs import usable_lines
 from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize
 
 # A candidate is a phrase of this many words, or a whole line that has fewer.
 _PHRASE_WORDS = 4
+_ANY_NUMBER = "[0-9]+"
 
 
 def propose_rules(
@@ -39,17 +41,23 @@ def propose_rules(
         .agg(F.count_if("is_noise").alias("noise_lines"), F.count("*").alias("lines"))
         .where((F.col("noise_lines") >= min_lines) & (F.col("noise_lines") >= F.col("lines") * min_precision))
     )
-    preference = [F.desc("noise_lines"), F.asc("lines"), F.desc(F.regexp_count("pattern", F.lit(r"\p{L}"))), F.asc("pattern")]
+    letters = F.regexp_count("pattern", F.lit(r"\p{L}"))
+    preference = [F.desc("noise_lines"), F.asc("lines"), F.desc(letters), F.asc("pattern")]
     backed = best_rows(join_on(phrases.where("is_noise"), qualified, ["pattern"]), ["review_id"], preference)
     winners = backed.groupBy("pattern").count().where(F.col("count") >= min_lines)
     top = winners.orderBy(F.desc("count"), "pattern").limit(most).collect()
-    return [NoiseRule(f"new-{rank}", row.pattern) for rank, row in enumerate(top, start=1)]
+    return [NoiseRule(f"new-{rank}", row.pattern, _marker(row.pattern)) for rank, row in enumerate(top, start=1)]
+
+
+def _marker(pattern: str) -> str:
+    """The longest stretch of literal text in a phrase's pattern."""
+    return re.sub(r"\\(.)", r"\1", max(pattern.split(_ANY_NUMBER), key=len))
 
 
 def _phrases(reviews: DataFrame) -> DataFrame:
     """Each labelled line's distinct phrases, as regular expressions."""
     escaped = F.regexp_replace("comm", r"[\\^$.|?*+()\[\]{}]", r"\\$0")
-    words = F.split(F.regexp_replace(escaped, "[0-9]+", "[0-9]+"), " ")
+    words = F.split(F.regexp_replace(escaped, _ANY_NUMBER, _ANY_NUMBER), " ")
     starts = f"sequence(1, greatest(size(words) - {_PHRASE_WORDS - 1}, 1))"
     phrases = f"transform({starts}, start -> array_join(slice(words, start, {_PHRASE_WORDS}), ' '))"
     listed = reviews.withColumn("words", words).selectExpr(
@@ -63,19 +71,17 @@ def try_rules(
     rules: Sequence[NoiseRule], held_out: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """What each rule would newly drop from the log, and how labels that it was not derived from judge it."""
-    matched = F.array(*(F.when(rule.matches("comm"), F.lit([rule.rule_id, rule.pattern])) for rule in rules))
     lines = stack(
         [
             usable_lines(evcom, settings).select("eid", "comm"),
             labelled_lines(held_out).where(~is_noise("comm", settings.noise_rules)).select("comm", "is_noise"),
         ]
     )
-    hits = lines.withColumn("rule", F.explode(F.array_compact(matched.cast("array<array<string>>"))))
-    every_rule = F.array(*(F.lit([rule.rule_id, rule.pattern]) for rule in rules)).cast("array<array<string>>")
-    listed = evcom.sparkSession.range(1).select(F.explode(every_rule).alias("rule"))
+    hits = lines.withColumn("rule_id", F.explode(rule_hits("comm", rules)))
+    patterns = F.create_map(*(F.lit(text) for rule in rules for text in (rule.rule_id, rule.pattern)))
     return (
-        stack([hits, listed])
-        .groupBy(F.expr("rule[0] AS rule_id"), F.expr("rule[1] AS pattern"))
+        stack([hits, listed(evcom.sparkSession, "rule_id", (rule.rule_id for rule in rules))])
+        .groupBy("rule_id", patterns.cast("map<string, string>")[F.col("rule_id")].alias("pattern"))
         .agg(
             F.expr("min(comm) AS example"),
             F.expr("count(comm) - count(is_noise) AS log_lines"),

@@ -1,7 +1,7 @@
 """Chains and connected components, in a number of passes logarithmic in their size.
 
-Nodes are ``bigint`` ids. Each pass is checkpointed, so plans stay short and a lost executor
-costs one pass at most.
+Nodes are ``bigint`` ids. Each pass is written to shared storage, so plans stay short and a lost
+executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -11,33 +11,41 @@ from pyspark.sql import functions as F
 
 from callboard.operators.joins import join_on
 from callboard.operators.rows import stack
-from callboard.sources.storage import materialize
+from callboard.sources.storage import materialize_as_table
+
+# The leaps of one pass share a lookup table, so they cost less than as many passes.
+_LEAPS_PER_PASS = 3
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, until a node without a parent is reached.
 
-    Adds ``root`` and ``hops``; both are null where the chain runs into a loop. Each pass doubles
-    the distance that a node has covered. Chain lengths have no gaps, so once a pass brings no
-    further node to its root, the remaining ones never get there.
+    Adds ``root`` and ``hops``; both are null where the chain runs into a loop. In a leap, a node
+    goes on to wherever the node it has reached had got to, so each pass multiplies the distance
+    covered. Chain lengths have no gaps: once a pass brings no further node to its root, the
+    remaining ones never get there.
     """
-    walk = materialize(parents.selectExpr("node", "parent", "parent AS reached", "1L AS hops", "false AS done"))
-    walking = None
+    start = parents.selectExpr("node", "parent", "parent AS reached", "1L AS hops", "false AS done")
+    walk, walking = materialize_as_table(start), None
     while True:
         ahead = walk.selectExpr("node AS reached", "struct(reached, hops, done) AS ahead")
-        advanced = join_on(walk.where("NOT done"), ahead, ["reached"], "left").selectExpr(
-            "node",
-            "parent",
-            "coalesce(ahead.reached, reached) AS reached",
-            "hops + coalesce(ahead.hops, 0) AS hops",
-            "coalesce(ahead.done, true) AS done",
-        )
-        walk = materialize(stack([walk.where("done"), advanced]).hint("rebalance", "node"))
+        advanced = walk.where("NOT done")
+        for _ in range(_LEAPS_PER_PASS):
+            advanced = _leap(advanced, ahead)
+        walk = materialize_as_table(stack([walk.where("done"), advanced]).hint("rebalance", "node"))
         walking_before, walking = walking, walk.where("NOT done").count()
         if walking in (0, walking_before):
-            return walk.selectExpr(
-                "node", "parent", "if(done, reached, NULL) AS root", "if(done, hops, NULL) AS hops"
-            )
+            return walk.selectExpr("node", "parent", "if(done, reached, NULL) AS root", "if(done, hops, NULL) AS hops")
+
+
+def _leap(walk: DataFrame, ahead: DataFrame) -> DataFrame:
+    return join_on(walk, ahead, ["reached"], "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(ahead.reached, reached) AS reached",
+        "hops + coalesce(ahead.hops, 0) AS hops",
+        "coalesce(ahead.done, true) AS done",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots, which at least halves the nodes of a component every two passes.
     """
     edges = _downhill(edges)
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
+    labels = edges.selectExpr("a AS node", "b AS component").where("false")
     while not edges.isEmpty():
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_to_roots(parents).select("node", "root")
@@ -59,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once, from the greater to the lesser."""
-    return materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    directed = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return materialize_as_table(directed.distinct())
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

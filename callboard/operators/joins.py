@@ -1,10 +1,10 @@
-"""Equi-joins shaped so that adaptive execution can always split a hot key.
+"""Equi-joins that stay parallel under a hot key and broadcast only what has been measured.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and
 nothing downstream relies on the join's partitioning. The most common join here, rows against
 an aggregate on the same key, meets neither condition, so one very large event would be joined
 by a single task. Adding a hash of the key to the join key leaves the result alone and restores
-both conditions. No side is forced into a broadcast; Spark decides that by size.
+both conditions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.callboard.broadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+_FIELD_BYTES = 16
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 _KEY_HASH = "_key_hash"
 
 
@@ -28,17 +33,35 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     if unlike:
         raise TypeError(f"join keys must have the same type on both sides: {unlike}")
     key_hash = F.hash(*keys)
-    joined = left.withColumn(_KEY_HASH, key_hash).join(
-        right.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how
-    )
+    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, each as often as it is given."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return join_on(rows, others.selectExpr(*keys).distinct(), keys, "left_semi").selectExpr(*rows.columns)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others`` or holds a null."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    return join_on(rows, others.selectExpr(*keys).distinct(), keys, "left_anti").selectExpr(*rows.columns)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows now and mark them for broadcast if they fit; larger ones are joined by shuffle.
+
+    Spark's estimate of a table ignores its filters, and adaptive execution learns the true size
+    only once it is shuffling the other side too. That is too late where a few minutes of calls
+    meet years of a log. The limit is the setting ``spark.callboard.broadcastBytes``.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    variable = (name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES)
+    widths = [f"{_FIELD_BYTES * len(rows.columns)}L"]
+    widths += [f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable]
+    size = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    return F.broadcast(rows) if size <= limit else rows
+
+
+def narrow_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`matching` for a large table, which is not shuffled if the keys are few enough to broadcast."""
+    return matching(rows, broadcast_if_small(others.selectExpr(*keys)), keys)

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.operators.joins import join_on
-from callboard.operators.rows import ascending
+from callboard.operators.joins import broadcast_if_small, join_on
+from callboard.operators.rows import ascending, stack
 
 # A group is first trimmed in up to this many shares, so its last step sees no more than this
 # many narratives' worth of text.
@@ -51,23 +51,6 @@ class NarrativeFormat:
         return (F.length(self.text) + len(self.separator)).cast("bigint")
 
 
-def trim_lines(
-    lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`leading_lines` in one step, for groups that are known to be small."""
-    in_order = Window.partitionBy(*keys).orderBy(*ascending(form.columns))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = lines.select(
-        *keys,
-        *form.columns,
-        F.coalesce(F.sum(form.width()).over(earlier), F.lit(0)).alias("offset"),
-        *(F.sum(total).over(whole).alias(total) for total in totals),
-    )
-    kept = placed.where(f"offset <= {form.limit + len(form.separator)}")
-    return kept.withColumns({total: F.expr(f"if(offset = 0, `{total}`, 0)") for total in totals})
-
-
 def leading_lines(
     lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,7 +64,7 @@ def leading_lines(
     of identical lines and keeps the lines of an ordinary group together.
     """
     salted = lines.withColumn("_share", F.pmod(F.spark_partition_id(), MAX_SHARES))
-    return trim_lines(trim_lines(salted, [*keys, "_share"], form, totals), keys, form, totals)
+    return _trim(_trim(salted, [*keys, "_share"], form, totals), keys, form, totals)
 
 
 def leading_lines_as_of(
@@ -91,18 +74,25 @@ def leading_lines_as_of(
     tick: str,
     form: NarrativeFormat,
     totals: Sequence[str] = (),
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """For each distinct key and ``tick`` of ``moments``, the leading lines among those known by then.
 
-    ``tick`` is a ``bigint`` column of both inputs. Pairing every line with every moment of its
-    group would be quadratic, so the two meet in blocks instead. Counting ticks from the group's
-    first moment, a line enters the blocks named by the nearest multiples of 1, 2, 4, ... at or
-    above its tick, and a moment reads those named by the nearest multiples at or below its own.
-    They share exactly one block if the line is not later than the moment, and none otherwise.
-    A group with a single moment has a single block.
+    ``tick`` is a ``bigint`` column of both inputs. ``earlier`` is a result of this function for
+    other lines, which the new ones then extend.
+
+    Pairing every line with every moment of its group would be quadratic, so the two meet in
+    blocks, as in a Fenwick tree. Counting ticks from the group's first moment, a line enters the
+    blocks named by the nearest multiples of 1, 2, 4, ... at or above its tick, and a moment reads
+    those named by the nearest multiples at or below its own. They share exactly one block if the
+    line is not later than the moment, and none otherwise. A single moment has a single block.
     """
-    moments = moments.select(*keys, tick).distinct()
-    spans = moments.groupBy(*keys).agg(F.min(tick).alias("_start"), (F.max(tick) - F.min(tick)).alias("_span"))
+    moments = moments.select(*keys, tick)
+    spans = (
+        broadcast_if_small(moments)
+        .groupBy(*keys)
+        .agg(F.min(tick).alias("_start"), (F.max(tick) - F.min(tick)).alias("_span"))
+    )
 
     def in_blocks(rows: DataFrame, nearest_multiple: str) -> DataFrame:
         blocks = f"""
@@ -110,17 +100,32 @@ def leading_lines_as_of(
                array_distinct(transform(sequence(0, length(bin(_span))), bits -> {nearest_multiple})))"""
         return (
             join_on(rows, spans, keys)
-            .withColumn("_at", F.expr(f"greatest(`{tick}` - _start, 0)"))
+            .selectExpr("*", f"greatest(`{tick}` - _start, 0) AS _at")
             .where("_at <= _span")
-            .withColumn("_block", F.explode(F.expr(blocks)))
+            .selectExpr("*", f"explode({blocks}) AS _block")
             .where("_block <= _span")
         )
 
     block_keys = [*keys, "_block"]
     entered = in_blocks(lines, "shiftleft(shiftright(_at - 1, bits) + 1, bits)")
-    read = in_blocks(moments, "shiftleft(shiftright(_at, bits), bits)").select(*block_keys, tick)
+    read = in_blocks(moments.distinct(), "shiftleft(shiftright(_at, bits), bits)").select(*block_keys, tick)
     candidates = join_on(read, leading_lines(entered, block_keys, form, totals), block_keys)
-    return trim_lines(candidates, [*keys, tick], form, totals)
+    return _trim(candidates if earlier is None else stack([earlier, candidates]), [*keys, tick], form, totals)
+
+
+def _trim(lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str]) -> DataFrame:
+    """:func:`leading_lines` in one step, for groups that are known to be small."""
+    in_order = Window.partitionBy(*keys).orderBy(*ascending(form.columns))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = lines.select(
+        *keys,
+        *form.columns,
+        F.coalesce(F.sum(form.width()).over(earlier), F.lit(0)).alias("offset"),
+        *(F.sum(total).over(whole).alias(total) for total in totals),
+    )
+    kept = placed.where(f"offset <= {form.limit + len(form.separator)}")
+    return kept.withColumns({total: F.expr(f"if(offset = 0, `{total}`, 0)") for total in totals})
 
 
 def gathered_lines(form: NarrativeFormat) -> Column:

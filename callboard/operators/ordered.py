@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are range-partitioned into
-*blocks* by key and order, so a hot group spans many blocks. Each block runs its own window and
-is then corrected by the totals of the group's other blocks.
+A plain window sorts a whole group in one task, which suits all groups but the few large ones.
+Those are range-partitioned into *blocks* by their order. Each block runs its own window and is
+then corrected by the totals of the group's other blocks.
 """
 
 from __future__ import annotations
@@ -10,27 +10,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.operators.rows import ascending
+from callboard.operators.rows import ascending, stack
 from callboard.sources.storage import materialize
 
+# Up to this many of the largest groups are split, if they have more than this many rows. Any other
+# group is either that small or holds less than a ten-thousandth of all rows.
+_MOST_SPLIT_GROUPS = 10_000
+LARGE_GROUP_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows of a group that lie strictly before, or after, a row."""
+    """An aggregate of ``value`` over the rows of a group that lie strictly before, or after, a row.
+
+    ``combine`` joins the aggregates of two sets of rows, either of which may be null.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """The rows to aggregate. Looking ahead reverses the sort, as a growing frame takes one pass."""
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The window expression. Looking ahead reverses the sort, as a growing frame takes one pass."""
         direction = F.desc_nulls_first if self.looks_ahead else F.asc_nulls_last
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: Column) -> Running:
@@ -55,59 +63,71 @@ def min_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, ordered by ``order`` (ascending, nulls last) and cut into blocks."""
+    """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls last.
+
+    Attributes:
+        whole: The rows of the groups that one task can take.
+        blocks: The rows of the large groups with their ``_block``, if there are such groups.
+    """
 
-    blocks: DataFrame
+    whole: DataFrame
+    blocks: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut the rows into blocks. Rows that tie on keys and order stay in one block.
+    def split(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Count the groups and cut the large ones into blocks.
 
-        Block boundaries come from a sample, so the blocks are checkpointed to give every later
-        step the same ones.
+        The rows are read more than once. ``sized_by`` names a cheaper table to count instead, such
+        as the one that they were filtered from; it affects the plan and never the result.
         """
-        ranged = rows.repartitionByRange(*keys, *ascending(order))
-        return cls(materialize(ranged.withColumn("_block", F.spark_partition_id())), keys, order)
+        is_large = _in_large_group(rows if sized_by is None else sized_by, keys)
+        if is_large is None:
+            return cls(rows, None, keys, order)
+        # The input partition breaks ties, so that a mass of equal rows spans several blocks too.
+        large = rows.where(is_large).withColumn("_block", F.spark_partition_id())
+        ranged = large.repartitionByRange(*keys, *ascending(order), "_block")
+        # Ranges come from a sample. The checkpoint gives every later step the same ones.
+        return cls(rows.where(~is_large), materialize(ranged.withColumn("_block", F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.blocks.drop("_block")
+        """All rows, with the columns added so far."""
+        return self.whole if self.blocks is None else stack([self.whole, self.blocks.drop("_block")])
 
     def where(self, condition: Column | str) -> OrderedGroups:
-        """Keep some of the rows, in their blocks."""
-        return replace(self, blocks=self.blocks.where(condition))
+        """Keep some of the rows."""
+        blocks = None if self.blocks is None else self.blocks.where(condition)
+        return replace(self, whole=self.whole.where(condition), blocks=blocks)
 
     def with_running(self, **measures: Running) -> OrderedGroups:
         """Add one column per running aggregate."""
-        group = F.struct(*self.keys)
-        within_block = self.blocks.withColumns(
-            {
-                name: measure.aggregate(measure.value).over(measure.frame([*self.keys, "_block"], self.order))
-                for name, measure in measures.items()
-            }
-        )
-        # Only a group that crosses a block boundary has carries, so there are at most two rows per
-        # shuffle partition, whatever the size of the data.
-        carries = F.broadcast(self._carries(group, measures))
-        joined = within_block.withColumn("_group", group).join(carries, ["_group", "_block"], "left")
-        combined = joined.withColumns(
-            {name: measure.combine(F.col(name), F.col(f"_carry.{name}")) for name, measure in measures.items()}
-        )
-        return replace(self, blocks=combined.select(*within_block.columns))
-
-    def _carries(self, group: Column, measures: dict[str, Running]) -> DataFrame:
-        """Per group and block, each aggregate over the group's earlier (or later) blocks."""
-        totals = self.blocks.groupBy(*self.keys, "_block").agg(
-            *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+        whole = self.whole.withColumns(
+            {name: each.combine(each.over(self.keys, self.order), F.lit(None)) for name, each in measures.items()}
         )
-        carried = totals.withColumns(
-            {
-                name: measure.aggregate(F.col(name)).over(measure.frame(self.keys, ["_block"]))
-                for name, measure in measures.items()
-            }
+        return replace(self, whole=whole, blocks=None if self.blocks is None else self._across_blocks(measures))
+
+    def _across_blocks(self, measures: dict[str, Running]) -> DataFrame:
+        block = ["_group", "_block"]
+        rows = self.blocks.withColumn("_group", F.struct(*self.keys))
+        totals = rows.groupBy(*block).agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
+        of_other_blocks = (
+            replace(each, value=F.col(name)).over(["_group"], ["_block"]).alias(name) for name, each in measures.items()
         )
-        crossing = carried.dropna(how="all", subset=list(measures))
-        return crossing.select(group.alias("_group"), "_block", F.struct(*measures).alias("_carry"))
+        # One row per split group and one more per shuffle partition, whatever the size of the data.
+        carries = F.broadcast(totals.select(*block, F.struct(*of_other_blocks).alias("_carry")))
+        combined = {
+            name: each.combine(each.over(block, self.order), F.col(f"_carry.{name}")) for name, each in measures.items()
+        }
+        return rows.join(carries, block).withColumns(combined).drop("_group", "_carry")
+
+
+def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the rows of the groups that are worth splitting; ``None`` if there are none."""
+    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = rows.groupBy(F.expr(f"{group} AS id")).count().where(f"count > {LARGE_GROUP_ROWS}")
+    largest = sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS)
+    return F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})") if largest else None

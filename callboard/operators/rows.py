@@ -15,14 +15,25 @@ def ascending(columns: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key in the given order.
+def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
+    """The first row, or the first few, of each key in the given order.
 
-    Spark applies the rank limit before the shuffle as well, so a hot key sends at most one row
-    from each input partition.
+    Spark applies the rank limit before the shuffle as well, so a hot key sends at most ``count``
+    rows from each input partition.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
+
+
+def mark_best(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and whether it ``is_best`` of its key.
+
+    Ranking all rows would put a hot key into one task. Instead the rows meet the winners of
+    :func:`best_rows` in a grouping by all columns, where no key can be hot.
+    """
+    winners = best_rows(rows, keys, order)
+    entries = stack([rows.selectExpr("*", "false AS _won"), winners.selectExpr("*", "true AS _won")])
+    return entries.groupBy(*rows.columns).agg(F.expr("count_if(NOT _won) AS copies"), F.expr("any(_won) AS is_best"))
 
 
 def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -30,6 +41,11 @@ def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def has_null(columns: Iterable[str]) -> Column:
+    """Whether any of the columns is null."""
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -38,7 +54,7 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it are planned away."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).where("false")
 
 
 def listed(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def read_timeline(
 
     ``marks`` must be aggregated to one row per key and tick, and probes are reduced likewise, so
     a key's timeline is bounded by the span of time and not by its number of rows. The measures
-    are windows partitioned by ``keys``. A probe with a null key gets nulls.
+    are windows partitioned by ``keys``. A probe with a null key or tick gets nulls.
     """
     point = [*keys, tick]
     asked = probes.select(*point).distinct().withColumn("_asked", F.lit(True))
@@ -46,17 +46,15 @@ def greatest_nearby(
     from_next_period, probe, from_this_period = range(3)
 
     def placed(rows: DataFrame, role: int, shift: int) -> DataFrame:
-        position = F.col(tick) - shift
-        phase = F.pmod(position, period)
-        return rows.withColumns({"_period": position - phase, "_phase": phase, "_role": F.lit(role)})
+        position = f"`{tick}` - {shift}"
+        phase = f"pmod({position}, {period})"
+        return rows.selectExpr("*", f"{position} - {phase} AS _period", f"{phase} AS _phase", f"{role} AS _role")
 
     marks = without_nulls(marks.select(*keys, tick, value), keys)
     timeline = stack(
         [placed(probes, probe, reach), placed(marks, from_this_period, 0), placed(marks, from_next_period, period)]
     )
-    # The hash lets rows of one instant fall into different blocks.
-    timeline = timeline.withColumn("_tie", F.hash(*timeline.columns))
-    scanned = OrderedGroups.split(timeline, [*keys, "_period"], ["_phase", "_role", "_tie"]).with_running(
+    scanned = OrderedGroups.split(timeline, [*keys, "_period"], ["_phase", "_role"]).with_running(
         _later=max_before(F.when(F.col("_role") == from_next_period, F.col(value))),
         _earlier=max_after(F.when(F.col("_role") == from_this_period, F.col(value))),
     )

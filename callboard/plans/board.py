@@ -5,13 +5,13 @@ Boards passed to these functions have empty text as null already, as every publi
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from callboard.functions.stamps import is_expired
+from callboard.functions.stamps import in_lookback, is_expired
 from callboard.operators.merge import delete_where, update_matched, upsert
-from callboard.plans.calls import latest_versions
+from callboard.operators.rows import stack
 from callboard.plans.collect import Collected
 from callboard.schemas import BOARD_COLUMNS, CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
@@ -21,8 +21,8 @@ COUNT_KEY = (*CALL_KEY, "ag_id")
 
 
 def merge_calls(board: DataFrame, calls: DataFrame) -> DataFrame:
-    """Upsert the latest version of each collected call; stored narratives and counts stay."""
-    return upsert(board, latest_versions(calls), CALL_KEY)
+    """Upsert calls, given as one row per call key; stored narratives and counts stay."""
+    return upsert(board, calls, CALL_KEY)
 
 
 def merge_comments(board: DataFrame, comments: DataFrame) -> DataFrame:
@@ -45,20 +45,26 @@ def drop_expired(board: DataFrame, clock: datetime, settings: PollSettings = DEF
     return delete_where(board, is_expired("ad_ts", clock, settings.retention))
 
 
-def next_board(
-    board: DataFrame, collected: Collected, clock: datetime, settings: PollSettings = DEFAULTS
-) -> DataFrame:
-    """The board after one poll, as a single plan.
+def split_at_lookback(board: DataFrame, clock: datetime, lookback: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The rows inside a lookback, and all others.
+
+    The creation stamp is part of every merge key, so nothing collected under the lookback can match
+    the others. They go past the joins, and most of the board is never shuffled.
+    """
+    inside = in_lookback("ad_ts", clock, lookback)
+    return board.where(inside), delete_where(board, inside)
+
+
+def next_board(board: DataFrame, collected: Collected, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """The board after one poll.
 
     Calls are merged first, so a new call gets its narrative and count at once. Eviction comes
     last, so a call that is first seen closed never shows. A call that closes after its lookback
     is not read again and stays until it expires.
     """
-    return (
-        board.select(*BOARD_COLUMNS)
-        .transform(merge_calls, collected.calls)
-        .transform(merge_comments, collected.comments)
-        .transform(merge_unit_counts, collected.unit_counts)
-        .transform(drop_closed)
-        .transform(drop_expired, clock, settings)
-    )
+    clock = collected.clock
+    young, older = split_at_lookback(board.selectExpr(*BOARD_COLUMNS), clock, settings.call_lookback)
+    counted, frozen = split_at_lookback(older, clock, settings.unit_lookback)
+    young = merge_comments(merge_calls(young, collected.calls), collected.comments)
+    merged = stack([merge_unit_counts(stack([young, counted]), collected.unit_counts), frozen])
+    return drop_expired(drop_closed(merged), clock, settings)

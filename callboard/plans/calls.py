@@ -7,62 +7,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import stamp_time
-from callboard.functions.text import empty_as_null
-from callboard.operators.rows import ascending, best_rows, stack, without_nulls
-from callboard.schemas import CALL_COLUMNS, CALL_KEY, LOCATION_COLUMNS
+from callboard.functions.stamps import with_times
+from callboard.functions.text import address_part, empty_as_null
+from callboard.functions.times import seconds_between
+from callboard.operators.rows import ascending, best_rows, has_null, mark_best, without_nulls
+from callboard.schemas import ADDRESS_COLUMNS, CALL_COLUMNS, CALL_KEY, LOCATION_COLUMNS
 
 ACCEPTED = "accepted"
 
+# What can differ between the versions of a call, in the order in which it decides among them.
+CALL_ATTRIBUTES = ("udts", "ag_id", "tycod", "sub_tycod", "xdts", "esz")
+
 
 def call_defect() -> Column:
-    """Why a row identifies no call: ``null_key`` or ``bad_time``; null for a sound row."""
-    null_key = F.expr(" OR ".join(f"{column} IS NULL" for column in CALL_KEY))
-    return F.when(null_key, "null_key").when(stamp_time("ad_ts").isNull(), "bad_time")
+    """Why a row with its ``created_at`` identifies no call: ``null_key`` or ``bad_time``; otherwise null."""
+    return F.when(has_null(CALL_KEY), "null_key").when(F.isnull("created_at"), "bad_time")
 
 
-def newest_first(columns: Sequence[str]) -> list[Column]:
+def newest_first(attributes: Sequence[str] = CALL_ATTRIBUTES) -> list[Column]:
     """The order of a call's versions: the latest update wins, then the least other values."""
-    tie_breakers = [column for column in columns if column not in (*CALL_KEY, "udts")]
-    return [F.desc_nulls_last("udts"), *ascending(tie_breakers)]
-
-
-def latest_versions(calls: DataFrame) -> DataFrame:
-    """The winning sound row of each call key."""
-    return best_rows(calls.where(call_defect().isNull()), CALL_KEY, newest_first(calls.columns))
+    return [F.desc_nulls_last(name) if name == "udts" else F.asc_nulls_last(name) for name in attributes]
 
 
-def judge_versions(calls: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies`` and a ``verdict``.
+def judge_versions(agency_event: DataFrame) -> DataFrame:
+    """Each distinct call row with its number of ``copies`` and a ``verdict``.
 
     The verdict is the row's defect, ``superseded`` if another row of its key wins, or ``accepted``.
-    Rows meet the winners in a grouping by all columns, where no key can be hot.
     """
-    entries = stack([calls.selectExpr("*", "false AS won"), latest_versions(calls).selectExpr("*", "true AS won")])
-    counted = entries.groupBy(*calls.columns).agg(F.expr("count_if(NOT won) AS copies"), F.expr("any(won) AS won"))
-    verdict = F.when(F.col("won"), ACCEPTED).otherwise(F.coalesce(call_defect(), F.lit("superseded")))
-    return counted.select(*calls.columns, "copies", verdict.alias("verdict"))
+    versions = mark_best(empty_as_null(agency_event, CALL_COLUMNS), CALL_KEY, newest_first())
+    verdict = call_defect().when(F.col("is_best"), ACCEPTED).otherwise("superseded")
+    return with_times(versions, created_at="ad_ts").select(*CALL_COLUMNS, "copies", verdict.alias("verdict"))
 
 
-def rejected_versions(calls: DataFrame) -> DataFrame:
-    """The distinct rows that :func:`latest_versions` leaves out, each with its ``reason``."""
-    rejected = judge_versions(calls).where(F.col("verdict") != ACCEPTED)
-    return rejected.drop("copies").withColumnRenamed("verdict", "reason")
+def accepted_calls(agency_event: DataFrame, *attributes: str) -> DataFrame:
+    """One row per sound call key: the key, ``created_at`` and some attributes of the accepted version.
+
+    A tie that is left after the last wanted attribute changes none of them, so the columns that
+    would break it are not read.
+    """
+    deciding = CALL_ATTRIBUTES[: max((CALL_ATTRIBUTES.index(name) + 1 for name in attributes), default=0)]
+    rows = without_nulls(empty_as_null(agency_event, [*CALL_KEY, *deciding]), CALL_KEY)
+    calls = best_rows(rows, CALL_KEY, newest_first(deciding)) if deciding else rows.select(*CALL_KEY).distinct()
+    return with_times(calls.select(*CALL_KEY, *attributes), created_at="ad_ts").where("created_at IS NOT NULL")
 
 
-def accepted_calls(agency_event: DataFrame) -> DataFrame:
-    """One row per call of the source table, with its creation time as ``created_at``."""
-    calls = latest_versions(empty_as_null(agency_event.select(*CALL_COLUMNS)))
-    return calls.withColumn("created_at", stamp_time("ad_ts"))
+def with_open_seconds(calls: DataFrame) -> DataFrame:
+    """Add how long each accepted call was open; null unless its ``xdts`` is readable and not before its creation."""
+    seconds = seconds_between("created_at", "closed_at")
+    return with_times(calls, closed_at="xdts").select(*calls.columns, F.when(seconds >= 0, seconds).alias("open_seconds"))
 
 
 def event_locations(common_event: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
     """One location per event: the least, if the event has several."""
-    located = empty_as_null(without_nulls(common_event, ["eid"]).select("eid", *columns))
-    return best_rows(located, ["eid"], ascending(columns))
+    locations = empty_as_null(without_nulls(common_event, ["eid"]), ["eid", *columns])
+    return best_rows(locations, ["eid"], ascending(columns))
+
+
+def with_normal_address(rows: DataFrame) -> DataFrame:
+    """Bring the street address into the form in which addresses are compared, ignoring case and padding."""
+    return rows.withColumns({part: address_part(part) for part in ADDRESS_COLUMNS})
 
 
 def event_creations(agency_event: DataFrame) -> DataFrame:
     """The ``created_at`` of each event's first accepted call. All versions of a call share their creation."""
-    sound = empty_as_null(agency_event.select(*CALL_KEY)).where(call_defect().isNull())
-    return sound.groupBy("eid").agg(F.min(stamp_time("ad_ts")).alias("created_at"))
+    rows = with_times(empty_as_null(agency_event, CALL_KEY), created_at="ad_ts")
+    return rows.where(call_defect().isNull()).groupBy("eid").agg(F.min("created_at").alias("created_at"))
+
+
+def addressed_events(agency_event: DataFrame, common_event: DataFrame) -> DataFrame:
+    """The events at a numbered address, with ``created_at`` and the address in its normal form."""
+    addresses = with_normal_address(event_locations(common_event, ADDRESS_COLUMNS))
+    return event_creations(agency_event).join(without_nulls(addresses, ["estnum", "efeanme"]), "eid")

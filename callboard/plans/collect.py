@@ -1,7 +1,8 @@
 """The first half of a poll: gather recent calls, their narratives and their arrived units.
 
-Every lookback tests the call's creation stamp, never the time of a line or record. Each log
-is reduced on its own key before it meets the calls, so no log row is multiplied by a join.
+Every lookback tests the call's creation stamp, never the time of a line or record. Each of the
+other tables is narrowed to the recent calls and reduced on its own key before it meets them, so
+none of its rows is multiplied by a join.
 """
 
 from __future__ import annotations
@@ -12,33 +13,46 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.concurrency import concurrently
 from callboard.functions.stamps import in_lookback
 from callboard.functions.text import empty_as_null
-from callboard.operators.joins import join_on, matching
+from callboard.operators.joins import join_on, narrow_to
 from callboard.operators.narratives import narrative
+from callboard.operators.rows import ascending, mark_best, stack
+from callboard.plans.calls import ACCEPTED, judge_versions
 from callboard.plans.logs import arrival_records, count_units, event_narratives, usable_lines
 from callboard.schemas import CALL_COLUMNS, CALL_KEY, DISPATCH_KEY, LOCATED_CALL_COLUMNS, LOCATION_COLUMNS
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 from callboard.sources.tables import Sources
 
-STAGES = ("calls", "comments", "unit_counts")
-
 
 @dataclass(frozen=True)
 class Collected:
-    """The three results that a poll merges into the board."""
+    """What the poll at ``clock`` merges into the board, each with one row per key, and what it rejects."""
 
+    clock: datetime
     calls: DataFrame
+    rejected: DataFrame
     comments: DataFrame
     unit_counts: DataFrame
 
-    def __getitem__(self, stage: str) -> DataFrame:
-        return getattr(self, stage)
+
+def collect(sources: Sources, clock: datetime, settings: PollSettings = DEFAULTS) -> Collected:
+    """Work out a poll's three results side by side. They are checkpointed, so using one again is cheap."""
+    agency_event = sources.agency_event
+    results = concurrently(
+        sources.spark,
+        calls=lambda: split_recent_calls(agency_event, sources.common_event, clock, settings),
+        comments=lambda: materialize(collect_comments(agency_event, sources.evcom, clock, settings)),
+        unit_counts=lambda: materialize(collect_unit_counts(agency_event, sources.un_hi, clock, settings)),
+    )
+    return Collected(clock, *results["calls"], results["comments"], results["unit_counts"])
 
 
 def recent_calls(agency_event: DataFrame, clock: datetime, lookback: timedelta) -> DataFrame:
     """The call rows inside a lookback, open or closed and not validated."""
-    return empty_as_null(agency_event.where(in_lookback("ad_ts", clock, lookback)).select(*CALL_COLUMNS))
+    return empty_as_null(agency_event.where(in_lookback("ad_ts", clock, lookback)), CALL_COLUMNS)
 
 
 def collect_calls(
@@ -46,8 +60,26 @@ def collect_calls(
 ) -> DataFrame:
     """Each distinct recent call row with each distinct location of its event; none without one."""
     calls = recent_calls(agency_event, clock, settings.call_lookback)
-    locations = empty_as_null(matching(common_event.select("eid", *LOCATION_COLUMNS), calls, ["eid"]))
-    return join_on(calls.distinct(), locations.distinct(), ["eid"]).select(*LOCATED_CALL_COLUMNS)
+    locations = _locations_of(calls, common_event)
+    return join_on(calls.distinct(), locations.distinct(), ["eid"]).selectExpr(*LOCATED_CALL_COLUMNS)
+
+
+def split_recent_calls(
+    agency_event: DataFrame, common_event: DataFrame, clock: datetime, settings: PollSettings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """The winning row of :func:`collect_calls` for each sound call key, and the rejects with a ``reason``.
+
+    A call's best version and its event's least location do not depend on each other, so they are
+    chosen apart and the combinations are never formed. A rejected version is listed with the chosen
+    location, and each other location once, as a ``spare_location`` without a call.
+    """
+    calls = recent_calls(agency_event, clock, settings.call_lookback)
+    locations = mark_best(_locations_of(calls, common_event), ["eid"], ascending(LOCATION_COLUMNS)).drop("copies")
+    located = join_on(judge_versions(calls), locations.where("is_best"), ["eid"])
+    spare = locations.where("NOT is_best").withColumn("verdict", F.lit("spare_location"))
+    judged = materialize(stack([located, spare]).selectExpr(*LOCATED_CALL_COLUMNS, "verdict AS reason"))
+    is_accepted = F.col("reason") == ACCEPTED
+    return judged.where(is_accepted).drop("reason"), judged.where(~is_accepted)
 
 
 def collect_comments(
@@ -58,7 +90,7 @@ def collect_comments(
     All calls of an event share its lines. A call that is stored n times has each line n times.
     """
     calls = recent_calls(agency_event, clock, settings.call_lookback)
-    events = event_narratives(matching(usable_lines(evcom, settings), calls, ["eid"]), settings)
+    events = event_narratives(narrow_to(usable_lines(evcom, settings), calls, ["eid"]), settings)
     copies = calls.groupBy(*CALL_KEY).agg(F.count("*").alias("copies"))
     comments = narrative(F.col("lines"), settings.narrative, F.col("copies"))
     return join_on(copies, events, ["eid"]).select(*CALL_KEY, comments.alias("comments"))
@@ -69,14 +101,9 @@ def collect_unit_counts(
 ) -> DataFrame:
     """The agency's own units that ever arrived, for each recent call with an arrival record."""
     calls = recent_calls(agency_event, clock, settings.unit_lookback).select(*DISPATCH_KEY, "ad_ts")
-    counts = count_units(matching(arrival_records(un_hi, settings), calls, DISPATCH_KEY))
+    counts = count_units(narrow_to(arrival_records(un_hi, settings), calls, DISPATCH_KEY))
     return join_on(calls.distinct(), counts, DISPATCH_KEY)
 
 
-def collect(sources: Sources, clock: datetime, settings: PollSettings = DEFAULTS) -> Collected:
-    """All three results, under one clock."""
-    return Collected(
-        calls=collect_calls(sources.agency_event, sources.common_event, clock, settings),
-        comments=collect_comments(sources.agency_event, sources.evcom, clock, settings),
-        unit_counts=collect_unit_counts(sources.agency_event, sources.un_hi, clock, settings),
-    )
+def _locations_of(calls: DataFrame, common_event: DataFrame) -> DataFrame:
+    return empty_as_null(narrow_to(common_event, calls, ["eid"]), ["eid", *LOCATION_COLUMNS])

@@ -6,13 +6,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callboard.functions.stamps import with_times
 from callboard.functions.text import empty_as_null
-from callboard.operators.joins import unmatched
+from callboard.functions.times import time_literal
+from callboard.operators.joins import join_on, unmatched
 from callboard.operators.ordered import OrderedGroups, max_before, min_after, sum_before
-from callboard.operators.rows import best_rows, stack, without_nulls
+from callboard.operators.rows import best_rows, has_null, stack, without_nulls
 from callboard.schemas import CALL_KEY, SOURCE_COLUMNS
 
 # In these tables a change is a new version of a key. In the others it is one more row.
@@ -25,22 +29,26 @@ def change_columns(table: str) -> list[str]:
 
 
 def changes_to(feed: DataFrame, table: str) -> DataFrame:
-    """The changes to one source table, copies included."""
-    return empty_as_null(feed.where(F.col("src_table") == table).select(*change_columns(table)))
+    """The changes to one source table as they were delivered, copies and empty text included."""
+    return feed.where(F.col("src_table") == table).selectExpr(*change_columns(table))
 
 
-def inapplicable_reason() -> Column:
-    """Why a change can be applied to no table: ``unknown_table`` or ``null_key``; otherwise null."""
-    reason = F.when(~F.col("src_table").isin(*SOURCE_COLUMNS), "unknown_table")
-    for table, key in VERSION_KEYS.items():
-        null_key = F.expr(" OR ".join(f"{column} IS NULL" for column in key))
-        reason = reason.when((F.col("src_table") == table) & null_key, "null_key")
-    return reason
+def keyed_versions(feed: DataFrame, table: str) -> DataFrame:
+    """The changes to calls or locations that have a whole key, with empty text as null."""
+    return without_nulls(empty_as_null(changes_to(feed, table)), VERSION_KEYS[table])
+
+
+def new_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """Each change once, unless its ``change_id`` is among those ``known``, where no id repeats."""
+    return changes.distinct().join(known.select("change_id"), "change_id", "left_anti").selectExpr(*changes.columns)
 
 
 def inapplicable_changes(feed: DataFrame) -> DataFrame:
-    """Each change that can be applied to no table once, with its ``reason``."""
-    return empty_as_null(feed).withColumn("reason", inapplicable_reason()).where("reason IS NOT NULL").distinct()
+    """The changes that can be applied to no table, with the ``reason``: ``unknown_table`` or ``null_key``."""
+    reason = F.when(~F.col("src_table").isin(*SOURCE_COLUMNS), "unknown_table")
+    for table, key in VERSION_KEYS.items():
+        reason = reason.when((F.col("src_table") == table) & has_null(key), "null_key")
+    return empty_as_null(feed).withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def apply_versions(stored: DataFrame, feed: DataFrame, table: str) -> DataFrame:
@@ -50,25 +58,30 @@ def apply_versions(stored: DataFrame, feed: DataFrame, table: str) -> DataFrame:
     that is delivered again or out of order cannot undo a newer one.
     """
     key = VERSION_KEYS[table]
-    changes = without_nulls(changes_to(feed, table), key).select(*stored.columns)
-    versions = stack([stored.where("change_id IS NOT NULL"), changes])
+    versions = stack([stored.where("change_id IS NOT NULL"), keyed_versions(feed, table).select(*stored.columns)])
     untouched = unmatched(stored.where("change_id IS NULL"), versions, key)
     return stack([untouched, best_rows(versions, key, [F.desc("change_id")])])
 
 
-def unapplied_rows(stored: DataFrame, feed: DataFrame, table: str) -> DataFrame:
-    """Each change to a log that ``stored`` does not hold yet, once."""
-    changes = changes_to(feed, table).select(*stored.columns).distinct()
-    return unmatched(changes, stored, ["change_id"])
+def call_sightings(feed: DataFrame, common_event: DataFrame, created_after: datetime) -> DataFrame:
+    """Each new call with ``created_at``, and when it (``first_visible_at``) and its location first showed.
+
+    ``located_at`` is null for an event without a location. One in ``common_event`` has always been visible.
+    """
+    calls = keyed_versions(feed, "agency_event").groupBy(*CALL_KEY).agg(F.min("visible_at").alias("first_visible_at"))
+    new_calls = with_times(calls, created_at="ad_ts").where(F.col("created_at") > time_literal(created_after))
+    stored = common_event.select("eid", time_literal(datetime.min).alias("visible_at"))
+    locations = stack([stored, changes_to(feed, "common_event").select("eid", "visible_at")])
+    return join_on(new_calls, locations.groupBy("eid").agg(F.min("visible_at").alias("located_at")), ["eid"], "left")
 
 
 def call_version_history(feed: DataFrame) -> DataFrame:
     """Each run of a call's changes with the same agency, type and open or closed state."""
-    changes = without_nulls(changes_to(feed, "agency_event"), CALL_KEY).selectExpr(
+    changes = keyed_versions(feed, "agency_event").selectExpr(
         *CALL_KEY, "change_id", "struct(ag_id, tycod, sub_tycod, xdts IS NOT NULL AS is_closed) AS state"
     )
     versions = (
-        OrderedGroups.split(changes.distinct(), CALL_KEY, ["change_id"])
+        OrderedGroups.split(changes.distinct(), CALL_KEY, ["change_id"], sized_by=changes)
         .with_running(previous=max_before(F.struct("change_id", "state")))
         .where("NOT state <=> previous.state")
         .with_running(earlier=sum_before(F.lit(1)), to_change_id=min_after(F.col("change_id")))

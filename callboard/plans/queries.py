@@ -6,57 +6,43 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callboard.functions.text import empty_as_null
 from callboard.plans import collect
-from callboard.plans.board import next_board
-from callboard.plans.calls import rejected_versions
 from callboard.plans.logs import usable_lines
 from callboard.settings import DEFAULTS, EXPORTED_AT, PollSettings
 from callboard.sources.tables import TableFolder
 
 
-def exported_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board that was exported with the tables, with empty text as null."""
-    return empty_as_null(TableFolder(spark, data_dir).read("call_board"))
-
-
-def polled_board(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
-) -> DataFrame:
-    """What one poll would make of the exported board, without writing anything."""
-    collected = collect.collect(TableFolder(spark, data_dir).sources(), clock, settings)
-    return next_board(exported_board(spark, data_dir), collected, clock, settings)
-
-
 def collect_calls(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """The distinct recent calls, each with its event's location."""
-    tables = TableFolder(spark, data_dir)
-    return collect.collect_calls(tables.read("agency_event"), tables.read("common_event"), clock, settings)
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event")
+    return collect.collect_calls(*tables, clock, settings)
 
 
 def collect_comments(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Each recent call's narrative: its event's usable lines, in order and cut to the limit."""
-    tables = TableFolder(spark, data_dir)
-    return collect.collect_comments(tables.read("agency_event"), tables.read("evcom"), clock, settings)
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "evcom")
+    return collect.collect_comments(*tables, clock, settings)
 
 
 def collect_unit_counts(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """The number of distinct units that have arrived at each recent call."""
-    tables = TableFolder(spark, data_dir)
-    return collect.collect_unit_counts(tables.read("agency_event"), tables.read("un_hi"), clock, settings)
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "un_hi")
+    return collect.collect_unit_counts(*tables, clock, settings)
 
 
 def rejected_calls(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
-    """The collected calls that a poll sends to quarantine instead of the board, with the reason."""
-    return rejected_versions(collect_calls(spark, data_dir, clock, settings))
+    """The call versions and locations that a poll sends to quarantine instead of the board, with the reason."""
+    tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event")
+    _, rejected = collect.split_recent_calls(*tables, clock, settings)
+    return rejected
 
 
 def noise_filter(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callboard.operators.joins import join_on
 from callboard.operators.narratives import narrative
-from callboard.plans.calls import accepted_calls, event_locations
+from callboard.plans.calls import CALL_ATTRIBUTES, accepted_calls, event_locations
 from callboard.plans.logs import arrival_records, count_units, event_narratives, usable_lines
 from callboard.schemas import BOARD_COLUMNS, DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
@@ -19,14 +19,11 @@ def with_unit_counts(calls: DataFrame, un_hi: DataFrame, settings: PollSettings
     return join_on(calls, count_units(arrival_records(un_hi, settings)), DISPATCH_KEY, "left")
 
 
-def located_calls(agency_event: DataFrame, common_event: DataFrame) -> DataFrame:
-    """The accepted calls whose event has a location, with that location."""
-    return join_on(accepted_calls(agency_event), event_locations(common_event), ["eid"])
-
-
 def call_records(sources: Sources, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """One board row per located call, and its ``created_at``."""
-    calls = with_unit_counts(located_calls(sources.agency_event, sources.common_event), sources.un_hi, settings)
-    events = event_narratives(usable_lines(sources.evcom, settings), settings)
-    comments = events.select("eid", narrative(F.col("lines"), settings.narrative).alias("comments"))
-    return join_on(calls, comments, ["eid"], "left").select(*BOARD_COLUMNS, "created_at")
+    """One board row, and its ``created_at``, per accepted call whose event has a location."""
+    calls = with_unit_counts(accepted_calls(sources.agency_event, *CALL_ATTRIBUTES), sources.un_hi, settings)
+    narratives = event_narratives(usable_lines(sources.evcom, settings), settings)
+    comments = narratives.select("eid", narrative(F.col("lines"), settings.narrative).alias("comments"))
+    # Both sides are already one row per event and partitioned by it, so this join needs no shuffle.
+    events = event_locations(sources.common_event).join(comments.hint("merge"), "eid", "left")
+    return join_on(calls, events, ["eid"]).selectExpr(*BOARD_COLUMNS, "created_at")

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import last_cutoff, stamp_time
+from callboard.functions.stamps import last_cutoff, with_times
 from callboard.functions.text import empty_as_null
-from callboard.functions.times import SECOND, floor_to, time_at, time_literal
-from callboard.operators.joins import join_on, matching, unmatched
-from callboard.operators.rows import stack, without_nulls
+from callboard.functions.times import SECOND, ceil_to, floor_to, second_number, time_at, time_literal
+from callboard.operators.joins import join_on, matching, narrow_to, unmatched
+from callboard.operators.rows import stack
 from callboard.plans.board import drop_closed
 from callboard.plans.calls import accepted_calls
-from callboard.plans.feed import changes_to
+from callboard.plans.feed import call_sightings
+from callboard.plans.logs import arrival_records, count_units
 from callboard.schemas import BOARD_COLUMNS, CALL_KEY, DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize
@@ -28,6 +29,9 @@ _MISSING_PARTNERS = {
     "unit_without_call": ("un_hi", "agency_event", DISPATCH_KEY),
 }
 
+# The stamp that says when a change to a table was written. Locations have none.
+_WRITTEN_STAMPS = {"agency_event": "udts", "evcom": "cdts", "un_hi": "cdts"}
+
 
 def unmatched_source_rows(sources: Sources) -> DataFrame:
     """Per event, the source rows that a poll's inner joins drop. Rows are counted before they are joined."""
@@ -80,22 +84,6 @@ def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def call_sightings(feed: DataFrame, common_event: DataFrame, created_after: datetime) -> DataFrame:
-    """When each new call, and its location, first became visible.
-
-    ``located_at`` is null for an event without a location. One in ``common_event`` has always been visible.
-    """
-    calls = (
-        without_nulls(changes_to(feed, "agency_event"), CALL_KEY)
-        .where(stamp_time("ad_ts") > time_literal(created_after))
-        .groupBy(*CALL_KEY)
-        .agg(F.min("visible_at").alias("first_visible_at"))
-    )
-    stored = common_event.select("eid", time_literal(datetime.min).alias("visible_at"))
-    sightings = stack([stored, changes_to(feed, "common_event").select("eid", "visible_at")])
-    return join_on(calls, sightings.groupBy("eid").agg(F.min("visible_at").alias("located_at")), ["eid"], "left")
-
-
 def missed_calls(
     feed: DataFrame,
     common_event: DataFrame,
@@ -107,7 +95,7 @@ def missed_calls(
 
     Only calls whose last poll is at or before ``until`` are judged.
     """
-    last_poll = floor_to(last_cutoff("ad_ts") + settings.call_lookback // SECOND, settings.interval)
+    last_poll = floor_to(last_cutoff("ad_ts", "created_at") + settings.call_lookback // SECOND, settings.interval)
     reason = """CASE WHEN first_visible_at > last_poll_at THEN 'late_call'
                      WHEN located_at IS NULL THEN 'no_location'
                      WHEN located_at > last_poll_at THEN 'late_location' END AS reason"""
@@ -122,16 +110,51 @@ def missed_calls(
 
 def stale_board_rows(board: DataFrame, agency_event: DataFrame) -> DataFrame:
     """Open board rows whose call is gone, closed, handed over or retyped in the source."""
-    calls = accepted_calls(agency_event).selectExpr(*CALL_KEY, "struct(ag_id, tycod, sub_tycod, xdts) AS source")
+    open_rows, compared = drop_closed(empty_as_null(board)), ("ag_id", "tycod", "sub_tycod", "xdts")
+    calls = accepted_calls(narrow_to(agency_event, open_rows, ["eid"]), *compared)
     finding = """CASE WHEN source IS NULL THEN 'no_source'
                       WHEN source.xdts IS NOT NULL THEN 'closed'
                       WHEN NOT source.ag_id <=> ag_id THEN 'handed_over'
                       WHEN NOT (source.tycod <=> tycod AND source.sub_tycod <=> sub_tycod) THEN 'retyped'
                  END AS finding"""
     return (
-        join_on(drop_closed(empty_as_null(board)), calls, CALL_KEY, "left")
+        join_on(open_rows, calls.select(*CALL_KEY, F.struct(*compared).alias("source")), CALL_KEY, "left")
         .selectExpr(
             *CALL_KEY, finding, "ag_id AS board_ag_id", "source.ag_id AS source_ag_id", "source.xdts AS source_xdts"
         )
         .where("finding IS NOT NULL")
     )
+
+
+def undercounted_calls(board: DataFrame, un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """The open calls that show fewer units on the board than have arrived, so that a trigger may stay silent.
+
+    A call with several rows is judged by its highest count.
+    """
+    open_rows = drop_closed(empty_as_null(board))
+    shown = open_rows.groupBy(*DISPATCH_KEY, "ad_ts").agg(F.expr("zeroifnull(max(unit_count)) AS board_units"))
+    arrived = count_units(narrow_to(arrival_records(un_hi, settings), open_rows, DISPATCH_KEY))
+    compared = join_on(shown, arrived, DISPATCH_KEY).where("board_units < unit_count")
+    return compared.selectExpr(*CALL_KEY, "ag_id", "board_units", "unit_count AS arrived_units")
+
+
+def feed_delays(feed: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """Per source table and poll, how long changes took from being written to becoming visible.
+
+    A change is late if that is longer than the call lookback. One with an unreadable stamp is
+    counted but has no delay.
+    """
+    table = F.col("src_table")
+    stamp = F.coalesce(*(F.when(table == name, F.col(column)) for name, column in _WRITTEN_STAMPS.items()))
+    changes = feed.where(table.isin(*_WRITTEN_STAMPS)).select("change_id", table, "visible_at", stamp.alias("stamp"))
+    return (
+        with_times(changes.distinct(), written_at="stamp")
+        .withColumn("delay", second_number("visible_at") - second_number("written_at"))
+        .groupBy(table, time_at(ceil_to(second_number("visible_at"), settings.interval)).alias("poll_at"))
+        .agg(
+            F.expr("count(*) AS change_count"),
+            F.expr(f"count_if(delay > {settings.call_lookback // SECOND}) AS late_changes"),
+            F.expr("avg(delay) AS mean_delay_seconds"),
+            F.expr("max(delay) AS max_delay_seconds"),
+        )
+    )

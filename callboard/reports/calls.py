@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.functions.schedule import Schedule
-from callboard.functions.stamps import in_lookback, is_expired, last_cutoff, stamp_time
+from callboard.functions.stamps import in_lookback, is_expired, last_cutoff, with_times
 from callboard.functions.text import empty_as_null
 from callboard.functions.times import (
     MINUTE,
@@ -26,17 +26,17 @@ from callboard.plans.logs import arrival_records, usable_lines
 from callboard.plans.records import with_unit_counts
 from callboard.schemas import CALL_KEY, DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 
 
 def call_times(agency_event: DataFrame, clock: datetime, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Each call row's stamps as real times, and which of a poll's cutoffs it passes."""
     stamped = F.isnotnull("ad_ts")
-    return empty_as_null(agency_event).select(
+    times = {"created_at": "ad_ts", "updated_at": "udts", "closed_at": "xdts"}
+    return with_times(empty_as_null(agency_event), **times).select(
         *CALL_KEY,
-        stamp_time("ad_ts").alias("created_at"),
-        stamp_time("udts").alias("updated_at"),
-        stamp_time("xdts").alias("closed_at"),
-        seconds_between(stamp_time("ad_ts"), time_literal(clock)).alias("age_seconds"),
+        *times,
+        seconds_between("created_at", time_literal(clock)).alias("age_seconds"),
         (stamped & in_lookback("ad_ts", clock, settings.call_lookback)).alias("in_call_lookback"),
         (stamped & in_lookback("ad_ts", clock, settings.unit_lookback)).alias("in_unit_lookback"),
         (stamped & is_expired("ad_ts", clock, settings.retention)).alias("expired"),
@@ -56,10 +56,10 @@ def poll_windows(agency_event: DataFrame, settings: PollSettings = DEFAULTS) ->
             floor_to(F.col("cutoff") + lookback // SECOND, settings.interval).alias("last_poll"),
         )
 
-    calls = accepted_calls(agency_event).select(
+    calls = accepted_calls(agency_event, "ag_id").select(
         "ag_id",
         ceil_to(second_number("created_at") + 1, settings.interval).alias("first_poll"),
-        last_cutoff("ad_ts").alias("cutoff"),
+        last_cutoff("ad_ts", "created_at").alias("cutoff"),
     )
     lookbacks = sorted({settings.call_lookback, settings.unit_lookback})
     return (
@@ -85,14 +85,13 @@ def open_calls_by_poll(agency_event: DataFrame, schedule: Schedule, settings: Po
         return F.least(schedule.number_at_or_after(second), F.lit(never))
 
     calls = (
-        accepted_calls(agency_event)
-        .withColumns({"created": second_number("created_at"), "closed": second_number(stamp_time("xdts"))})
-        .where("xdts IS NULL OR closed > created")
+        with_times(accepted_calls(agency_event, "ag_id", "xdts"), closed_at="xdts")
+        .where("xdts IS NULL OR closed_at > created_at")
         .select(
             "ag_id",
-            first_poll_from(F.col("created")).alias("opens"),
-            first_poll_from(F.col("created") + (settings.retention // SECOND + 1)).alias("ages"),
-            F.when(F.isnull("xdts"), never).otherwise(first_poll_from(F.col("closed"))).alias("closes"),
+            first_poll_from(second_number("created_at")).alias("opens"),
+            first_poll_from(second_number("created_at") + (settings.retention // SECOND + 1)).alias("ages"),
+            F.when(F.isnull("xdts"), never).otherwise(first_poll_from(second_number("closed_at"))).alias("closes"),
         )
     )
     steps = calls.selectExpr(
@@ -121,7 +120,7 @@ def event_summary(
     agency_event: DataFrame, evcom: DataFrame, un_hi: DataFrame, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """One record per event across all agencies. Each table is reduced to one row per event first."""
-    calls = accepted_calls(agency_event)
+    calls = materialize(accepted_calls(agency_event, "ag_id", "xdts"))
     events = calls.groupBy("eid").agg(
         F.expr("count(*) AS call_count"),
         F.expr("count_if(xdts IS NULL) AS open_calls"),
@@ -138,7 +137,7 @@ def event_summary(
 def call_volume_rollup(agency_event: DataFrame, un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Calls and arrived units by agency, type and subtype; ``depth`` is the number of columns grouped by."""
     levels = ("ag_id", "tycod", "sub_tycod")
-    calls = with_unit_counts(accepted_calls(agency_event), un_hi, settings).fillna(0, ["unit_count"])
+    calls = with_unit_counts(accepted_calls(agency_event, *levels), un_hi, settings).fillna(0, ["unit_count"])
     totals = calls.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("*").alias("call_count"),

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.functions.noise import NoiseRule, is_noise
+from callboard.functions.noise import NoiseRule, is_noise, rule_hits
 from callboard.functions.text import line_shape
 from callboard.functions.times import SECOND, second_number
-from callboard.operators.joins import matching
+from callboard.operators.joins import narrow_to
 from callboard.operators.narratives import gathered_lines, leading_lines, narrative
 from callboard.operators.ordered import OrderedGroups, sum_before
 from callboard.operators.rows import listed, stack, without_nulls
@@ -19,6 +19,7 @@ from callboard.operators.timeline import read_timeline
 from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import narrative_lines, usable_lines
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 
 # Sketches of input partitions are merged in this many groups before the final merge.
 _SKETCH_GROUPS = 512
@@ -28,18 +29,20 @@ def ordered_comment_lines(evcom: DataFrame, settings: PollSettings = DEFAULTS) -
     """Every event's usable lines, numbered, with the place where each starts in the uncut narrative."""
     form = settings.narrative
     lines = without_nulls(usable_lines(evcom, settings), ["eid"]).select("eid", *form.columns)
-    # Identical lines are interchangeable. Telling them apart lets a mass of them span several blocks.
-    lines = lines.withColumn("copy", F.monotonically_increasing_id())
-    placed = OrderedGroups.split(lines, ["eid"], [*form.columns, "copy"]).with_running(
+    placed = OrderedGroups.split(lines, ["eid"], form.columns, sized_by=evcom).with_running(
         lines_before=sum_before(F.lit(1)), offset=sum_before(form.width())
     )
     return placed.rows.selectExpr("eid", "lines_before + 1 AS line_no", "offset + 1 AS start_char", form.text)
 
 
 def narrative_overflow(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """The events whose narrative exceeds the limit, with the first line that does not fit."""
+    """The events whose narrative exceeds the limit, with the first line that does not fit.
+
+    A sum of lengths rules out nearly all events first, so only the text of the others is shuffled.
+    """
     form = settings.narrative
-    lines = without_nulls(usable_lines(evcom, settings), ["eid"])
+    at_most = narrative_lines(evcom, settings).groupBy("eid").agg(F.sum(form.width()).alias("width"))
+    lines = narrow_to(usable_lines(evcom, settings), materialize(at_most.where(f"width > {form.limit}")), ["eid"])
     measured = lines.withColumns({"line_count": F.lit(1), "width": form.width()})
     events = (
         leading_lines(measured, ["eid"], form, totals=["line_count", "width"])
@@ -56,7 +59,7 @@ def narrative_overflow(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> D
 
 def late_comment_loss(agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Per agency and call type, the usable lines that become visible after their call's lookback."""
-    calls = accepted_calls(agency_event).select(
+    calls = accepted_calls(agency_event, "ag_id", "tycod").select(
         "eid", "ag_id", "tycod", (second_number("created_at") + settings.call_lookback // SECOND).alias("second")
     )
     lines = usable_lines(evcom, settings).groupBy("eid", second_number("visible_at").alias("second")).count()
@@ -82,11 +85,10 @@ def late_comment_loss(agency_event: DataFrame, evcom: DataFrame, settings: PollS
 def noise_rule_hits(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """What each rule matches among the narrative lines, and what only it matches, in one scan."""
     rules = settings.noise_rules
-    hits = F.array_compact(F.array(*(F.when(rule.matches("comm"), rule.rule_id) for rule in rules)))
     # A line is listed once per rule that it hits, or once with a null rule. Its first listing counts it.
     listings = (
         narrative_lines(evcom, settings)
-        .select("eid", hits.cast("array<string>").alias("hits"))
+        .select("eid", rule_hits("comm", rules).alias("hits"))
         .selectExpr("eid", "size(hits) AS hit_count", "posexplode_outer(hits) AS (listing, rule_id)")
     )
     per_rule = (
@@ -128,10 +130,12 @@ def noise_rule_change_impact(
     shared = [rule for rule in old_rules if rule in new_rules]
     kept_before, kept_after = ~is_noise("comm", removed), ~is_noise("comm", added)
 
-    disputed = lines.where(kept_before != kept_after).where(~is_noise("comm", shared))
-    variants = F.array_compact(F.array(F.when(kept_before, "old"), F.when(kept_after, "new")))
-    kept = matching(lines.where(~is_noise("comm", shared)), disputed, ["eid"]).select(
-        "eid", *form.columns, F.explode(variants).alias("variant"), F.lit(1).alias("line_count")
+    disputed = lines.where(kept_before != kept_after).where(~is_noise("comm", shared)).select("eid").distinct()
+    variants = F.array(F.when(kept_before, "old"), F.when(kept_after, "new"))
+    kept = (
+        narrow_to(lines.where(~is_noise("comm", shared)), materialize(disputed), ["eid"])
+        .select("eid", *form.columns, F.explode(variants).alias("variant"), F.lit(1).alias("line_count"))
+        .where("variant IS NOT NULL")
     )
     narratives = (
         leading_lines(kept, ["eid", "variant"], form, totals=["line_count"])
@@ -146,7 +150,7 @@ def noise_rule_change_impact(
     return compared.where("NOT old_comments <=> new_comments")
 
 
-def frequent_line_shapes(evcom: DataFrame, share: float = 0.002, settings: PollSettings = DEFAULTS) -> DataFrame:
+def frequent_line_shapes(evcom: DataFrame, share: float, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Estimate the most frequent shapes of usable lines: the candidates for the next noise rule.
 
     Every shape with ``share`` of the lines is reported, and none with less than half of that.

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.text import address
 from callboard.functions.times import interval, seconds_between
 from callboard.operators.graph import connected_components, follow_to_roots
 from callboard.operators.joins import join_on, matching
 from callboard.operators.ordered import OrderedGroups, max_before, sum_before
-from callboard.operators.rows import stack, without_nulls
-from callboard.plans.calls import event_creations, event_locations
+from callboard.operators.rows import ascending, best_rows, stack, without_nulls
+from callboard.plans.calls import addressed_events
 from callboard.schemas import ADDRESS_COLUMNS
+from callboard.sources.storage import materialize
 
 # The system lines by which a dispatcher names another call: their comm_key and their openings.
 LINK_KEY = 1
@@ -28,7 +28,7 @@ def _named_numbers(agency_event: DataFrame, evcom: DataFrame, openings: Sequence
     comm = F.col("comm")
     rests = (F.when(comm.startswith(opening), F.substr(comm, F.lit(len(opening) + 1))) for opening in openings)
     named = evcom.where(F.col("comm_key") == LINK_KEY).select("eid", F.coalesce(*rests).alias("num_1"))
-    return matching(named.where("num_1 != ''").distinct(), agency_event, ["eid"])
+    return materialize(matching(named.where("num_1 != ''").distinct(), agency_event, ["eid"]))
 
 
 def _own_numbers(agency_event: DataFrame, named: DataFrame) -> DataFrame:
@@ -55,14 +55,9 @@ def duplicate_event_roots(agency_event: DataFrame, evcom: DataFrame) -> DataFram
     """Each duplicate report with its parent and the original at the end of the chain, unless it loops."""
     named = _named_numbers(agency_event, evcom, [DUPLICATE_OF])
     # The parent is the least named event but the duplicate itself, so it is one of a number's two least.
-    candidates = (
-        _own_numbers(agency_event, named)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("num_1").orderBy("eid")))
-        .where("rank <= 2")
-        .selectExpr("num_1", "eid AS parent")
-    )
+    candidates = best_rows(_own_numbers(agency_event, named), ["num_1"], ascending(["eid"]), count=2)
     parents = (
-        join_on(named, candidates, ["num_1"])
+        join_on(named, candidates.withColumnRenamed("eid", "parent"), ["num_1"])
         .where("parent != eid")
         .groupBy(F.col("eid").alias("node"))
         .agg(F.min("parent").alias("parent"))
@@ -72,23 +67,18 @@ def duplicate_event_roots(agency_event: DataFrame, evcom: DataFrame) -> DataFram
     )
 
 
-def repeat_address_events(
-    agency_event: DataFrame, common_event: DataFrame, within: timedelta = timedelta(hours=2)
-) -> DataFrame:
+def repeat_address_events(agency_event: DataFrame, common_event: DataFrame, within: timedelta) -> DataFrame:
     """The events at a numbered address that had other events at most ``within`` earlier.
 
     Each event also leaves a marker at the start of its look back. Its predecessors are the events
     counted between the marker and itself, so a busy address costs no more than its events.
     """
-    addresses = event_locations(common_event, ADDRESS_COLUMNS).select("eid", address().alias("address"))
-    numbered = addresses.where("address.estnum IS NOT NULL AND address.efeanme IS NOT NULL")
     points = (
-        event_creations(agency_event)
-        .join(numbered, "eid")
+        materialize(addressed_events(agency_event, common_event))
         .withColumn("is_event", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("created_at") - interval(within) * (~F.col("is_event")).cast("int"))
     )
-    counted = OrderedGroups.split(points, ["address"], ["at", "is_event", "eid"]).with_running(
+    counted = OrderedGroups.split(points, ADDRESS_COLUMNS, ["at", "is_event", "eid"]).with_running(
         events_before=sum_before(F.expr("int(is_event)")),
         previous=max_before(F.expr("if(is_event, struct(created_at, eid), NULL)")),
     )
@@ -100,5 +90,5 @@ def repeat_address_events(
         "created_at",
         "prior_events",
         F.col("previous.eid").alias("previous_eid"),
-        seconds_between(F.col("previous.created_at"), F.col("created_at")).alias("gap_seconds"),
+        seconds_between("previous.created_at", "created_at").alias("gap_seconds"),
     )

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.noise import NOISE_RULES, NoiseRule
 from callboard.functions.schedule import Schedule
-from callboard.plans import replay
+from callboard.plans.exported import exported_board, polled_board
 from callboard.plans.history import History
-from callboard.plans.queries import exported_board, polled_board
-from callboard.reports import audit, calls, comments, incidents, units
-from callboard.settings import EXPORTED_AT, EXPORTED_POLLS, FEED_ENDS_AT, RECORDED_POLLS
+from callboard.reports import audit, calls, comments, incidents, polls, tuning, units
+from callboard.settings import DEFAULTS, EXPORTED_AT, EXPORTED_POLLS, FEED_ENDS_AT, RECORDED_POLLS, PollSettings
 from callboard.sources.tables import TableFolder
 
 # The standard rules with the slashed-code rule narrowed to letters, so that "120/80" stays.
@@ -26,29 +25,33 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return TableFolder(spark, data_dir).read_all(*names)
 
 
-def call_times(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
+def call_times(
+    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Each call's stamps as real times, and the cutoffs that it passes."""
-    return calls.call_times(*_read(spark, data_dir, "agency_event"), clock)
+    return calls.call_times(*_read(spark, data_dir, "agency_event"), clock, settings)
 
 
-def poll_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_windows(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """The calls that each poll reads, per agency and for both lookbacks."""
-    return calls.poll_windows(*_read(spark, data_dir, "agency_event"))
+    return calls.poll_windows(*_read(spark, data_dir, "agency_event"), settings)
 
 
-def open_calls_by_poll(spark: SparkSession, data_dir: str, schedule: Schedule = EXPORTED_POLLS) -> DataFrame:
+def open_calls_by_poll(
+    spark: SparkSession, data_dir: str, schedule: Schedule = EXPORTED_POLLS, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Each agency's open calls at every poll in history, and those that the retention would hide."""
-    return calls.open_calls_by_poll(*_read(spark, data_dir, "agency_event"), schedule)
+    return calls.open_calls_by_poll(*_read(spark, data_dir, "agency_event"), schedule, settings)
 
 
-def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_summary(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """All agencies' calls combined into one record per event."""
-    return calls.event_summary(*_read(spark, data_dir, "agency_event", "evcom", "un_hi"))
+    return calls.event_summary(*_read(spark, data_dir, "agency_event", "evcom", "un_hi"), settings)
 
 
-def call_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_volume_rollup(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Calls and arrived units by agency, type and subtype, with subtotals."""
-    return calls.call_volume_rollup(*_read(spark, data_dir, "agency_event", "un_hi"))
+    return calls.call_volume_rollup(*_read(spark, data_dir, "agency_event", "un_hi"), settings)
 
 
 def unmatched_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +59,29 @@ def unmatched_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unmatched_source_rows(TableFolder(spark, data_dir).sources())
 
 
-def board_changes(spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT) -> DataFrame:
+def board_changes(
+    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Which calls one poll inserted, removed or updated, and in which columns."""
-    return audit.board_changes(exported_board(spark, data_dir), polled_board(spark, data_dir, clock))
+    return audit.board_changes(exported_board(spark, data_dir), polled_board(spark, data_dir, clock, settings))
 
 
-def board_stays(spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS) -> DataFrame:
+def board_stays(
+    spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """When each call was on the board during a replay, and why it left."""
-    return replay.board_stays(History(*_read(spark, data_dir, "change_feed"), schedule))
+    return polls.board_stays(History.of_feed(*_read(spark, data_dir, "change_feed"), schedule, settings))
 
 
 def missed_calls(
-    spark: SparkSession, data_dir: str, created_after: datetime = EXPORTED_AT, until: datetime = FEED_ENDS_AT
+    spark: SparkSession,
+    data_dir: str,
+    created_after: datetime = EXPORTED_AT,
+    until: datetime = FEED_ENDS_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """The calls that never reach the board because they, or their location, show up too late."""
-    return audit.missed_calls(*_read(spark, data_dir, "change_feed", "common_event"), created_after, until)
+    return audit.missed_calls(*_read(spark, data_dir, "change_feed", "common_event"), created_after, until, settings)
 
 
 def stale_board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,24 +89,34 @@ def stale_board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_board_rows(*_read(spark, data_dir, "call_board", "agency_event"))
 
 
-def ordered_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def undercounted_calls(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """Open calls that show fewer units on the board than have arrived."""
+    return audit.undercounted_calls(*_read(spark, data_dir, "call_board", "un_hi"), settings)
+
+
+def feed_delays(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """How far the change feed runs behind the dispatch system, per source table and poll."""
+    return audit.feed_delays(*_read(spark, data_dir, "change_feed"), settings)
+
+
+def ordered_comment_lines(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Every event's usable lines, numbered and placed in the uncut narrative."""
-    return comments.ordered_comment_lines(*_read(spark, data_dir, "evcom"))
+    return comments.ordered_comment_lines(*_read(spark, data_dir, "evcom"), settings)
 
 
-def narrative_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrative_overflow(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """The events whose narrative exceeds the limit, and how much the cut loses."""
-    return comments.narrative_overflow(*_read(spark, data_dir, "evcom"))
+    return comments.narrative_overflow(*_read(spark, data_dir, "evcom"), settings)
 
 
-def late_comment_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_comment_loss(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """How much of the narrative comes too late for the lookback, per agency and call type."""
-    return comments.late_comment_loss(*_read(spark, data_dir, "agency_event", "evcom"))
+    return comments.late_comment_loss(*_read(spark, data_dir, "agency_event", "evcom"), settings)
 
 
-def noise_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def noise_rule_hits(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """What each noise rule drops, and what no other rule would catch."""
-    return comments.noise_rule_hits(*_read(spark, data_dir, "evcom"))
+    return comments.noise_rule_hits(*_read(spark, data_dir, "evcom"), settings)
 
 
 def noise_rule_change_impact(
@@ -103,41 +124,70 @@ def noise_rule_change_impact(
     data_dir: str,
     old_rules: Sequence[NoiseRule] = NOISE_RULES,
     new_rules: Sequence[NoiseRule] = RULES_KEEPING_READINGS,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """The narratives that would read differently after a change of the noise rules."""
-    return comments.noise_rule_change_impact(*_read(spark, data_dir, "evcom"), old_rules, new_rules)
+    return comments.noise_rule_change_impact(*_read(spark, data_dir, "evcom"), old_rules, new_rules, settings)
 
 
-def frequent_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_line_shapes(
+    spark: SparkSession, data_dir: str, share: float = 0.002, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """The most frequent shapes among the lines that pass the noise rules."""
-    return comments.frequent_line_shapes(*_read(spark, data_dir, "evcom"))
+    return comments.frequent_line_shapes(*_read(spark, data_dir, "evcom"), share, settings)
 
 
-def unit_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_response_times(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """One run per unit and call, with its response time and its time until cleared."""
-    return units.unit_response_times(*_read(spark, data_dir, "un_hi"))
+    return units.unit_response_times(*_read(spark, data_dir, "un_hi"), settings)
 
 
-def peak_units_on_scene(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_units_on_scene(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
     """The units that ever arrived at each call against the most on scene at once."""
-    return units.peak_units_on_scene(*_read(spark, data_dir, "un_hi"))
+    return units.peak_units_on_scene(*_read(spark, data_dir, "un_hi"), settings)
 
 
-def unit_lookback_tuning(
-    spark: SparkSession, data_dir: str, lookback_minutes: Sequence[int] = range(5, 61, 5)
+def approx_arrived_units(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """Estimated distinct arrived units per agency and day, with totals."""
+    return units.approx_arrived_units(*_read(spark, data_dir, "un_hi"), settings)
+
+
+def approx_arrival_percentiles(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """Estimated percentiles of the wait for the first unit, per call type."""
+    return units.approx_arrival_percentiles(*_read(spark, data_dir, "agency_event", "un_hi"), settings)
+
+
+def call_lookback_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    created_after: datetime = EXPORTED_AT,
+    until: datetime = FEED_ENDS_AT,
+    lookback_minutes: Sequence[int] = range(2, 31, 2),
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """The arrivals that each of several unit lookbacks would capture."""
-    return units.unit_lookback_tuning(*_read(spark, data_dir, "agency_event", "un_hi"), lookback_minutes)
+    """The calls that each of several call lookbacks would miss, and the merges that it would cost."""
+    tables = _read(spark, data_dir, "change_feed", "common_event")
+    return tuning.call_lookback_tuning(*tables, created_after, until, lookback_minutes, settings)
 
 
-def approx_arrived_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct arrived units per agency and day, with totals."""
-    return units.approx_arrived_units(*_read(spark, data_dir, "un_hi"))
+def unit_lookback_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    lookback_minutes: Sequence[int] = range(5, 61, 5),
+    settings: PollSettings = DEFAULTS,
+) -> DataFrame:
+    """The arrivals that each of several unit lookbacks would capture."""
+    return tuning.unit_lookback_tuning(*_read(spark, data_dir, "agency_event", "un_hi"), lookback_minutes, settings)
 
 
-def approx_arrival_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the wait for the first unit, per call type."""
-    return units.approx_arrival_percentiles(*_read(spark, data_dir, "agency_event", "un_hi"))
+def retention_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    retention_minutes: Sequence[int] = range(30, 361, 30),
+    settings: PollSettings = DEFAULTS,
+) -> DataFrame:
+    """The open calls that each of several retentions would hide, and how long closed ones would linger."""
+    return tuning.retention_tuning(*_read(spark, data_dir, "agency_event"), retention_minutes, settings)
 
 
 def linked_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +200,6 @@ def duplicate_event_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.duplicate_event_roots(*_read(spark, data_dir, "agency_event", "evcom"))
 
 
-def repeat_address_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events at an address that had another event in the previous two hours."""
-    return incidents.repeat_address_events(*_read(spark, data_dir, "agency_event", "common_event"))
+def repeat_address_events(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """The events at an address that had another event within the retention: likely second reports."""
+    return incidents.repeat_address_events(*_read(spark, data_dir, "agency_event", "common_event"), settings.retention)

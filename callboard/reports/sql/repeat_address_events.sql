@@ -1,20 +1,9 @@
--- uses: accepted_calls, location_rows
-WITH locations AS (
-    SELECT eid, [nullif(upper(trim(part, ' ')), '') FOR part IN [estnum, edirpre, efeanme, efeatyp]] AS address
-    FROM location_rows
-    QUALIFY row_number() OVER (PARTITION BY eid ORDER BY estnum, edirpre, efeanme, efeatyp) = 1
-),
-events AS (
-    SELECT eid, address, min(created_at) AS created_at
-    FROM accepted_calls JOIN locations USING (eid)
-    WHERE address[1] IS NOT NULL AND address[3] IS NOT NULL
-    GROUP BY ALL
-)
+-- uses: addressed_events
 SELECT
     own.eid, own.created_at, count(*) AS prior_events,
     last(earlier.eid ORDER BY earlier.created_at, earlier.eid) AS previous_eid,
     min(date_diff('second', earlier.created_at, own.created_at)) AS gap_seconds
-FROM events own JOIN events earlier ON own.address IS NOT DISTINCT FROM earlier.address
+FROM addressed_events own JOIN addressed_events earlier ON own.address IS NOT DISTINCT FROM earlier.address
 WHERE (earlier.created_at, earlier.eid) < (own.created_at, own.eid)
     AND earlier.created_at >= own.created_at - INTERVAL 2 HOUR
 GROUP BY ALL

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import stamp_time
+from callboard.functions.stamps import with_times
 from callboard.functions.text import empty_as_null
 from callboard.functions.times import second_number, seconds_between
 from callboard.operators.rows import without_nulls
 from callboard.operators.timeline import read_timeline
 from callboard.plans.calls import accepted_calls
-from callboard.plans.logs import arrival_records, first_arrivals
+from callboard.plans.logs import arrival_records
 from callboard.schemas import DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
 
@@ -29,7 +29,7 @@ def _status_times(un_hi: DataFrame, statuses: Sequence[str]) -> DataFrame:
 
     Stamps are whole seconds, so a unit's rows are bounded by time, however often it reports.
     """
-    records = empty_as_null(un_hi).withColumn("at", stamp_time("cdts"))
+    records = with_times(empty_as_null(un_hi), at="cdts")
     wanted = F.col("unit_status").isin(*statuses)
     kept = {name: F.when(wanted, F.col(name)) for name in ("unit_status", "at")}
     return without_nulls(records, [*_RUN_KEY, "at"]).withColumns(kept).select(*_RUN_KEY, *kept).distinct()
@@ -46,8 +46,8 @@ def unit_response_times(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
         .withColumn("arrived_at", F.min(F.when(arrives, at)).over(run))
         .groupBy(*_RUN_KEY, "dispatched_at", "arrived_at")
         .agg(F.min(F.when(clears, at)).alias("cleared_at"))
-        .withColumn("response_seconds", seconds_between(F.col("dispatched_at"), F.col("arrived_at")))
-        .withColumn("busy_seconds", seconds_between(F.col("arrived_at"), F.col("cleared_at")))
+        .withColumn("response_seconds", seconds_between("dispatched_at", "arrived_at"))
+        .withColumn("busy_seconds", seconds_between("arrived_at", "cleared_at"))
     )
 
 
@@ -80,37 +80,6 @@ def peak_units_on_scene(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
     )
 
 
-def unit_lookback_tuning(
-    agency_event: DataFrame, un_hi: DataFrame, lookback_minutes: Sequence[int], settings: PollSettings = DEFAULTS
-) -> DataFrame:
-    """Per agency, the arrivals that each lookback would capture and the calls it would count in full."""
-    calls = accepted_calls(agency_event).select(*DISPATCH_KEY, second_number("created_at").alias("second"))
-    arrivals = (
-        first_arrivals(without_nulls(arrival_records(un_hi, settings), ["unid"]))
-        .groupBy(*DISPATCH_KEY, second_number("visible_at").alias("second"))
-        .count()
-    )
-    timeline = Window.partitionBy(*DISPATCH_KEY).orderBy("second")
-    reaches = {f"within_{minutes}": minutes * 60 for minutes in lookback_minutes}
-    measures = {
-        name: F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, reach))
-        for name, reach in {**reaches, "arrivals": Window.unboundedFollowing}.items()
-    }
-    pairs = ", ".join(f"{minutes}, within_{minutes}" for minutes in lookback_minutes)
-    return (
-        read_timeline(calls, arrivals, DISPATCH_KEY, "second", **measures)
-        .where("arrivals > 0")
-        .selectExpr("ag_id", "arrivals", f"stack({len(lookback_minutes)}, {pairs}) AS (lookback_minutes, captured)")
-        .groupBy("ag_id", "lookback_minutes")
-        .agg(
-            F.expr("sum(arrivals) AS arrivals"),
-            F.expr("zeroifnull(sum(captured)) AS captured_arrivals"),
-            F.expr("count(*) AS call_count"),
-            F.expr("count_if(captured = arrivals) AS complete_calls"),
-        )
-    )
-
-
 def approx_arrived_units(un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Estimate the distinct arrived units per agency and day; a null agency or day is the total.
 
@@ -132,11 +101,11 @@ def approx_arrived_units(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
 
 def first_arrival_waits(agency_event: DataFrame, un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """The calls that have an arrival from their creation on, with the ``wait`` for it in seconds."""
-    calls = accepted_calls(agency_event).withColumn("second", second_number("created_at"))
-    arrivals = arrival_records(un_hi, settings).select(*DISPATCH_KEY, second_number(stamp_time("cdts")).alias("second"))
-    marks = arrivals.distinct().withColumn("arrived", F.col("second"))
-    next_arrival = F.min("arrived").over(Window.partitionBy(*DISPATCH_KEY).orderBy(F.desc("second")))
-    waits = read_timeline(calls, marks, DISPATCH_KEY, "second", wait=next_arrival - F.col("second"))
+    calls = accepted_calls(agency_event, "ag_id", "tycod").withColumnRenamed("created_at", "at")
+    arrivals = with_times(arrival_records(un_hi, settings), at="cdts").select(*DISPATCH_KEY, "at").distinct()
+    next_arrival = F.min("arrived_at").over(Window.partitionBy(*DISPATCH_KEY).orderBy(F.desc("at")))
+    marks = arrivals.selectExpr("*", "at AS arrived_at")
+    waits = read_timeline(calls, marks, DISPATCH_KEY, "at", wait=seconds_between("at", next_arrival))
     return without_nulls(waits, ["wait"])
 
 

@@ -6,17 +6,14 @@ Paths go through Hadoop's file system layer, so they may name HDFS or an object
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-Result = TypeVar("Result")
+_choosing_root = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,13 +22,14 @@ def shared_root(spark: SparkSession) -> str:
     Only a single-machine session that has no such folder falls back on a temporary one.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="callboard-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    with _choosing_root:
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="callboard-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -46,9 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for the passes of a loop, as a Parquet table in shared storage.
+
+    A checkpoint inherits its plan's size estimate, which each self-join squares until planning
+    stalls on the number itself. A table is planned by its real size.
+    """
+    path = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -57,12 +61,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -77,12 +75,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
-    """Submit one Spark action per name at the same time, so that small tables do not wait for large ones.
-
-    All actions have ended when this returns or raises.
-    """
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,11 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callboard.concurrency import for_each
+from callboard.operators.rows import stack
 from callboard.schemas import SOURCE_COLUMNS, TABLES
 from callboard.sources import storage
 
+# The rows of one table partition are shuffled in up to this many shares.
+_WRITE_SHARES = 16
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""
@@ -58,10 +64,23 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.agency_event.sparkSession
+
+    def stacked(self, *columns: str) -> DataFrame:
+        """Columns that all four tables have, with each row's table as ``src_table``."""
+        return stack(self[table].selectExpr(f"'{table}' AS src_table", *columns) for table in SOURCE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder that holds each table as a Parquet file or directory called ``<name>.parquet``."""
+    """A folder that holds each table as a Parquet file or directory called ``<name>.parquet``.
+
+    It changes only tables that it has created itself, so a job that is pointed at its own
+    sources by mistake fails instead of replacing them.
+    """
 
     spark: SparkSession
     root: str
@@ -90,11 +109,11 @@ class TableFolder:
 
     def read_as(self, name: str, schema: StructType) -> DataFrame:
         """Any table, under the given schema."""
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several declared tables, in the order of their names."""
-        return list(storage.for_each(self.spark, names, self.read).values())
+        return list(for_each(self.spark, names, self.read).values())
 
     def sources(self) -> Sources:
         """The four source tables."""
@@ -110,19 +129,33 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return the table as stored."""
-        marked_writer(rows).mode("overwrite").parquet(self.path(name))
+        marked_writer(rows).mode("overwrite").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`write` several tables at the same time."""
+        return for_each(self.spark, tables, lambda name: self.write(name, tables[name]))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return the table as stored."""
-        marked_writer(rows).mode("append").parquet(self.path(name))
+        marked_writer(rows).mode("append").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace the partitions in which ``rows`` fall, keep the others, and return the whole table.
 
-        Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
+        Rebalancing joins the shares of a quiet partition into few files and splits those of a
+        busy one over as many tasks as their size calls for.
         """
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path(name))
+        salted = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _WRITE_SHARES))
+        writer = salted.hint("rebalance", column, "_share").drop("_share").write.partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
+
+    def _own_path(self, name: str) -> str:
+        marker = f"{self.root}/_written/{name}"
+        if not storage.exists(self.spark, marker):
+            if storage.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by a callboard job and is left alone")
+            storage.touch(self.spark, marker)
+        return self.path(name)

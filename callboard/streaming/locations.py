@@ -2,69 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.stamps import format_stamp
 from callboard.functions.text import empty_as_null
 from callboard.functions.times import MICROSECOND, interval, microsecond_number
-from callboard.operators.rows import stack, without_nulls
+from callboard.operators.rows import stack
 from callboard.operators.timeline import greatest_nearby
 from callboard.schemas import CALL_KEY, LOCATION_COLUMNS, schema_of
+from callboard.sources.storage import materialize
 from callboard.streaming.base import Step, SteppedJob
 
+_CHANGE_COLUMNS = ("change_id", "visible_at", "src_table", *CALL_KEY, *LOCATION_COLUMNS)
+
 
+@dataclass(frozen=True)
 class LocatedCallStream(SteppedJob):
     """Give each recent call change the latest location visible within one lookback before or after it.
 
     A call change waits for one lookback and is then appended, located or not. A location is
-    remembered for as long as a waiting or future call change can reach it.
+    remembered for two, which is as long as a waiting or future call change can reach it.
     """
 
     tables = {
         "located_calls": schema_of("change_id", *CALL_KEY, "location_change_id", *LOCATION_COLUMNS),
-        "waiting_calls": schema_of("change_id", *CALL_KEY, "visible_at"),
-        "recent_locations": schema_of("change_id", "eid", *LOCATION_COLUMNS, "visible_at"),
+        "pending_changes": schema_of(*_CHANGE_COLUMNS, "deadline_at"),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return empty_as_null(stream.select("change_id", "visible_at", "src_table", *CALL_KEY, *LOCATION_COLUMNS))
+        wait, visible_at = interval(self.settings.call_lookback), F.col("visible_at")
+        is_recent_call = F.expr("src_table = 'agency_event'") & (F.col("ad_ts") > format_stamp(visible_at - wait))
+        is_location = F.expr("src_table = 'common_event' AND eid IS NOT NULL")
+        changes = empty_as_null(stream.where(is_recent_call | is_location), _CHANGE_COLUMNS)
+        return changes.withColumn("deadline_at", visible_at + wait * F.when(is_location, 2).otherwise(1))
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        wait, visible_at = self.settings.call_lookback, F.col("visible_at")
-        due_at = visible_at + interval(wait)
-        is_recent = F.col("ad_ts") > format_stamp(visible_at - interval(wait))
-        new_calls = rows.where("src_table = 'agency_event'").where(is_recent & step.was_open(due_at))
-        calls = self._with_state("waiting_calls", new_calls)
-        new_locations = without_nulls(rows.where("src_table = 'common_event'"), ["eid"])
-        locations = self._with_state("recent_locations", new_locations)
-
+        known = materialize(stack([self.state("pending_changes"), rows.where(step.was_open("deadline_at"))]).distinct())
+        due = known.where("src_table = 'agency_event'").where(step.has_passed("deadline_at"))
         tick = microsecond_number("visible_at").alias("tick")
         location = F.struct(F.col("change_id").alias("location_change_id"), *LOCATION_COLUMNS).alias("location")
         located = greatest_nearby(
-            calls.where(step.has_passed(due_at)).select("change_id", *CALL_KEY, tick),
-            locations.select("eid", tick, location),
+            due.select("change_id", *CALL_KEY, tick),
+            known.where("src_table = 'common_event'").select("eid", tick, location),
             ["eid"],
             "tick",
             "location",
-            reach=wait // MICROSECOND,
+            reach=self.settings.call_lookback // MICROSECOND,
         )
         self.write(
             step,
             located_calls=located.select("change_id", *CALL_KEY, "location.*"),
-            waiting_calls=calls.where(~step.has_passed(due_at)),
-            recent_locations=locations.where(~step.has_passed(visible_at + interval(2 * wait))),
+            pending_changes=known.where(~step.has_passed("deadline_at")),
         )
 
     def finish(self, stream: DataFrame) -> None:
         """At the end of the stream, stop waiting and append the remaining call changes."""
-        last = self.last_step()
+        last = self.last_commit()
         if last:
             self.advance(stream, last.through + MICROSECOND + self.settings.call_lookback)
 
     def located_calls(self) -> DataFrame:
         """Every call change whose wait is over."""
         return self.appended("located_calls")
-
-    def _with_state(self, name: str, changes: DataFrame) -> DataFrame:
-        return stack([self.state(name), changes.select(*self.tables[name].names)]).distinct()

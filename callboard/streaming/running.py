@@ -6,46 +6,43 @@ State is kept only for calls whose deadline has not passed.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.alerts.triggers import offered_values, unit_thresholds
+from callboard.alerts.triggers import unit_thresholds, with_watchers
 from callboard.functions.stamps import to_stamp
-from callboard.functions.times import interval, second_number, time_at
+from callboard.functions.times import earlier, interval, second_number, time_at
 from callboard.operators.joins import join_on
-from callboard.operators.narratives import gathered_lines, leading_lines_as_of, narrative, trim_lines
+from callboard.operators.narratives import gathered_lines, leading_lines_as_of, narrative
 from callboard.operators.ordered import OrderedGroups, sum_before
 from callboard.operators.rows import stack, without_nulls
 from callboard.plans.calls import accepted_calls
-from callboard.plans.logs import arrival_records, usable_lines, with_units_by_deadline
+from callboard.plans.logs import arrival_records, narrative_lines, usable_lines, with_units_by_deadline
 from callboard.schemas import CALL_KEY, DISPATCH_KEY, schema_of
-from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize
 from callboard.streaming.base import Step, SteppedJob
 
 _ARRIVED_UNITS = schema_of(*DISPATCH_KEY, "unid", "visible_at")
 
 
+@dataclass(frozen=True)
 class _KnownCallsJob(SteppedJob):
     """A job that matches a stream with the fixed table of calls."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, agency_event: DataFrame, settings: PollSettings = DEFAULTS
-    ) -> None:
-        super().__init__(spark, root, settings)
-        self.agency_event = agency_event
+    agency_event: DataFrame
 
-    def open_calls(self, step: Step, lookback: timedelta) -> DataFrame:
+    def open_calls(self, step: Step, lookback: timedelta, *attributes: str) -> DataFrame:
         """The accepted calls that still took rows when the step began; older ones are not even read."""
-        oldest = to_stamp(max(step.since, datetime.min + lookback) - lookback)
-        calls = accepted_calls(self.agency_event.where(F.col("ad_ts") >= oldest)).select(
-            *CALL_KEY, "ag_id", (F.col("created_at") + interval(lookback)).alias("deadline_at")
-        )
+        recent = self.agency_event.where(F.col("ad_ts") >= to_stamp(earlier(step.since, lookback)))
+        deadline = (F.col("created_at") + interval(lookback)).alias("deadline_at")
+        calls = accepted_calls(recent, *attributes).select(*CALL_KEY, *attributes, deadline)
         return materialize(calls.where(step.was_open("deadline_at")))
 
 
+@dataclass(frozen=True)
 class CommentStream(_KnownCallsJob):
     """A running narrative per call, from the stream of ``evcom``.
 
@@ -58,55 +55,64 @@ class CommentStream(_KnownCallsJob):
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        return narrative_lines(stream, self.settings)
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        form, group, totals = self.settings.narrative, ["eid", "deadline_at"], ["line_count"]
+        form, group, is_final = self.settings.narrative, ["eid", "deadline_at"], step.has_passed("deadline_at")
         calls = self.open_calls(step, self.settings.call_lookback)
-        deadlines = calls.select("eid", second_number("deadline_at").alias("second"))
-        lines = usable_lines(rows, self.settings).withColumns(
-            {"second": second_number("visible_at"), "line_count": F.lit(1)}
-        )
-        arrived = leading_lines_as_of(lines, deadlines, ["eid"], "second", form, totals)
-        known = stack([self.state("leading_lines"), arrived.withColumn("deadline_at", time_at(F.col("second")))])
-        leading = materialize(trim_lines(known, group, form, totals))
-        narratives = leading.groupBy(*group).agg(
-            F.sum("line_count").alias("line_count"), narrative(gathered_lines(form), form).alias("comments")
+        running = self._leading_lines(rows, calls).groupBy(*group)
+        narratives = materialize(
+            running.agg(
+                F.sum("line_count").alias("line_count"),
+                narrative(gathered_lines(form), form).alias("comments"),
+                F.collect_list(F.when(~is_final, F.struct(*form.columns, "line_count"))).alias("state"),
+            )
         )
         self.write(
             step,
-            narratives=join_on(calls, narratives, group).withColumn("is_final", step.has_passed("deadline_at")),
-            leading_lines=leading.where(~step.has_passed("deadline_at")),
+            narratives=join_on(calls, narratives, group).withColumn("is_final", is_final),
+            leading_lines=narratives.selectExpr(*group, "inline(state)"),
         )
 
     def narratives(self) -> DataFrame:
         """The stored narrative and line count of every call that has a line."""
         return self.current("narratives")
 
+    def _leading_lines(self, rows: DataFrame, calls: DataFrame) -> DataFrame:
+        """The state, extended by the new rows that come in time."""
+        lines = usable_lines(rows, self.settings).withColumn("line_count", F.lit(1))
+        leading = leading_lines_as_of(
+            lines.withColumn("second", second_number("visible_at")),
+            calls.withColumn("second", second_number("deadline_at")),
+            ["eid"],
+            "second",
+            self.settings.narrative,
+            totals=["line_count"],
+            earlier=self.state("leading_lines").withColumn("second", second_number("deadline_at")),
+        )
+        return leading.withColumn("deadline_at", time_at(F.col("second")))
 
+
+@dataclass(frozen=True)
 class _ArrivalsJob(_KnownCallsJob):
     """A job whose state is the units that have arrived at open calls, one row per unit."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("cdts")
+        return arrival_records(stream, self.settings).select(*_ARRIVED_UNITS.names)
 
     def arrived_units(self, rows: DataFrame, calls: DataFrame) -> DataFrame:
         """Each unit's first arrival in time for a call, whether it ``is_new``, and its ``last_deadline``."""
-        deadlines = calls.groupBy(*DISPATCH_KEY).agg(F.max("deadline_at").alias("last_deadline"))
-        arrivals = stack(
-            [
-                self.state("arrived_units").withColumn("is_new", F.lit(False)),
-                arrival_records(rows, self.settings).withColumn("is_new", F.lit(True)),
-            ]
-        )
-        return (
-            join_on(arrivals, deadlines, DISPATCH_KEY)
-            .where("visible_at <= last_deadline")
-            .groupBy(*DISPATCH_KEY, "unid", "last_deadline")
+        known = self.state("arrived_units").selectExpr("*", "false AS is_new")
+        units = (
+            stack([known, rows.selectExpr("*", "true AS is_new")])
+            .groupBy(*DISPATCH_KEY, "unid")
             .agg(F.min("visible_at").alias("visible_at"), F.bool_and("is_new").alias("is_new"))
         )
+        deadlines = calls.groupBy(*DISPATCH_KEY).agg(F.max("deadline_at").alias("last_deadline"))
+        return materialize(join_on(units, deadlines, DISPATCH_KEY).where("visible_at <= last_deadline"))
 
 
+@dataclass(frozen=True)
 class UnitCountStream(_ArrivalsJob):
     """A running count of the distinct arrived units per call, from the stream of ``un_hi``."""
 
@@ -116,12 +122,12 @@ class UnitCountStream(_ArrivalsJob):
     }
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        calls = self.open_calls(step, self.settings.unit_lookback)
-        units = materialize(self.arrived_units(rows, calls))
-        counts = with_units_by_deadline(calls, units)
+        calls = self.open_calls(step, self.settings.unit_lookback, "ag_id")
+        units = self.arrived_units(rows, calls)
+        counts = without_nulls(with_units_by_deadline(calls, units), ["unit_count"])
         self.write(
             step,
-            unit_counts=without_nulls(counts, ["unit_count"]).withColumn("is_final", step.has_passed("deadline_at")),
+            unit_counts=counts.withColumn("is_final", step.has_passed("deadline_at")),
             arrived_units=units.where(~step.has_passed("last_deadline")),
         )
 
@@ -130,35 +136,25 @@ class UnitCountStream(_ArrivalsJob):
         return self.current("unit_counts")
 
 
+@dataclass(frozen=True)
 class UnitAlertStream(_ArrivalsJob):
     """Fire each arrived-units trigger once per call, as the unit that reaches its threshold arrives."""
 
     tables = {"outbox": schema_of("trigger_id", *CALL_KEY, "fired_at"), "arrived_units": _ARRIVED_UNITS}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        agency_event: DataFrame,
-        alert_trigger: DataFrame,
-        settings: PollSettings = DEFAULTS,
-    ) -> None:
-        super().__init__(spark, root, agency_event, settings)
-        self.alert_trigger = alert_trigger
+    alert_trigger: DataFrame
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        calls = self.open_calls(step, self.settings.unit_lookback)
-        named = without_nulls(self.arrived_units(rows, calls), ["unid"])
-        units = OrderedGroups.split(named, DISPATCH_KEY, ["is_new", "visible_at", "unid"])
-        counted = units.with_running(earlier=sum_before(F.lit(1))).rows.where("is_new")
-        reached = counted.select(
-            *DISPATCH_KEY, F.expr("visible_at AS fired_at"), F.expr("earlier + 1 AS unit_count"), offered_values([])
-        )
-        fired = join_on(reached, unit_thresholds(self.alert_trigger), ["values", "unit_count"])
+        calls = self.open_calls(step, self.settings.unit_lookback, "ag_id")
+        units = self.arrived_units(without_nulls(rows, ["unid"]), calls)
+        in_order = OrderedGroups.split(units, DISPATCH_KEY, ["is_new", "visible_at", "unid"])
+        counted = in_order.with_running(units_before=sum_before(F.lit(1))).rows.where("is_new")
+        reached = counted.selectExpr(*DISPATCH_KEY, "visible_at AS fired_at", "units_before + 1 AS unit_count")
+        fired = join_on(with_watchers(reached), unit_thresholds(self.alert_trigger), ["watched", "unit_count"])
         self.write(
             step,
             outbox=join_on(fired, calls, DISPATCH_KEY).where("fired_at <= deadline_at"),
-            arrived_units=units.rows.where(~step.has_passed("last_deadline")),
+            arrived_units=units.where(~step.has_passed("last_deadline")),
         )
 
     def outbox(self) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import stamp_time
+from callboard.functions.stamps import with_times
 from callboard.functions.times import SECOND, as_instant, as_wall_clock, interval
-from callboard.operators.rows import no_rows, without_nulls
-from callboard.plans.feed import changes_to
+from callboard.operators.rows import no_rows
+from callboard.plans.feed import keyed_versions
 from callboard.schemas import CALL_KEY, schema_of
 from callboard.sources.tables import TableFolder
 from callboard.streaming.base import StreamJob
@@ -17,6 +19,7 @@ _TABLE = "window_counts"
 _WINDOW_COUNTS = schema_of("window_end", "esz", "call_count", "event_count")
 
 
+@dataclass(frozen=True)
 class CallWindowStream(StreamJob):
     """Distinct calls and events per zone, in windows one lookback long that end at every poll.
 
@@ -31,8 +34,7 @@ class CallWindowStream(StreamJob):
         length, slide = (f"{span // SECOND} seconds" for span in (lookback, self.settings.interval))
         created_at = F.col("created_at")
         calls = (
-            without_nulls(changes_to(stream, "agency_event"), [*CALL_KEY, "esz"])
-            .withColumn("created_at", stamp_time("ad_ts"))
+            with_times(keyed_versions(stream, "agency_event").where("esz IS NOT NULL"), created_at="ad_ts")
             .where(F.col("visible_at").between(created_at, created_at + interval(lookback)))
             .withColumn("instant", as_instant("created_at"))
             .withWatermark("instant", length)

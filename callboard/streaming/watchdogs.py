@@ -2,83 +2,90 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.functions.stamps import stamp_time
+from callboard.concurrency import concurrently
+from callboard.functions.stamps import with_times
 from callboard.functions.text import empty_as_null
 from callboard.functions.times import ceil_to, interval, second_number, time_literal
-from callboard.operators.joins import join_on, matching
+from callboard.operators.joins import join_on, narrow_to
 from callboard.operators.rows import best_rows, stack, without_nulls
-from callboard.plans.logs import arrival_records
 from callboard.schemas import CALL_KEY, schema_of
-from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize
 from callboard.streaming.base import Step, SteppedJob
 
+# An arrival answers a call under whichever agency it is recorded.
+_ANSWER_KEY = ("eid", "num_1")
 
+
+@dataclass(frozen=True)
 class UnansweredCallStream(SteppedJob):
     """Report each call that is still open, with no arrival of any agency, when its unit lookback ends.
 
-    Calls created up to ``created_after`` are not judged, since their arrivals may predate the
-    stream, and neither are those whose deadline is after ``until``. An arrival may come any time
-    before its call, so first arrivals are appended to a narrow log instead of being forgotten.
+    Attributes:
+        created_after: Earlier calls are not judged, since their arrivals may predate the stream.
+        until: Calls whose deadline is later are not judged.
+        memory: How long an arrival is remembered. One may come any time before its call, so by
+            default the whole log of first arrivals stays in reach.
     """
 
     tables = {
         "unanswered_calls": schema_of(*CALL_KEY, "ag_id", "tycod", "deadline_at"),
         "waiting_calls": schema_of(*CALL_KEY, "ag_id", "tycod", "xdts", "change_id", "deadline_at"),
-        "arrivals": schema_of("eid", "num_1", "visible_at"),
+        "arrivals": schema_of(*_ANSWER_KEY, "visible_at"),
     }
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        created_after: datetime,
-        until: datetime = datetime.max,
-        settings: PollSettings = DEFAULTS,
-    ) -> None:
-        super().__init__(spark, root, settings)
-        self.created_after = created_after
-        self.until = until
+    created_after: datetime
+    until: datetime = datetime.max
+    memory: timedelta | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = ("change_id", "visible_at", "src_table", *CALL_KEY, "ag_id", "tycod", "xdts", "unit_status")
-        return empty_as_null(stream.select(*columns))
+        is_arrival = (F.col("src_table") == "un_hi") & (F.col("unit_status") == self.settings.arrival_status)
+        columns = ("change_id", "visible_at", "src_table", *CALL_KEY, "ag_id", "tycod", "xdts", "is_arrival")
+        # Rows of the other tables stay in: they move the clock on while no call changes.
+        return empty_as_null(stream.withColumn("is_arrival", is_arrival), columns)
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        number = ["eid", "num_1"]
-        versions = (
-            without_nulls(rows.where("src_table = 'agency_event'"), CALL_KEY)
-            .withColumn("created_at", stamp_time("ad_ts"))
-            .where(F.col("created_at") > time_literal(self.created_after))
-            .withColumn("deadline_at", F.col("created_at") + interval(self.settings.unit_lookback))
-            .where(F.col("deadline_at").between(F.col("visible_at"), time_literal(self.until)))
-            .where(step.was_open("deadline_at"))
-            .select(*self.tables["waiting_calls"].names)
+        known = concurrently(
+            self.spark,
+            calls=lambda: materialize(self._current_versions(step, rows)),
+            arrivals=lambda: self.write_table(step, "arrivals", _first_arrivals(rows.where("is_arrival"))),
         )
-        calls = materialize(best_rows(stack([self.state("waiting_calls"), versions]), CALL_KEY, [F.desc("change_id")]))
-        due = calls.where(step.has_passed("deadline_at")).where("xdts IS NULL")
-
-        earliest = F.min("visible_at").alias("visible_at")
-        arrivals = arrival_records(rows.where("src_table = 'un_hi'"), self.settings).groupBy(*number).agg(earliest)
-        answers = matching(stack([self.appended("arrivals"), arrivals]), due, number).groupBy(*number).agg(earliest)
-        judged = join_on(due, answers, number, "left")
+        due = known["calls"].where(step.has_passed("deadline_at")).where("xdts IS NULL")
+        arrivals = stack([self.appended("arrivals", step.looking_back(self.memory)), known["arrivals"]])
+        judged = join_on(due, _first_arrivals(narrow_to(arrivals, due, _ANSWER_KEY)), _ANSWER_KEY, "left")
         self.write(
             step,
             unanswered_calls=judged.where("visible_at IS NULL OR visible_at > deadline_at"),
-            waiting_calls=calls.where(~step.has_passed("deadline_at")),
-            arrivals=arrivals,
+            waiting_calls=known["calls"].where(~step.has_passed("deadline_at")),
         )
 
     def unanswered_calls(self) -> DataFrame:
         """Every report so far."""
         return self.appended("unanswered_calls")
 
+    def _current_versions(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Of each call that has not been judged yet, the latest version that came by its deadline."""
+        versions = (
+            with_times(without_nulls(rows.where("src_table = 'agency_event'"), CALL_KEY), created_at="ad_ts")
+            .where(F.col("created_at") > time_literal(self.created_after))
+            .withColumn("deadline_at", F.col("created_at") + interval(self.settings.unit_lookback))
+            .where(F.col("deadline_at").between(F.col("visible_at"), time_literal(self.until)))
+            .where(step.was_open("deadline_at"))
+            .select(*self.tables["waiting_calls"].names)
+        )
+        return best_rows(stack([self.state("waiting_calls"), versions]), CALL_KEY, [F.desc("change_id")])
 
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*_ANSWER_KEY).agg(F.min("visible_at").alias("visible_at"))
+
+
+@dataclass(frozen=True)
 class FeedSilenceStream(SteppedJob):
     """Find the gaps in an agency's changes that are longer than the call lookback, up to ``until``.
 
@@ -91,11 +98,7 @@ class FeedSilenceStream(SteppedJob):
         "last_heard": schema_of("ag_id", "visible_at"),
     }
 
-    def __init__(
-        self, spark: SparkSession, root: str, until: datetime = datetime.max, settings: PollSettings = DEFAULTS
-    ) -> None:
-        super().__init__(spark, root, settings)
-        self.until = until
+    until: datetime = datetime.max
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("ag_id", "visible_at")
@@ -107,11 +110,10 @@ class FeedSilenceStream(SteppedJob):
         periods = heard.groupBy("ag_id", ceil_to(second_number("visible_at"), longest_gap)).agg(
             F.min("visible_at").alias("first_heard"), F.max("visible_at").alias("silent_from")
         )
-        gaps = periods.withColumn(
-            "resumed_at", F.lead("first_heard").over(Window.partitionBy("ag_id").orderBy("first_heard"))
-        )
+        next_heard = F.lead("first_heard").over(Window.partitionBy("ag_id").orderBy("first_heard"))
         gap_end = F.coalesce("resumed_at", time_literal(min(step.through, self.until)))
-        silences = gaps.where(gap_end > F.col("silent_from") + interval(longest_gap))
+        is_silence = gap_end > F.col("silent_from") + interval(longest_gap)
+        silences = periods.withColumn("resumed_at", next_heard).where(is_silence)
         self.write(
             step,
             silences=silences.withColumn("is_final", F.isnotnull("resumed_at")),
