@@ -6,8 +6,18 @@ active calls with their location, narrative and number of arrived units. A *poll
 
 from callboard.functions.noise import NOISE_RULES, NoiseRule
 from callboard.functions.schedule import Schedule
+from callboard.jobs.board import StoredBoard
+from callboard.session import build_session
 from callboard.settings import PollSettings
-from callboard.sources.snapshots import SnapshotStore
 from callboard.sources.tables import Sources, TableFolder
 
-__all__ = ["NOISE_RULES", "NoiseRule", "PollSettings", "Schedule", "SnapshotStore", "Sources", "TableFolder"]
+__all__ = [
+    "NOISE_RULES",
+    "NoiseRule",
+    "PollSettings",
+    "Schedule",
+    "Sources",
+    "StoredBoard",
+    "TableFolder",
+    "build_session",
+]

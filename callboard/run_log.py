@@ -17,7 +17,7 @@ def logged(activity: str) -> Iterator[None]:
     started = time.monotonic()
     try:
         yield
-    except Exception:
-        logger.exception("%s failed after %.1f s", activity, time.monotonic() - started)
+    except Exception as error:
+        logger.error("%s failed after %.1f s: %s", activity, time.monotonic() - started, error)
         raise
     logger.info("%s finished in %.1f s", activity, time.monotonic() - started)

@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed.
+# No result depends on these; they affect only speed and housekeeping.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Adaptive execution broadcasts by measured size and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints of finished steps would otherwise pile up for as long as a stream runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each adaptive re-plan is described for the event log; the long form takes longer than the re-plan.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression costs more than planning a small poll.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A poll generates more classes than the default cache holds, and the next poll reuses them.

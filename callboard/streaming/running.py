@@ -25,7 +25,7 @@ from callboard.schemas import CALL_KEY, DISPATCH_KEY, schema_of
 from callboard.sources.storage import materialize
 from callboard.streaming.base import Step, SteppedJob
 
-_ARRIVED_UNITS = schema_of(*DISPATCH_KEY, "unid", "visible_at")
+_ARRIVED_UNITS = schema_of(*DISPATCH_KEY, "unid", "visible_at", "last_deadline")
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class _ArrivalsJob(_KnownCallsJob):
     """A job whose state is the units that have arrived at open calls, one row per unit."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return arrival_records(stream, self.settings).select(*_ARRIVED_UNITS.names)
+        return arrival_records(stream, self.settings).select(*DISPATCH_KEY, "unid", "visible_at")
 
     def arrived_units(self, rows: DataFrame, calls: DataFrame) -> DataFrame:
         """Each unit's first arrival in time for a call, whether it ``is_new``, and its ``last_deadline``."""

@@ -46,6 +46,7 @@ def hostile_tables(seed: int, events: int = 400) -> dict[str, list[dict]]:
     for eid in range(events):
         builder.add_event(eid)
     builder.add_triggers()
+    builder.add_regular_callers()
     return builder.finish()
 
 
@@ -83,6 +84,13 @@ class _Builder:
             for number in range(200)
         ]
 
+    def add_regular_callers(self) -> None:
+        for eid in range(self.events, self.events + 60):
+            created = EXPORT_TIME - timedelta(days=self.rng.randint(1, 4), hours=self.pick((0, 2, 2, 4)))
+            street = {"efeanme": self.pick(("ELM", "YEW", " yew")), "edirpre": None}
+            self._store("agency_event", {"eid": eid, "num_1": "N1", "ad_ts": self._stamp(created)})
+            self._store("common_event", {"eid": eid, **self._location(), **street})
+
     def finish(self) -> dict[str, list[dict]]:
         feed = self.tables["change_feed"]
         feed.sort(key=lambda change: change["visible_at"] - timedelta(seconds=self.pick((0, 0, 0, 400))))

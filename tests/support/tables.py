@@ -65,6 +65,11 @@ def expected(data_dir: str, statement: str) -> pa.Table:
     return run_sql(data_dir, plain_sql(statement))
 
 
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    """A result's rows as dictionaries."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
 def bag(result: DataFrame | pa.Table) -> Counter:
     """A result's rows as tuples, with how often each occurs. Floats keep twelve digits."""
     result = result.toArrow() if isinstance(result, DataFrame) else result
@@ -77,10 +82,9 @@ def assert_rows(actual: DataFrame, *rows: tuple) -> None:
     assert bag(actual) == Counter(rows)
 
 
-def assert_same(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Assert equal columns, equal types and equal rows in any order."""
-    actual = actual.toArrow()
-    wanted = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
+    actual, wanted = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, wanted))
     assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     missing, extra = bag(wanted) - bag(actual), bag(actual) - bag(wanted)
     assert (list(missing)[:3], list(extra)[:3]) == ([], [])
