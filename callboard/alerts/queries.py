@@ -11,7 +11,7 @@ from callboard.alerts.outbox import Outbox
 from callboard.plans.exported import exported_board, polled_board
 from callboard.settings import DEFAULTS, EXPORTED_AT, PollSettings
 from callboard.sources.snapshots import Snapshot
-from callboard.sources.storage import new_work_folder
+from callboard.sources.storage import output_root
 from callboard.sources.tables import TableFolder
 
 
@@ -21,13 +21,17 @@ def match_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_alerts(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """After a poll, queue one alert per subscribed address and call for the newly met triggers."""
     rules = TableFolder(spark, data_dir).read_all("alert_trigger", "alert_subscription")
     before = Snapshot(clock - settings.interval, exported_board(spark, data_dir))
     after = Snapshot(clock, polled_board(spark, data_dir, clock, settings))
-    return Outbox(spark, new_work_folder(spark, "outbox"), settings).queue(before, after, *rules)
+    return Outbox(spark, output_root(spark, output_dir), settings).queue(before, after, *rules)
 
 
 def backtest_triggers(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made runs of the batch jobs over a folder of exported tables.
 
-Each run writes to a new folder in shared storage and returns its result as stored.
+Each run writes under ``output_dir``, or else to a new folder in shared storage, and returns its
+result as stored. A run with the same ``output_dir`` resumes or repeats the earlier one.
 """
 
 from __future__ import annotations
@@ -24,77 +25,102 @@ from callboard.plans.queries import collect_comments, collect_unit_counts
 from callboard.reports import polls
 from callboard.schemas import BOARD_COLUMNS
 from callboard.settings import DEFAULTS, EXPORTED_AT, RECORDED_POLLS, PollSettings
-from callboard.sources.storage import new_work_folder
+from callboard.sources.storage import output_root
 from callboard.sources.tables import TableFolder
 
 # Readers come just before a poll, just after it, and long after it when polling has stopped.
 READER_DELAYS = (timedelta(minutes=-1), timedelta(minutes=1), timedelta(minutes=31))
 
 
-def _adopted_board(tables: TableFolder, clock: datetime, settings: PollSettings) -> StoredBoard:
-    """A new stored board that holds the exported one as the result of the poll before ``clock``."""
-    stored = StoredBoard(tables.spark, new_work_folder(tables.spark, "board"), settings)
-    stored.adopt(tables.read("call_board"), clock - settings.interval)
+def _target(spark: SparkSession, output_dir: str | None) -> TableFolder:
+    return TableFolder(spark, output_root(spark, output_dir))
+
+
+def _stored_board(tables: TableFolder, output_dir: str | None, clock: datetime, settings: PollSettings) -> StoredBoard:
+    """The stored board. One without a poll before ``clock`` adopts the exported board as that poll's result."""
+    stored = StoredBoard(tables.spark, output_root(tables.spark, output_dir), settings)
+    previous_poll = clock - settings.interval
+    if stored.snapshots.latest(previous_poll) is None:
+        stored.adopt(tables.read("call_board"), previous_poll)
     return stored
 
 
 def refresh_board(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Run one whole poll: collect, merge, evict and publish."""
+    """Run one whole poll: collect recent calls, narratives and counts, merge them, evict and publish."""
     tables = TableFolder(spark, data_dir)
-    return _adopted_board(tables, clock, settings).refresh(tables.sources(), clock)
+    return _stored_board(tables, output_dir, clock, settings).refresh(tables.sources(), clock)
 
 
 def refresh_board_from_archive(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Archive the sources by day, then run one poll that reads only the days it needs."""
     tables = TableFolder(spark, data_dir)
-    by_day = archive.Archive(TableFolder.scratch(spark, "archive"))
+    stored = _stored_board(tables, output_dir, clock, settings)
+    by_day = archive.Archive(TableFolder(spark, f"{stored.root}/archive"))
     by_day.export(tables.sources())
-    return _adopted_board(tables, clock, settings).refresh(by_day.read_for_poll(clock, settings), clock)
+    return stored.refresh(by_day.read_for_poll(clock, settings), clock)
 
 
 def catch_up_polls(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     clock: datetime = EXPORTED_AT,
     outage: timedelta = timedelta(hours=1),
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Run every poll that was missed in an outage from ``clock`` on, so that no call is lost."""
     tables = TableFolder(spark, data_dir)
-    stored = _adopted_board(tables, clock, settings)
+    stored = _stored_board(tables, output_dir, clock, settings)
     return stored.catch_up(tables.sources(), tables.read("change_feed"), clock + outage)
 
 
 def replay_polls(
-    spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = RECORDED_POLLS,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Rebuild the board from the change feed alone, as polling would have left it."""
-    stored = StoredBoard(spark, new_work_folder(spark, "board"), settings)
+    stored = StoredBoard(spark, output_root(spark, output_dir), settings)
     return stored.replay(TableFolder(spark, data_dir).read("change_feed"), schedule)
 
 
 def poll_run_log(
-    spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = RECORDED_POLLS,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Log what every poll of a replay merged, inserted and evicted."""
+    """Log what every poll of a replay merged, inserted and evicted, to watch the job's health and load."""
     history = History.of_feed(TableFolder(spark, data_dir).read("change_feed"), schedule, settings)
-    return TableFolder.scratch(spark, "replay").write("poll_run_log", polls.poll_run_log(history))
+    return _target(spark, output_dir).write("poll_run_log", polls.poll_run_log(history))
 
 
 def publish_board_snapshots(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     clock: datetime = EXPORTED_AT,
     reader_delays: Sequence[timedelta] = READER_DELAYS,
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Publish the boards before and after one poll, and show what readers get at several times."""
     tables = TableFolder(spark, data_dir)
-    stored = _adopted_board(tables, clock, settings)
+    stored = _stored_board(tables, output_dir, clock, settings)
     stored.refresh(tables.sources(), clock)
     readings = {clock + delay: stored.read(clock + delay) for delay in reader_delays}
     return stack(
@@ -105,88 +131,106 @@ def publish_board_snapshots(
 
 
 def stage_and_reset(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Stage two successive polls, emptying the staging tables after each, and count what they held."""
-    area = StagingArea(TableFolder.scratch(spark, "staging"), settings)
+    area = StagingArea(_target(spark, output_dir), settings)
     return stage_polls(TableFolder(spark, data_dir).sources(), area, [clock - settings.interval, clock])
 
 
 def merge_calls(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Upsert the recent calls into the board and quarantine the rejected ones."""
     tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event")
     calls, rejected = split_recent_calls(*tables, clock, settings)
-    target = TableFolder.scratch(spark, "merge")
-    target.write("quarantine", rejected)
-    return target.write("call_board", board.merge_calls(exported_board(spark, data_dir), calls))
+    merged = board.merge_calls(exported_board(spark, data_dir), calls)
+    return _target(spark, output_dir).write_all(quarantine=rejected, call_board=merged)["call_board"]
 
 
 def merge_comments(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replace the narratives of recent calls on the board."""
+    """Replace the narratives of recent calls on the board; never insert."""
     comments = collect_comments(spark, data_dir, clock, settings)
     merged = board.merge_comments(exported_board(spark, data_dir), comments)
-    return TableFolder.scratch(spark, "merge").write("call_board", merged)
+    return _target(spark, output_dir).write("call_board", merged)
 
 
 def merge_unit_counts(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replace the arrived-unit counts of recent calls on the board."""
+    """Replace the arrived-unit counts of recent calls on the board; never insert."""
     counts = collect_unit_counts(spark, data_dir, clock, settings)
     merged = board.merge_unit_counts(exported_board(spark, data_dir), counts)
-    return TableFolder.scratch(spark, "merge").write("call_board", merged)
+    return _target(spark, output_dir).write("call_board", merged)
 
 
-def drop_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_closed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the closed calls from the board."""
-    remaining = board.drop_closed(exported_board(spark, data_dir))
-    return TableFolder.scratch(spark, "evict").write("call_board", remaining)
+    return _target(spark, output_dir).write("call_board", board.drop_closed(exported_board(spark, data_dir)))
 
 
 def drop_expired(
-    spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Delete the calls that are older than the retention from the board."""
     remaining = board.drop_expired(exported_board(spark, data_dir), clock, settings)
-    return TableFolder.scratch(spark, "evict").write("call_board", remaining)
+    return _target(spark, output_dir).write("call_board", remaining)
 
 
-def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the source tables under their declared schemas and report the state of every column."""
-    return ingest.conform_sources(TableFolder(spark, data_dir).sources(), TableFolder.scratch(spark, "conformed"))
+    return ingest.conform_sources(TableFolder(spark, data_dir).sources(), _target(spark, output_dir))
 
 
-def validate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split all call rows into one accepted row per call and rejected rows with a reason."""
-    calls = TableFolder(spark, data_dir).read("agency_event")
-    return ingest.validate_calls(calls, TableFolder.scratch(spark, "validated"))
+    return ingest.validate_calls(TableFolder(spark, data_dir).read("agency_event"), _target(spark, output_dir))
 
 
-def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into copies of the four source tables, and show the merged calls."""
     tables = TableFolder(spark, data_dir)
-    target = TableFolder.scratch(spark, "copies")
-    return ingest.apply_change_feed(tables.sources(), tables.read("change_feed"), target).agency_event
+    copies = ingest.apply_change_feed(tables.sources(), tables.read("change_feed"), _target(spark, output_dir))
+    return copies.agency_event
 
 
-def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the successive agencies, types and states of calls, which the board overwrites."""
     history = feed.call_version_history(TableFolder(spark, data_dir).read("change_feed"))
-    return TableFolder.scratch(spark, "history").write("call_version_history", history)
+    return _target(spark, output_dir).write("call_version_history", history)
 
 
-def archive_sources_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_sources_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the source tables into folders by the event's first day, and count what each holds."""
-    by_day = archive.Archive(TableFolder.scratch(spark, "archive"))
+    by_day = archive.Archive(_target(spark, output_dir))
     return archive.daily_counts(by_day.export(TableFolder(spark, data_dir).sources()))
 
 
-def backfill_call_records(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """Build the full board record of every call in the archive."""
+def backfill_call_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
+    """Build the full board record of every call in the archive, in a table split by creation day."""
     sources = TableFolder(spark, data_dir).sources()
-    records = archive.backfill_call_records(sources, TableFolder.scratch(spark, "backfill"), settings)
-    return records.select(*BOARD_COLUMNS)
+    return archive.backfill_call_records(sources, _target(spark, output_dir), settings).select(*BOARD_COLUMNS)

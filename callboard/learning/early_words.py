@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.times import SECOND, second_number
-from callboard.operators.joins import join_on
+from callboard.operators.joins import broadcast_if_small, join_on
+from callboard.sources.storage import materialize
 
 # Words are hashed to this many terms, which bounds the list of even the largest event.
 _TERMS = 1 << 13
@@ -21,8 +22,9 @@ def with_early_terms(calls: DataFrame, lines: DataFrame, early: timedelta) -> Da
     Each event is reduced to the first second of each term, so its lines never meet its calls one
     by one. A line without words has a term too; the list is empty only without a line.
     """
-    judged = calls.withColumn("cutoff", second_number("created_at") + early // SECOND)
-    last_cutoffs = judged.groupBy("eid").agg(F.max("cutoff").alias("last_cutoff"))
+    judged = materialize(calls.withColumn("cutoff", second_number("created_at") + early // SECOND))
+    cutoffs = broadcast_if_small(judged.select("eid", "cutoff"))
+    last_cutoffs = cutoffs.groupBy("eid").agg(F.max("cutoff").alias("last_cutoff"))
     words = F.regexp_extract_all("comm", F.lit(r"\p{L}+"), 0)
     events = (
         join_on(lines.select("eid", "comm", second_number("visible_at").alias("second")), last_cutoffs, ["eid"])

@@ -13,7 +13,6 @@ from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import arrival_records, first_arrivals, with_units_by_deadline
 from callboard.schemas import CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import materialize
 
 MAJOR_UNITS = 3
 
@@ -34,7 +33,7 @@ def labelled_calls(
     calls = accepted_calls(agency_event, *_ATTRIBUTES).withColumn("deadline_at", deadline)
     counted = with_units_by_deadline(calls, first_arrivals(arrival_records(un_hi, settings)))
     labelled = counted.selectExpr("*", f"zeroifnull(unit_count) >= {major_units} AS is_major")
-    return _with_terms(materialize(labelled), evcom, settings).select(*CALL_KEY, "created_at", "terms", "is_major")
+    return _with_terms(labelled, evcom, settings).select(*CALL_KEY, "created_at", "terms", "is_major")
 
 
 def train(examples: DataFrame) -> PipelineModel:

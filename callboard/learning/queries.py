@@ -16,7 +16,7 @@ from callboard.learning import call_types, durations, major_calls, noise_lines,
 from callboard.learning.models import with_score
 from callboard.schemas import CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import materialize, new_work_folder
+from callboard.sources.storage import materialize, output_root
 from callboard.sources.tables import TableFolder
 
 # Where the exported history is split. Durations need the longest gap, for calls to have closed.
@@ -42,7 +42,7 @@ def predict_major_calls(
     calls = materialize(major_calls.labelled_calls(*tables, settings=settings))
     past, later = _split(calls, "created_at", learn_before)
     model = major_calls.train(past)
-    model.save(model_path or new_work_folder(spark, "major-call-model"))
+    model.save(output_root(spark, model_path))
     return with_score(model, later).select(*CALL_KEY, "is_major", "score")
 
 
@@ -76,7 +76,7 @@ def learn_noise_lines(
     comment_review, evcom = TableFolder(spark, data_dir).read_all("comment_review", "evcom")
     past, _ = _split(comment_review, "reviewed_at", learn_before)
     model = noise_lines.train(past, settings)
-    model.save(model_path or new_work_folder(spark, "noise-model"))
+    model.save(output_root(spark, model_path))
     return noise_lines.score_texts(model, evcom, settings)
 
 

@@ -38,6 +38,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/callboard/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a run writes: the caller's folder, or else an unused one in shared storage."""
+    return output_dir or new_work_folder(spark, "output")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of executors."""
     shared_root(rows.sparkSession)

@@ -85,11 +85,6 @@ class TableFolder:
     spark: SparkSession
     root: str
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> TableFolder:
-        """A new, empty folder in shared storage."""
-        return cls(spark, storage.new_work_folder(spark, purpose))
-
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.root}/{name}.parquet"

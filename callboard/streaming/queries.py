@@ -1,7 +1,8 @@
 """Ready-made runs of the streaming jobs over a folder of exported tables.
 
-Each run starts in a new folder in shared storage, drains the table as a file stream, and
-returns the job's stored result.
+Each run drains a table as a file stream and returns the job's stored result. It keeps its
+checkpoint and tables under ``output_dir``, from where a later run resumes, or else in a new
+folder in shared storage.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.schedule import Schedule
 from callboard.settings import DEFAULTS, EXPORTED_AT, FEED_ENDS_AT, RECORDED_POLLS, PollSettings
-from callboard.sources.storage import new_work_folder
+from callboard.sources.storage import output_root
 from callboard.sources.tables import TableFolder
 from callboard.streaming.board import BoardStream
 from callboard.streaming.landing import FeedLanding
@@ -27,59 +28,75 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_board(
-    spark: SparkSession, data_dir: str, schedule: Schedule = RECORDED_POLLS, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = RECORDED_POLLS,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Keep the board current from the change stream, and read it at the last poll."""
     feed = _feed(spark, data_dir)
-    job = BoardStream(spark, new_work_folder(spark, "board-stream"), schedule, settings=settings)
+    job = BoardStream(spark, output_root(spark, output_dir), schedule, settings=settings)
     job.drain(feed)
     job.advance(feed, schedule.last)
     return job.board(schedule.last)
 
 
-def stream_comments(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_comments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Keep a running narrative per call from the lines that come within its lookback."""
     tables = TableFolder(spark, data_dir)
-    job = CommentStream(spark, new_work_folder(spark, "comment-stream"), tables.read("agency_event"), settings=settings)
+    job = CommentStream(spark, output_root(spark, output_dir), tables.read("agency_event"), settings=settings)
     job.drain(tables.stream("evcom"))
     return job.narratives()
 
 
-def stream_unit_counts(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_unit_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Keep a running count of the units that arrive within each call's unit lookback."""
     tables = TableFolder(spark, data_dir)
-    job = UnitCountStream(spark, new_work_folder(spark, "count-stream"), tables.read("agency_event"), settings=settings)
+    job = UnitCountStream(spark, output_root(spark, output_dir), tables.read("agency_event"), settings=settings)
     job.drain(tables.stream("un_hi"))
     return job.unit_counts()
 
 
-def stream_unit_alerts(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_unit_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Fire each arrived-units trigger once per call, when the count reaches its threshold."""
     tables = TableFolder(spark, data_dir)
     fixed = tables.read_all("agency_event", "alert_trigger")
-    job = UnitAlertStream(spark, new_work_folder(spark, "alert-stream"), *fixed, settings=settings)
+    job = UnitAlertStream(spark, output_root(spark, output_dir), *fixed, settings=settings)
     job.drain(tables.stream("un_hi"))
     return job.outbox()
 
 
-def stream_land_feed(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_land_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Land each change once in its source's table or the quarantine, and count what each poll gained."""
-    job = FeedLanding(spark, new_work_folder(spark, "landing"), settings=settings)
+    job = FeedLanding(spark, output_root(spark, output_dir), settings=settings)
     job.drain(_feed(spark, data_dir))
     return job.landed_per_poll()
 
 
-def stream_call_windows(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_call_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Count new calls per service zone in sliding windows, to show where a surge is building."""
-    job = CallWindowStream(spark, new_work_folder(spark, "window-stream"), settings=settings)
+    job = CallWindowStream(spark, output_root(spark, output_dir), settings=settings)
     job.drain(_feed(spark, data_dir))
     return job.window_counts()
 
 
-def stream_locate_calls(spark: SparkSession, data_dir: str, settings: PollSettings = DEFAULTS) -> DataFrame:
+def stream_locate_calls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
     """Attach locations to call changes, whichever of the two comes first."""
     feed = _feed(spark, data_dir)
-    job = LocatedCallStream(spark, new_work_folder(spark, "location-stream"), settings=settings)
+    job = LocatedCallStream(spark, output_root(spark, output_dir), settings=settings)
     job.drain(feed)
     job.finish(feed)
     return job.located_calls()
@@ -88,24 +105,29 @@ def stream_locate_calls(spark: SparkSession, data_dir: str, settings: PollSettin
 def stream_unanswered_calls(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     created_after: datetime = EXPORTED_AT,
     until: datetime = FEED_ENDS_AT,
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Report the calls that are still open with no arrived unit when their unit lookback ends."""
     feed = _feed(spark, data_dir)
-    job = UnansweredCallStream(spark, new_work_folder(spark, "unanswered"), created_after, until, settings=settings)
+    job = UnansweredCallStream(spark, output_root(spark, output_dir), created_after, until, settings=settings)
     job.drain(feed)
     job.advance(feed, until)
     return job.unanswered_calls()
 
 
 def stream_feed_silences(
-    spark: SparkSession, data_dir: str, until: datetime = FEED_ENDS_AT, settings: PollSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: datetime = FEED_ENDS_AT,
+    settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Detect agencies whose changes stop for longer than the call lookback."""
+    """Detect agencies whose changes stop for longer than the call lookback, when calls can be lost."""
     feed = _feed(spark, data_dir)
-    job = FeedSilenceStream(spark, new_work_folder(spark, "silence-stream"), until, settings=settings)
+    job = FeedSilenceStream(spark, output_root(spark, output_dir), until, settings=settings)
     job.drain(feed)
     job.advance(feed, until)
     return job.silences()

@@ -18,6 +18,10 @@ from callboard.streaming.base import StreamJob
 _TABLE = "window_counts"
 _WINDOW_COUNTS = schema_of("window_end", "esz", "call_count", "event_count")
 
+# Streaming deduplication combines nothing before its shuffle, so a call's changes are first
+# thinned out in this many shares.
+_SHARES = 64
+
 
 @dataclass(frozen=True)
 class CallWindowStream(StreamJob):
@@ -37,7 +41,9 @@ class CallWindowStream(StreamJob):
             with_times(keyed_versions(stream, "agency_event").where("esz IS NOT NULL"), created_at="ad_ts")
             .where(F.col("visible_at").between(created_at, created_at + interval(lookback)))
             .withColumn("instant", as_instant("created_at"))
-            .withWatermark("instant", length)
+            .withWatermark("instant", f"{lookback // SECOND + 1} seconds")
+            .withColumn("share", F.pmod(F.spark_partition_id(), _SHARES))
+            .dropDuplicates([*CALL_KEY, "esz", "instant", "share"])
             .select(F.window("instant", length, slide), "esz", *CALL_KEY)
         )
         # Streams cannot count distinct values. Each change stands once for its call and once, with

@@ -18,7 +18,7 @@ _PLAN_EVENTS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecu
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that refuses cross joins, in a zone with daylight saving time on which no result may depend."""
     folder = tmp_path_factory.mktemp
     # Most generated code runs once, on a few rows, so the optimising compiler would only take up cores.
     jvm_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Dderby.system.home={folder('derby')}"
@@ -31,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.eventLog.enabled": "true",
         "spark.eventLog.excludedPatterns": ",".join(f"org.apache.spark.sql.execution.ui.{e}" for e in _PLAN_EVENTS),
         "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder("warehouse")),

@@ -1,5 +1,8 @@
 """Every exact query against its plain SQL, on a sample export, on hostile rows and on empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from callboard.catalog import QUERIES
@@ -50,3 +53,8 @@ def test_only_inexact_queries_lack_sql():
 
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)
