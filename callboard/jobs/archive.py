@@ -11,7 +11,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.concurrency import for_each
@@ -21,7 +21,7 @@ from callboard.plans.records import call_records
 from callboard.run_log import logged
 from callboard.schemas import BOARD_COLUMNS, SOURCE_COLUMNS, schema_of
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import materialize
+from callboard.sources.storage import exists, materialize
 from callboard.sources.tables import Sources, TableFolder
 
 
@@ -37,34 +37,50 @@ class Archive:
     def export(self, sources: Sources) -> Sources:
         """Replace the days that the sources cover, keep older ones, and return the archive as stored."""
 
-        def write(table: str) -> DataFrame:
+        def write(table: str) -> None:
+            is_rerun = exists(self.folder.spark, self.folder.path(table))
             dated = join_on(sources[table], days, ["eid"], "left").select(*SOURCE_COLUMNS[table], "event_day")
-            return self.folder.replace_partitions(table, dated, "event_day")
+            self.folder.replace_partitions(table, dated, "event_day")
+            if is_rerun:
+                self._withdraw_moved_events(table, days)
 
         with logged("archiving the sources"):
             calls = with_times(sources.agency_event.select("eid", "ad_ts"), created_at="ad_ts")
             first_days = calls.groupBy("eid").agg(F.expr("date(min(created_at)) AS event_day"))
             days = broadcast_if_small(materialize(first_days))
-            return Sources(**for_each(self.folder.spark, SOURCE_COLUMNS, write))
+            for_each(self.folder.spark, SOURCE_COLUMNS, write)
+        return self.read()
 
     def read(self, days: Collection[date | None] | None = None) -> Sources:
         """The rows of the given days, or of all days."""
-
-        def read_table(table: str) -> DataFrame:
-            rows = self.folder.read_as(table, schema_of(*SOURCE_COLUMNS[table], "event_day"))
-            if days is None:
-                return rows
-            wanted = F.col("event_day").isin([day for day in days if day is not None])
-            return rows.where(wanted | F.isnull("event_day") if None in days else wanted)
-
-        return Sources(*map(read_table, SOURCE_COLUMNS))
+        tables = map(self._table, SOURCE_COLUMNS)
+        return Sources(*(rows if days is None else rows.where(_on(days)) for rows in tables))
 
     def read_for_poll(self, clock: datetime, settings: PollSettings = DEFAULTS) -> Sources:
         """Only the days that hold a call inside a poll's lookbacks; the poll's result is the same."""
-        calls = self.folder.read_as("agency_event", schema_of("ad_ts", "event_day"))
-        recent = calls.where(in_lookback("ad_ts", clock, settings.longest_lookback))
-        # One value per folder at most, so the list is as small as the folder listing.
-        return self.read([row.event_day for row in recent.select("event_day").distinct().collect()])
+        recent = self._table("agency_event").where(in_lookback("ad_ts", clock, settings.longest_lookback))
+        return self.read(_days_of(recent))
+
+    def _table(self, table: str) -> DataFrame:
+        return self.folder.read_as(table, schema_of(*SOURCE_COLUMNS[table], "event_day"))
+
+    def _withdraw_moved_events(self, table: str, days: DataFrame) -> None:
+        """Rewrite the days that were not replaced but hold an event whose date has since been corrected."""
+        filed = join_on(self._table(table), days.selectExpr("eid", "struct(event_day) AS correct"), ["eid"], "left")
+        has_moved = F.expr("correct IS NOT NULL AND NOT event_day <=> correct.event_day")
+        for day in _days_of(filed.where(has_moved)):
+            remaining = filed.where(_on([day]) & ~has_moved).select(*SOURCE_COLUMNS[table])
+            self.folder.replace_partition(table, materialize(remaining), "event_day", day)
+
+
+def _on(days: Collection[date | None]) -> Column:
+    dated = F.col("event_day").isin([F.expr(f"DATE '{day}'") for day in days if day is not None])
+    return dated | F.isnull("event_day") if None in days else dated
+
+
+def _days_of(rows: DataFrame) -> list[date | None]:
+    # One value per folder at most, so the list is as small as the folder listing.
+    return [row.event_day for row in rows.select("event_day").distinct().collect()]
 
 
 def daily_counts(archived: Sources) -> DataFrame:

@@ -13,7 +13,7 @@ from callboard.operators.joins import broadcast_if_small, join_on
 from callboard.sources.storage import materialize
 
 # Words are hashed to this many terms, which bounds the list of even the largest event.
-_TERMS = 1 << 13
+_TERMS = 1 << 11
 
 
 def with_early_terms(calls: DataFrame, lines: DataFrame, early: timedelta) -> DataFrame:

@@ -18,7 +18,8 @@ from callboard.operators.rows import ascending, stack
 
 # A group is first trimmed in up to this many shares, so its last step sees no more than this
 # many narratives' worth of text.
-MAX_SHARES = 8192
+_MAX_SHARES = 8192
+_SHARES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,11 @@ def leading_lines(
     Columns named in ``totals`` keep their sum per group: the first line carries all of it.
 
     A line that does not lead its share of a group cannot lead the group. Shares are therefore
-    trimmed first, in parallel. They are salted by input partition, which also spreads a mass
-    of identical lines and keeps the lines of an ordinary group together.
+    trimmed first, in parallel. The salt adds a hash of the line to its input partition, so the
+    number of shares grows with the input, and a mass of identical lines is spread too.
     """
-    salted = lines.withColumn("_share", F.pmod(F.spark_partition_id(), MAX_SHARES))
+    salt = F.spark_partition_id() + F.pmod(F.hash(*form.columns), _SHARES_PER_PARTITION)
+    salted = lines.withColumn("_share", F.pmod(salt, _MAX_SHARES))
     return _trim(_trim(salted, [*keys, "_share"], form, totals), keys, form, totals)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from callboard.sources import storage
 
 # The rows of one table partition are shuffled in up to this many shares.
 _WRITE_SHARES = 16
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatch(ValueError):
@@ -147,6 +150,10 @@ class TableFolder:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
+    def replace_partition(self, name: str, rows: DataFrame, column: str, day: date | None) -> None:
+        """Replace the partition of one day. Unlike :meth:`replace_partitions`, this can leave it empty."""
+        rows.write.mode("overwrite").parquet(f"{self._own_path(name)}/{column}={day or _NULL_PARTITION}")
+
     def _own_path(self, name: str) -> str:
         marker = f"{self.root}/_written/{name}"
         if not storage.exists(self.spark, marker):
