@@ -49,7 +49,8 @@ def audit_triggers(alert_trigger: DataFrame, alert_subscription: DataFrame) -> D
     lower id in ``same_as`` has the same condition.
     """
     conditions = trigger_conditions(alert_trigger)
-    firsts = conditions.where("condition.values IS NOT NULL").groupBy("condition").agg(F.min("trigger_id").alias("first"))
+    complete = conditions.where("condition.values IS NOT NULL")
+    firsts = complete.groupBy("condition").agg(F.min("trigger_id").alias("first"))
     addresses = recipients(alert_subscription).groupBy("trigger_id").count()
     finding = """CASE WHEN condition IS NULL THEN 'unknown_trigger'
                       WHEN first IS NULL THEN 'never_matches'

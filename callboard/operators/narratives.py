@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callboard.operators.joins import broadcast_if_small, join_on
 from callboard.operators.rows import ascending, stack
+from callboard.operators.skew import in_large_group
 
 # A group is first trimmed in up to this many shares, so its last step sees no more than this
 # many narratives' worth of text.
@@ -53,7 +54,11 @@ class NarrativeFormat:
 
 
 def leading_lines(
-    lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str] = ()
+    lines: DataFrame,
+    keys: Sequence[str],
+    form: NarrativeFormat,
+    totals: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Each group's lines that end within the limit, and the first line that does not.
 
@@ -61,12 +66,16 @@ def leading_lines(
     Columns named in ``totals`` keep their sum per group: the first line carries all of it.
 
     A line that does not lead its share of a group cannot lead the group. Shares are therefore
-    trimmed first, in parallel. The salt adds a hash of the line to its input partition, so the
-    number of shares grows with the input, and a mass of identical lines is spread too.
+    trimmed first, in parallel. Where most lines belong to small groups, name a table to count the
+    groups in as ``sized_by``. The lines are then read twice, but the small groups shuffled only once.
     """
-    salt = F.spark_partition_id() + F.pmod(F.hash(*form.columns), _SHARES_PER_PARTITION)
-    salted = lines.withColumn("_share", F.pmod(salt, _MAX_SHARES))
-    return _trim(_trim(salted, [*keys, "_share"], form, totals), keys, form, totals)
+    if sized_by is None:
+        candidates = _trim_shares(lines, keys, form, totals)
+    elif (is_large := in_large_group(sized_by, keys)) is None:
+        candidates = lines
+    else:
+        candidates = stack([lines.where(~is_large), _trim_shares(lines.where(is_large), keys, form, totals)])
+    return _trim(candidates, keys, form, totals)
 
 
 def leading_lines_as_of(
@@ -115,6 +124,16 @@ def leading_lines_as_of(
     return _trim(candidates if earlier is None else stack([earlier, candidates]), [*keys, tick], form, totals)
 
 
+def _trim_shares(lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str]) -> DataFrame:
+    """The leading lines of each share of each group.
+
+    The salt adds a hash of the line to its input partition, so the number of shares grows with
+    the input, and a mass of identical lines is spread too.
+    """
+    salt = F.spark_partition_id() + F.pmod(F.hash(*form.columns), _SHARES_PER_PARTITION)
+    return _trim(lines.withColumn("_share", F.pmod(salt, _MAX_SHARES)), [*keys, "_share"], form, totals)
+
+
 def _trim(lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str]) -> DataFrame:
     """:func:`leading_lines` in one step, for groups that are known to be small."""
     in_order = Window.partitionBy(*keys).orderBy(*ascending(form.columns))

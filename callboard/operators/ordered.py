@@ -14,13 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.operators.rows import ascending, stack
+from callboard.operators.skew import in_large_group
 from callboard.sources.storage import materialize
 
-# Up to this many of the largest groups are split, if they have more than this many rows. Any other
-# group is either that small or holds less than a ten-thousandth of all rows.
-_MOST_SPLIT_GROUPS = 10_000
-LARGE_GROUP_ROWS = 1_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -84,7 +80,7 @@ class OrderedGroups:
         The rows are read more than once. ``sized_by`` names a cheaper table to count instead, such
         as the one that they were filtered from; it affects the plan and never the result.
         """
-        is_large = _in_large_group(rows if sized_by is None else sized_by, keys)
+        is_large = in_large_group(rows if sized_by is None else sized_by, keys)
         if is_large is None:
             return cls(rows, None, keys, order)
         # The input partition breaks ties, so that a mass of equal rows spans several blocks too.
@@ -123,11 +119,3 @@ class OrderedGroups:
             name: each.combine(each.over(block, self.order), F.col(f"_carry.{name}")) for name, each in measures.items()
         }
         return rows.join(carries, block).withColumns(combined).drop("_group", "_carry")
-
-
-def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows of the groups that are worth splitting; ``None`` if there are none."""
-    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = rows.groupBy(F.expr(f"{group} AS id")).count().where(f"count > {LARGE_GROUP_ROWS}")
-    largest = sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_GROUPS)
-    return F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})") if largest else None

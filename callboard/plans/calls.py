@@ -54,7 +54,8 @@ def accepted_calls(agency_event: DataFrame, *attributes: str) -> DataFrame:
 def with_open_seconds(calls: DataFrame) -> DataFrame:
     """Add how long each accepted call was open; null unless its ``xdts`` is readable and not before its creation."""
     seconds = seconds_between("created_at", "closed_at")
-    return with_times(calls, closed_at="xdts").select(*calls.columns, F.when(seconds >= 0, seconds).alias("open_seconds"))
+    closed = with_times(calls, closed_at="xdts")
+    return closed.select(*calls.columns, F.when(seconds >= 0, seconds).alias("open_seconds"))
 
 
 def event_locations(common_event: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:

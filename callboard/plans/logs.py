@@ -25,9 +25,11 @@ def usable_lines(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFra
     return narrative_lines(evcom.where(~is_noise("comm", settings.noise_rules)), settings)
 
 
-def event_narratives(lines: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
+def event_narratives(
+    lines: DataFrame, settings: PollSettings = DEFAULTS, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Per event, the array ``lines`` of those lines that reach into its narrative, in order."""
-    leading = leading_lines(without_nulls(lines, ["eid"]), ["eid"], settings.narrative)
+    leading = leading_lines(without_nulls(lines, ["eid"]), ["eid"], settings.narrative, sized_by=sized_by)
     return leading.groupBy("eid").agg(gathered_lines(settings.narrative).alias("lines"))
 
 

@@ -22,7 +22,7 @@ def with_unit_counts(calls: DataFrame, un_hi: DataFrame, settings: PollSettings
 def call_records(sources: Sources, settings: PollSettings = DEFAULTS) -> DataFrame:
     """One board row, and its ``created_at``, per accepted call whose event has a location."""
     calls = with_unit_counts(accepted_calls(sources.agency_event, *CALL_ATTRIBUTES), sources.un_hi, settings)
-    narratives = event_narratives(usable_lines(sources.evcom, settings), settings)
+    narratives = event_narratives(usable_lines(sources.evcom, settings), settings, sized_by=sources.evcom)
     comments = narratives.select("eid", narrative(F.col("lines"), settings.narrative).alias("comments"))
     # Both sides are already one row per event and partitioned by it, so this join needs no shuffle.
     events = event_locations(sources.common_event).join(comments.hint("merge"), "eid", "left")

@@ -22,7 +22,7 @@ BAD_STAMPS = (
 TEXTS = (
     "a", "b", "B", " ", "é", "🚗💥", "￿", "two\nlines", "x\nNOTE: inner", "NOTE\tTO CREW: ice",
     "NOTE\x0bTO: ice", "NOTE\xa0TO: ice", "bp 120/80", "open 24/7", "ABC/1", "*** alarm ---", "trailing ",
-    "Field Event", "END OF DOR RESPONSE", "10-32 ** caution", "driver LICENSE: ok", "gate 17", "gate 2048",
+    "Field Event", "END OF DOR RESPONSE", "10-32 ** caution", "owner LICENSE: ok", "gate 17", "gate 2048",
     "** Event held for 15 minutes", "", None,
 )
 LONG_TEXTS = ("l" * 1999, "m" * 2000, "🚒" * 3998, "n" * 3999, "o" * 4000, "p" * 4001)

@@ -74,8 +74,9 @@ def test_the_audit_names_the_first_thing_wrong_with_a_trigger(spark):
 
 def test_unwatched_addresses_that_call_on_several_days_are_proposed(spark):
     events = [("ELM", "08"), ("elm ", "09"), ("OAK", "08"), ("OAK", "09"), ("ASH", "08"), ("ASH", "08")]
+    calls = (call(eid=eid, ad_ts=f"202401{day}090000") for eid, (_, day) in enumerate(events))
     proposals = propose_location_triggers(
-        table(spark, "agency_event", *(call(eid=eid, ad_ts=f"202401{day}090000") for eid, (_, day) in enumerate(events))),
+        table(spark, "agency_event", *calls),
         table(spark, "common_event", *(location(eid=eid, efeanme=name) for eid, (name, _) in enumerate(events))),
         triggers(spark, ("location", location(efeanme="Oak"))),
         min_days=2,

@@ -25,7 +25,8 @@ def data_dir(request, sample_root):
 
 
 def test_distinct_units_are_within_three_percent(spark, data_dir):
-    exact = {(row["ag_id"], row["log_day"]): row for row in rows_of(expected(data_dir, "arrived_units_by_agency_and_day"))}
+    counted = rows_of(expected(data_dir, "arrived_units_by_agency_and_day"))
+    exact = {(row["ag_id"], row["log_day"]): row for row in counted}
     estimates = rows_of(queries.approx_arrived_units(spark, data_dir))
     assert len(estimates) == len(exact)
     for row in estimates:

@@ -35,7 +35,8 @@ def sample_dir(sample_root):
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, hostile_dir, empty_dir):
-    return side_by_side(request, lambda name: [rows_of(QUERIES[name](spark, each)) for each in (hostile_dir, empty_dir)])
+    folders = hostile_dir, empty_dir
+    return side_by_side(request, lambda name: [rows_of(QUERIES[name](spark, folder)) for folder in folders])
 
 
 def f1(truth, predicted):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from callboard.operators import graph, joins, merge, narratives, ordered, rows, timeline
+from callboard.operators import graph, joins, merge, narratives, ordered, rows, skew, timeline
 from tests.support.sessions import configured, plan_of
 from tests.support.tables import assert_rows
 
@@ -71,10 +71,12 @@ def test_the_best_row_is_marked_once_with_its_copies(spark):
     assert_rows(marked, (1, 2, 2, True), (1, 3, 1, False), (1, None, 1, False))
 
 
-def test_leading_lines_give_the_cut_narrative_and_keep_totals(spark):
+@pytest.mark.parametrize("counted_first", [False, True])
+def test_leading_lines_give_the_cut_narrative_and_keep_totals(spark, counted_first):
     rng = random.Random(1)
     lines = [(rng.choice([0, 0, None, rng.randrange(300)]), *random_line(rng), 1) for _ in range(3000)]
-    leading = narratives.leading_lines(frame(spark, "k place text n", lines), ["k"], FORM, totals=["n"])
+    log = frame(spark, "k place text n", lines)
+    leading = narratives.leading_lines(log, ["k"], FORM, totals=["n"], sized_by=log if counted_first else None)
     groups = defaultdict(list)
     for key, place, text, _ in lines:
         groups[key].append((place, text))
@@ -106,7 +108,7 @@ def test_copies_repeat_each_line(spark, copies, text):
 @pytest.mark.usefixtures("many_partitions")
 def test_running_aggregates_carry_across_the_blocks_of_large_groups(spark):
     rng = random.Random(3)
-    keys = [rng.choice(["large", None, f"small {rng.randrange(50)}"]) for _ in range(4 * ordered.LARGE_GROUP_ROWS)]
+    keys = [rng.choice(["large", None, f"small {rng.randrange(50)}"]) for _ in range(4 * skew.LARGE_GROUP_ROWS)]
     values = [(key, place, rng.choice([None, rng.randrange(10_000)])) for place, key in enumerate(keys)]
     groups = ordered.OrderedGroups.split(frame(spark, "k place v", values), ["k"], ["place"])
     assert groups.blocks.select("k").distinct().count() == 2 < groups.blocks.select("k", "_block").distinct().count()
@@ -115,7 +117,8 @@ def test_running_aggregates_carry_across_the_blocks_of_large_groups(spark):
     for _, group in groupby(sorted(values, key=lambda row: (row[0] or "", row[1])), key=lambda row: row[0]):
         group = list(group)
         for position, row in enumerate(group):
-            before, after = ([v for *_, v in part if v is not None] for part in (group[:position], group[position + 1 :]))
+            before = [v for *_, v in group[:position] if v is not None]
+            after = [v for *_, v in group[position + 1 :] if v is not None]
             wanted.append((*row, sum(before), max(before, default=None), min(after, default=None)))
     v = F.col("v")
     running = groups.with_running(a=ordered.sum_before(v), b=ordered.max_before(v), c=ordered.min_after(v))
@@ -124,7 +127,7 @@ def test_running_aggregates_carry_across_the_blocks_of_large_groups(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_mass_of_equal_rows_is_numbered_without_gaps(spark):
-    count = 2 * ordered.LARGE_GROUP_ROWS
+    count = 2 * skew.LARGE_GROUP_ROWS
     equal = spark.range(count, numPartitions=8).selectExpr("id div 1000000 AS k", "id div 1000000 AS place")
     groups = ordered.OrderedGroups.split(equal, ["k"], ["place"])
     assert groups.blocks.select("_block").distinct().count() > 1

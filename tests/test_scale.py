@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from callboard import Sources, TableFolder
+from callboard import Sources
 from callboard.catalog import QUERIES
 from callboard.plans.board import next_board
 from callboard.plans.collect import collect

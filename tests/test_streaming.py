@@ -39,7 +39,9 @@ class Case:
 
 CASES = {
     "replay_polls": Case(BoardStream, "change_feed", "board", (RECORDED_POLLS,)),
-    "stream_comments": Case(CommentStream, "evcom", "narratives", (), ("agency_event",), ("leading_lines", "deadline_at")),
+    "stream_comments": Case(
+        CommentStream, "evcom", "narratives", (), ("agency_event",), ("leading_lines", "deadline_at")
+    ),
     "stream_unit_counts": Case(
         UnitCountStream, "un_hi", "unit_counts", (), ("agency_event",), ("arrived_units", "last_deadline")
     ),
