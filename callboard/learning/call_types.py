@@ -7,28 +7,34 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 
-from callboard.learning.early_words import term_vector, with_early_terms
-from callboard.operators.rows import without_nulls
+from callboard.learning.early_words import TEXT_KEY, DescribedCalls, term_vector
+from callboard.operators.joins import join_on
 from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import usable_lines
 from callboard.settings import DEFAULTS, PollSettings
 
 
-def described_calls(agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """The accepted calls that have an early usable line, with their ``tycod`` and the ``terms`` of those lines."""
+def describe(agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DescribedCalls:
+    """The accepted calls that have an early usable line, with their ``tycod``."""
     calls = accepted_calls(agency_event, "tycod")
-    return with_early_terms(calls, usable_lines(evcom, settings), settings.interval).where("size(terms) > 0")
+    return DescribedCalls.of(calls, usable_lines(evcom, settings), settings.interval).where("term_count > 0")
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a model that adds ``suggested_tycod``. Naive Bayes takes one pass, however many calls there are."""
-    typed = without_nulls(examples, ["tycod"])
-    if typed.isEmpty():
+def train(described: DescribedCalls) -> PipelineModel:
+    """Fit a naive Bayes model, which takes one pass. Calls that share their text and type are one example."""
+    typed = described.where("tycod IS NOT NULL")
+    types = StringIndexer(inputCol="tycod", outputCol="label").fit(typed.calls)
+    if not types.labels:
         return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS suggested_tycod FROM __THIS__")])
-    types = StringIndexer(inputCol="tycod", outputCol="label").fit(typed)
     stages = [
         term_vector(),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="suggested_tycod", labels=types.labels),
     ]
-    return Pipeline(stages=stages).fit(types.transform(typed))
+    return Pipeline(stages=stages).fit(types.transform(typed.texts("tycod")))
+
+
+def suggest_types(model: PipelineModel, described: DescribedCalls) -> DataFrame:
+    """The calls with their ``suggested_tycod``, null if the model had nothing to learn from."""
+    suggestions = model.transform(described.texts()).select(*TEXT_KEY, "suggested_tycod")
+    return join_on(described.calls, suggestions, TEXT_KEY)

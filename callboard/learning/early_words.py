@@ -1,45 +1,78 @@
-"""The words that have been written about a call's event shortly after the call's creation."""
+"""The words that have been written about a call's event shortly after the call's creation.
+
+Words are hashed to *terms*, and an event lists its terms in the order in which they first became
+visible. A call's *early text* is the start of that list, named by the event and its length. An
+event has only so many of those however many calls it has, so models work on texts, not on calls.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.times import SECOND, second_number
 from callboard.operators.joins import broadcast_if_small, join_on
 from callboard.sources.storage import materialize
 
-# Words are hashed to this many terms, which bounds the list of even the largest event.
+TEXT_KEY = ("eid", "term_count")
+
+# The number of terms, which bounds the list of even the largest event.
 _TERMS = 1 << 11
 
 
-def with_early_terms(calls: DataFrame, lines: DataFrame, early: timedelta) -> DataFrame:
-    """Add ``terms``: the distinct hashed words of the lines visible by ``created_at`` plus ``early``.
+@dataclass(frozen=True)
+class DescribedCalls:
+    """Calls and their early texts.
 
-    Each event is reduced to the first second of each term, so its lines never meet its calls one
-    by one. A line without words has a term too; the list is empty only without a line.
+    Attributes:
+        calls: The calls with their ``term_count``. A line without words has a term too, so it is 0
+            only for a call without an early line.
+        events: Each event's sorted ``sightings``: a term and its first second, in one number.
     """
-    judged = materialize(calls.withColumn("cutoff", second_number("created_at") + early // SECOND))
-    cutoffs = broadcast_if_small(judged.select("eid", "cutoff"))
-    last_cutoffs = cutoffs.groupBy("eid").agg(F.max("cutoff").alias("last_cutoff"))
+
+    calls: DataFrame
+    events: DataFrame
+
+    @classmethod
+    def of(cls, calls: DataFrame, lines: DataFrame, early: timedelta) -> DescribedCalls:
+        """Describe each call by its event's lines that were visible by ``created_at`` plus ``early``."""
+        judged = materialize(calls.withColumn("cutoff", second_number("created_at") + early // SECOND))
+        events = materialize(_sightings(lines, judged.select("eid", "cutoff")))
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(_TERMS.bit_length())))
+        is_early = f"try_element_at(sightings, found + step) div {_TERMS} <= cutoff"
+        bisected = f"aggregate(array({steps}), 0, (found, step) -> if({is_early}, found + step, found))"
+        counted = join_on(judged, events, ["eid"], "left").selectExpr(*calls.columns, f"{bisected} AS term_count")
+        return cls(materialize(counted), events)
+
+    def where(self, condition: Column | str) -> DescribedCalls:
+        """Keep some of the calls."""
+        return replace(self, calls=self.calls.where(condition))
+
+    def texts(self, *columns: str) -> DataFrame:
+        """The ``terms`` of each text that a call has, once per distinct value of the calls' given columns."""
+        used = self.calls.where("term_count > 0").select(*TEXT_KEY, *columns).distinct()
+        terms = f"transform(slice(sightings, 1, term_count), sighting -> int(sighting % {_TERMS}))"
+        return join_on(used, self.events, ["eid"]).selectExpr(*used.columns, f"{terms} AS terms")
+
+
+def term_vector(size: int = 2 * _TERMS) -> HashingTF:
+    """The stage that turns ``terms`` into the indicator vector ``features``."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
+
+
+def _sightings(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    last_cutoffs = broadcast_if_small(cutoffs).groupBy("eid").agg(F.max("cutoff").alias("last_cutoff"))
     words = F.regexp_extract_all("comm", F.lit(r"\p{L}+"), 0)
-    events = (
+    return (
         join_on(lines.select("eid", "comm", second_number("visible_at").alias("second")), last_cutoffs, ["eid"])
         .where("second <= last_cutoff")
         .select("eid", "second", F.explode_outer(words).alias("word"))
         .groupBy("eid", F.pmod(F.hash(F.lower("word")), _TERMS).alias("term"))
         .agg(F.min("second").alias("second"))
         .groupBy("eid")
-        # A list of numbers is several times cheaper to gather than a list of pairs.
-        .agg(F.expr(f"collect_list(second * {_TERMS} + term) AS sightings"))
+        .agg(F.expr(f"sort_array(collect_list(second * {_TERMS} + term)) AS sightings"))
     )
-    seen = f"transform(filter(sightings, each -> each div {_TERMS} <= cutoff), each -> int(each % {_TERMS}))"
-    return join_on(judged, events, ["eid"], "left").selectExpr(*calls.columns, f"coalesce({seen}, array()) AS terms")
-
-
-def term_vector() -> HashingTF:
-    """The stage that turns ``terms`` into the indicator vector ``features``."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=2 * _TERMS, binary=True)

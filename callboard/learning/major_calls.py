@@ -1,4 +1,8 @@
-"""Score, one poll after creation, which calls will draw many units."""
+"""Score, one poll after creation, which calls will draw many units.
+
+A call is judged twice, by its early text and by its traits, and its score is the mean of the two.
+Keeping them apart means that the text of a large event is never copied to each of its calls.
+"""
 
 from __future__ import annotations
 
@@ -7,49 +11,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.times import interval
-from callboard.learning.early_words import term_vector, with_early_terms
+from callboard.learning.early_words import TEXT_KEY, DescribedCalls, term_vector
 from callboard.learning.models import fit_scorer, with_score
+from callboard.operators.joins import join_on
+from callboard.operators.rows import stack
 from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import arrival_records, first_arrivals, with_units_by_deadline
-from callboard.schemas import CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 
 MAJOR_UNITS = 3
 
-# What is known of a call from the start, and the combinations of it that count as one term each.
-_ATTRIBUTES = ("ag_id", "tycod", "sub_tycod", "esz")
+# What is known of a call from the start. Each combination of values is one term.
 _TRAITS = (("ag_id",), ("tycod",), ("tycod", "sub_tycod"), ("esz",))
+_FEATURES = 1 << 15
+
+
+def calls_with_traits(agency_event: DataFrame) -> DataFrame:
+    """The accepted calls with the attributes that the model uses."""
+    return accepted_calls(agency_event, *dict.fromkeys(column for trait in _TRAITS for column in trait))
 
 
-def labelled_calls(
-    agency_event: DataFrame,
-    evcom: DataFrame,
-    un_hi: DataFrame,
-    major_units: int = MAJOR_UNITS,
-    settings: PollSettings = DEFAULTS,
+def with_outcome(
+    calls: DataFrame, un_hi: DataFrame, major_units: int = MAJOR_UNITS, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
-    """Each accepted call with its ``terms`` and ``is_major``: whether that many units came within the unit lookback."""
-    deadline = F.col("created_at") + interval(settings.unit_lookback)
-    calls = accepted_calls(agency_event, *_ATTRIBUTES).withColumn("deadline_at", deadline)
-    counted = with_units_by_deadline(calls, first_arrivals(arrival_records(un_hi, settings)))
-    labelled = counted.selectExpr("*", f"zeroifnull(unit_count) >= {major_units} AS is_major")
-    return _with_terms(labelled, evcom, settings).select(*CALL_KEY, "created_at", "terms", "is_major")
+    """Add ``is_major``: whether at least ``major_units`` arrived within the unit lookback."""
+    due = calls.withColumn("deadline_at", F.col("created_at") + interval(settings.unit_lookback))
+    counted = with_units_by_deadline(due, first_arrivals(arrival_records(un_hi, settings)))
+    return counted.select(*calls.columns, (F.zeroifnull("unit_count") >= major_units).alias("is_major"))
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the model to :func:`labelled_calls`. Hashing lets it take unseen and missing values."""
-    return fit_scorer(examples, term_vector(), "is_major", penalty=0.002)
+def describe(calls: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DescribedCalls:
+    """Give the calls their early texts, system lines and noise included."""
+    return DescribedCalls.of(calls, evcom.where("comm != ''"), settings.interval)
 
 
-def score_calls(
-    model: PipelineModel, agency_event: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAULTS
-) -> DataFrame:
-    """The ``score`` of each accepted call under a fitted or loaded model."""
-    calls = _with_terms(accepted_calls(agency_event, *_ATTRIBUTES), evcom, settings)
-    return with_score(model, calls).select(*CALL_KEY, "score")
+def train(described: DescribedCalls) -> PipelineModel:
+    """Fit the model to calls with an outcome. Hashing lets it take unseen and missing values."""
+    views = described.texts("is_major"), _with_trait_terms(described.calls)
+    examples = materialize(stack(view.select("terms", "is_major") for view in views))
+    return fit_scorer(examples, term_vector(_FEATURES), "is_major", penalty=0.001)
+
+
+def score_calls(model: PipelineModel, described: DescribedCalls) -> DataFrame:
+    """The calls with their ``score`` under a fitted or loaded model; one without a text goes by its traits."""
+    by_text = with_score(model, described.texts()).selectExpr(*TEXT_KEY, "score AS text_score")
+    scored = join_on(with_score(model, _with_trait_terms(described.calls)), by_text, TEXT_KEY, "left")
+    return scored.selectExpr(*described.calls.columns, "(score + coalesce(text_score, score)) / 2 AS score")
 
 
-def _with_terms(calls: DataFrame, evcom: DataFrame, settings: PollSettings) -> DataFrame:
-    traits = F.array(*(F.hash(F.lit(" ".join(columns)), *columns) for columns in _TRAITS))
-    described = with_early_terms(calls, evcom.where("comm != ''"), settings.interval)
-    return described.withColumn("terms", F.concat("terms", traits))
+def _with_trait_terms(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("terms", F.array(*(F.hash(F.lit(" ".join(trait)), *trait) for trait in _TRAITS)))

@@ -7,13 +7,14 @@ is stored under ``model_path``, or else in a new folder in shared storage.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions.times import time_literal
 from callboard.learning import call_types, durations, major_calls, noise_lines, rule_proposals
-from callboard.learning.models import with_score
+from callboard.learning.early_words import DescribedCalls
 from callboard.schemas import CALL_KEY
 from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize, output_root
@@ -24,8 +25,10 @@ CALLS_LEARNED_BEFORE = datetime(2024, 1, 15, 10)
 DURATIONS_LEARNED_BEFORE = datetime(2024, 1, 13)
 LABELS_LEARNED_BEFORE = datetime(2024, 1, 15, 13)
 
+Rows = TypeVar("Rows", DataFrame, DescribedCalls)
 
-def _split(rows: DataFrame, column: str, at: datetime) -> tuple[DataFrame, DataFrame]:
+
+def _split(rows: Rows, column: str, at: datetime) -> tuple[Rows, Rows]:
     is_past = F.col(column) < time_literal(at)
     return rows.where(is_past), rows.where(~is_past)
 
@@ -38,12 +41,12 @@ def predict_major_calls(
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """Score which calls will draw three or more units, and store the model."""
-    tables = TableFolder(spark, data_dir).read_all("agency_event", "evcom", "un_hi")
-    calls = materialize(major_calls.labelled_calls(*tables, settings=settings))
-    past, later = _split(calls, "created_at", learn_before)
+    agency_event, evcom, un_hi = TableFolder(spark, data_dir).read_all("agency_event", "evcom", "un_hi")
+    calls = major_calls.with_outcome(major_calls.calls_with_traits(agency_event), un_hi, settings=settings)
+    past, later = _split(major_calls.describe(calls, evcom, settings), "created_at", learn_before)
     model = major_calls.train(past)
     model.save(output_root(spark, model_path))
-    return with_score(model, later).select(*CALL_KEY, "is_major", "score")
+    return major_calls.score_calls(model, later).select(*CALL_KEY, "is_major", "score")
 
 
 def suggest_call_type(
@@ -51,8 +54,8 @@ def suggest_call_type(
 ) -> DataFrame:
     """Suggest each call's type from its first lines, beside the type that it was given."""
     tables = TableFolder(spark, data_dir).read_all("agency_event", "evcom")
-    past, later = _split(materialize(call_types.described_calls(*tables, settings)), "created_at", learn_before)
-    return call_types.train(past).transform(later).select(*CALL_KEY, "tycod", "suggested_tycod")
+    past, later = _split(call_types.describe(*tables, settings), "created_at", learn_before)
+    return call_types.suggest_types(call_types.train(past), later).select(*CALL_KEY, "tycod", "suggested_tycod")
 
 
 def predict_call_duration(

@@ -160,5 +160,6 @@ def narrative(lines: Column, form: NarrativeFormat, copies: Column | None = None
         # Each line has a character at least, so lines and copies past the limit lie beyond the cut.
         repeats = F.least(copies, F.lit(form.limit)).cast("int")
         needed = F.slice(lines, 1, F.ceil(form.limit / repeats).cast("int"))
-        lines = F.flatten(F.transform(needed, lambda line: F.array_repeat(line, repeats)))
+        repeated = F.flatten(F.transform(needed, lambda line: F.array_repeat(line, repeats)))
+        lines = F.when(copies > 1, repeated).otherwise(lines)
     return F.substring(F.array_join(lines, form.separator), 1, form.limit)

@@ -14,18 +14,19 @@ from callboard.concurrency import for_each
 from callboard.sources.jdbc import Database
 
 _TYPES = {"bigint": "BIGINT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "string": "VARCHAR(32672)"}
+_INDEXED = {"agency_event": "eid, ad_ts", "call_board": "eid, num_1, ad_ts"}
 
 
 @contextmanager
 def database_with(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Database]:
-    """A new in-memory database that holds the given tables, indexed by ``eid``, until the block ends."""
+    """A new in-memory database that holds the given tables, with an index each, until the block ends."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:dispatch{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute(_create(name, rows) for name, rows in tables.items())
     database = Database(spark, url)
     try:
         for_each(spark, tables, lambda name: _load(database, name, tables[name]))
-        database.execute(f"CREATE INDEX {name}_eid ON {name} (eid)" for name in tables)
+        database.execute(f"CREATE INDEX {name}_key ON {name} ({_INDEXED.get(name, 'eid')})" for name in tables)
         yield database
     finally:
         # Derby confirms the drop with an exception.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from callboard import TableFolder
 from callboard.catalog import QUERIES
 from callboard.learning import major_calls, noise_lines, queries, rule_proposals
-from callboard.learning.early_words import with_early_terms
+from callboard.learning.early_words import DescribedCalls
 from callboard.plans.calls import accepted_calls
+from callboard.schemas import CALL_KEY
 from tests.support.rows import call, line
 from tests.support.sessions import side_by_side
 from tests.support.tables import assert_rows, assert_same, at, expected, rows_of, run_sql, stamp, table, write_tables
@@ -64,9 +65,11 @@ def test_major_calls_are_ranked_well_and_the_stored_model_scores_alike(spark, sa
     area_under_curve = (settled.score.rank()[settled.is_major].mean() - (major + 1) / 2) / (len(settled) - major)
     assert area_under_curve >= 0.75
 
-    tables = TableFolder(spark, sample_dir).read_all("agency_event", "evcom")
-    again = major_calls.score_calls(PipelineModel.load(f"{tmp_path}/model"), *tables)
-    assert_same(again.where(F.col("ad_ts") >= stamp("10:00:00")), result.drop("is_major"))
+    agency_event, evcom = TableFolder(spark, sample_dir).read_all("agency_event", "evcom")
+    is_recent = F.col("ad_ts") > stamp("11:52:00")
+    recent = major_calls.describe(major_calls.calls_with_traits(agency_event.where(is_recent)), evcom)
+    again = major_calls.score_calls(PipelineModel.load(f"{tmp_path}/model"), recent)
+    assert_same(again.select(*CALL_KEY, "score"), result.where(is_recent).drop("is_major"))
 
 
 def test_the_noise_model_beats_the_rules_on_later_labels(spark, sample_dir, tmp_path):
@@ -97,11 +100,12 @@ def test_predicted_durations_beat_the_median(spark, sample_dir):
     assert model_error <= 0.9 * median_error
 
 
-def test_a_call_is_described_only_by_lines_visible_in_time(spark):
-    calls = accepted_calls(table(spark, "agency_event", call(), call(ad_ts=stamp("11:56:00")), call(eid=2)))
+def test_calls_share_the_text_of_the_lines_that_were_visible_in_time(spark):
+    calls = table(spark, "agency_event", *(call(ad_ts=stamp(f"11:{minute}:00")) for minute in (50, 55, 56, 57)))
     lines = [line("Smoke, smoke", visible_at=at("11:57:00")), line("flames showing", visible_at=at("11:57:00.000001"))]
-    described = with_early_terms(calls, table(spark, "evcom", *lines), timedelta(minutes=2))
-    assert_rows(described.selectExpr("eid", "minute(created_at)", "size(terms)"), (1, 55, 1), (1, 56, 3), (2, 55, 0))
+    described = DescribedCalls.of(accepted_calls(calls), table(spark, "evcom", *lines), timedelta(minutes=2))
+    assert_rows(described.calls.selectExpr("minute(created_at)", "term_count"), (50, 0), (55, 1), (56, 3), (57, 3))
+    assert_rows(described.texts().selectExpr("size(terms)"), (1,), (3,))
 
 
 def test_later_calls_teach_nothing(spark, tmp_path):
