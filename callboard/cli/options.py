@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from dataclasses import replace
+from datetime import date
 
 from callboard.catalog import QUERIES
 from callboard.cli.commands import STREAMS
@@ -24,6 +25,8 @@ OPTIONS = {
     "sources": _folder("--sources", "the input tables, each as <name>.parquet"),
     "board": _folder("--board", "the stored board"),
     "target": _folder("--target", "where the job keeps its tables"),
+    "model": _folder("--model", "a stored model"),
+    "day": ("--day", {"type": date.fromisoformat, "help": "the sources are an archive; rebuild only this day"}),
     "clock": _time("--clock", "the time of the poll; by default the latest poll time that has passed"),
     "first": _time("--first", "the time of the first poll", required=True),
     "last": _time("--last", "the time of the last poll", required=True),

@@ -8,7 +8,7 @@ backfills skip every other day unread.
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,12 @@ class Archive:
         recent = self._table("agency_event").where(in_lookback("ad_ts", clock, settings.longest_lookback))
         return self.read(_days_of(recent))
 
+    def read_for_backfill(self, day: date) -> Sources:
+        """Only the calls created on a day, and the days that hold their events, which may have begun earlier."""
+        is_of_day = F.col("ad_ts").startswith(day.isoformat().replace("-", ""))
+        sources = self.read(_days_of(self._table("agency_event").where(is_of_day)))
+        return replace(sources, agency_event=sources.agency_event.where(is_of_day))
+
     def _table(self, table: str) -> DataFrame:
         return self.folder.read_as(table, schema_of(*SOURCE_COLUMNS[table], "event_day"))
 

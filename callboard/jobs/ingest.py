@@ -16,7 +16,7 @@ from callboard.plans.feed import VERSION_KEYS, apply_versions, changes_to, inapp
 from callboard.run_log import logged
 from callboard.schemas import SOURCE_COLUMNS, TABLES
 from callboard.sources.snapshots import VersionedTable
-from callboard.sources.storage import materialize
+from callboard.sources.storage import exists, materialize, touch
 from callboard.sources.tables import Sources, TableFolder, check_schema
 
 QUARANTINE = "quarantine"
@@ -75,7 +75,10 @@ def apply_change_feed(originals: Sources, feed: DataFrame, target: TableFolder)
 
 def _append_once(target: TableFolder, name: str, initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the changes that a table does not hold yet; a new table starts with the ``initial`` rows."""
-    if not target.has(name):
-        return target.write(name, stack([initial, changes.distinct()]))
-    applied = target.read_as(name, changes.schema).where("change_id IS NOT NULL")
-    return target.append(name, new_changes(changes, applied))
+    seeded = f"{target.root}/_seeded/{name}"
+    if exists(target.spark, seeded):
+        applied = target.read_as(name, changes.schema).where("change_id IS NOT NULL")
+        return target.append(name, new_changes(changes, applied))
+    stored = target.write(name, stack([initial, changes.distinct()]))
+    touch(target.spark, seeded)
+    return stored

@@ -1,7 +1,7 @@
 """Ready-made runs of the models over a folder of exported tables.
 
 Each learns from what came before ``learn_before`` and is applied to what it has not seen. A model
-is stored under ``model_path``, or else in a new folder in shared storage.
+is stored under ``model_path``, which must not exist yet, or else in a new folder in shared storage.
 """
 
 from __future__ import annotations

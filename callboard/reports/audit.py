@@ -1,4 +1,4 @@
-"""What a poll changes, and what polling loses or leaves out of date."""
+"""What polling loses, gets late or leaves out of date."""
 
 from __future__ import annotations
 
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from callboard.functions.stamps import last_cutoff, with_times
 from callboard.functions.text import empty_as_null
 from callboard.functions.times import SECOND, ceil_to, floor_to, second_number, time_at, time_literal
-from callboard.operators.joins import join_on, matching, narrow_to, unmatched
+from callboard.operators.joins import join_on, narrow_to, unmatched
 from callboard.operators.rows import stack
 from callboard.plans.board import drop_closed
 from callboard.plans.calls import accepted_calls
 from callboard.plans.feed import call_sightings
 from callboard.plans.logs import arrival_records, count_units
-from callboard.schemas import BOARD_COLUMNS, CALL_KEY, DISPATCH_KEY
+from callboard.schemas import CALL_KEY, DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import materialize
 from callboard.sources.tables import Sources
 
 # Each problem: the table whose rows are lost, the table that lacks their partner, and the key.
@@ -44,46 +43,6 @@ def unmatched_source_rows(sources: Sources) -> DataFrame:
     return problems.groupBy("problem", "eid").agg(F.sum("count").alias("row_count"))
 
 
-def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The call keys that were inserted, removed or updated between two boards, nulls being equal.
-
-    A key may have several rows. A column has changed if one of its values is on one board only.
-    """
-    attributes = [column for column in BOARD_COLUMNS if column not in CALL_KEY]
-    keyed = [f"struct({', '.join(CALL_KEY)}) AS call", *attributes]
-    sides = [F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")]
-    one_sided = "rows_before = 0 OR rows_after = 0"
-
-    both = stack(
-        [
-            before.selectExpr(*keyed, "1 AS rows_before", "0 AS rows_after"),
-            after.selectExpr(*keyed, "0 AS rows_before", "1 AS rows_after"),
-        ]
-    )
-    rows = materialize(both.groupBy("call", *attributes).agg(*sides))
-    calls = rows.groupBy("call").agg(F.expr(f"any({one_sided}) AS differs"), *sides).where("differs")
-
-    # Only the keys that are on both boards, with different rows, are taken apart into cells.
-    values = ", ".join(f"string({column})" for column in attributes)
-    names = F.lit(attributes)
-    columns = (
-        matching(rows, calls.where(f"NOT ({one_sided})"), ["call"])
-        .selectExpr("call", "rows_before", "rows_after", f"posexplode(array({values})) AS (position, value)")
-        .groupBy("call", "position", "value")
-        .agg(*sides)
-        .where(one_sided)
-        .groupBy("call")
-        .agg(F.transform(F.sort_array(F.collect_set("position")), lambda at: names[at]).alias("names"))
-    )
-    kind = """CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'removed'
-                   WHEN names IS NOT NULL THEN 'updated' END AS change_kind"""
-    return (
-        calls.join(columns, "call", "left")
-        .selectExpr("call.*", kind, "array_join(names, ',') AS changed_columns", "rows_before", "rows_after")
-        .where("change_kind IS NOT NULL")
-    )
-
-
 def missed_calls(
     feed: DataFrame,
     common_event: DataFrame,

@@ -11,7 +11,7 @@ from callboard.functions.noise import NOISE_RULES, NoiseRule
 from callboard.functions.schedule import Schedule
 from callboard.plans.exported import exported_board, polled_board
 from callboard.plans.history import History
-from callboard.reports import audit, calls, comments, incidents, polls, tuning, units
+from callboard.reports import audit, calls, changes, comments, incidents, polls, tuning, units
 from callboard.settings import DEFAULTS, EXPORTED_AT, EXPORTED_POLLS, FEED_ENDS_AT, RECORDED_POLLS, PollSettings
 from callboard.sources.tables import TableFolder
 
@@ -63,7 +63,7 @@ def board_changes(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Which calls one poll inserted, removed or updated, and in which columns."""
-    return audit.board_changes(exported_board(spark, data_dir), polled_board(spark, data_dir, clock, settings))
+    return changes.board_changes(exported_board(spark, data_dir), polled_board(spark, data_dir, clock, settings))
 
 
 def board_stays(

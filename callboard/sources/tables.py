@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,16 +38,6 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: {'; '.join(problems)}")
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves a ``_SUCCESS`` marker even where the cluster has turned markers off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write by :func:`marked_writer` to this path has finished."""
-    return storage.exists(spark, f"{path}/_SUCCESS")
-
-
 @dataclass(frozen=True)
 class Sources:
     """The four tables of the dispatch system, as stored.
@@ -92,10 +82,6 @@ class TableFolder:
         """Where a table lies."""
         return f"{self.root}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        """Whether :meth:`write` has finished writing this table."""
-        return is_complete(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """One of the declared tables.
 
@@ -127,7 +113,7 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return the table as stored."""
-        marked_writer(rows).mode("overwrite").parquet(self._own_path(name))
+        rows.write.mode("overwrite").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -136,7 +122,7 @@ class TableFolder:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return the table as stored."""
-        marked_writer(rows).mode("append").parquet(self._own_path(name))
+        rows.write.mode("append").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:

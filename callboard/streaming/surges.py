@@ -12,10 +12,9 @@ from callboard.functions.times import SECOND, as_instant, as_wall_clock, interva
 from callboard.operators.rows import no_rows
 from callboard.plans.feed import keyed_versions
 from callboard.schemas import CALL_KEY, schema_of
-from callboard.sources.tables import TableFolder
+from callboard.sources.storage import exists
 from callboard.streaming.base import StreamJob
 
-_TABLE = "window_counts"
 _WINDOW_COUNTS = schema_of("window_end", "esz", "call_count", "event_count")
 
 # Streaming deduplication combines nothing before its shuffle, so a call's changes are first
@@ -57,12 +56,17 @@ class CallWindowStream(StreamJob):
         return counts.withColumn("window_end", as_wall_clock("window.end")).select(*_WINDOW_COUNTS.names)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        TableFolder(self.spark, self.root).append(_TABLE, batch)
+        batch.write.mode("overwrite").parquet(f"{self._table}/batch_id={batch_id}")
 
     def window_counts(self) -> DataFrame:
-        """The latest counts of every window. Counts only grow, so a repeated batch does no harm."""
-        folder = TableFolder(self.spark, self.root)
-        updates = folder.read_as(_TABLE, _WINDOW_COUNTS) if folder.has(_TABLE) else no_rows(self.spark, _WINDOW_COUNTS)
+        """The latest counts of every window. Each batch stores those that it changed, and counts only grow."""
+        if not exists(self.spark, self._table):
+            return no_rows(self.spark, _WINDOW_COUNTS)
+        updates = self.spark.read.schema(_WINDOW_COUNTS).parquet(self._table)
         return updates.groupBy("window_end", "esz").agg(
             F.max("call_count").alias("call_count"), F.max("event_count").alias("event_count")
         )
+
+    @property
+    def _table(self) -> str:
+        return f"{self.root}/window_counts"

@@ -53,7 +53,8 @@ def plan_of(rows: DataFrame) -> str:
 def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and take the largest shuffle read of any of its tasks from the event log."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    start = len(_flushed(spark, log, start=(offset := log.stat().st_size))) + offset
+    start = log.stat().st_size
+    start += len(_flushed(spark, log, start))
     action()
     lines = _flushed(spark, log, start).splitlines()
     tasks = (json.loads(line) for line in lines[:-1] if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
