@@ -1,4 +1,4 @@
-"""Stamps, wall-clock arithmetic and schedules."""
+"""Stamps, wall-clock arithmetic and schedules. The broken stamps are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone

@@ -20,7 +20,7 @@ from callboard.streaming.locations import LocatedCallStream
 from callboard.streaming.running import CommentStream, UnitAlertStream, UnitCountStream
 from callboard.streaming.surges import CallWindowStream
 from callboard.streaming.watchdogs import FeedSilenceStream, UnansweredCallStream
-from tests.support.rows import call, feed, line, location
+from tests.support.rows import arrival, call, feed, line, location
 from tests.support.sessions import side_by_side
 from tests.support.tables import arrow_table, assert_rows, assert_same, at, expected, stamp
 
@@ -200,3 +200,17 @@ def test_a_deadline_passes_even_if_its_call_gets_no_further_row(spark, tmp_path)
     inbox.deliver_changes([after_it])
     job.drain(inbox.stream)
     assert_rows(job.unanswered_calls().select("num_1", "deadline_at"), ("C1", at("12:26:00")))
+
+
+@pytest.mark.parametrize(("memory", "reports"), [(None, 0), (timedelta(minutes=30), 1)])
+def test_an_arrival_long_before_its_call_is_forgotten_only_under_a_limited_memory(spark, tmp_path, memory, reports):
+    changes = feed(
+        ("12:01:00", "un_hi", arrival("U1")),
+        ("14:00:00", "agency_event", call(ad_ts=stamp("14:00:00"))),
+    )
+    job = UnansweredCallStream(spark, str(tmp_path), EXPORTED_AT, memory=memory)
+    inbox = Inbox(spark, tmp_path, "change_feed")
+    inbox.deliver_changes(changes[:1], changes[1:])
+    job.drain(inbox.stream)
+    job.advance(inbox.stream, FEED_ENDS_AT)
+    assert job.unanswered_calls().count() == reports
