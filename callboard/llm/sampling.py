@@ -28,18 +28,22 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, per: str | None
     """Distinct rows with at most ``max_rows`` whole texts and ``max_bytes`` of text, per value of ``per`` if given.
 
     Only hashes and sizes are compared to make the choice; a text that no longer fits is passed over.
-    Keep ``max_rows`` within ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
+    With ``per``, keep ``max_rows`` within ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     rows = rows.withColumn("text", text_or_empty("text"))
     ticket = F.xxhash64(*rows.columns)
     group = F.col(per) if per else F.lit("all")
     entries = rows.select(group.alias("group"), ticket.alias("ticket"), F.octet_length("text").alias("bytes"))
-    # Spark trims each task's rows to the limit before it brings a group together.
-    place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
-    drawn = entries.distinct().withColumn("place", place).where(F.col("place") <= max_rows)
+    if per:
+        # Spark trims each task's rows to the limit before it brings a group together.
+        place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
+        drawn = entries.distinct().withColumn("place", place).where(F.col("place") <= max_rows)
+    else:
+        drawn = entries.distinct().orderBy("ticket").limit(max_rows)
     used, tickets = Counter(), []
     for entry in sorted(drawn.collect(), key=lambda entry: entry.ticket):
         if used[entry.group] + entry.bytes <= max_bytes:
             used[entry.group] += entry.bytes
             tickets.append(entry.ticket)
-    return rows.where(ticket.isin(tickets)).distinct()
+    is_drawn = f"_ticket IN ({', '.join(f'{ticket}L' for ticket in tickets)})" if tickets else "false"
+    return rows.withColumn("_ticket", ticket).where(is_drawn).drop("_ticket").distinct()
