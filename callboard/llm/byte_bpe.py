@@ -182,13 +182,13 @@ class _Encoder:
         tokens = self._byte_ranks[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
         letters = pa.table({"word": owners.astype(np.int32), "start": starts.astype(np.int32), "token": tokens})
         self._database.register("letters", letters)
-        merged = self._database.execute(sql).to_arrow_table()
+        merged = self._database.sql(sql).to_arrow_table()
         return pa.ListArray.from_arrays(offsets_of(np.bincount(merged["word"])), merged["token"].combine_chunks())
 
 
 def _decode(database: duckdb.DuckDBPyConnection, ids: pa.Array, counts: np.ndarray) -> pa.Array:
     owners, places = spread(counts)
     database.register("ids", pa.table({"text": owners.astype(np.int32), "place": places.astype(np.int32), "token": ids}))
-    decoded = database.execute(DECODE_SQL).to_arrow_table()
+    decoded = database.sql(DECODE_SQL).to_arrow_table()
     rows = pc.index_in(pa.array(np.arange(len(counts), dtype=np.int32)), decoded["text"])
     return decoded["bytes"].combine_chunks().take(rows).cast(pa.binary()).fill_null(b"")

@@ -23,6 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from callboard.llm.batches import Words, flat_map_texts, offsets_of, stream_texts, text_or_empty
 from callboard.llm.pretokens import split_pretokens
+from callboard.llm.rows import row_key
 from callboard.operators.joins import join_on
 from callboard.sources.storage import materialize_as_table
 
@@ -44,9 +45,7 @@ def count_tokens(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     specials = _special_strings(json.loads(definition))
-    text = text_or_empty(text_col)
-    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("document")
-    texts = docs.select(document, text.alias("text"))
+    texts = docs.select(row_key(id_col, text_col).alias("document"), text_or_empty(text_col).alias("text"))
     pieces = materialize_as_table(_pieces_per_pretoken(texts, definition, specials))
     totals = _sum_pieces(_frequencies(texts, specials), pieces, broadcast_rows)
     rows = texts.select("document", F.octet_length("text").cast("long").alias("n_bytes"))

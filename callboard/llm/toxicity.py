@@ -33,6 +33,8 @@ _LONGEST_WORD, _WINDOW = 32, 16
 _STEM_LENGTHS = range(4, 10)
 # A stem is suspect if nearly all texts that hold it are toxic, and that is unlikely to be chance.
 _SUSPECT_PURITY, _SUSPECT_EVIDENCE, _MOST_SUSPECTS = 0.8, 5.0, 20_000
+# Among a million stems, hardly one gets this far by chance.
+_CLEAR_EVIDENCE = 13.0
 _DISGUISE_WEIGHT = 0.2
 # Turns the margins -1 and +1 into the scores 0.02 and 0.98.
 _SLOPE = 4.0
@@ -80,17 +82,20 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
     Every sentence of a clean document is clean. A toxic document's sentences are toxic if they hold
     a stem that is typical of toxic documents; its other sentences, of unknown label, are left out.
-    A stem does not count if it only ever comes with one stronger stem, as do the harmless words of a
-    toxic text that was copied many times.
+    A stem counts if it is mostly the strongest of its documents. Otherwise it needs clear evidence,
+    and must not just accompany one stronger stem, as the harmless words of a much-copied text do.
     """
     documents = materialize_as_table(documents.select("text", "label").distinct())
     suspects = _Suspects.among(documents)
     toxic = documents.where("label = 1")
     found = toxic.select(map_texts("text", "array<string>", suspects.found_in).alias("stems"))
-    company = found.selectExpr("get(stems, 0) AS strongest", "explode(stems) AS stem").groupBy("stem", "strongest").count()
-    unexplained = "sum(count) - max(if(stem = strongest, 0, count)) >= greatest(2, sum(count) / 3)"
-    verdicts = company.groupBy("stem").agg(F.expr(unexplained).alias("counts"))
-    culprits = suspects.only(verdicts.where("counts").toArrow()["stem"])
+    company = found.selectExpr("get(stems, 0) AS strongest", "explode(stems) AS stem").groupBy("stem", "strongest")
+    verdicts = company.count().groupBy("stem").agg(
+        F.expr("sum(if(stem = strongest, count, 0)) >= greatest(2, sum(count) / 2) AS leads"),
+        F.expr("max(if(stem = strongest, 0, count)) <= sum(count) * 2 / 3 AS independent"),
+    ).toArrow()
+    leading, independent = (verdicts.filter(verdicts[name])["stem"] for name in ("leads", "independent"))
+    culprits = suspects.only(suspects.are(leading) | suspects.are(independent) & (suspects.evidence > _CLEAR_EVIDENCE))
     sentence = F.explode(F.split(text_or_empty("text"), _SENTENCE_BREAK)).alias("text")
     guilty = toxic.select(sentence, "label").where(F.size(map_texts("text", "array<string>", culprits.found_in)) > 0)
     return guilty.distinct().unionByName(documents.where("label = 0").select(sentence, "label"))
@@ -170,9 +175,11 @@ class _Suspects:
         found = strongest.limit(_MOST_SUSPECTS).toArrow()
         return _Suspects(found["stem"].combine_chunks(), found["evidence"].to_numpy())
 
-    def only(self, stems: pa.ChunkedArray) -> _Suspects:
-        kept = pc.is_in(self.stems, stems)
-        return _Suspects(self.stems.filter(kept), self.evidence[kept.to_numpy(zero_copy_only=False)])
+    def are(self, stems: pa.ChunkedArray) -> np.ndarray:
+        return pc.is_in(self.stems, stems).to_numpy(zero_copy_only=False)
+
+    def only(self, kept: np.ndarray) -> _Suspects:
+        return _Suspects(self.stems.filter(kept), self.evidence[kept])
 
     def merits(self, words: pa.Array) -> np.ndarray:
         """The evidence of each word's strongest stem."""
