@@ -23,6 +23,8 @@ _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x16566
 _WORDS_AT_ONCE = 1024
 _MATCHES_AT_ONCE = 1 << 19
 _MOST_NEWTON_STEPS = 30
+# The intercept is not learned: a word that is like no landmark lies on the negative margin.
+_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -107,12 +109,11 @@ class KernelMachine:
     kernel: SubsequenceKernel
     subsequences: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
-    def constant(cls, kernel: SubsequenceKernel, margin: float) -> KernelMachine:
-        """A machine that gives every word the same margin."""
-        return cls(kernel, np.zeros(0, np.uint32), np.zeros(0, np.float32), margin)
+    def untrained(cls, kernel: SubsequenceKernel) -> KernelMachine:
+        """A machine without landmarks."""
+        return cls(kernel, np.zeros(0, np.uint32), np.zeros(0, np.float32))
 
     @classmethod
     def fit(
@@ -122,40 +123,39 @@ class KernelMachine:
         spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         stable = spectrum > 1e-5 * spectrum[-1]
         whitening = basis[:, stable] / np.sqrt(spectrum[stable])
-        normal, bias = _largest_margin(kernel.matrix(words, landmarks) @ whitening, signs, costs)
-        coefficients = whitening @ normal
+        coefficients = whitening @ _largest_margin(kernel.matrix(words, landmarks) @ whitening, signs, costs)
         rows, ids, values = map(np.concatenate, zip(*kernel.features(landmarks)))
         subsequences, slots = np.unique(ids, return_inverse=True)
-        return cls(kernel, subsequences, np.bincount(slots, values * coefficients[rows]).astype(np.float32), bias)
+        return cls(kernel, subsequences, np.bincount(slots, values * coefficients[rows]).astype(np.float32))
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word."""
         table = np.zeros(1 << _ID_BITS, np.float32)
         table[self.subsequences] = self.weights
-        margins = np.full(len(words), self.bias)
+        margins = np.full(len(words), _BIAS)
         for rows, ids, values in self.kernel.features(words):
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
             margins[rows[starts]] += np.add.reduceat(table.take(ids) * values, starts)
         return margins
 
 
-def _largest_margin(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _largest_margin(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss by Newton steps, each a ridge regression on the points inside the margin."""
-    points = np.column_stack([points, np.ones(len(points), points.dtype)])
-    ridge = np.diag([*[1.0] * (points.shape[1] - 1), 1e-3])
+
+    def slacks(plane: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - signs * (points @ plane + _BIAS))
 
     def loss(plane: np.ndarray) -> float:
-        return plane @ ridge @ plane + costs @ np.maximum(0, 1 - signs * (points @ plane)) ** 2
+        return plane @ plane + costs @ slacks(plane) ** 2
 
     plane = np.zeros(points.shape[1], points.dtype)
     for _ in range(_MOST_NEWTON_STEPS):
-        inside = signs * (points @ plane) < 1
+        inside = slacks(plane) > 0
         scales = np.sqrt(costs[inside]).astype(points.dtype)
-        scaled = points[inside] * scales[:, None]
-        goal = np.linalg.solve(scaled.T @ scaled + ridge, scaled.T @ (scales * signs[inside].astype(points.dtype)))
-        steps = (plane + (goal.astype(points.dtype) - plane) / 2**halvings for halvings in range(6))
-        moved = min(steps, key=loss)
-        if loss(moved) > 0.999 * loss(plane):
+        scaled, targets = points[inside] * scales[:, None], scales * (signs[inside] - _BIAS).astype(points.dtype)
+        goal = np.linalg.solve(scaled.T @ scaled + np.eye(len(plane)), scaled.T @ targets).astype(points.dtype)
+        moved = min((plane + (goal - plane) / 2**halvings for halvings in range(10)), key=loss)
+        if loss(moved) > 0.9999 * loss(plane):
             break
         plane = moved
-    return plane[:-1], float(plane[-1])
+    return plane

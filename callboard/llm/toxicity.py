@@ -2,7 +2,7 @@
 
 A sentence is as toxic as its worst word, and a text as its worst sentence, so one insult in a very
 long text is not averaged away. The machine therefore sees each training sentence through its
-*witness*, the word of greatest margin (Andrews et al., 2002). Spark finds the witnesses of all
+*witness*, the one word that decides it (Andrews et al., 2002). Spark finds the witnesses of all
 sentences; only the distinct ones that matter most reach the solver.
 
 Spaced-out letters are joined and marks inside a word dropped, and the kernel tolerates inserted letters.
@@ -35,7 +35,7 @@ _STEM_LENGTHS = range(4, 10)
 _SUSPECT_PURITY, _SUSPECT_EVIDENCE, _MOST_SUSPECTS = 0.8, 5.0, 20_000
 # Among a million stems, hardly one gets this far by chance.
 _CLEAR_EVIDENCE = 13.0
-_DISGUISE_WEIGHT = 0.2
+_DISGUISE_WEIGHT = 0.5
 # Turns the margins -1 and +1 into the scores 0.02 and 0.98.
 _SLOPE = 4.0
 
@@ -104,17 +104,16 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 def train_toxicity(sentences: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Learn from ``(text, label)`` of sentences, where 1 is toxic, 0 is clean and other labels are ignored.
 
-    The first witnesses are the words most typical of toxic sentences. Each later pass adds the clean
-    sentences that the machine gets most wrong. Without toxic sentences, every text scores near 0.
+    A toxic sentence's witness is its word that is most typical of toxic sentences. The clean witnesses are
+    sought anew in each pass, as the words that the machine gets most wrong. Without toxic sentences,
+    every text scores near 0.
     """
-    sentences = materialize_as_table(sentences.where("label IN (0, 1)").selectExpr("text", "int(label) AS label"))
+    sentences = materialize_as_table(sentences.where("label IN (0, 1)").select("text", "label"))
     merit = _Suspects.among(sentences, purity=0, evidence=0).merits
-    machine, clean = KernelMachine.constant(training.kernel, -1.0), {}
-    for _ in range(training.passes):
-        toxic, hardest = _witnesses(sentences, merit, training.max_words)
-        if not toxic:
-            break
-        clean |= hardest
+    toxic = _witnesses(sentences.where("label = 1"), merit, "sentences", training.max_words)
+    machine, clean = KernelMachine.untrained(training.kernel), {}
+    for _ in range(training.passes if toxic else 0):
+        clean |= _witnesses(sentences.where("label = 0"), merit, "merit", training.max_words)
         machine = _fit(toxic, clean, merit, training)
         merit = machine.margins
     return ToxicityModel(machine)
@@ -133,27 +132,19 @@ def _fit(
     return KernelMachine.fit(training.kernel, words, signs, training.cost * weights, pa.array(landmarks))
 
 
-def _witnesses(
-    sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], most: int
-) -> tuple[dict[str, int], dict[str, int]]:
-    """The commonest witnesses of toxic sentences and the worst of clean ones, with their numbers of sentences."""
+def _witnesses(sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], by: str, most: int) -> dict[str, int]:
+    """The sentences' words of greatest merit, with their counts; those that rank highest by ``merit`` or ``sentences``."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _plain_words(batch["text"])
         merits = merit(words.values)
         best = words.best(merits)
-        keys, counts = np.unique((2 * best + batch["label"].to_numpy())[best >= 0], return_counts=True)
-        columns = [words.values.take(keys // 2), keys % 2, merits[keys // 2], counts]
-        return pa.record_batch(columns, ["word", "label", "merit", "sentences"])
-
-    schema = "word string, label long, merit double, sentences long"
-    tallies = flat_map_texts(sentences, schema, lambda batches: map(tally, batches))
-    totals = tallies.groupBy("word", "label").agg(F.max("merit").alias("merit"), F.sum("sentences").alias("sentences"))
-    totals = totals.persist()
-    toxic = totals.where("label = 1").orderBy(F.desc("sentences"), "word").take(most)
-    clean = totals.where("label = 0").orderBy(F.desc("merit"), F.xxhash64("word")).take(most)
-    totals.unpersist()
-    return {row.word: row.sentences for row in toxic}, {row.word: row.sentences for row in clean}
+        codes, counts = distinct(best[best >= 0])
+        return pa.record_batch([words.values.take(codes), merits[codes], counts], ["word", "merit", "sentences"])
+
+    tallies = flat_map_texts(sentences, "word string, merit double, sentences long", lambda batches: map(tally, batches))
+    totals = tallies.groupBy("word").agg(F.max("merit").alias("merit"), F.sum("sentences").alias("sentences"))
+    return {row.word: row.sentences for row in totals.orderBy(F.desc(by), F.xxhash64("word")).take(most)}
 
 
 @dataclass(frozen=True)
