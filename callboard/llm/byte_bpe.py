@@ -23,25 +23,25 @@ from pyspark.sql import functions as F
 from callboard.llm.batches import offsets_of, runs, spread, stream_texts
 from callboard.llm.pretokens import split_pretokens
 
-# A row is a token of a word: where it starts, its length, its rank and that of the token after it.
-# A word's ``choice`` packs the least rank and its leftmost start, and is null once the word is finished.
+# A row is a token of a word: its byte positions, its id and the id of the token after it. A word's ``choice``
+# packs the least rank with the positions of its leftmost pair's first token; a word without one is finished.
+# That token goes, the one after it becomes the merged token, and the one before it gets a new neighbour.
 CONTRACT_LEFTMOST_PAIRS_SQL = """
-WITH RECURSIVE steps(word, start, width, token, finished) AS (
-    SELECT word, start, 1, token, false FROM letters
+WITH RECURSIVE steps(word, start, stop, token, next, finished) AS (
+    SELECT word, start, start + 1, token, next, false FROM letters
     UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT own.word, own.start, own.width, own.token, merges.rank, own.width + next.width AS merged_width
-            FROM steps own
-            LEFT JOIN steps next ON next.word = own.word AND next.start = own.start + own.width
-            LEFT JOIN merges ON merges.head = own.token AND merges.tail = next.token
-            WHERE NOT own.finished
-        ), choices AS (
-            SELECT word, min((rank::BIGINT << 32) + (start << 16) + start + merged_width) AS choice
-            FROM pairs GROUP BY word
+        WITH choices AS (
+            SELECT word, min((rank::BIGINT << 32) + (start << 16) + stop) AS choice
+            FROM steps JOIN merges ON head = token AND tail = next
+            GROUP BY word
+        ), chosen AS MATERIALIZED (
+            SELECT word, (choice >> 32)::INT AS rank, (choice >> 16 & 65535)::INT AS low, (choice & 65535)::INT AS high
+            FROM choices
         )
-        SELECT word, start, if(start = first, merged_width, width), if(start = first, rank, token), choice IS NULL
-        FROM pairs JOIN (SELECT *, choice >> 16 & 65535 AS first, choice & 65535 AS stop FROM choices) USING (word)
-        WHERE choice IS NULL OR start <= first OR start >= stop
+        SELECT word, if(start = high, low, start), stop, if(start = high, rank, token), if(stop = low, rank, next),
+            rank IS NULL
+        FROM steps LEFT JOIN chosen USING (word)
+        WHERE NOT finished AND start IS DISTINCT FROM low
     )
 )
 SELECT word, token FROM steps WHERE finished ORDER BY word, start
@@ -83,7 +83,7 @@ FROM ids LEFT JOIN vocabulary ON rank = token GROUP BY text
 """
 
 _LONG_WORD_BYTES = 256
-_ROWS_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 1 << 18
 _MOST_REMEMBERED_BYTES = 32 << 20
 
 
@@ -132,13 +132,24 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             with self._database() as database:
-                for lists in batches:
-                    counts = lists.value_lengths().fill_null(0).to_numpy()
-                    for run in runs(counts, _ROWS_AT_ONCE):
-                        yield _decode(database, lists[run].flatten(), counts[run])
+                yield from (_decode(database, lists) for lists in batches)
 
         return decode_batches(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the ``ids`` that :meth:`encode` gives and what they are ``decoded`` to, from one process.
+
+        With ``packed``, the ids are bytes: little-endian unsigned 32-bit integers, as data loaders map them.
+        """
+
+        def code_slices(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with self._database() as database:
+                for ids in map(_Encoder(database, self.vocabulary).encode, slices):
+                    stored = pa.array(np.asarray(own.values, "<u4").tobytes() for own in ids) if packed else ids
+                    yield pa.StructArray.from_arrays([stored, _decode(database, ids)], ["ids", "decoded"])
+
+        return stream_texts(text, f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>", code_slices)
+
     @contextmanager
     def _database(self) -> Iterator[duckdb.DuckDBPyConnection]:
         # Spark gives a task one core, and the slices are small enough never to need a spill folder.
@@ -180,13 +191,20 @@ class _Encoder:
     def _merge(self, words: pa.Array, sql: str) -> pa.Array:
         owners, starts = spread(pc.binary_length(words).to_numpy())
         tokens = self._byte_ranks[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
-        letters = pa.table({"word": owners.astype(np.int32), "start": starts.astype(np.int32), "token": tokens})
-        self._database.register("letters", letters)
+        following = pa.array(np.roll(tokens, -1), mask=np.roll(starts, -1) == 0)
+        letters = [owners.astype(np.int32), starts.astype(np.int32), tokens, following]
+        self._database.register("letters", pa.table(letters, ["word", "start", "token", "next"]))
         merged = self._database.sql(sql).to_arrow_table()
         return pa.ListArray.from_arrays(offsets_of(np.bincount(merged["word"])), merged["token"].combine_chunks())
 
 
-def _decode(database: duckdb.DuckDBPyConnection, ids: pa.Array, counts: np.ndarray) -> pa.Array:
+def _decode(database: duckdb.DuckDBPyConnection, lists: pa.Array) -> pa.Array:
+    counts = lists.value_lengths().fill_null(0).to_numpy()
+    parts = (_join_tokens(database, lists[run].flatten(), counts[run]) for run in runs(counts, _ROWS_AT_ONCE))
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
+def _join_tokens(database: duckdb.DuckDBPyConnection, ids: pa.Array, counts: np.ndarray) -> pa.Array:
     owners, places = spread(counts)
     database.register("ids", pa.table({"text": owners.astype(np.int32), "place": places.astype(np.int32), "token": ids}))
     decoded = database.sql(DECODE_SQL).to_arrow_table()

@@ -6,11 +6,6 @@ result. A document without an id is never held out.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +51,13 @@ def count_tokens(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; return the count and digests of both results."""
-    codec = multilingual_codec(tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trip = multilingual_codec(tokenizer_dir).round_trip("text", packed=True)
+    coded = read_table(spark, data_dir, "documents").select("doc_id", trip.alias("trip"))
+    return coded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "octet_length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -123,15 +118,3 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _reaches(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int")
-
-
-def _sha256_of_ids(ids: str) -> Column:
-    """The digest of token ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (np.asarray(own.values, "<u4").tobytes() for own in lists)
-            yield pa.array((hashlib.sha256(data).hexdigest() for data in packed), pa.string())
-
-    return digests(ids)
