@@ -42,14 +42,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, round_trips)``; the last says that the ids decode to the text, null being empty."""
-    codec = multilingual_codec()
-    encoded = docs.select("doc_id", F.expr("sha2(coalesce(text, ''), 256) AS digest"), codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.col("ids").alias("token_ids"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2(codec.decode("ids"), 256) == F.col("digest")).alias("round_trips"),
+    """Each document's token ids, their number, and whether they decode to its text again; a null text is empty."""
+    trip = multilingual_codec().round_trip("text")
+    coded = docs.select("doc_id", F.expr("binary(coalesce(text, '')) AS bytes"), trip.alias("trip"))
+    return coded.selectExpr(
+        "doc_id", "trip.ids AS token_ids", "bigint(size(trip.ids)) AS n_tokens", "trip.decoded = bytes AS round_trips"
     )
 
 
