@@ -20,7 +20,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Elements whose text is not shown as prose, and those that frame an article.
 _UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-_FRAME_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
 _FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _FRAME_NAMES = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -63,6 +63,7 @@ class _Scope(NamedTuple):
     element: str = "body"
     containers: tuple[int, int] = (0, 0)
     in_frame: bool = False
+    in_form: bool = False
     in_article: bool = False
     in_link: bool = False
     unshown: bool = False
@@ -124,6 +125,7 @@ class _LineReader(HTMLParser):
         outer = self._scopes[-1]
         is_frame = _is_frame(tag, attributes, outer.in_article)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        is_article = tag in ("article", "main") or attributes.get("role") == "main"
         containers = outer.containers
         if tag in _CONTAINERS and tag not in ("body", "header"):
             self._containers += 1
@@ -133,7 +135,9 @@ class _LineReader(HTMLParser):
             tag if is_block else outer.element,
             containers,
             (outer.in_frame or is_frame) and tag != "main",
-            outer.in_article or tag in ("article", "main") or attributes.get("role") == "main",
+            # Some frameworks wrap the whole page in one form.
+            (outer.in_form or tag == "form") and not is_article,
+            outer.in_article or is_article,
             outer.in_link or (tag == "a" and "href" in attributes),
             outer.unshown or is_hidden or tag in _UNSHOWN or (is_frame and not is_block),
         )
@@ -150,7 +154,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         text, scope = " ".join("".join(self._parts).split()), self._scopes[-1]
         if text:
-            place = (scope.element, scope.containers, scope.in_frame, scope.in_article)
+            place = (scope.element, scope.containers, scope.in_frame or scope.in_form, scope.in_article)
             self.lines.append(Line(text, self._tags, self._link_chars / len(text), *place))
             self._tags = 0
         self._parts, self._link_chars = [], 0
