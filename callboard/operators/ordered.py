@@ -42,6 +42,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda own, others: F.zeroifnull(own) + F.zeroifnull(others))
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over the later rows, 0 if there are none."""
+    return replace(sum_before(value), looks_ahead=True)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value among the earlier rows."""
     return Running(value, F.max, F.greatest)

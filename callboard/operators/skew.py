@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group is large if it has more rows than this and is among that many of the largest. Any other
-# group is small or holds less than a ten-thousandth of all rows, and is processed whole.
+LARGE_GROUP_SETTING = "spark.callboard.largeGroupRows"
+
+# A group is large if it has more rows than the setting, by default this many, and is among that many of the
+# largest. Any other group is small or holds less than a ten-thousandth of all rows, and is processed whole.
 LARGE_GROUP_ROWS = 1_000
 _MOST_LARGE_GROUPS = 10_000
 
@@ -19,6 +21,7 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The test compares a hash of the keys, so it takes keys of any type, nulls included.
     """
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = rows.groupBy(F.expr(f"{group} AS id")).count().where(f"count > {LARGE_GROUP_ROWS}")
+    most_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    sizes = rows.groupBy(F.expr(f"{group} AS id")).count().where(f"count > {most_rows}")
     largest = sizes.orderBy(F.desc("count")).take(_MOST_LARGE_GROUPS)
     return F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})") if largest else None

@@ -7,29 +7,35 @@ key, where a running aggregate answers every probe in a single pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.joins import join_on
-from callboard.operators.ordered import OrderedGroups, max_after, max_before
+from callboard.operators.ordered import OrderedGroups, Running, max_after, max_before
 from callboard.operators.rows import stack, without_nulls
 
 
 def read_timeline(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], tick: str, **measures: Column
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    tick: str,
+    sized_by: DataFrame | None = None,
+    **measures: Running,
 ) -> DataFrame:
-    """Add to each probe the value that window expressions over the marks have at its ``tick``.
+    """Add to each probe running aggregates over its key's marks: those up to its ``tick``, or those after it.
 
-    ``marks`` must be aggregated to one row per key and tick, and probes are reduced likewise, so
-    a key's timeline is bounded by the span of time and not by its number of rows. The measures
-    are windows partitioned by ``keys``. A probe with a null key or tick gets nulls.
+    Long timelines are cut into blocks, as :class:`OrderedGroups` does, where ``sized_by`` is explained.
+    A probe with a null key meets no mark.
     """
-    point = [*keys, tick]
-    asked = probes.select(*point).distinct().withColumn("_asked", F.lit(True))
-    timeline = without_nulls(stack([marks, asked]), point)
-    answers = timeline.withColumns(measures).where("_asked").select(*point, *measures)
-    return join_on(probes, answers, point, "left")
+    values = {f"_{name}": each.value for name, each in measures.items()}
+    marks = without_nulls(marks, [*keys, tick]).withColumns(values).select(*keys, tick, *values)
+    timeline = stack([marks.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
+    running = {name: replace(each, value=F.col(f"_{name}")) for name, each in measures.items()}
+    scanned = OrderedGroups.split(timeline, keys, [tick, "_is_probe"], sized_by).with_running(**running)
+    return scanned.rows.where("_is_probe").select(*probes.columns, *measures)
 
 
 def greatest_nearby(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import is_noise
 from callboard.functions.text import empty_as_null
-from callboard.functions.times import second_number
+from callboard.operators.joins import narrow_to
 from callboard.operators.narratives import gathered_lines, leading_lines
+from callboard.operators.ordered import sum_before
 from callboard.operators.rows import without_nulls
 from callboard.operators.timeline import read_timeline
 from callboard.schemas import DISPATCH_KEY
@@ -25,6 +26,16 @@ def usable_lines(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFra
     return narrative_lines(evcom.where(~is_noise("comm", settings.noise_rules)), settings)
 
 
+def usable_lines_of(evcom: DataFrame, events: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
+    """The :func:`usable_lines` of the given events. The rules run only on the lines of those events.
+
+    Their outcome comes out of a one-row generator, below which Catalyst pushes no filter.
+    """
+    lines = narrow_to(narrative_lines(evcom, settings), events, ["eid"])
+    judged = lines.withColumn("_is_noise", F.explode(F.array(is_noise("comm", settings.noise_rules))))
+    return judged.where("NOT _is_noise").drop("_is_noise")
+
+
 def event_narratives(
     lines: DataFrame, settings: PollSettings = DEFAULTS, sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -54,12 +65,9 @@ def with_units_by_deadline(calls: DataFrame, units: DataFrame) -> DataFrame:
 
     The count is null for a call without an arrival record by then.
     """
-    per_second = units.groupBy(*DISPATCH_KEY, second_number("visible_at").alias("second"))
+    probes = calls.withColumn("visible_at", F.col("deadline_at"))
+    named = F.isnotnull("unid").cast("int")
     counted = read_timeline(
-        calls.withColumn("second", second_number("deadline_at")),
-        per_second.agg(F.count("unid").alias("units")),
-        DISPATCH_KEY,
-        "second",
-        unit_count=F.sum("units").over(Window.partitionBy(*DISPATCH_KEY).orderBy("second")),
+        probes, units, DISPATCH_KEY, "visible_at", records=sum_before(F.lit(1)), units=sum_before(named)
     )
-    return counted.drop("second")
+    return counted.selectExpr(*calls.columns, "if(records > 0, units, NULL) AS unit_count")

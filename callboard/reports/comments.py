@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.noise import NoiseRule, is_noise, rule_hits
@@ -13,7 +13,7 @@ from callboard.functions.text import line_shape
 from callboard.functions.times import SECOND, second_number
 from callboard.operators.joins import narrow_to
 from callboard.operators.narratives import gathered_lines, leading_lines, narrative
-from callboard.operators.ordered import OrderedGroups, sum_before
+from callboard.operators.ordered import OrderedGroups, sum_after, sum_before
 from callboard.operators.rows import listed, stack, without_nulls
 from callboard.operators.timeline import read_timeline
 from callboard.plans.calls import accepted_calls
@@ -63,21 +63,20 @@ def late_comment_loss(agency_event: DataFrame, evcom: DataFrame, settings: PollS
         "eid", "ag_id", "tycod", (second_number("created_at") + settings.call_lookback // SECOND).alias("second")
     )
     lines = usable_lines(evcom, settings).groupBy("eid", second_number("visible_at").alias("second")).count()
-    timeline = Window.partitionBy("eid").orderBy("second")
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = read_timeline(
         calls,
         lines,
         ["eid"],
         "second",
-        lines=F.zeroifnull(F.sum("count").over(whole)),
-        in_time=F.zeroifnull(F.sum("count").over(timeline)),
+        sized_by=stack([evcom, agency_event]),
+        in_time=sum_before(F.col("count")),
+        late=sum_after(F.col("count")),
     )
     totals = counted.groupBy("ag_id", "tycod").agg(
         F.expr("count(*) AS call_count"),
-        F.expr("count_if(in_time < lines) AS calls_with_loss"),
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(lines - in_time) AS late_lines"),
+        F.expr("count_if(late > 0) AS calls_with_loss"),
+        F.expr("sum(in_time + late) AS line_count"),
+        F.expr("sum(late) AS late_lines"),
     )
     return totals.withColumn("late_share", F.try_divide("late_lines", "line_count"))
 

@@ -184,10 +184,11 @@ def retention_tuning(
     spark: SparkSession,
     data_dir: str,
     retention_minutes: Sequence[int] = range(30, 361, 30),
+    clock: datetime = EXPORTED_AT,
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
     """The open calls that each of several retentions would hide, and how long closed ones would linger."""
-    return tuning.retention_tuning(*_read(spark, data_dir, "agency_event"), retention_minutes, settings)
+    return tuning.retention_tuning(*_read(spark, data_dir, "agency_event"), clock, retention_minutes, settings)
 
 
 def linked_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

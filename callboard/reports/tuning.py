@@ -5,12 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.stamps import last_cutoff
-from callboard.functions.times import MINUTE, SECOND, ceil_to, floor_to, second_number, time_literal
-from callboard.operators.rows import without_nulls
+from callboard.functions.times import (
+    MINUTE,
+    SECOND,
+    ceil_to,
+    floor_to,
+    interval,
+    second_number,
+    seconds_between,
+    time_literal,
+)
+from callboard.operators.ordered import sum_after, sum_before
+from callboard.operators.rows import stack, without_nulls
 from callboard.operators.timeline import read_timeline
 from callboard.plans.calls import accepted_calls, with_open_seconds
 from callboard.plans.feed import call_sightings
@@ -55,50 +65,49 @@ def unit_lookback_tuning(
     agency_event: DataFrame, un_hi: DataFrame, lookback_minutes: Sequence[int], settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Per agency, the arrivals that each lookback would capture and the calls it would count in full."""
-    calls = accepted_calls(agency_event, "ag_id").select(*DISPATCH_KEY, second_number("created_at").alias("second"))
-    arrivals = (
-        first_arrivals(without_nulls(arrival_records(un_hi, settings), ["unid"]))
-        .groupBy(*DISPATCH_KEY, second_number("visible_at").alias("second"))
-        .count()
+    deadlines = (
+        accepted_calls(agency_event, "ag_id")
+        .withColumn("lookback_minutes", F.explode(F.lit(list(lookback_minutes))))
+        .withColumn("visible_at", F.col("created_at") + interval(MINUTE) * F.col("lookback_minutes"))
+        .select(*DISPATCH_KEY, "lookback_minutes", "visible_at")
+    )
+    records, one = without_nulls(arrival_records(un_hi, settings), ["unid"]), F.lit(1)
+    sizes = stack([records, agency_event])
+    counted = read_timeline(
+        deadlines, first_arrivals(records), DISPATCH_KEY, "visible_at", sizes, seen=sum_before(one), late=sum_after(one)
     )
-    timeline = Window.partitionBy(*DISPATCH_KEY).orderBy("second")
-    reaches = {f"within_{minutes}": minutes * 60 for minutes in lookback_minutes}
-    measures = {
-        name: F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, reach))
-        for name, reach in {**reaches, "arrivals": Window.unboundedFollowing}.items()
-    }
-    pairs = ", ".join(f"{minutes}, within_{minutes}" for minutes in lookback_minutes)
     return (
-        read_timeline(calls, arrivals, DISPATCH_KEY, "second", **measures)
-        .where("arrivals > 0")
-        .selectExpr("ag_id", "arrivals", f"stack({len(lookback_minutes)}, {pairs}) AS (lookback_minutes, captured)")
+        counted.where("seen + late > 0")
         .groupBy("ag_id", "lookback_minutes")
         .agg(
-            F.expr("sum(arrivals) AS arrivals"),
-            F.expr("zeroifnull(sum(captured)) AS captured_arrivals"),
+            F.expr("sum(seen + late) AS arrivals"),
+            F.expr("sum(seen) AS captured_arrivals"),
             F.expr("count(*) AS call_count"),
-            F.expr("count_if(captured = arrivals) AS complete_calls"),
+            F.expr("count_if(late = 0) AS complete_calls"),
         )
     )
 
 
 def retention_tuning(
-    agency_event: DataFrame, retention_minutes: Sequence[int], settings: PollSettings = DEFAULTS
+    agency_event: DataFrame, clock: datetime, retention_minutes: Sequence[int], settings: PollSettings = DEFAULTS
 ) -> DataFrame:
-    """Per call type and retention, what it does to the calls that have closed.
+    """Per call type and retention, the calls that it would take off the board while they are open.
 
-    ``cut_short`` counts those that would have left the board while still open. ``lingering_seconds``
-    is how long the others would have stayed after closing, which the board misses past the lookback.
+    ``cut_short`` counts the closed calls that were open for longer, and the calls that are still open at
+    ``clock`` and already older. ``lingering_seconds`` is how long the other closed calls would have stayed
+    after closing, which the board misses past the lookback. A call with an unusable closing time is left out.
     """
     calls = with_open_seconds(accepted_calls(agency_event, "tycod", "xdts"))
+    age = F.when(F.isnull("xdts"), seconds_between("created_at", time_literal(clock))).otherwise(F.col("open_seconds"))
     unnoticed = f"open_seconds > {settings.call_lookback // SECOND}"
     return (
-        without_nulls(calls, ["open_seconds"])
+        without_nulls(calls.withColumn("age", age), ["age"])
         .withColumn("retention_minutes", F.explode(F.lit(list(retention_minutes))))
-        .withColumn("time_left", F.expr("retention_minutes * 60 - open_seconds"))
+        .withColumn("time_left", F.expr("retention_minutes * 60 - age"))
         .groupBy("tycod", "retention_minutes")
         .agg(
-            F.expr("count(*) AS closed_calls"),
+            F.expr("count(xdts) AS closed_calls"),
+            F.expr("count_if(xdts IS NULL) AS open_calls"),
             F.expr("count_if(time_left < 0) AS cut_short"),
             F.expr(f"sum(if({unnoticed}, greatest(time_left, 0), 0)) AS lingering_seconds"),
         )

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.stamps import with_times
 from callboard.functions.text import empty_as_null
-from callboard.functions.times import seconds_between
-from callboard.operators.rows import without_nulls
+from callboard.functions.times import SECOND, interval, seconds_between
+from callboard.operators.joins import join_on
+from callboard.operators.ordered import OrderedGroups, min_after, sum_before
+from callboard.operators.rows import stack, without_nulls
 from callboard.operators.timeline import read_timeline
 from callboard.plans.calls import accepted_calls
 from callboard.plans.logs import arrival_records
 from callboard.schemas import DISPATCH_KEY
 from callboard.settings import DEFAULTS, PollSettings
+from callboard.sources.storage import materialize
 
 DISPATCHED, TRANSPORTING, CLEARED = "DP", "TR", "CL"
 
@@ -24,28 +27,29 @@ _RUN_KEY = (*DISPATCH_KEY, "unid")
 _SKETCH_BITS = 14
 
 
-def _status_times(un_hi: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """The distinct times (``at``) of each unit's statuses on each call; other statuses become null.
+def _status_times(un_hi: DataFrame) -> DataFrame:
+    """The records that name their unit and call, with their readable time (``at``)."""
+    records = with_times(empty_as_null(un_hi), at="cdts")
+    return without_nulls(records, [*_RUN_KEY, "at"]).select(*_RUN_KEY, "unit_status", "at")
+
+
+def _with_first(runs: DataFrame, un_hi: DataFrame, statuses: Sequence[str], when: str, name: str) -> DataFrame:
+    """Add to each run the first time of one of the statuses that meets a condition.
 
-    Stamps are whole seconds, so a unit's rows are bounded by time, however often it reports.
+    Unlike a window, the join and the partial aggregate after it both spread a unit with very many records.
     """
-    records = with_times(empty_as_null(un_hi), at="cdts")
-    wanted = F.col("unit_status").isin(*statuses)
-    kept = {name: F.when(wanted, F.col(name)) for name in ("unit_status", "at")}
-    return without_nulls(records, [*_RUN_KEY, "at"]).withColumns(kept).select(*_RUN_KEY, *kept).distinct()
+    records = _status_times(un_hi.where(F.col("unit_status").isin(*statuses)))
+    firsts = join_on(records, runs, _RUN_KEY).where(when).groupBy(*_RUN_KEY).agg(F.min("at").alias(name))
+    return runs.join(firsts, list(_RUN_KEY), "left")
 
 
 def unit_response_times(un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """One run per unit and call: dispatch, the arrival that follows it, and the clearing after that."""
-    run, status, at = Window.partitionBy(*_RUN_KEY), F.col("unit_status"), F.col("at")
-    arrives = (status == settings.arrival_status) & (at >= F.coalesce("dispatched_at", "at"))
-    clears = (status == CLEARED) & (at >= F.col("arrived_at"))
+    dispatch = F.min(F.when(F.col("unit_status") == DISPATCHED, F.col("at"))).alias("dispatched_at")
+    runs = materialize(_status_times(un_hi).groupBy(*_RUN_KEY).agg(dispatch))
+    runs = _with_first(runs, un_hi, [settings.arrival_status], "at >= coalesce(dispatched_at, at)", "arrived_at")
     return (
-        _status_times(un_hi, [DISPATCHED, settings.arrival_status, CLEARED])
-        .withColumn("dispatched_at", F.min(F.when(status == DISPATCHED, at)).over(run))
-        .withColumn("arrived_at", F.min(F.when(arrives, at)).over(run))
-        .groupBy(*_RUN_KEY, "dispatched_at", "arrived_at")
-        .agg(F.min(F.when(clears, at)).alias("cleared_at"))
+        _with_first(materialize(runs), un_hi, [CLEARED], "at >= arrived_at", "cleared_at")
         .withColumn("response_seconds", seconds_between("dispatched_at", "arrived_at"))
         .withColumn("busy_seconds", seconds_between("arrived_at", "cleared_at"))
     )
@@ -54,28 +58,22 @@ def unit_response_times(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
 def peak_units_on_scene(un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Per call, the units that ever arrived, the most on scene at once, and when that first was.
 
-    A unit is on scene from its first arrival until it next transports or clears. Comings and
-    goings are summed per second before the running count, which bounds a call's window by time.
+    A unit is on scene from its first arrival until it next transports or clears. Within one second, those
+    that go are counted before those that come.
     """
-    is_arrival, at = F.col("unit_status") == settings.arrival_status, F.col("at")
-    visits = (
-        _status_times(un_hi, [settings.arrival_status, TRANSPORTING, CLEARED])
-        .where("unit_status IS NOT NULL")
-        .withColumn("came", F.min(F.when(is_arrival, at)).over(Window.partitionBy(*_RUN_KEY)))
-        .groupBy(*_RUN_KEY, "came")
-        .agg(F.min(F.when(~is_arrival & (at > F.col("came")), at)).alias("went"))
-    )
+    arrivals = _status_times(un_hi.where(F.col("unit_status") == settings.arrival_status))
+    visits = materialize(arrivals.groupBy(*_RUN_KEY).agg(F.min("at").alias("came")))
+    moves = _with_first(visits, un_hi, [TRANSPORTING, CLEARED], "at > came", "went")
+    changes = moves.selectExpr(*DISPATCH_KEY, "stack(2, came, 1, went, -1) AS (at, change)").where("at IS NOT NULL")
+    in_order = OrderedGroups.split(changes, DISPATCH_KEY, ["at", "change"], sized_by=visits)
     return (
-        visits.selectExpr(*DISPATCH_KEY, "stack(2, came, 1, went, -1) AS (at, change)")
-        .where("at IS NOT NULL")
-        .groupBy(*DISPATCH_KEY, "at")
-        .agg(F.expr("count_if(change > 0) AS arrivals"), F.expr("sum(change) AS net_change"))
-        .withColumn("on_scene", F.sum("net_change").over(Window.partitionBy(*DISPATCH_KEY).orderBy("at")))
+        in_order.with_running(already_there=sum_before(F.col("change")))
+        .rows.where("change > 0")
         .groupBy(*DISPATCH_KEY)
         .agg(
-            F.expr("sum(arrivals) AS arrived_units"),
-            F.expr("max(on_scene) AS peak_units"),
-            F.expr("min_by(at, struct(-on_scene, at)) AS peak_at"),
+            F.expr("count(*) AS arrived_units"),
+            F.expr("max(already_there) + 1 AS peak_units"),
+            F.expr("min_by(at, struct(-already_there, at)) AS peak_at"),
         )
     )
 
@@ -101,12 +99,13 @@ def approx_arrived_units(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
 
 def first_arrival_waits(agency_event: DataFrame, un_hi: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
     """The calls that have an arrival from their creation on, with the ``wait`` for it in seconds."""
-    calls = accepted_calls(agency_event, "ag_id", "tycod").withColumnRenamed("created_at", "at")
-    arrivals = with_times(arrival_records(un_hi, settings), at="cdts").select(*DISPATCH_KEY, "at").distinct()
-    next_arrival = F.min("arrived_at").over(Window.partitionBy(*DISPATCH_KEY).orderBy(F.desc("at")))
-    marks = arrivals.selectExpr("*", "at AS arrived_at")
-    waits = read_timeline(calls, marks, DISPATCH_KEY, "at", wait=seconds_between("at", next_arrival))
-    return without_nulls(waits, ["wait"])
+    # Stamps are whole seconds, so an arrival from the creation on is one after the second before it.
+    calls = accepted_calls(agency_event, "ag_id", "tycod").withColumn("at", F.col("created_at") - interval(SECOND))
+    arrivals = arrival_records(un_hi, settings)
+    marks, sizes = with_times(arrivals, at="cdts"), stack([arrivals, agency_event])
+    answered = read_timeline(calls, marks, DISPATCH_KEY, "at", sizes, arrived_at=min_after(F.col("at")))
+    waits = answered.withColumn("wait", seconds_between("created_at", "arrived_at"))
+    return without_nulls(waits.drop("at", "arrived_at"), ["wait"])
 
 
 def approx_arrival_percentiles(
