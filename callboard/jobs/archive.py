@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from callboard.concurrency import for_each
 from callboard.functions.stamps import in_lookback, with_times
-from callboard.operators.joins import broadcast_if_small, join_on
+from callboard.operators.joins import broadcast_if_small, join_on, unmatched
+from callboard.operators.rows import stack
 from callboard.plans.records import call_records
 from callboard.run_log import logged
 from callboard.schemas import BOARD_COLUMNS, SOURCE_COLUMNS, schema_of
 from callboard.settings import DEFAULTS, PollSettings
-from callboard.sources.storage import exists, materialize
+from callboard.sources.storage import exists, materialize, touch
 from callboard.sources.tables import Sources, TableFolder
 
 
@@ -35,64 +36,99 @@ class Archive:
     folder: TableFolder
 
     def export(self, sources: Sources) -> Sources:
-        """Replace the days that the sources cover, keep older ones, and return the archive as stored."""
+        """Replace the days that the sources cover, and return the archive as stored.
+
+        Older days stay, and so do the undated rows that the sources no longer know of.
+        """
 
         def write(table: str) -> None:
             is_rerun = exists(self.folder.spark, self.folder.path(table))
-            dated = join_on(sources[table], days, ["eid"], "left").select(*SOURCE_COLUMNS[table], "event_day")
+            rows = stack([sources[table], self._forgotten_rows(table, sources)]) if is_rerun else sources[table]
+            dated = join_on(rows, days, ["eid"], "left").select(*rows.columns, "event_day")
             self.folder.replace_partitions(table, dated, "event_day")
             if is_rerun:
                 self._withdraw_moved_events(table, days)
 
         with logged("archiving the sources"):
-            calls = with_times(sources.agency_event.select("eid", "ad_ts"), created_at="ad_ts")
-            first_days = calls.groupBy("eid").agg(F.expr("date(min(created_at)) AS event_day"))
-            days = broadcast_if_small(materialize(first_days))
+            days = broadcast_if_small(materialize(event_days(sources.agency_event)))
             for_each(self.folder.spark, SOURCE_COLUMNS, write)
+            touch(self.folder.spark, self._marker)
         return self.read()
 
+    def is_exported(self) -> bool:
+        """Whether an export has finished."""
+        return exists(self.folder.spark, self._marker)
+
+    def with_change_ids(self, table: str) -> DataFrame:
+        """One table, with the ``change_id`` of each row that came from the change feed."""
+        return self.folder.read_as(table, schema_of(*SOURCE_COLUMNS[table], "change_id", "event_day"))
+
     def read(self, days: Collection[date | None] | None = None) -> Sources:
         """The rows of the given days, or of all days."""
         tables = map(self._table, SOURCE_COLUMNS)
-        return Sources(*(rows if days is None else rows.where(_on(days)) for rows in tables))
+        return Sources(*(rows if days is None else rows.where(on_days(days)) for rows in tables))
 
     def read_for_poll(self, clock: datetime, settings: PollSettings = DEFAULTS) -> Sources:
         """Only the days that hold a call inside a poll's lookbacks; the poll's result is the same."""
         recent = self._table("agency_event").where(in_lookback("ad_ts", clock, settings.longest_lookback))
-        return self.read(_days_of(recent))
+        return self.read(days_of(recent))
 
     def read_for_backfill(self, day: date) -> Sources:
         """Only the calls created on a day, and the days that hold their events, which may have begun earlier."""
         is_of_day = F.col("ad_ts").startswith(day.isoformat().replace("-", ""))
-        sources = self.read(_days_of(self._table("agency_event").where(is_of_day)))
+        sources = self.read(days_of(self._table("agency_event").where(is_of_day)))
         return replace(sources, agency_event=sources.agency_event.where(is_of_day))
 
+    @property
+    def _marker(self) -> str:
+        return f"{self.folder.root}/_exported"
+
     def _table(self, table: str) -> DataFrame:
-        return self.folder.read_as(table, schema_of(*SOURCE_COLUMNS[table], "event_day"))
+        return self.with_change_ids(table).drop("change_id")
+
+    def _forgotten_rows(self, table: str, sources: Sources) -> DataFrame:
+        """The undated rows of events that a source table lacks, and those without an event that it lacks."""
+        undated, rows = self.with_change_ids(table).where(on_days([None])).drop("event_day"), sources[table]
+        content = F.struct("eid", F.when(F.isnull("eid"), F.struct(*SOURCE_COLUMNS[table])).alias("row"))
+        missing = unmatched(undated.withColumn("content", content), rows.select(content.alias("content")), ["content"])
+        return materialize(missing.drop("content"))
 
     def _withdraw_moved_events(self, table: str, days: DataFrame) -> None:
         """Rewrite the days that were not replaced but hold an event whose date has since been corrected."""
-        filed = join_on(self._table(table), days.selectExpr("eid", "struct(event_day) AS correct"), ["eid"], "left")
+        correct = days.selectExpr("eid", "struct(event_day) AS correct")
+        filed = join_on(self.with_change_ids(table), correct, ["eid"], "left")
         has_moved = F.expr("correct IS NOT NULL AND NOT event_day <=> correct.event_day")
-        for day in _days_of(filed.where(has_moved)):
-            remaining = filed.where(_on([day]) & ~has_moved).select(*SOURCE_COLUMNS[table])
+        for day in days_of(filed.where(has_moved)):
+            remaining = filed.where(on_days([day]) & ~has_moved).select(*SOURCE_COLUMNS[table], "change_id")
             self.folder.replace_partition(table, materialize(remaining), "event_day", day)
 
 
-def _on(days: Collection[date | None]) -> Column:
+def event_days(calls: DataFrame) -> DataFrame:
+    """Each event's ``event_day``: that of its earliest readable creation, if it has one."""
+    timed = with_times(calls.select("eid", "ad_ts"), created_at="ad_ts")
+    return timed.groupBy("eid").agg(F.expr("date(min(created_at)) AS event_day"))
+
+
+def on_days(days: Collection[date | None]) -> Column:
+    """Whether a row is filed under one of the days."""
     dated = F.col("event_day").isin([F.expr(f"DATE '{day}'") for day in days if day is not None])
     return dated | F.isnull("event_day") if None in days else dated
 
 
-def _days_of(rows: DataFrame) -> list[date | None]:
-    # One value per folder at most, so the list is as small as the folder listing.
+def days_of(rows: DataFrame) -> list[date | None]:
+    """The days that the rows are filed under; there are no more of them than folders."""
     return [row.event_day for row in rows.select("event_day").distinct().collect()]
 
 
 def daily_counts(archived: Sources) -> DataFrame:
-    """The rows and events that each table holds for each day."""
-    per_day = archived.stacked("event_day", "eid").groupBy("src_table", "event_day")
-    return per_day.agg(F.count("*").alias("row_count"), F.count_distinct("eid").alias("event_count"))
+    """The rows, events and, among the calls, open rows that each table holds for each day."""
+    is_open = F.expr("if(src_table = 'agency_event', int(nullif(xdts, '') IS NULL), NULL)")
+    rows = stack(archived[table].withColumn("src_table", F.lit(table)) for table in SOURCE_COLUMNS)
+    return rows.groupBy("src_table", "event_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("eid").alias("event_count"),
+        F.sum(is_open).alias("open_calls"),
+    )
 
 
 def backfill_call_records(sources: Sources, target: TableFolder, settings: PollSettings = DEFAULTS) -> DataFrame:

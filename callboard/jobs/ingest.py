@@ -12,7 +12,14 @@ from callboard.functions.text import empty_as_null
 from callboard.operators.profile import profile_columns
 from callboard.operators.rows import stack
 from callboard.plans.calls import ACCEPTED, judge_versions
-from callboard.plans.feed import VERSION_KEYS, apply_versions, changes_to, inapplicable_changes, new_changes
+from callboard.plans.feed import (
+    VERSION_KEYS,
+    apply_versions,
+    changes_to,
+    inapplicable_changes,
+    keyed_versions,
+    new_changes,
+)
 from callboard.run_log import logged
 from callboard.schemas import SOURCE_COLUMNS, TABLES
 from callboard.sources.snapshots import VersionedTable
@@ -61,18 +68,20 @@ def apply_change_feed(originals: Sources, feed: DataFrame, target: TableFolder)
             return _append_once(target, table, original, empty_as_null(changes_to(feed, table), original.columns))
         copy = VersionedTable(target.spark, f"{target.root}/{table}", original.schema)
         stored = copy.current()
-        return copy.replace(apply_versions(original if stored is None else stored, feed, table))
-
-    def set_aside() -> DataFrame:
-        changes = inapplicable_changes(feed)
-        return _append_once(target, QUARANTINE, changes.where("false"), changes)
+        return copy.replace(apply_versions(original if stored is None else stored, keyed_versions(feed, table), table))
 
     with logged("applying the change feed"):
         updates = {table: partial(update, table) for table in SOURCE_COLUMNS}
-        copies = concurrently(target.spark, **updates, quarantine=set_aside)
+        copies = concurrently(target.spark, **updates, quarantine=partial(set_aside, feed, target))
     return Sources(*(copies[table] for table in SOURCE_COLUMNS))
 
 
+def set_aside(feed: DataFrame, target: TableFolder) -> DataFrame:
+    """Quarantine each change that fits no table once, with the reason, and return the quarantine as stored."""
+    changes = inapplicable_changes(feed)
+    return _append_once(target, QUARANTINE, changes.where("false"), changes)
+
+
 def _append_once(target: TableFolder, name: str, initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the changes that a table does not hold yet; a new table starts with the ``initial`` rows."""
     seeded = f"{target.root}/_seeded/{name}"

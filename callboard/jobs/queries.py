@@ -8,28 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.schedule import Schedule
 from callboard.functions.times import time_literal
 from callboard.jobs import archive, ingest
+from callboard.jobs.archive_loads import load_changes
 from callboard.jobs.board import StoredBoard
 from callboard.jobs.staging import StagingArea, stage_polls
-from callboard.operators.rows import stack
+from callboard.operators.rows import no_rows, stack
 from callboard.plans import board, feed
 from callboard.plans.collect import split_recent_calls
 from callboard.plans.exported import exported_board
 from callboard.plans.history import History
 from callboard.plans.queries import collect_comments, collect_unit_counts
+from callboard.plans.rejects import rejected_by_poll
 from callboard.reports import polls
-from callboard.schemas import BOARD_COLUMNS
-from callboard.settings import DEFAULTS, EXPORTED_AT, RECORDED_POLLS, PollSettings
-from callboard.sources.storage import output_root
-from callboard.sources.tables import TableFolder
+from callboard.schemas import BOARD_COLUMNS, TABLES
+from callboard.settings import DEFAULTS, EXPORTED_AT, POLLS_SINCE_EXPORT, RECORDED_POLLS, PollSettings
+from callboard.sources.storage import materialize, output_root
+from callboard.sources.tables import Sources, TableFolder
 
 # Readers come just before a poll, just after it, and long after it when polling has stopped.
 READER_DELAYS = (timedelta(minutes=-1), timedelta(minutes=1), timedelta(minutes=31))
+# When the loads of the archive end; one more load takes the rest.
+LOAD_DELAYS = (timedelta(hours=1), timedelta(hours=2))
 
 
 def _target(spark: SparkSession, output_dir: str | None) -> TableFolder:
@@ -64,11 +69,13 @@ def refresh_board_from_archive(
     clock: datetime = EXPORTED_AT,
     settings: PollSettings = DEFAULTS,
 ) -> DataFrame:
-    """Archive the sources by day, then run one poll that reads only the days it needs."""
+    """Run one poll that reads only the days it needs of an archive, which is exported once and then fed changes."""
     tables = TableFolder(spark, data_dir)
     stored = _stored_board(tables, output_dir, clock, settings)
     by_day = archive.Archive(TableFolder(spark, f"{stored.root}/archive"))
-    by_day.export(tables.sources())
+    if not by_day.is_exported():
+        by_day.export(tables.sources())
+    load_changes(by_day, tables.read("change_feed"), clock)
     return stored.refresh(by_day.read_for_poll(clock, settings), clock)
 
 
@@ -86,6 +93,21 @@ def catch_up_polls(
     return stored.catch_up(tables.sources(), tables.read("change_feed"), clock + outage)
 
 
+def catch_up_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = POLLS_SINCE_EXPORT,
+    settings: PollSettings = DEFAULTS,
+) -> DataFrame:
+    """Quarantine every call row that the polls of a catch-up reject, and list each with the polls that do."""
+    tables, stored = TableFolder(spark, data_dir), StoredBoard(spark, output_root(spark, output_dir), settings)
+    calls, locations, changes = tables.read_all("agency_event", "common_event", "change_feed")
+    sources = Sources(calls, locations, no_rows(spark, TABLES["evcom"]), no_rows(spark, TABLES["un_hi"]))
+    stored.quarantine.publish(schedule.last, rejected_by_poll(History.of_feed(changes, schedule, settings, sources)))
+    return stored.rejects(schedule.first, schedule.last)
+
+
 def replay_polls(
     spark: SparkSession,
     data_dir: str,
@@ -225,7 +247,27 @@ def call_version_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def archive_sources_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the source tables into folders by the event's first day, and count what each holds."""
     by_day = archive.Archive(_target(spark, output_dir))
-    return archive.daily_counts(by_day.export(TableFolder(spark, data_dir).sources()))
+    return archive.daily_counts(by_day.export(TableFolder(spark, data_dir).sources())).drop("open_calls")
+
+
+def update_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = EXPORTED_AT,
+    load_delays: Sequence[timedelta] = LOAD_DELAYS,
+) -> DataFrame:
+    """Apply the change feed to the archive in several loads, and count what each day holds after each."""
+    tables, target = TableFolder(spark, data_dir), _target(spark, output_dir)
+    by_day, changes = archive.Archive(target), tables.read("change_feed")
+    if not by_day.is_exported():
+        by_day.export(tables.sources())
+    reports = []
+    for after, through in pairwise([datetime.min, *(clock + delay for delay in load_delays), datetime.max]):
+        load_changes(by_day, changes, through, after)
+        counts = archive.daily_counts(by_day.read())
+        reports.append(materialize(counts.selectExpr(f"{len(reports) + 1} AS load_no", "*")))
+    return stack(reports)
 
 
 def backfill_call_records(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.concurrency import concurrently
@@ -20,7 +20,7 @@ from callboard.operators.joins import join_on, narrow_to
 from callboard.operators.narratives import narrative
 from callboard.operators.rows import ascending, mark_best, stack
 from callboard.plans.calls import ACCEPTED, judge_versions
-from callboard.plans.logs import arrival_records, count_units, event_narratives, usable_lines
+from callboard.plans.logs import arrival_records, count_units, event_narratives, usable_lines_of
 from callboard.schemas import CALL_COLUMNS, CALL_KEY, DISPATCH_KEY, LOCATED_CALL_COLUMNS, LOCATION_COLUMNS
 from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import materialize
@@ -69,17 +69,24 @@ def split_recent_calls(
 ) -> tuple[DataFrame, DataFrame]:
     """The winning row of :func:`collect_calls` for each sound call key, and the rejects with a ``reason``.
 
-    A call's best version and its event's least location do not depend on each other, so they are
-    chosen apart and the combinations are never formed. A rejected version is listed with the chosen
-    location, and each other location once, as a ``spare_location`` without a call.
+    A call's best version and its event's least location do not depend on each other, so they are chosen
+    apart, and only the rejects pair every version with every location.
     """
     calls = recent_calls(agency_event, clock, settings.call_lookback)
     locations = mark_best(_locations_of(calls, common_event), ["eid"], ascending(LOCATION_COLUMNS)).drop("copies")
-    located = join_on(judge_versions(calls), locations.where("is_best"), ["eid"])
-    spare = locations.where("NOT is_best").withColumn("verdict", F.lit("spare_location"))
-    judged = materialize(stack([located, spare]).selectExpr(*LOCATED_CALL_COLUMNS, "verdict AS reason"))
-    is_accepted = F.col("reason") == ACCEPTED
-    return judged.where(is_accepted).drop("reason"), judged.where(~is_accepted)
+    judged = concurrently(
+        calls.sparkSession, calls=lambda: materialize(judge_versions(calls)), places=lambda: materialize(locations)
+    )
+    versions, places, is_accepted = judged["calls"], judged["places"], F.col("verdict") == ACCEPTED
+    accepted = join_on(versions.where(is_accepted), places.where("is_best"), ["eid"])
+    losers = ((versions.where(~is_accepted), places), (versions.where(is_accepted), places.where("NOT is_best")))
+    rejected = stack(join_on(*pair, ["eid"]) for pair in losers).withColumn("reason", pair_verdict())
+    return materialize(accepted.select(*LOCATED_CALL_COLUMNS)), rejected.select(*LOCATED_CALL_COLUMNS, "reason")
+
+
+def pair_verdict() -> Column:
+    """The ``verdict`` on a version with a location; an accepted version with a losing one has a ``spare_location``."""
+    return F.expr(f"if(verdict = '{ACCEPTED}' AND NOT is_best, 'spare_location', verdict)")
 
 
 def collect_comments(
@@ -90,7 +97,7 @@ def collect_comments(
     All calls of an event share its lines. A call that is stored n times has each line n times.
     """
     calls = recent_calls(agency_event, clock, settings.call_lookback)
-    events = event_narratives(narrow_to(usable_lines(evcom, settings), calls, ["eid"]), settings)
+    events = event_narratives(usable_lines_of(evcom, calls, settings), settings)
     copies = calls.groupBy(*CALL_KEY).agg(F.count("*").alias("copies"))
     comments = narrative(F.col("lines"), settings.narrative, F.col("copies"))
     return join_on(copies, events, ["eid"]).select(*CALL_KEY, comments.alias("comments"))

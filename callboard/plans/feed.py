@@ -45,20 +45,20 @@ def new_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
 
 def inapplicable_changes(feed: DataFrame) -> DataFrame:
     """The changes that can be applied to no table, with the ``reason``: ``unknown_table`` or ``null_key``."""
-    reason = F.when(~F.col("src_table").isin(*SOURCE_COLUMNS), "unknown_table")
+    reason = F.when(F.isnull("src_table") | ~F.col("src_table").isin(*SOURCE_COLUMNS), "unknown_table")
     for table, key in VERSION_KEYS.items():
         reason = reason.when((F.col("src_table") == table) & has_null(key), "null_key")
     return empty_as_null(feed).withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def apply_versions(stored: DataFrame, feed: DataFrame, table: str) -> DataFrame:
-    """Let each key's latest change replace all stored rows of that key.
+def apply_versions(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """Let each key's latest of the :func:`keyed_versions` replace all stored rows of that key.
 
     ``stored`` carries the ``change_id`` that made each row, null for an original one, so a change
     that is delivered again or out of order cannot undo a newer one.
     """
     key = VERSION_KEYS[table]
-    versions = stack([stored.where("change_id IS NOT NULL"), keyed_versions(feed, table).select(*stored.columns)])
+    versions = stack([stored.where("change_id IS NOT NULL"), changes.drop("visible_at")])
     untouched = unmatched(stored.where("change_id IS NULL"), versions, key)
     return stack([untouched, best_rows(versions, key, [F.desc("change_id")])])
 

@@ -14,7 +14,7 @@ boards AS (
     SELECT * FROM (
         WITH carried AS (
             SELECT * REPLACE (poll_at + INTERVAL 2 MINUTE AS poll_at) FROM boards
-            WHERE hour(boards.poll_at) < if(run = 'catch_up', 13, 15)
+            WHERE hour(boards.poll_at) < 15
         ),
         board AS (SELECT * EXCLUDE (fate) FROM carried WHERE fate = 'stays'),
         clocks AS (SELECT * FROM carried WHERE fate = 'clock'),

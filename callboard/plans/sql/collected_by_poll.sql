@@ -8,7 +8,7 @@ WITH polls AS (
     FROM (
         SELECT run, unnest(generate_series(first_poll, last_poll, INTERVAL 2 MINUTE)) AS poll_at
         FROM (VALUES
-            ('catch_up', TIMESTAMP '2024-01-15 12:00:00', TIMESTAMP '2024-01-15 13:00:00'),
+            ('catch_up', TIMESTAMP '2024-01-15 12:00:00', TIMESTAMP '2024-01-15 15:00:00'),
             ('replay', TIMESTAMP '2024-01-15 12:02:00', TIMESTAMP '2024-01-15 15:00:00')
         ) AS runs (run, first_poll, last_poll)
     )

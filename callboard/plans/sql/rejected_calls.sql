@@ -8,8 +8,7 @@ locations AS (
 )
 SELECT
     eid, ag_id, tycod, sub_tycod, ad_ts, udts, xdts, num_1,
-    estnum, edirpre, efeanme, efeatyp, xstreet1, xstreet2, esz, verdict AS reason
+    estnum, edirpre, efeanme, efeatyp, xstreet1, xstreet2, esz,
+    if(verdict = 'accepted', 'spare_location', verdict) AS reason
 FROM recent JOIN locations USING (eid)
-WHERE place = 1 AND verdict <> 'accepted'
-UNION ALL BY NAME
-SELECT * EXCLUDE (place), 'spare_location' AS reason FROM locations WHERE place > 1
+WHERE place > 1 OR verdict <> 'accepted'

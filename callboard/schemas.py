@@ -42,7 +42,7 @@ _COLUMN_TYPES = {
     **dict.fromkeys(("first_trigger_id", "location_change_id"), LongType()),
     **dict.fromkeys(("unit_count", "line_count", "call_count", "event_count", "trigger_count"), LongType()),
     **dict.fromkeys(("esz", "lin_grp", "lin_ord", "comm_key", "min_units"), IntegerType()),
-    **dict.fromkeys(("visible_at", "reviewed_at", "deadline_at", "fired_at"), TimestampNTZType()),
+    **dict.fromkeys(("visible_at", "reviewed_at", "deadline_at", "fired_at", "poll_at"), TimestampNTZType()),
     **dict.fromkeys(("last_deadline", "silent_from", "resumed_at", "window_end"), TimestampNTZType()),
     **dict.fromkeys(("is_noise", "is_final"), BooleanType()),
     "event_day": DateType(),

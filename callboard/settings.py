@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from callboard.functions.noise import NOISE_RULES, NoiseRule
 from callboard.functions.schedule import Schedule
@@ -23,6 +24,7 @@ class PollSettings:
         narrative_key: The ``comm_key`` of narrative lines; other keys mark system lines.
         arrival_status: The ``unit_status`` of a unit that has arrived.
         narrative: Order, separator and length limit of a narrative.
+        zone: The time zone of the dispatch system's stamps. It is needed only to tell the present time.
     """
 
     interval: timedelta = timedelta(minutes=2)
@@ -35,6 +37,7 @@ class PollSettings:
     narrative: NarrativeFormat = NarrativeFormat(
         text="comm", order=("cdts", "lin_grp", "lin_ord"), separator=" ", limit=4000
     )
+    zone: ZoneInfo | None = None
 
     def __post_init__(self) -> None:
         for name in ("interval", "call_lookback", "unit_lookback", "retention"):
@@ -49,6 +52,12 @@ class PollSettings:
         """Age beyond which a poll reads nothing more about a call."""
         return max(self.call_lookback, self.unit_lookback)
 
+    def now(self) -> datetime:
+        """The dispatch system's wall-clock time. Guessing its zone could evict every current call, so it must be set."""
+        if self.zone is None:
+            raise ValueError("name the dispatch system's time zone, or give the clock")
+        return datetime.now(self.zone).replace(tzinfo=None)
+
 
 DEFAULTS = PollSettings()
 
@@ -57,4 +66,5 @@ DEFAULTS = PollSettings()
 EXPORTED_AT = datetime(2024, 1, 15, 12)
 FEED_ENDS_AT = datetime(2024, 1, 15, 15)
 EXPORTED_POLLS = Schedule(datetime(2024, 1, 8), EXPORTED_AT, DEFAULTS.interval)
+POLLS_SINCE_EXPORT = Schedule(EXPORTED_AT, FEED_ENDS_AT, DEFAULTS.interval)
 RECORDED_POLLS = Schedule(EXPORTED_AT + DEFAULTS.interval, FEED_ENDS_AT, DEFAULTS.interval)

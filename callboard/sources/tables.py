@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,16 +126,15 @@ class TableFolder:
         return self.read_as(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions in which ``rows`` fall, keep the others, and return the whole table.
-
-        Rebalancing joins the shares of a quiet partition into few files and splits those of a
-        busy one over as many tasks as their size calls for.
-        """
-        salted = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _WRITE_SHARES))
-        writer = salted.hint("rebalance", column, "_share").drop("_share").write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._own_path(name))
+        """Replace the partitions in which ``rows`` fall, keep the others, and return the whole table."""
+        writer = _partition_writer(rows, column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._own_path(name))
         return self.read_as(name, rows.schema)
 
+    def append_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Add rows to the partitions in which they fall."""
+        _partition_writer(rows, column).mode("append").parquet(self._own_path(name))
+
     def replace_partition(self, name: str, rows: DataFrame, column: str, day: date | None) -> None:
         """Replace the partition of one day. Unlike :meth:`replace_partitions`, this can leave it empty."""
         rows.write.mode("overwrite").parquet(f"{self._own_path(name)}/{column}={day or _NULL_PARTITION}")
@@ -147,3 +146,9 @@ class TableFolder:
                 raise FileExistsError(f"{self.path(name)} was not written by a callboard job and is left alone")
             storage.touch(self.spark, marker)
         return self.path(name)
+
+
+def _partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Rebalancing joins the shares of a quiet partition into few files, and splits a busy one over many tasks."""
+    salted = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _WRITE_SHARES))
+    return salted.hint("rebalance", column, "_share").drop("_share").write.partitionBy(column)

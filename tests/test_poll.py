@@ -125,7 +125,10 @@ def test_the_latest_version_and_the_least_location_win_and_the_rest_is_rejected(
         ("OLD", "ELM", "superseded"),
         ("SMOKE", "ELM", "null_key"),
         ("SMOKE", "ELM", "bad_time"),
-        (None, "OAK", "spare_location"),
+        ("OLD", "OAK", "superseded"),
+        ("SMOKE", "OAK", "null_key"),
+        ("SMOKE", "OAK", "bad_time"),
+        ("SMOKE", "OAK", "spare_location"),
     )
 
 

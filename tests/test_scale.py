@@ -4,15 +4,19 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from callboard import Sources
 from callboard.catalog import QUERIES
+from callboard.learning.major_calls import with_outcome
 from callboard.plans.board import next_board
+from callboard.plans.calls import accepted_calls
 from callboard.plans.collect import collect
 from callboard.plans.records import call_records
-from callboard.reports.comments import ordered_comment_lines
+from callboard.reports.comments import late_comment_loss, ordered_comment_lines
 from callboard.reports.incidents import repeat_address_events
-from callboard.reports.units import peak_units_on_scene
+from callboard.reports.tuning import unit_lookback_tuning
+from callboard.reports.units import first_arrival_waits, peak_units_on_scene, unit_response_times
 from callboard.schemas import SOURCE_COLUMNS, TABLES
 from tests.support.rows import NOON, RECENT
 from tests.support.sessions import NO_BROADCASTS, configured, most_rows_shuffled_to_a_task, plan_of
@@ -35,6 +39,14 @@ HOT_KEY_JOBS = {
     "numbered lines": lambda tables, board: ordered_comment_lines(tables.evcom),
     "units on scene": lambda tables, board: peak_units_on_scene(tables.un_hi),
 }
+TIMELINE_JOBS = {
+    "late lines": lambda tables: late_comment_loss(tables.agency_event, tables.evcom),
+    "unit lookbacks": lambda tables: unit_lookback_tuning(tables.agency_event, tables.un_hi, [25]),
+    "waits": lambda tables: first_arrival_waits(tables.agency_event, tables.un_hi),
+    "units on scene": lambda tables: peak_units_on_scene(tables.un_hi),
+    "one unit's times": lambda tables: unit_response_times(tables.un_hi.withColumn("unid", F.lit("U1"))),
+    "units by deadline": lambda tables: with_outcome(accepted_calls(tables.agency_event, "ag_id"), tables.un_hi),
+}
 
 
 def generated(spark, name, **values):
@@ -87,6 +99,20 @@ def test_no_task_gets_even_half_of_a_hot_event(spark, job):
     assert largest_task(spark, lambda: HOT_KEY_JOBS[job](tables, generated(spark, "call_board"))) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("job", TIMELINE_JOBS)
+def test_no_task_gets_even_half_of_a_hot_timeline_of_distinct_seconds(spark, job):
+    moment = "TIMESTAMP_NTZ '2024-01-15 00:00:00' + id * INTERVAL 1 SECOND"
+    stamps = dict.fromkeys(("ad_ts", "cdts"), f"date_format({moment}, 'yyyyMMddHHmmss')")
+    values = {**stamps, "visible_at": moment, "num_1": "if(id % 3 = 0, 0, id)"}
+    tables = Sources(*(generated(spark, name, **values) for name in SOURCE_COLUMNS))
+    assert largest_task(spark, lambda: TIMELINE_JOBS[job](tables)) < HOT_ROWS / 2
+
+
+def test_the_noise_rules_run_only_on_the_lines_of_recent_events(spark, hostile_dir):
+    above, _, below = plan_of(QUERIES["collect_comments"](spark, hostile_dir)).partition("LeftSemi")
+    assert "DOR RESPONSE" in above and "DOR RESPONSE" not in below and "evcom" in below
+
+
 def test_no_task_gets_even_half_of_a_hot_address(spark):
     address = dict.fromkeys(("estnum", "edirpre", "efeanme", "efeatyp"), "if(id % 3 = 0, 0, id)")
     tables = generated(spark, "agency_event", eid="id"), generated(spark, "common_event", eid="id", **address)
