@@ -15,13 +15,13 @@ compared AS (
     FROM conditions
 ),
 addresses AS (
-    SELECT trigger_id, count(DISTINCT lower(trim(email, ' '))) AS usable
-    FROM alert_subscription WHERE trim(email, ' ') <> '' GROUP BY trigger_id
+    SELECT trigger_id, count(DISTINCT nullif(lower(trim(email, ' ')), '')) AS usable
+    FROM alert_subscription GROUP BY trigger_id
 )
 SELECT trigger_id, CASE
     WHEN compared.trigger_id IS NULL THEN 'unknown_trigger'
     WHEN tested IS NULL THEN 'never_matches'
-    WHEN usable IS NULL THEN 'no_recipient'
+    WHEN coalesce(usable, 0) = 0 THEN 'no_recipient'
     WHEN same_as IS NOT NULL THEN 'duplicate'
 END AS finding, same_as, coalesce(usable, 0) AS recipients
 FROM compared FULL JOIN addresses USING (trigger_id)

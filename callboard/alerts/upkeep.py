@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.alerts.outbox import recipients
 from callboard.alerts.triggers import met_conditions, trigger_conditions
+from callboard.functions.text import mail_address
 from callboard.operators.joins import join_on, unmatched
 from callboard.plans.calls import accepted_calls, addressed_events, event_locations, with_normal_address
 from callboard.plans.records import with_unit_counts
@@ -51,10 +51,10 @@ def audit_triggers(alert_trigger: DataFrame, alert_subscription: DataFrame) -> D
     conditions = trigger_conditions(alert_trigger)
     complete = conditions.where("condition.values IS NOT NULL")
     firsts = complete.groupBy("condition").agg(F.min("trigger_id").alias("first"))
-    addresses = recipients(alert_subscription).groupBy("trigger_id").count()
+    addresses = alert_subscription.groupBy("trigger_id").agg(F.count_distinct(mail_address("email")).alias("count"))
     finding = """CASE WHEN condition IS NULL THEN 'unknown_trigger'
                       WHEN first IS NULL THEN 'never_matches'
-                      WHEN count IS NULL THEN 'no_recipient'
+                      WHEN zeroifnull(count) = 0 THEN 'no_recipient'
                       WHEN first < trigger_id THEN 'duplicate' END AS finding"""
     return (
         join_on(conditions, firsts, ["condition"], "left")

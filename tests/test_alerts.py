@@ -57,6 +57,16 @@ def test_the_outbox_alerts_once_on_what_is_new_even_if_a_run_is_skipped(spark, t
     assert_rows(alerts_at(at("12:02:00")))
 
 
+def test_no_alert_is_queued_twice_after_the_last_alerted_board_has_expired(spark, tmp_path):
+    outbox = Outbox(spark, f"{tmp_path}/outbox")
+    rules = triggers(spark, ("call_type", {"tycod": "SMOKE"})), subscriptions(spark, (0, "a@example.org"))
+    for time, numbers in (("11:58:00", ["C1"]), ("12:00:00", ["C1", "C2"])):
+        # Each run sees a store that holds nothing but its own board.
+        board = StoredBoard(spark, f"{tmp_path}/board of {len(numbers)}")
+        board.adopt(table(spark, "call_board", *(call(num_1=number) for number in numbers)), at(time))
+        assert_rows(outbox.follow(board.snapshots, at(time), *rules).select("num_1"), (numbers[-1],))
+
+
 def test_the_audit_names_the_first_thing_wrong_with_a_trigger(spark):
     smoke = ("call_type", {"tycod": "SMOKE"})
     findings = audit_triggers(
