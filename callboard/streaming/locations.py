@@ -31,16 +31,19 @@ class LocatedCallStream(SteppedJob):
         "located_calls": schema_of("change_id", *CALL_KEY, "location_change_id", *LOCATION_COLUMNS),
         "pending_changes": schema_of(*_CHANGE_COLUMNS, "deadline_at"),
     }
+    states = ("pending_changes",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wait, visible_at = interval(self.settings.call_lookback), F.col("visible_at")
         is_recent_call = F.expr("src_table = 'agency_event'") & (F.col("ad_ts") > format_stamp(visible_at - wait))
         is_location = F.expr("src_table = 'common_event' AND eid IS NOT NULL")
-        changes = empty_as_null(stream.where(is_recent_call | is_location), _CHANGE_COLUMNS)
-        return changes.withColumn("deadline_at", visible_at + wait * F.when(is_location, 2).otherwise(1))
+        # All other rows get no deadline, and only move the clock.
+        waits = F.when(is_location, 2).when(is_recent_call, 1)
+        return empty_as_null(stream, _CHANGE_COLUMNS).withColumn("deadline_at", visible_at + wait * waits)
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
-        known = materialize(stack([self.state("pending_changes"), rows.where(step.was_open("deadline_at"))]).distinct())
+        pending = self.state("pending_changes", step)
+        known = materialize(stack([pending, rows.where(step.was_open("deadline_at"))]).distinct())
         due = known.where("src_table = 'agency_event'").where(step.has_passed("deadline_at"))
         tick = microsecond_number("visible_at").alias("tick")
         location = F.struct(F.col("change_id").alias("location_change_id"), *LOCATION_COLUMNS).alias("location")
@@ -60,9 +63,7 @@ class LocatedCallStream(SteppedJob):
 
     def finish(self, stream: DataFrame) -> None:
         """At the end of the stream, stop waiting and append the remaining call changes."""
-        last = self.last_commit()
-        if last:
-            self.advance(stream, last.through + MICROSECOND + self.settings.call_lookback)
+        self.advance(stream, self.last_commit().through + MICROSECOND + self.settings.call_lookback)
 
     def located_calls(self) -> DataFrame:
         """Every call change whose wait is over."""

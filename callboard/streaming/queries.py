@@ -12,13 +12,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.schedule import Schedule
-from callboard.settings import DEFAULTS, EXPORTED_AT, FEED_ENDS_AT, RECORDED_POLLS, PollSettings
+from callboard.settings import DEFAULTS, EXPORTED_AT, FEED_ENDS_AT, POLLS_SINCE_EXPORT, RECORDED_POLLS, PollSettings
 from callboard.sources.storage import output_root
 from callboard.sources.tables import TableFolder
+from callboard.streaming.activity import CallActivityStream
 from callboard.streaming.board import BoardStream
 from callboard.streaming.landing import FeedLanding
 from callboard.streaming.locations import LocatedCallStream
 from callboard.streaming.running import CommentStream, UnitAlertStream, UnitCountStream
+from callboard.streaming.service import AlertService
 from callboard.streaming.surges import CallWindowStream
 from callboard.streaming.watchdogs import FeedSilenceStream, UnansweredCallStream
 
@@ -42,6 +44,33 @@ def stream_board(
     return job.board(schedule.last)
 
 
+def stream_alert_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = POLLS_SINCE_EXPORT,
+    settings: PollSettings = DEFAULTS,
+) -> DataFrame:
+    """Carry the stored board on from the change stream, and alert each subscriber once per trigger and call."""
+    tables, feed = TableFolder(spark, data_dir), _feed(spark, data_dir)
+    stored = tables.sources(), *tables.read_all("call_board", "alert_trigger", "alert_subscription")
+    job = AlertService(spark, output_root(spark, output_dir), schedule, *stored, settings=settings)
+    job.drain(feed)
+    job.advance(feed, schedule.last)
+    return job.outbox()
+
+
+def stream_call_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
+) -> DataFrame:
+    """Keep a narrative and a count of arrived units per call, while the calls themselves arrive and change hands."""
+    stored, feed = TableFolder(spark, data_dir).read_all("agency_event", "evcom", "un_hi"), _feed(spark, data_dir)
+    job = CallActivityStream(spark, output_root(spark, output_dir), *stored, settings=settings)
+    job.drain(feed)
+    job.advance(feed)
+    return job.activity()
+
+
 def stream_comments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: PollSettings = DEFAULTS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ State is kept only for calls whose deadline has not passed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,7 +21,7 @@ from callboard.operators.narratives import gathered_lines, leading_lines_as_of,
 from callboard.operators.ordered import OrderedGroups, sum_before
 from callboard.operators.rows import stack, without_nulls
 from callboard.plans.calls import accepted_calls
-from callboard.plans.logs import arrival_records, narrative_lines, usable_lines, with_units_by_deadline
+from callboard.plans.logs import arrival_records, usable_lines, with_units_by_deadline
 from callboard.schemas import CALL_KEY, DISPATCH_KEY, schema_of
 from callboard.sources.storage import materialize
 from callboard.streaming.base import Step, SteppedJob
@@ -28,15 +29,19 @@ from callboard.streaming.base import Step, SteppedJob
 _ARRIVED_UNITS = schema_of(*DISPATCH_KEY, "unid", "visible_at", "last_deadline")
 
 
+def _opened(table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
+
+
 @dataclass(frozen=True)
 class _KnownCallsJob(SteppedJob):
-    """A job that matches a stream with the fixed table of calls."""
+    """A job that matches a stream with the table of calls, or with a function that reads it anew for each step."""
 
-    agency_event: DataFrame
+    agency_event: DataFrame | Callable[[], DataFrame]
 
     def open_calls(self, step: Step, lookback: timedelta, *attributes: str) -> DataFrame:
         """The accepted calls that still took rows when the step began; older ones are not even read."""
-        recent = self.agency_event.where(F.col("ad_ts") >= to_stamp(earlier(step.since, lookback)))
+        recent = _opened(self.agency_event).where(F.col("ad_ts") >= to_stamp(earlier(step.since, lookback)))
         deadline = (F.col("created_at") + interval(lookback)).alias("deadline_at")
         calls = accepted_calls(recent, *attributes).select(*CALL_KEY, *attributes, deadline)
         return materialize(calls.where(step.was_open("deadline_at")))
@@ -53,14 +58,15 @@ class CommentStream(_KnownCallsJob):
         "narratives": schema_of(*CALL_KEY, "line_count", "comments", "is_final"),
         "leading_lines": schema_of("eid", "deadline_at", "cdts", "lin_grp", "lin_ord", "comm", "line_count"),
     }
+    states = ("leading_lines",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return narrative_lines(stream, self.settings)
+        return stream
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
         form, group, is_final = self.settings.narrative, ["eid", "deadline_at"], step.has_passed("deadline_at")
         calls = self.open_calls(step, self.settings.call_lookback)
-        running = self._leading_lines(rows, calls).groupBy(*group)
+        running = self._leading_lines(step, rows, calls).groupBy(*group)
         narratives = materialize(
             running.agg(
                 F.sum("line_count").alias("line_count"),
@@ -78,7 +84,7 @@ class CommentStream(_KnownCallsJob):
         """The stored narrative and line count of every call that has a line."""
         return self.current("narratives")
 
-    def _leading_lines(self, rows: DataFrame, calls: DataFrame) -> DataFrame:
+    def _leading_lines(self, step: Step, rows: DataFrame, calls: DataFrame) -> DataFrame:
         """The state, extended by the new rows that come in time."""
         lines = usable_lines(rows, self.settings).withColumn("line_count", F.lit(1))
         leading = leading_lines_as_of(
@@ -88,7 +94,7 @@ class CommentStream(_KnownCallsJob):
             "second",
             self.settings.narrative,
             totals=["line_count"],
-            earlier=self.state("leading_lines").withColumn("second", second_number("deadline_at")),
+            earlier=self.state("leading_lines", step).withColumn("second", second_number("deadline_at")),
         )
         return leading.withColumn("deadline_at", time_at(F.col("second")))
 
@@ -97,14 +103,16 @@ class CommentStream(_KnownCallsJob):
 class _ArrivalsJob(_KnownCallsJob):
     """A job whose state is the units that have arrived at open calls, one row per unit."""
 
+    states = ("arrived_units",)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return arrival_records(stream, self.settings).select(*DISPATCH_KEY, "unid", "visible_at")
+        return stream.select(*DISPATCH_KEY, "unid", "unit_status", "visible_at")
 
-    def arrived_units(self, rows: DataFrame, calls: DataFrame) -> DataFrame:
+    def arrived_units(self, step: Step, rows: DataFrame, calls: DataFrame) -> DataFrame:
         """Each unit's first arrival in time for a call, whether it ``is_new``, and its ``last_deadline``."""
-        known = self.state("arrived_units").selectExpr("*", "false AS is_new")
+        known = self.state("arrived_units", step).selectExpr("*", "false AS is_new")
         units = (
-            stack([known, rows.selectExpr("*", "true AS is_new")])
+            stack([known, arrival_records(rows, self.settings).selectExpr("*", "true AS is_new")])
             .groupBy(*DISPATCH_KEY, "unid")
             .agg(F.min("visible_at").alias("visible_at"), F.bool_and("is_new").alias("is_new"))
         )
@@ -123,7 +131,7 @@ class UnitCountStream(_ArrivalsJob):
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
         calls = self.open_calls(step, self.settings.unit_lookback, "ag_id")
-        units = self.arrived_units(rows, calls)
+        units = self.arrived_units(step, rows, calls)
         counts = without_nulls(with_units_by_deadline(calls, units), ["unit_count"])
         self.write(
             step,
@@ -142,15 +150,16 @@ class UnitAlertStream(_ArrivalsJob):
 
     tables = {"outbox": schema_of("trigger_id", *CALL_KEY, "fired_at"), "arrived_units": _ARRIVED_UNITS}
 
-    alert_trigger: DataFrame
+    alert_trigger: DataFrame | Callable[[], DataFrame]
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
         calls = self.open_calls(step, self.settings.unit_lookback, "ag_id")
-        units = self.arrived_units(without_nulls(rows, ["unid"]), calls)
+        units = self.arrived_units(step, rows.where("unid != ''"), calls)
         in_order = OrderedGroups.split(units, DISPATCH_KEY, ["is_new", "visible_at", "unid"])
         counted = in_order.with_running(units_before=sum_before(F.lit(1))).rows.where("is_new")
         reached = counted.selectExpr(*DISPATCH_KEY, "visible_at AS fired_at", "units_before + 1 AS unit_count")
-        fired = join_on(with_watchers(reached), unit_thresholds(self.alert_trigger), ["watched", "unit_count"])
+        thresholds = unit_thresholds(_opened(self.alert_trigger))
+        fired = join_on(with_watchers(reached), thresholds, ["watched", "unit_count"])
         self.write(
             step,
             outbox=join_on(fired, calls, DISPATCH_KEY).where("fired_at <= deadline_at"),

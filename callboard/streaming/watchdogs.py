@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +26,11 @@ _ANSWER_KEY = ("eid", "num_1")
 class UnansweredCallStream(SteppedJob):
     """Report each call that is still open, with no arrival of any agency, when its unit lookback ends.
 
+    An arrival may come any time before its call, so a call that falls due looks its event up among all arrivals.
+
     Attributes:
         created_after: Earlier calls are not judged, since their arrivals may predate the stream.
         until: Calls whose deadline is later are not judged.
-        memory: How long an arrival is remembered. One may come any time before its call, so by
-            default the whole log of first arrivals stays in reach.
     """
 
     tables = {
@@ -38,15 +38,14 @@ class UnansweredCallStream(SteppedJob):
         "waiting_calls": schema_of(*CALL_KEY, "ag_id", "tycod", "xdts", "change_id", "deadline_at"),
         "arrivals": schema_of(*_ANSWER_KEY, "visible_at"),
     }
+    states = ("waiting_calls",)
 
     created_after: datetime
     until: datetime = datetime.max
-    memory: timedelta | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_arrival = (F.col("src_table") == "un_hi") & (F.col("unit_status") == self.settings.arrival_status)
         columns = ("change_id", "visible_at", "src_table", *CALL_KEY, "ag_id", "tycod", "xdts", "is_arrival")
-        # Rows of the other tables stay in: they move the clock on while no call changes.
         return empty_as_null(stream.withColumn("is_arrival", is_arrival), columns)
 
     def run_step(self, step: Step, rows: DataFrame) -> None:
@@ -56,7 +55,7 @@ class UnansweredCallStream(SteppedJob):
             arrivals=lambda: self.write_table(step, "arrivals", _first_arrivals(rows.where("is_arrival"))),
         )
         due = known["calls"].where(step.has_passed("deadline_at")).where("xdts IS NULL")
-        arrivals = stack([self.appended("arrivals", step.looking_back(self.memory)), known["arrivals"]])
+        arrivals = stack([self.look_up(["arrivals"], step, due)["arrivals"], known["arrivals"]])
         judged = join_on(due, _first_arrivals(narrow_to(arrivals, due, _ANSWER_KEY)), _ANSWER_KEY, "left")
         self.write(
             step,
@@ -78,7 +77,7 @@ class UnansweredCallStream(SteppedJob):
             .where(step.was_open("deadline_at"))
             .select(*self.tables["waiting_calls"].names)
         )
-        return best_rows(stack([self.state("waiting_calls"), versions]), CALL_KEY, [F.desc("change_id")])
+        return best_rows(stack([self.state("waiting_calls", step), versions]), CALL_KEY, [F.desc("change_id")])
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -97,6 +96,7 @@ class FeedSilenceStream(SteppedJob):
         "silences": schema_of("ag_id", "silent_from", "resumed_at", "is_final"),
         "last_heard": schema_of("ag_id", "visible_at"),
     }
+    states = ("last_heard",)
 
     until: datetime = datetime.max
 
@@ -106,7 +106,7 @@ class FeedSilenceStream(SteppedJob):
     def run_step(self, step: Step, rows: DataFrame) -> None:
         longest_gap = self.settings.call_lookback
         heard = rows.where("ag_id != ''").where(step.was_open("visible_at"))
-        heard = stack([self.state("last_heard"), heard.where(F.col("visible_at") <= time_literal(self.until))])
+        heard = stack([self.state("last_heard", step), heard.where(F.col("visible_at") <= time_literal(self.until))])
         periods = heard.groupBy("ag_id", ceil_to(second_number("visible_at"), longest_gap)).agg(
             F.min("visible_at").alias("first_heard"), F.max("visible_at").alias("silent_from")
         )

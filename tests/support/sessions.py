@@ -52,13 +52,22 @@ def plan_of(rows: DataFrame) -> str:
 
 def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and take the largest shuffle read of any of its tasks from the event log."""
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, action))
+
+
+def stored_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and take the number of rows that its tasks read from storage from the event log."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     start = log.stat().st_size
     start += len(_flushed(spark, log, start))
     action()
     lines = _flushed(spark, log, start).splitlines()
     tasks = (json.loads(line) for line in lines[:-1] if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
-    return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
 
 
 def _flushed(spark: SparkSession, log: Path, start: int) -> bytes:

@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass
-from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from callboard import TableFolder
 from callboard.functions.times import time_literal
-from callboard.settings import EXPORTED_AT, FEED_ENDS_AT, RECORDED_POLLS
+from callboard.settings import EXPORTED_AT, FEED_ENDS_AT, POLLS_SINCE_EXPORT, RECORDED_POLLS
+from callboard.streaming.activity import CallActivityStream
 from callboard.streaming.base import SteppedJob
 from callboard.streaming.board import BoardStream
 from callboard.streaming.landing import FeedLanding
 from callboard.streaming.locations import LocatedCallStream
 from callboard.streaming.running import CommentStream, UnitAlertStream, UnitCountStream
+from callboard.streaming.service import AlertService
 from callboard.streaming.surges import CallWindowStream
 from callboard.streaming.watchdogs import FeedSilenceStream, UnansweredCallStream
 from tests.support.rows import arrival, call, feed, line, location
 from tests.support.sessions import side_by_side
-from tests.support.tables import arrow_table, assert_rows, assert_same, at, expected, stamp
+from tests.support.tables import arrow_table, assert_rows, assert_same, at, expected, stamp, table
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,10 @@ CASES = {
         (EXPORTED_AT, FEED_ENDS_AT),
         state=("waiting_calls", "deadline_at"),
     ),
+    "stream_alert_service": Case(
+        AlertService, "change_feed", "outbox", (POLLS_SINCE_EXPORT,), ("call_board", "alert_trigger", "alert_subscription")
+    ),
+    "stream_call_activity": Case(CallActivityStream, "change_feed", "activity", (), ("agency_event", "evcom", "un_hi")),
     "stream_land_feed": Case(FeedLanding, "change_feed", "landed_per_poll"),
     "stream_call_windows": Case(CallWindowStream, "change_feed", "window_counts"),
     "stream_feed_silences": Case(FeedSilenceStream, "change_feed", "silences", (FEED_ENDS_AT,)),
@@ -114,7 +120,9 @@ def interrupted_jobs(request, spark, hostile_dir, tmp_path_factory):
 
     def run(name):
         case, root = CASES[name], str(roots / name)
-        arguments = (spark, root, *case.arguments, *TableFolder(spark, hostile_dir).read_all(*case.fixed_tables))
+        tables = TableFolder(spark, hostile_dir)
+        sources = [tables.sources()] if case.kind is AlertService else []
+        arguments = (spark, root, *case.arguments, *sources, *tables.read_all(*case.fixed_tables))
         job, inbox = case.kind(*arguments), Inbox(spark, root, case.streamed)
         first, *rest = cut_into_batches(pq.read_table(f"{hostile_dir}/{case.streamed}.parquet"), CUTS[case.streamed])
         inbox.deliver(first)
@@ -169,7 +177,7 @@ def test_a_live_board_publishes_a_poll_only_once_it_is_complete(spark, tmp_path)
         ("12:02:00", "evcom", line("in time")),
         ("12:02:01", "evcom", line("too late")),
     )
-    job = BoardStream(spark, str(tmp_path), RECORDED_POLLS, memory=timedelta(hours=1))
+    job = BoardStream(spark, str(tmp_path), RECORDED_POLLS)
     inbox = Inbox(spark, tmp_path, "change_feed")
     inbox.deliver_changes(changes[:3])
     job.drain(inbox.stream)
@@ -202,15 +210,45 @@ def test_a_deadline_passes_even_if_its_call_gets_no_further_row(spark, tmp_path)
     assert_rows(job.unanswered_calls().select("num_1", "deadline_at"), ("C1", at("12:26:00")))
 
 
-@pytest.mark.parametrize(("memory", "reports"), [(None, 0), (timedelta(minutes=30), 1)])
-def test_an_arrival_long_before_its_call_is_forgotten_only_under_a_limited_memory(spark, tmp_path, memory, reports):
+def test_an_arrival_long_before_its_call_answers_it(spark, tmp_path):
     changes = feed(
         ("12:01:00", "un_hi", arrival("U1")),
         ("14:00:00", "agency_event", call(ad_ts=stamp("14:00:00"))),
     )
-    job = UnansweredCallStream(spark, str(tmp_path), EXPORTED_AT, memory=memory)
-    inbox = Inbox(spark, tmp_path, "change_feed")
+    job, inbox = UnansweredCallStream(spark, str(tmp_path), EXPORTED_AT), Inbox(spark, tmp_path, "change_feed")
     inbox.deliver_changes(changes[:1], changes[1:])
     job.drain(inbox.stream)
     job.advance(inbox.stream, FEED_ENDS_AT)
-    assert job.unanswered_calls().count() == reports
+    assert_rows(job.unanswered_calls())
+
+
+def test_rows_that_no_poll_uses_still_complete_polls(spark, tmp_path):
+    changes = feed(
+        ("12:01:00", "agency_event", call(ad_ts=stamp("12:01:00"))),
+        ("12:01:00", "common_event", location()),
+        ("12:05:00", "un_hi", arrival("U1", unit_status="DP")),
+        ("12:09:00", "evcom", line("-----")),
+    )
+    job, inbox = BoardStream(spark, str(tmp_path), RECORDED_POLLS), Inbox(spark, tmp_path, "change_feed")
+    inbox.deliver_changes(changes)
+    job.drain(inbox.stream)
+    snapshot = job.stored.snapshots.latest()
+    assert (snapshot.poll_at, snapshot.rows.count()) == (at("12:08:00"), 1)
+
+
+def test_a_record_that_is_no_arrival_still_ends_old_state(spark, tmp_path):
+    job = UnitCountStream(spark, str(tmp_path), table(spark, "agency_event", call()))
+    inbox = Inbox(spark, tmp_path, "un_hi")
+    inbox.deliver(arrow_table("un_hi", [arrival("U1"), arrival("U1", unit_status="CL", visible_at=at("14:00:00"))]))
+    job.drain(inbox.stream)
+    assert job.state("arrived_units").isEmpty() and job.unit_counts().count() == 1
+
+
+def test_a_running_job_sees_calls_that_were_stored_after_its_start(spark, tmp_path):
+    calls, lines = Inbox(spark, tmp_path, "agency_event"), Inbox(spark, tmp_path, "evcom")
+    job = CommentStream(spark, str(tmp_path), partial(TableFolder(spark, f"{tmp_path}/inbox").read, "agency_event"))
+    for eid in (1, 2):
+        calls.deliver(arrow_table("agency_event", [call(eid=eid)]))
+        lines.deliver(arrow_table("evcom", [line("smoke", eid=eid)]))
+        job.drain(lines.stream)
+    assert_rows(job.narratives().select("eid", "comments"), (1, "smoke"), (2, "smoke"))
