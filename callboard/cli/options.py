@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from callboard.catalog import QUERIES
 from callboard.cli.commands import STREAMS
@@ -27,10 +28,12 @@ OPTIONS = {
     "target": _folder("--target", "where the job keeps its tables"),
     "model": _folder("--model", "a stored model"),
     "day": ("--day", {"type": date.fromisoformat, "help": "the sources are an archive; rebuild only this day"}),
-    "clock": _time("--clock", "the time of the poll; by default the latest poll time that has passed"),
+    "clock": _time("--clock", "the time of the poll; by default the latest poll time that has passed in --zone"),
+    "instant": ("--instant", {"type": datetime.fromisoformat, "help": "a time with offset, for the database's own"}),
+    "after": ("--after", {"type": wall_clock, "default": datetime.min, "help": "skip the changes up to this time"}),
     "first": _time("--first", "the time of the first poll", required=True),
     "last": _time("--last", "the time of the last poll", required=True),
-    "start": _time("--start", "when the stream began; needed by the board and unanswered-calls jobs"),
+    "start": _time("--start", "the last poll before the stream; needed by board, alert-service and unanswered-calls"),
     "through": _time("--through", "with --drain: a time up to which no row is left to come"),
     "drain": ("--drain", {"action": "store_true", "help": "stop when the rows that have arrived are processed"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "metavar": "N", "help": "size of a micro-batch"}),
@@ -43,7 +46,7 @@ OPTIONS = {
 }
 
 _SPANS = ("interval", "call_lookback", "unit_lookback", "retention")
-_CODES = ("noise_rules", "narrative_key", "arrival_status")
+_CODES = ("noise_rules", "narrative_key", "arrival_status", "zone")
 
 
 def add_setting_options(group: argparse._ArgumentGroup) -> None:
@@ -52,6 +55,7 @@ def add_setting_options(group: argparse._ArgumentGroup) -> None:
         default = getattr(DEFAULTS, name)
         flag = f"--{name.replace('_', '-')}"
         group.add_argument(flag, type=minutes, default=default, metavar="MINUTES", help=f"default: {default}")
+    group.add_argument("--zone", type=ZoneInfo, help="the dispatch system's time zone; needed without --clock")
     group.add_argument("--noise-rules", type=rules_file, default=DEFAULTS.noise_rules, metavar="JSON_FILE")
     group.add_argument("--narrative-key", type=int, default=DEFAULTS.narrative_key, metavar="COMM_KEY")
     group.add_argument("--arrival-status", default=DEFAULTS.arrival_status, metavar="CODE")

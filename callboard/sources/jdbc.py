@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -89,10 +92,28 @@ class Database:
 
     def numbers(self, query: str) -> list[int]:
         """The whole numbers in the single row of an aggregate query, with 0 for null."""
+        with self._single_row(query) as row:
+            return [row.getLong(position + 1) for position in range(row.getMetaData().getColumnCount())]
+
+    def now(self, any_table: str) -> datetime:
+        """The database's clock, as an instant. Not every dialect can ask for it without naming a table."""
+        with self._single_row(f"SELECT CURRENT_TIMESTAMP, COUNT(*) FROM {table_name(any_table)} WHERE 1 = 0") as row:
+            return datetime.fromtimestamp(row.getTimestamp(1).getTime() / 1000, timezone.utc)
+
+    def has_table(self, table: str) -> bool:
+        """Whether a table of this name can be read."""
+        try:
+            self.numbers(f"SELECT COUNT(*) FROM {table_name(table)} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    @contextmanager
+    def _single_row(self, query: str) -> Iterator[JavaObject]:
         with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
             row = statement.executeQuery(query)
             row.next()
-            return [row.getLong(position + 1) for position in range(row.getMetaData().getColumnCount())]
+            yield row
 
     def _connect(self):
         jvm = self.spark._jvm

@@ -1,19 +1,22 @@
 """The database jobs, against Derby inside the test's own JVM."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
-from callboard import TableFolder
+from callboard import StoredBoard, TableFolder
 from callboard.database.board_table import BoardTable
 from callboard.database.extract import extract_poll_sources
+from callboard.database.poll import poll_database
 from callboard.functions.text import empty_as_null
 from callboard.schemas import SOURCE_COLUMNS
 from callboard.sources.jdbc import Database
 from tests.support.derby import database_with
 from tests.support.rows import NOON, call, line, location
 from tests.support.sessions import configured
-from tests.support.tables import assert_rows, assert_same, expected, run_sql, sources, table
+from tests.support.tables import assert_rows, assert_same, at, expected, run_sql, sources, stamp, table
 
 
 class RetryingDatabase(Database):
@@ -78,6 +81,31 @@ def test_a_failed_poll_leaves_the_previous_board_and_no_staging_table(spark, dat
     assert table_count(database) == 1
 
 
+def test_what_a_killed_poll_has_staged_is_cleared_and_never_merged(database, news):
+    left_behind = "call_board_staged_calls"
+    database.execute([f"CREATE TABLE {left_behind} (eid BIGINT)", f"INSERT INTO {left_behind} VALUES (9)"])
+    BoardTable(database).refresh(news, NOON)
+    assert_rows(BoardTable(database).read().select("eid", "num_1"), (1, "C1"), (1, "C2"))
+    assert table_count(database) == 1
+
+
+def test_a_whole_poll_runs_on_one_clock_in_the_zone_of_the_sources(spark, tmp_path):
+    calls = [call(ad_ts=stamp("11:52:41")), call(ad_ts=stamp("11:52:42")), call(num_1=None)]
+    stored, zone = sources(spark, agency_event=calls, common_event=[location()]), ZoneInfo("Asia/Kathmandu")
+    tables = {name: stored[name] for name in SOURCE_COLUMNS} | {"call_board": table(spark, "call_board")}
+    with database_with(spark, tables) as dispatch:
+        for _ in range(2):
+            clock = poll_database(dispatch, str(tmp_path), zone, datetime.fromisoformat("2024-01-15 06:15:41.750+00:00"))
+            assert clock == at("12:00:41")
+            assert_rows(BoardTable(dispatch).read().select("ad_ts"), (stamp("11:52:42"),))
+        rejects = StoredBoard(spark, str(tmp_path)).rejects(clock, clock)
+        assert_rows(rejects.select("reason", "poll_count"), ("null_key", 1))
+
+        started = datetime.now(zone).replace(tzinfo=None)
+        assert abs(poll_database(dispatch, str(tmp_path), zone) - started) < timedelta(seconds=30)
+        assert BoardTable(dispatch).read().isEmpty()
+
+
 def test_a_load_that_was_doubled_by_a_retry_is_done_again(spark, database, news):
     BoardTable(RetryingDatabase(spark, database.url)).refresh(news, NOON)
     assert_rows(BoardTable(database).read().select("num_1", "comments"), ("C1", "later "), ("C2", "later "))
