@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +55,13 @@ class DescribedCalls:
     def texts(self, *columns: str) -> DataFrame:
         """The ``terms`` of each text that a call has, once per distinct value of the calls' given columns."""
         used = self.calls.where("term_count > 0").select(*TEXT_KEY, *columns).distinct()
-        terms = f"transform(slice(sightings, 1, term_count), sighting -> int(sighting % {_TERMS}))"
+        terms = f"transform(slice(sightings, 1, term_count), sighting -> string(sighting % {_TERMS}))"
         return join_on(used, self.events, ["eid"]).selectExpr(*used.columns, f"{terms} AS terms")
 
 
-def term_vector(size: int = 2 * _TERMS) -> HashingTF:
-    """The stage that turns ``terms`` into the indicator vector ``features``."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
+def term_vector(output: str = "features") -> CountVectorizerModel:
+    """The stage that turns ``terms`` into an indicator vector. A term is a hash already, and is its own place there."""
+    return CountVectorizerModel.from_vocabulary([str(term) for term in range(_TERMS)], "terms", output, binary=True)
 
 
 def _sightings(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:

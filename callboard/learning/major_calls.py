@@ -7,6 +7,7 @@ Keeping them apart means that the text of a large event is never copied to each
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from callboard.sources.storage import materialize
 
 MAJOR_UNITS = 3
 
-# What is known of a call from the start. Each combination of values is one term.
+# What is known of a call from the start. Each combination of values is one feature.
 _TRAITS = (("ag_id",), ("tycod",), ("tycod", "sub_tycod"), ("esz",))
-_FEATURES = 1 << 15
+_TRAIT_FEATURES = 1 << 15
 
 
 def calls_with_traits(agency_event: DataFrame) -> DataFrame:
@@ -48,17 +49,27 @@ def describe(calls: DataFrame, evcom: DataFrame, settings: PollSettings = DEFAUL
 
 def train(described: DescribedCalls) -> PipelineModel:
     """Fit the model to calls with an outcome. Hashing lets it take unseen and missing values."""
-    views = described.texts("is_major"), _with_trait_terms(described.calls)
-    examples = materialize(stack(view.select("terms", "is_major") for view in views))
-    return fit_scorer(examples, term_vector(_FEATURES), "is_major", penalty=0.001)
+    views = _without_traits(described.texts("is_major")), _without_text(described.calls)
+    examples = materialize(stack(view.select("terms", "traits", "is_major") for view in views))
+    stages = [
+        term_vector("term_vector"),
+        HashingTF(inputCol="traits", outputCol="trait_vector", numFeatures=_TRAIT_FEATURES, binary=True),
+        VectorAssembler(inputCols=["term_vector", "trait_vector"], outputCol="features"),
+    ]
+    return fit_scorer(examples, PipelineModel(stages), "is_major", penalty=0.001)
 
 
 def score_calls(model: PipelineModel, described: DescribedCalls) -> DataFrame:
     """The calls with their ``score`` under a fitted or loaded model; one without a text goes by its traits."""
-    by_text = with_score(model, described.texts()).selectExpr(*TEXT_KEY, "score AS text_score")
-    scored = join_on(with_score(model, _with_trait_terms(described.calls)), by_text, TEXT_KEY, "left")
+    by_text = with_score(model, _without_traits(described.texts())).selectExpr(*TEXT_KEY, "score AS text_score")
+    scored = join_on(with_score(model, _without_text(described.calls)), by_text, TEXT_KEY, "left")
     return scored.selectExpr(*described.calls.columns, "(score + coalesce(text_score, score)) / 2 AS score")
 
 
-def _with_trait_terms(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("terms", F.array(*(F.hash(F.lit(" ".join(trait)), *trait) for trait in _TRAITS)))
+def _without_traits(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("traits", F.array().cast("array<int>"))
+
+
+def _without_text(calls: DataFrame) -> DataFrame:
+    traits = F.array(*(F.hash(F.lit(" ".join(trait)), *trait) for trait in _TRAITS))
+    return calls.withColumns({"terms": F.array().cast("array<string>"), "traits": traits})

@@ -3,6 +3,7 @@
 import math
 import re
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -13,11 +14,23 @@ from callboard import TableFolder
 from callboard.catalog import QUERIES
 from callboard.learning import major_calls, noise_lines, queries, rule_proposals
 from callboard.learning.early_words import DescribedCalls
+from callboard.plain_sql import plain_sql
 from callboard.plans.calls import accepted_calls
 from callboard.schemas import CALL_KEY
 from tests.support.rows import call, line
 from tests.support.sessions import side_by_side
-from tests.support.tables import assert_rows, assert_same, at, expected, rows_of, run_sql, stamp, table, write_tables
+from tests.support.tables import (
+    assert_rows,
+    assert_same,
+    at,
+    bag,
+    expected,
+    rows_of,
+    run_sql,
+    stamp,
+    table,
+    write_tables,
+)
 
 # Each model's query, the column with its prediction, and what a sound prediction is.
 PREDICTIONS = {
@@ -28,6 +41,21 @@ PREDICTIONS = {
     "propose_noise_rules": ("pattern", re.compile),
 }
 
+# The rows that each prediction is made for, with the facts that are returned beside it.
+SCORED_ROWS_USE = ("accepted_calls", "stream_unit_counts", "narrative_lines", "usable_lines")
+SCORED_ROWS = {
+    "predict_major_calls": """
+        SELECT eid, num_1, ad_ts, coalesce(unit_count, 0) >= 3 AS is_major
+        FROM accepted_calls LEFT JOIN stream_unit_counts USING (eid, num_1, ad_ts) WHERE created_at >= '2024-01-15 10:00'""",
+    "learn_noise_lines": "SELECT comm, count(*) AS line_count, len(hits) > 0 AS rule_noise FROM narrative_lines GROUP BY ALL",
+    "predict_call_duration": """
+        SELECT eid, num_1, ad_ts, if(closed_at >= created_at, date_diff('second', created_at, closed_at), NULL) AS actual_seconds
+        FROM accepted_calls WHERE created_at >= '2024-01-13'""",
+    "suggest_call_type": """
+        SELECT DISTINCT eid, num_1, ad_ts, tycod FROM accepted_calls JOIN usable_lines USING (eid)
+        WHERE created_at >= '2024-01-15 10:00' AND visible_at <= created_at + INTERVAL 2 MINUTE""",
+}
+
 
 @pytest.fixture(scope="module")
 def sample_dir(sample_root):
@@ -58,6 +86,14 @@ def test_odd_and_empty_tables_give_sound_predictions(odd_results, name):
     assert empty == []
 
 
+@pytest.mark.parametrize("name", SCORED_ROWS)
+def test_exactly_the_later_rows_are_scored(odd_results, hostile_dir, name):
+    parts = ", ".join(f"{part} AS ({plain_sql(part)})" for part in SCORED_ROWS_USE)
+    wanted = run_sql(hostile_dir, f"WITH {parts} {SCORED_ROWS[name]}")
+    scored = Counter(tuple(row[column] for column in wanted.column_names) for row in odd_results[name].result()[0])
+    assert scored == bag(wanted) and scored
+
+
 def test_major_calls_are_ranked_well_and_the_stored_model_scores_alike(spark, sample_dir, tmp_path):
     result = queries.predict_major_calls(spark, sample_dir, model_path=f"{tmp_path}/model")
     settled = result.where(F.col("ad_ts") < stamp("11:35:01")).toArrow().to_pandas()
