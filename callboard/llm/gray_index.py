@@ -1,17 +1,20 @@
 """The upper levels of the Gray-order index, which Spark builds and searches. The search is exact.
 
-Two fingerprints within ``d`` bits agree wholly on one of ``d + 1`` bands. So there is one tree per
-band and value, whose root shares that band. A tree's fingerprints are sorted by Gray rank and cut
-into blocks of bounded size. Upper nodes hold the bits that all blocks below them share, and pairs
-of nodes are followed down only while those bits differ little enough. Each remaining pair of blocks
-is a unit of work, so a huge group of near copies is spread over the cluster.
+Two fingerprints within ``d`` bits agree wholly on ``k`` of ``d + k`` bands. So there is one tree for each
+choice of ``k`` bands and each value of them, which is the pattern of its root. ``k`` grows with the
+corpus, so that a tree of unrelated fingerprints stays small.
+
+A tree's fingerprints are sorted by Gray rank and cut into blocks of bounded size. Upper nodes hold
+the bits that all blocks below them share, and pairs of nodes are followed down only while those
+bits differ little enough. Each remaining pair of blocks is a unit of work, so a huge group of near
+copies is spread over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from callboard.operators.ordered import OrderedGroups, sum_before
 from callboard.sources.storage import materialize_as_table
 
 _FANOUT_BITS = 4
+_MOST_SHARED_BANDS = 3
 _FINGERPRINTS_AT_ONCE = 1 << 19
 
 
@@ -39,7 +43,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
     """Links ``(a, b)`` that connect distinct ``fingerprint`` values exactly as all pairs within ``max_distance`` do."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
-    blocks = materialize_as_table(_blocks(fingerprints, max_distance + 1, block_size))
+    masks = root_masks(fingerprints.count(), max_distance, block_size)
+    blocks = materialize_as_table(_blocks(fingerprints, masks, block_size))
     work = blocks.where("size(members) > 1").selectExpr("members AS left", "slice(members, 1, 0) AS right")
     last_block = blocks.agg(F.max("block")).first()[0]
     if last_block:
@@ -48,25 +53,31 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> D
             members = blocks.selectExpr("tree", f"block AS {side}_node", f"members AS {side}")
             pairs = join_on(pairs, members, ["tree", f"{side}_node"])
         work = work.unionByName(pairs.select("left", "right"))
-    return work.mapInArrow(partial(_search, max_distance), "a long, b long")
+    # Which links a task finds depends on the order of its rows, so two attempts of it must never be mixed.
+    return materialize_as_table(work.mapInArrow(partial(_search, max_distance), "a long, b long"))
 
 
-def _blocks(fingerprints: DataFrame, bands: int, block_size: int) -> DataFrame:
+def root_masks(count: int, max_distance: int, block_size: int) -> list[int]:
+    """The unions of the fewest bands that leave ``count`` random fingerprints half a block per tree."""
+    fitting = (k for k in range(1, _MOST_SHARED_BANDS) if 2 * count >> 64 * k // (max_distance + k) < block_size)
+    shared = next(fitting, _MOST_SHARED_BANDS)
+    edges = [64 * band // (max_distance + shared) for band in range(max_distance + shared + 1)]
+    bands = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    return [int(np.uint64(sum(chosen)).view(np.int64)) for chosen in combinations(bands, shared)]
+
+
+def _blocks(fingerprints: DataFrame, masks: list[int], block_size: int) -> DataFrame:
     """``(tree, block, members, ones, zeros)``, the last two being the bits set and unset in all members."""
-    edges = [64 * band // bands for band in range(bands + 1)]
-    trees = (
-        f"named_struct('band', {band}, 'value', shiftrightunsigned(shiftleft(fingerprint, {64 - high}), {64 - high + low}))"
-        for band, (low, high) in enumerate(pairwise(edges))
-    )
-    ranked = fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
-    entries = ranked.selectExpr("*", f"inline(array({', '.join(trees)}))")
-    placed = OrderedGroups.split(entries, ["band", "value"], ["rank"]).with_running(place=sum_before(F.lit(1))).rows
-    blocks = placed.groupBy("band", "value", F.expr(f"place DIV {block_size} AS block")).agg(
+    mask = F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))).alias("mask")
+    entries = fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"), mask)
+    entries = entries.withColumn("pattern", F.expr("fingerprint & mask"))
+    placed = OrderedGroups.split(entries, ["mask", "pattern"], ["rank"]).with_running(place=sum_before(F.lit(1))).rows
+    blocks = placed.groupBy("mask", "pattern", F.expr(f"place DIV {block_size} AS block")).agg(
         F.expr("sort_array(collect_list(struct(rank, fingerprint))).fingerprint AS members"),
         F.expr("bit_and(fingerprint) AS ones"),
         F.expr("bit_and(~fingerprint) AS zeros"),
     )
-    return blocks.selectExpr("struct(band, value) AS tree", "block", "members", "ones", "zeros")
+    return blocks.selectExpr("struct(mask, pattern) AS tree", "block", "members", "ones", "zeros")
 
 
 def _near_blocks(blocks: DataFrame, last_block: int, max_distance: int) -> DataFrame:

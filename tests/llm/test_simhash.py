@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from callboard.llm.gray_index import gray_rank, near_links
+from callboard.llm.gray_index import gray_rank, near_links, root_masks
 from callboard.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from callboard.operators.skew import LARGE_GROUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, computed, documents, in_order, prose
@@ -66,6 +66,13 @@ def test_the_index_connects_what_all_near_pairs_connect(spark, distance, block_s
     assert components(values, links) == components(values, near_pairs(values, distance))
 
 
+@pytest.mark.parametrize(("count", "trees"), [(10**6, 5), (10**9, 15), (10**11, 35)])
+def test_near_fingerprints_share_a_root_in_a_corpus_of_any_size(count, trees):
+    masks, rng = root_masks(count, 4, 2048), random.Random(0)
+    differences = (sum(1 << bit for bit in rng.sample(range(64), 4)) for _ in range(5000))
+    assert len(masks) == trees and all(any(not mask & bits for mask in masks) for bits in differences)
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     values = [(signed(1 << high | 1 << low),) for high in range(64) for low in range(high)]
     assert near_links(spark.createDataFrame(values, "fingerprint long"), 4, 2048).count() < 5 * len(values)
