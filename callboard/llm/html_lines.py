@@ -13,15 +13,21 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that hold one block of text, and those that group such blocks.
-_TEXT_BLOCKS = HEADINGS | set("address blockquote caption dd dl dt figcaption figure hr li ol p pre table tr ul".split())
+_TEXT_BLOCKS = HEADINGS.union(
+    "address blockquote caption dd dl dt figcaption figure hr li ol p pre table tr ul".split()
+)
 _CONTAINERS = frozenset("article aside body center details dialog div footer form header main menu nav section".split())
 _SEPARATORS = frozenset("br td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Elements whose text is not shown as prose, and those that frame an article.
-_UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
-_FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FRAME_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FRAME_NAMES = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
@@ -44,7 +50,7 @@ class Line(NamedTuple):
         element: The name of its element.
         containers: The numbers of the container it lies in and of the one around that; 0 is the body.
         in_frame: Whether the markup calls it a menu, advert, comment or the like.
-        in_article: Whether it lies in an ``article`` or ``main`` element.
+        article: The number of the nearest ``article`` or ``main`` element around it; 0 if there is none.
     """
 
     text: str
@@ -53,7 +59,7 @@ class Line(NamedTuple):
     element: str
     containers: tuple[int, int]
     in_frame: bool
-    in_article: bool
+    article: int
 
 
 class _Scope(NamedTuple):
@@ -64,7 +70,7 @@ class _Scope(NamedTuple):
     containers: tuple[int, int] = (0, 0)
     in_frame: bool = False
     in_form: bool = False
-    in_article: bool = False
+    article: int = 0
     in_link: bool = False
     unshown: bool = False
 
@@ -123,11 +129,12 @@ class _LineReader(HTMLParser):
 
     def _scope_of(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> _Scope:
         outer = self._scopes[-1]
-        is_frame = _is_frame(tag, attributes, outer.in_article)
+        # By the standard, an article inside another one is a comment on it.
+        is_frame = _is_frame(tag, attributes, bool(outer.article)) or (tag == "article" and self._open[tag] > 0)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
         containers = outer.containers
-        if tag in _CONTAINERS and tag not in ("body", "header"):
+        if is_article or (tag in _CONTAINERS and tag not in ("body", "header")):
             self._containers += 1
             containers = (self._containers, containers[0])
         return _Scope(
@@ -137,7 +144,7 @@ class _LineReader(HTMLParser):
             (outer.in_frame or is_frame) and tag != "main",
             # Some frameworks wrap the whole page in one form.
             (outer.in_form or tag == "form") and not is_article,
-            outer.in_article or is_article,
+            containers[0] if is_article else outer.article,
             outer.in_link or (tag == "a" and "href" in attributes),
             outer.unshown or is_hidden or tag in _UNSHOWN or (is_frame and not is_block),
         )
@@ -154,7 +161,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         text, scope = " ".join("".join(self._parts).split()), self._scopes[-1]
         if text:
-            place = (scope.element, scope.containers, scope.in_frame or scope.in_form, scope.in_article)
+            place = (scope.element, scope.containers, scope.in_frame or scope.in_form, scope.article)
             self.lines.append(Line(text, self._tags, self._link_chars / len(text), *place))
             self._tags = 0
         self._parts, self._link_chars = [], 0

@@ -19,7 +19,7 @@ from callboard.llm.batches import map_texts
 from callboard.llm.html_lines import HEADINGS, Line, read_lines
 
 _MOST_LINK_SHARE = 0.6
-# A region in a container of its own needs this share of the text of the page's strongest region.
+# A region needs this share of the text of the page's strongest one, and a container as much of its region's.
 _LEAST_REGION_SHARE = 0.3
 
 
@@ -46,9 +46,9 @@ def content_blocks(html: str, sigma: float = 1.0) -> list[str]:
     ratios = smoothed(np.log1p(chars / [max(line.tags, 1) for line in lines]), sigma)
     is_dense = (ratios >= threshold(ratios[eligible])) & eligible
     regions = [list(run) for dense, run in groupby(range(len(lines)), is_dense.__getitem__) if dense]
-    strongest = max(chars[region].sum() for region in regions)
-    cores = [_core(region, lines, chars) for region in regions if chars[region].sum() >= _LEAST_REGION_SHARE * strongest]
-    return [lines[place].text for place in _grown([place for core in cores for place in core], lines, eligible)]
+    least = _LEAST_REGION_SHARE * max(chars[region].sum() for region in regions)
+    core = [place for region in regions if chars[region].sum() >= least for place in _core(region, lines, chars)]
+    return [lines[place].text for place in _grown(core, lines, eligible)]
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -69,7 +69,7 @@ def threshold(ratios: np.ndarray) -> float:
 def _eligible(lines: list[Line]) -> list[bool]:
     """Whether each line's text counts. Where a page marks an article with text in it, nothing outside does."""
     is_prose = [not line.in_frame and line.link_share <= _MOST_LINK_SHARE for line in lines]
-    is_marked = [prose and line.in_article for prose, line in zip(is_prose, lines)]
+    is_marked = [prose and line.article > 0 for prose, line in zip(is_prose, lines)]
     return is_marked if any(is_marked) else is_prose
 
 
@@ -85,21 +85,21 @@ def _core(region: list[int], lines: list[Line], chars: np.ndarray) -> list[int]:
 
 def _grown(core: list[int], lines: list[Line], eligible: list[bool]) -> list[int]:
     """The core lines and those that share their container or article. In the bare body only prose is added."""
-    containers = {lines[place].containers[0] for place in core}
-    in_core = set(core)
+    in_core, containers = set(core), {lines[place].containers[0] for place in core}
+    enclosures = (containers | {lines[place].article for place in core}) - {0}
 
     def belongs(place: int, line: Line) -> bool:
-        own, around = line.containers
-        if place in in_core or line.in_article or (own and own in containers) or (around and around in containers):
+        if place in in_core or not enclosures.isdisjoint([*line.containers, line.article]):
             return True
-        is_title = line.element in HEADINGS and place + 1 in in_core
-        return is_title or (own in containers and (line.element != "body" or core[0] < place < core[-1]))
+        if line.element in HEADINGS and place + 1 in in_core or line.element == "h1" and eligible[place]:
+            return True
+        return line.containers[0] in containers and (line.element != "body" or core[0] < place < core[-1])
 
     chosen = [place for place, line in enumerate(lines) if not line.in_frame and belongs(place, line)]
     prose = [place for place in chosen if eligible[place]]
-    # A paragraph that is mostly a link still belongs to the prose around it.
-    return [
-        place
-        for place in chosen
-        if eligible[place] or lines[place].element == "h1" or (lines[place].element == "p" and prose[0] < place < prose[-1])
-    ]
+
+    def is_linked_prose(place: int) -> bool:
+        """A title, or a paragraph amid others, stays even if it is mostly a link."""
+        return lines[place].element == "h1" or (lines[place].element == "p" and prose[0] < place < prose[-1])
+
+    return [place for place in chosen if eligible[place] or is_linked_prose(place)]

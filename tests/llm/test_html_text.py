@@ -12,14 +12,18 @@ STORY = f"<h1>Title</h1><p>{FIRST}<p>Yes.</p><h2>Part two</h2><p>{SECOND}</p><ul
 BLOCKS = ["Title", FIRST, "Yes.", "Part two", SECOND, "one", "two", "End."]
 
 LAYOUTS = {
-    "semantic": f"""<header>{REMARK}</header><nav><ul>{LINKS}</ul></nav><main><article>{STORY}<footer>Filed under</footer>
-        </article><aside>{REMARK}</aside><form><p>{REMARK}</p></form></main><footer>{REMARK}</footer>""",
-    "named": f"""<div id="siteHeader">{REMARK}</div><div class="cookie-notice">{REMARK}</div><div class="page has-sidebar">
-        <div class="story">{STORY}<div class="ad-slot">{REMARK}</div></div><div id="comments"><p>{REMARK}</div></div>""",
-    "unnamed": f"""<div><div><b>Daily</b> <i>Sheet</i></div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
-        <div><b>Buy</b> <i>now</i></div></div><div><ul>{LINKS}</ul><span>All rights</span> <span>reserved</span></div>""",
+    "semantic": f"""<header>{REMARK}</header><nav><ul>{LINKS}</ul></nav>
+        <main><article>{STORY}<footer>Filed under</footer></article>
+        <aside>{REMARK}</aside><form><p>{REMARK}</p></form></main><footer>{REMARK}</footer>""",
+    "named": f"""<div id="siteHeader">{REMARK}</div><div class="cookie-notice">{REMARK}</div>
+        <div class="page has-sidebar"><div class="story">{STORY}<div class="ad-slot">{REMARK}</div></div>
+        <div id="comments"><p>{REMARK}</div></div>""",
+    "unnamed": f"""<div><div><b>Daily</b> <i>Sheet</i></div><ul>{LINKS}</ul></div>
+        <div><div>{STORY}</div><div><b>Buy</b> <i>now</i></div></div>
+        <div><ul>{LINKS}</ul><span>All rights</span> <span>reserved</span></div>""",
     "flat": f"<ul>{LINKS}</ul>{STORY}<div><a href='/up'>Back to top</a></div>",
-    "commented": f"""<article>{STORY}<section class="comments"><article><p>{REMARK}</p></article></section></article>""",
+    "commented": f"<article>{STORY}<section><article><p>{REMARK}</p></article></section></article>",
+    "teasers": f"<main><article>{STORY}</article>{'<article><h3>Also</h3><p>Read on.</p></article>' * 3}</main>",
     "hidden": f"""<title>Title</title><style>p {{}}</style><script>write("<p>{REMARK}</p>")</script><!-- {REMARK} -->
         <div hidden>{REMARK}</div><div>{STORY}<p style="display: none">{REMARK}</p></div></span></div><![if x]>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul></td><td>{STORY}</td></tr><tr><td><a href="/">Home</a></table>""",
