@@ -43,8 +43,9 @@ class GatedAttention(NamedTuple):
         def drawn(*shape: int) -> np.ndarray:
             return (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
+        encoder, content, gate = drawn(features, hidden), drawn(hidden, hidden), drawn(hidden, hidden)
         zeros = np.zeros(hidden, np.float32)
-        return cls(drawn(features, hidden), zeros, drawn(hidden, hidden), drawn(hidden, hidden), zeros, zeros, zeros[:1])
+        return cls(encoder, zeros, content, gate, salience=zeros, classifier=zeros, bias=zeros[:1])
 
     def forward(self, rows: np.ndarray, offsets: np.ndarray) -> _Activations:
         """All that is computed on the way to each row's ``attention`` and each bag's ``scores``."""

@@ -206,7 +206,8 @@ def _decode(database: duckdb.DuckDBPyConnection, lists: pa.Array) -> pa.Array:
 
 def _join_tokens(database: duckdb.DuckDBPyConnection, ids: pa.Array, counts: np.ndarray) -> pa.Array:
     owners, places = spread(counts)
-    database.register("ids", pa.table({"text": owners.astype(np.int32), "place": places.astype(np.int32), "token": ids}))
+    columns = {"text": owners.astype(np.int32), "place": places.astype(np.int32), "token": ids}
+    database.register("ids", pa.table(columns))
     decoded = database.sql(DECODE_SQL).to_arrow_table()
     rows = pc.index_in(pa.array(np.arange(len(counts), dtype=np.int32)), decoded["text"])
     return decoded["bytes"].combine_chunks().take(rows).cast(pa.binary()).fill_null(b"")

@@ -81,7 +81,8 @@ def locate_edits(old: DataFrame, new: DataFrame, id_col: str = "doc_id", tree_co
     olds, news = (docs.select(F.col(id_col).alias("id"), f"{tree_col}.*") for docs in (old, new))
     changed = unmatched(news, olds, ["id", "root"])
     known = sections(matching(olds, changed, ["id"]))
-    edits = unmatched(paragraphs(unmatched(sections(changed), known, ["id", "hash"])), paragraphs(known), ["id", "hash"])
+    new_sections = unmatched(sections(changed), known, ["id", "hash"])
+    edits = unmatched(paragraphs(new_sections), paragraphs(known), ["id", "hash"])
     return edits.select(F.col("id").alias(id_col), "section", "paragraph", "chars")
 
 

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from callboard.llm.attention import GatedAttention, fit_attention

@@ -78,7 +78,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is contaminated by a benchmark item, and by which one most."""
-    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Two words are alike if they share subsequences. An occurrence counts ``decay`` times less for each
 character that it skips (Lodhi et al., 2002), so an inserted letter weakens a match without ending it.
+The machine works in the span of a few landmark words (Williams and Seeger, 2001).
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ class KernelMachine:
     def fit(
         cls, kernel: SubsequenceKernel, words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
     ) -> KernelMachine:
-        """Separate words of sign +1 from those of sign -1 within the span of the landmarks (Williams and Seeger, 2001)."""
+        """Separate words of sign +1 from those of sign -1 within the span of the landmarks."""
         spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         stable = spectrum > 1e-5 * spectrum[-1]
         whitening = basis[:, stable] / np.sqrt(spectrum[stable])

@@ -128,12 +128,12 @@ def _fit(
     disguised = [f"{word[:cut]}_{word[cut:]}" for word in toxic for cut in (len(word) // 3, 2 * len(word) // 3)]
     words = pa.array([*disguised, *toxic, *clean])
     signs = np.repeat([1, -1], [len(disguised) + len(toxic), len(clean)])
-    weights = np.concatenate([np.full(len(disguised), _DISGUISE_WEIGHT), 1 + np.log([*toxic.values(), *clean.values()])])
+    weights = np.append([_DISGUISE_WEIGHT] * len(disguised), 1 + np.log([*toxic.values(), *clean.values()]))
     return KernelMachine.fit(training.kernel, words, signs, training.cost * weights, pa.array(landmarks))
 
 
 def _witnesses(sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], by: str, most: int) -> dict[str, int]:
-    """The sentences' words of greatest merit, with their counts; those that rank highest by ``merit`` or ``sentences``."""
+    """Each sentence's word of greatest merit, counted. Returns those with most ``merit`` or ``sentences``."""
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _plain_words(batch["text"])
@@ -142,7 +142,8 @@ def _witnesses(sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], by
         codes, counts = distinct(best[best >= 0])
         return pa.record_batch([words.values.take(codes), merits[codes], counts], ["word", "merit", "sentences"])
 
-    tallies = flat_map_texts(sentences, "word string, merit double, sentences long", lambda batches: map(tally, batches))
+    schema = "word string, merit double, sentences long"
+    tallies = flat_map_texts(sentences, schema, lambda batches: map(tally, batches))
     totals = tallies.groupBy("word").agg(F.max("merit").alias("merit"), F.sum("sentences").alias("sentences"))
     return {row.word: row.sentences for row in totals.orderBy(F.desc(by), F.xxhash64("word")).take(most)}
 

@@ -37,7 +37,8 @@ def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_rejecte
     ("languages", "wanted"), [("", ("und", 0, True)), ("a", ("a", 1, False)), ("ba", ("a", 0.5, True))]
 )
 def test_no_language_one_language_and_a_tie(spark, languages, wanted):
-    (guess,) = computed(spark, [prose(2)], LanguageModel(dict.fromkeys(languages, prose(2, 900).encode())).predict("text"))
+    model = LanguageModel(dict.fromkeys(languages, prose(2, 900).encode()))
+    (guess,) = computed(spark, [prose(2)], model.predict("text"))
     assert (guess.lang, round(guess.score, 3), guess.rejected) == wanted
 
 

@@ -49,8 +49,8 @@ def test_likeness_is_the_share_of_common_sentences(spark):
 
 def test_the_first_edit_is_found_by_descent(spark):
     start = prose(1, 2000) + "\n"
-    pairs = [("same", "same"), ("", "new"), ("a. b. c", "a. x. c"), ("a\n\n", "a\n\nb"), (start + "a. b", start + "a. c")]
-    assert compared(spark, first_edit, *pairs, pairs[3][::-1]) == [None, 0, 3, 3, len(start) + 3, 3]
+    pairs = [("same", "same"), ("", "new"), ("a. b. c", "a. x. c"), ("a\n\n", "a\n\nb"), ("a\n\nb", "a\n\n")]
+    assert compared(spark, first_edit, *pairs, (start + "a. b", start + "a. c")) == [None, 0, 3, 3, 3, len(start) + 3]
 
 
 def test_only_new_paragraphs_are_located(spark):

@@ -85,7 +85,8 @@ def test_held_out_accuracy(spark, sample_root, query, is_right, least_share):
 def test_the_pipeline_keeps_clean_documents_and_drops_the_rest(spark, sample_root, tmp_path):
     folder = sample_root / "sf0.01"
     encoded = rows_of(corpus_pipeline.run(spark, str(folder), str(tmp_path)))
-    docs, labels, items = (pq.read_table(folder / f"{name}.parquet").to_pylist() for name in ("documents", "labels", "benchmark"))
+    names = ("documents", "labels", "benchmark")
+    docs, labels, items = (pq.read_table(folder / f"{name}.parquet").to_pylist() for name in names)
     kept, texts = {row["doc_id"] for row in encoded}, {doc["doc_id"]: doc["text"] for doc in docs}
     leaked = {doc_id for doc_id, text in texts.items() if any(item["text"] in text for item in items)}
     good, poor = ({row["doc_id"] for row in labels if row["quality"] == quality} for quality in (1, 0))

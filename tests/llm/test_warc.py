@@ -75,7 +75,8 @@ def test_foreign_archives_are_deduplicated_and_orphans_reported(spark, tmp_path)
     def record(kind, name, body, extra=""):
         block = f"HTTP/1.1 200 OK\r\nServer: made-up\r\n\r\n{body}"
         head = f"WARC-Type: {kind}\r\nWARC-Target-URI: http://example.org/{name}\r\n{extra}"
-        return f"WARC/1.0\r\n{head}content-type: application/http\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        head += f"content-type: application/http\r\nContent-Length: {len(block)}\r\n"
+        return f"WARC/1.0\r\n{head}\r\n{block}\r\n\r\n"
 
     known, unknown = (f"WARC-Payload-Digest: sha1:{digest(text)}\r\n" for text in ("same", "lost"))
     (tmp_path / "one.warc").write_bytes((record("response", "a", "same") + record("request", "a", "")).encode())
