@@ -25,6 +25,8 @@ from callboard.settings import DEFAULTS, PollSettings
 from callboard.sources.storage import exists, materialize, touch
 from callboard.sources.tables import Sources, TableFolder
 
+DAILY_COUNTS = schema_of("src_table", "event_day", "row_count", "event_count", "open_calls")
+
 
 @dataclass(frozen=True)
 class Archive:

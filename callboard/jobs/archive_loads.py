@@ -61,7 +61,9 @@ def _touched_events(archive: Archive, changes: DataFrame) -> DataFrame:
     return dated.selectExpr("eid", "old_day", "least(old_day, event_day) AS new_day")
 
 
-def _rewrites(archive: Archive, table: str, days: list[date | None], events: DataFrame, changes: DataFrame) -> DataFrame:
+def _rewrites(
+    archive: Archive, table: str, days: list[date | None], events: DataFrame, changes: DataFrame
+) -> DataFrame:
     """The whole new contents of the days of a table that cannot simply be appended to."""
     present = archive.with_change_ids(table).where(on_days(days))
     changed = join_on(present.select("eid"), events.where("NOT old_day <=> new_day"), ["eid"])
@@ -69,7 +71,8 @@ def _rewrites(archive: Archive, table: str, days: list[date | None], events: Dat
     if table in VERSION_KEYS:
         key = VERSION_KEYS[table]
         applied = present.where("change_id IS NOT NULL").selectExpr(*key, "change_id AS applied")
-        newer = join_on(keyed_versions(changes, table), applied, key, "left").where("applied IS NULL OR change_id > applied")
+        versions = join_on(keyed_versions(changes, table), applied, key, "left")
+        newer = versions.where("applied IS NULL OR change_id > applied")
         dirty = dirty.union(join_on(newer, events, ["eid"]).select("new_day"))
     dirty = materialize(dirty.distinct())
     contents = present.where(on_days(days_of(dirty)))

@@ -13,6 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.schedule import Schedule
+from callboard.functions.stamps import to_stamp
 from callboard.functions.times import time_literal
 from callboard.jobs import archive, ingest
 from callboard.jobs.archive_loads import load_changes
@@ -28,7 +29,8 @@ from callboard.plans.rejects import rejected_by_poll
 from callboard.reports import polls
 from callboard.schemas import BOARD_COLUMNS, TABLES
 from callboard.settings import DEFAULTS, EXPORTED_AT, POLLS_SINCE_EXPORT, RECORDED_POLLS, PollSettings
-from callboard.sources.storage import materialize, output_root
+from callboard.sources.snapshots import VersionedTable
+from callboard.sources.storage import output_root
 from callboard.sources.tables import Sources, TableFolder
 
 # Readers come just before a poll, just after it, and long after it when polling has stopped.
@@ -262,12 +264,16 @@ def update_archive(
     by_day, changes = archive.Archive(target), tables.read("change_feed")
     if not by_day.is_exported():
         by_day.export(tables.sources())
-    reports = []
-    for after, through in pairwise([datetime.min, *(clock + delay for delay in load_delays), datetime.max]):
-        load_changes(by_day, changes, through, after)
-        counts = archive.daily_counts(by_day.read())
-        reports.append(materialize(counts.selectExpr(f"{len(reports) + 1} AS load_no", "*")))
-    return stack(reports)
+
+    def load(number: int, after: datetime, through: datetime) -> DataFrame:
+        report = VersionedTable(spark, f"{target.root}/_loads/{to_stamp(through)}", archive.DAILY_COUNTS)
+        if report.current() is None:
+            load_changes(by_day, changes, through, after)
+            report.replace(archive.daily_counts(by_day.read()))
+        return report.current().selectExpr(f"{number} AS load_no", "*")
+
+    spans = pairwise([datetime.min, *(clock + delay for delay in load_delays), datetime.max])
+    return stack(load(number, *span) for number, span in enumerate(spans, start=1))
 
 
 def backfill_call_records(

@@ -12,7 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.operators.joins import join_on
 from callboard.operators.ordered import OrderedGroups, Running, max_after, max_before
 from callboard.operators.rows import stack, without_nulls
 

@@ -39,7 +39,7 @@ def collect_unit_counts(
 def rejected_calls(
     spark: SparkSession, data_dir: str, clock: datetime = EXPORTED_AT, settings: PollSettings = DEFAULTS
 ) -> DataFrame:
-    """The call versions and locations that a poll sends to quarantine instead of the board, with the reason."""
+    """The located call rows that a poll sends to quarantine instead of the board, with the reason."""
     tables = TableFolder(spark, data_dir).read_all("agency_event", "common_event")
     _, rejected = collect.split_recent_calls(*tables, clock, settings)
     return rejected

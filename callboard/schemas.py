@@ -39,7 +39,7 @@ _FEED_COLUMNS = dict.fromkeys(sum(SOURCE_COLUMNS.values(), ("change_id", "visibl
 # Every column that is not text.
 _COLUMN_TYPES = {
     **dict.fromkeys(("eid", "change_id", "trigger_id", "subscriber_id", "review_id"), LongType()),
-    **dict.fromkeys(("first_trigger_id", "location_change_id"), LongType()),
+    **dict.fromkeys(("first_trigger_id", "location_change_id", "row_count", "open_calls"), LongType()),
     **dict.fromkeys(("unit_count", "line_count", "call_count", "event_count", "trigger_count"), LongType()),
     **dict.fromkeys(("esz", "lin_grp", "lin_ord", "comm_key", "min_units"), IntegerType()),
     **dict.fromkeys(("visible_at", "reviewed_at", "deadline_at", "fired_at", "poll_at"), TimestampNTZType()),

@@ -53,7 +53,7 @@ class PollSettings:
         return max(self.call_lookback, self.unit_lookback)
 
     def now(self) -> datetime:
-        """The dispatch system's wall-clock time. Guessing its zone could evict every current call, so it must be set."""
+        """The dispatch system's wall-clock time. A guessed zone could evict every current call, so none is."""
         if self.zone is None:
             raise ValueError("name the dispatch system's time zone, or give the clock")
         return datetime.now(self.zone).replace(tzinfo=None)

@@ -95,7 +95,7 @@ def test_a_whole_poll_runs_on_one_clock_in_the_zone_of_the_sources(spark, tmp_pa
     tables = {name: stored[name] for name in SOURCE_COLUMNS} | {"call_board": table(spark, "call_board")}
     with database_with(spark, tables) as dispatch:
         for _ in range(2):
-            clock = poll_database(dispatch, str(tmp_path), zone, datetime.fromisoformat("2024-01-15 06:15:41.750+00:00"))
+            clock = poll_database(dispatch, str(tmp_path), zone, datetime.fromisoformat("2024-01-15 06:15:41.75Z"))
             assert clock == at("12:00:41")
             assert_rows(BoardTable(dispatch).read().select("ad_ts"), (stamp("11:52:42"),))
         rejects = StoredBoard(spark, str(tmp_path)).rejects(clock, clock)

@@ -46,10 +46,13 @@ SCORED_ROWS_USE = ("accepted_calls", "stream_unit_counts", "narrative_lines", "u
 SCORED_ROWS = {
     "predict_major_calls": """
         SELECT eid, num_1, ad_ts, coalesce(unit_count, 0) >= 3 AS is_major
-        FROM accepted_calls LEFT JOIN stream_unit_counts USING (eid, num_1, ad_ts) WHERE created_at >= '2024-01-15 10:00'""",
-    "learn_noise_lines": "SELECT comm, count(*) AS line_count, len(hits) > 0 AS rule_noise FROM narrative_lines GROUP BY ALL",
+        FROM accepted_calls LEFT JOIN stream_unit_counts USING (eid, num_1, ad_ts)
+        WHERE created_at >= '2024-01-15 10:00'""",
+    "learn_noise_lines": """
+        SELECT comm, count(*) AS line_count, len(hits) > 0 AS rule_noise FROM narrative_lines GROUP BY ALL""",
     "predict_call_duration": """
-        SELECT eid, num_1, ad_ts, if(closed_at >= created_at, date_diff('second', created_at, closed_at), NULL) AS actual_seconds
+        SELECT eid, num_1, ad_ts,
+            if(closed_at >= created_at, date_diff('second', created_at, closed_at), NULL) AS actual_seconds
         FROM accepted_calls WHERE created_at >= '2024-01-13'""",
     "suggest_call_type": """
         SELECT DISTINCT eid, num_1, ad_ts, tycod FROM accepted_calls JOIN usable_lines USING (eid)

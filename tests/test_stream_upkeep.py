@@ -23,7 +23,7 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "50", "parquet.page.size.row.chec
 def store_events(job, batch_id, eids, tables):
     """Hand a job one batch, an hour after the last, with a row of each table for each event."""
     now = EXPORTED_AT + timedelta(hours=batch_id, minutes=1)
-    rows = {"agency_event": call(ad_ts=to_stamp(now)), "common_event": location(), "evcom": line("a"), "un_hi": arrival("U")}
+    rows = dict(agency_event=call(ad_ts=to_stamp(now)), common_event=location(), evcom=line("a"), un_hi=arrival("U"))
     changes = feed(*(("12:00", name, {**rows[name], "eid": eid}) for eid in eids for name in tables))
     changes = ({**row, "visible_at": now, "change_id": 10_000 * batch_id + row["change_id"]} for row in changes)
     batch = table(job.spark, "change_feed", *changes).coalesce(1)
@@ -92,7 +92,7 @@ def test_the_latest_of_twenty_thousand_commits_takes_two_short_listings(spark, t
 
 
 def test_ranges_cover_all_ids_and_leave_out_the_wide_gaps(spark):
-    ids = spark.createDataFrame([(eid,) for eid in (None, -(1 << 63), 5, *range(9000, 9500, 3), (1 << 63) - 1)], "eid long")
+    ids = spark.createDataFrame(zip([None, -(1 << 63), 5, *range(9000, 9500, 3), (1 << 63) - 1]), "eid long")
     is_near = within_ranges_of(ids, "eid")
     assert ids.where(is_near).count() == ids.count() - 1
     assert spark.range(10_000).toDF("eid").where(is_near).count() <= 500

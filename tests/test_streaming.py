@@ -61,7 +61,11 @@ CASES = {
         state=("waiting_calls", "deadline_at"),
     ),
     "stream_alert_service": Case(
-        AlertService, "change_feed", "outbox", (POLLS_SINCE_EXPORT,), ("call_board", "alert_trigger", "alert_subscription")
+        AlertService,
+        "change_feed",
+        "outbox",
+        (POLLS_SINCE_EXPORT,),
+        ("call_board", "alert_trigger", "alert_subscription"),
     ),
     "stream_call_activity": Case(CallActivityStream, "change_feed", "activity", (), ("agency_event", "evcom", "un_hi")),
     "stream_land_feed": Case(FeedLanding, "change_feed", "landed_per_poll"),
