@@ -26,7 +26,6 @@ from callboard.llm.sampling import sample_texts
 UNDETERMINED = "und"
 
 _PREDICTION = "struct<lang: string, score: double, margin: double, rejected: boolean>"
-_MOST_LANGUAGES = 500
 _NOT_LETTERS = regex.compile(r"(?:\A|[^\p{L}\p{M}])\P{L}*")
 # A text is compressed piece by piece, or a long one would learn more from itself than from a dictionary.
 _PIECE_BYTES = 4096
@@ -85,8 +84,6 @@ def train_languages(
     Each language contributes at most ``max_rows`` distinct texts and eight times ``dictionary_bytes``.
     """
     known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    if docs.select(lang_col).distinct().count() > _MOST_LANGUAGES:
-        raise ValueError(f"{lang_col} names more than {_MOST_LANGUAGES} languages")
     samples = defaultdict(list)
     for row in sample_texts(known, max_rows, 8 * dictionary_bytes, per="lang").collect():
         samples[row.lang].append(row.text)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.llm.batches import text_or_empty
+from callboard.sources.storage import materialize_as_table
+
+_MOST_GROUPS = 500
 
 
 def labelled_texts(
@@ -28,18 +31,12 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, per: str | None
     """Distinct rows with at most ``max_rows`` whole texts and ``max_bytes`` of text, per value of ``per`` if given.
 
     Only hashes and sizes are compared to make the choice; a text that no longer fits is passed over.
-    With ``per``, keep ``max_rows`` within ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     rows = rows.withColumn("text", text_or_empty("text"))
     ticket = F.xxhash64(*rows.columns)
     group = F.col(per) if per else F.lit("all")
     entries = rows.select(group.alias("group"), ticket.alias("ticket"), F.octet_length("text").alias("bytes"))
-    if per:
-        # Spark trims each task's rows to the limit before it brings a group together.
-        place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
-        drawn = entries.distinct().withColumn("place", place).where(F.col("place") <= max_rows)
-    else:
-        drawn = entries.distinct().orderBy("ticket").limit(max_rows)
+    drawn = _lowest_per_group(entries, max_rows) if per else entries.distinct().orderBy("ticket").limit(max_rows)
     used, tickets = Counter(), []
     for entry in sorted(drawn.collect(), key=lambda entry: entry.ticket):
         if used[entry.group] + entry.bytes <= max_bytes:
@@ -47,3 +44,17 @@ def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int, per: str | None
             tickets.append(entry.ticket)
     is_drawn = f"_ticket IN ({', '.join(f'{ticket}L' for ticket in tickets)})" if tickets else "false"
     return rows.withColumn("_ticket", ticket).where(is_drawn).drop("_ticket").distinct()
+
+
+def _lowest_per_group(entries: DataFrame, max_rows: int) -> DataFrame:
+    """Tickets are uniform, so a group's size tells which few of them can be its lowest. Only those are ranked."""
+    entries = materialize_as_table(entries.distinct())
+    sizes = entries.groupBy("group").count().take(_MOST_GROUPS + 1)
+    if len(sizes) > _MOST_GROUPS:
+        raise ValueError(f"cannot sample more than {_MOST_GROUPS} groups")
+    if not sizes:
+        return entries
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("group")]
+    likely = entries.where((F.col("ticket") / 2.0**64 + 0.5) * size <= 1.1 * max_rows + 10)
+    place = F.row_number().over(Window.partitionBy("group").orderBy("ticket"))
+    return likely.withColumn("place", place).where(F.col("place") <= max_rows)
