@@ -20,29 +20,32 @@ EVENTS_PER_BATCH = 200
 SMALL_PAGES = {"parquet.page.row.count.limit": "50", "parquet.page.size.row.check.min": "10"}
 
 
-def store_events(job, batch_id, eids, tables):
-    """Hand a job one batch, an hour after the last, with a row of each table for each event."""
-    now = EXPORTED_AT + timedelta(hours=batch_id, minutes=1)
+def store_events(job, batch_id, now, eids, tables):
+    """Hand a job one batch with a row of each table for each event."""
     rows = dict(agency_event=call(ad_ts=to_stamp(now)), common_event=location(), evcom=line("a"), un_hi=arrival("U"))
     changes = feed(*(("12:00", name, {**rows[name], "eid": eid}) for eid in eids for name in tables))
     changes = ({**row, "visible_at": now, "change_id": 10_000 * batch_id + row["change_id"]} for row in changes)
     batch = table(job.spark, "change_feed", *changes).coalesce(1)
     job.store_batch(job.prepare(batch), batch_id)
-    return batch, now
+    return batch
 
 
 def run_for_a_long_time(job, batches, calls_in):
-    """The rows that the batch after each of ``calls_in`` reads; finally a new call joins the very first event."""
-    read = []
+    """The rows read by the step that settles the calls of each of some batches.
+
+    In the end, one new call joins the very first event and one an unknown event.
+    """
+    read, now = [], EXPORTED_AT
     for batch_id in range(batches):
         eids = range(batch_id * EVENTS_PER_BATCH, (batch_id + 1) * EVENTS_PER_BATCH)
         tables = ["common_event", "evcom", "un_hi", *["agency_event"] * (batch_id in calls_in)]
-        store = partial(store_events, job, batch_id, eids, tables)
+        now += timedelta(hours=1) if batch_id - 1 in calls_in else timedelta(seconds=1)
+        store = partial(store_events, job, batch_id, now, eids, tables)
         if batch_id - 1 in calls_in:
             read.append(stored_rows_read(job.spark, store))
         else:
             store()
-    batch, now = store_events(job, batches, [0, -1], ["agency_event"])
+    batch = store_events(job, batches, now, [0, -1], ["agency_event"])
     job.advance(batch, now + timedelta(minutes=30))
     return read, now + timedelta(minutes=30)
 
