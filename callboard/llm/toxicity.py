@@ -82,25 +82,39 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
     Every sentence of a clean document is clean. A toxic document's sentences are toxic if they hold
     a stem that is typical of toxic documents; its other sentences, of unknown label, are left out.
-    A stem counts if it is mostly the strongest of its documents. Otherwise it needs clear evidence,
-    and must not just accompany one stronger stem, as the harmless words of a much-copied text do.
     """
     documents = materialize_as_table(documents.select("text", "label").distinct())
-    suspects = _Suspects.among(documents)
     toxic = documents.where("label = 1")
-    found = toxic.select(map_texts("text", "array<string>", suspects.found_in).alias("stems"))
-    company = found.selectExpr("get(stems, 0) AS strongest", "explode(stems) AS stem").groupBy("stem", "strongest")
-    verdicts = company.count().groupBy("stem").agg(
-        F.expr("sum(if(stem = strongest, count, 0)) >= greatest(2, sum(count) / 2) AS leads"),
-        F.expr("max(if(stem = strongest, 0, count)) <= sum(count) * 2 / 3 AS independent"),
-    ).toArrow()
-    leading, independent = (verdicts.filter(verdicts[name])["stem"] for name in ("leads", "independent"))
-    culprits = suspects.only(suspects.are(leading) | suspects.are(independent) & (suspects.evidence > _CLEAR_EVIDENCE))
+    culprits = _culprits(_Suspects.among(documents), toxic)
     sentence = F.explode(F.split(text_or_empty("text"), _SENTENCE_BREAK)).alias("text")
     guilty = toxic.select(sentence, "label").where(F.size(map_texts("text", "array<string>", culprits.found_in)) > 0)
     return guilty.distinct().unionByName(documents.where("label = 0").select(sentence, "label"))
 
 
+def _culprits(suspects: _Suspects, toxic: DataFrame) -> _Suspects:
+    """The suspects that are mostly the strongest of their documents, or have clear evidence of their own.
+
+    The harmless words of a much-copied toxic text have much evidence too, but always beside the same stronger stem.
+    """
+    found = toxic.select(map_texts("text", "array<string>", suspects.found_in).alias("stems"))
+    pairs = found.selectExpr("get(stems, 0) AS strongest", "explode(stems) AS stem")
+    verdicts = (
+        pairs.groupBy("stem", "strongest")
+        .count()
+        .groupBy("stem")
+        .agg(
+            F.expr("sum(if(stem = strongest, count, 0)) >= greatest(2, sum(count) / 2) AS leads"),
+            F.expr("sum(count) - max(if(stem = strongest, 0, count)) AS unaccompanied"),
+        )
+        .toArrow()
+    )
+    places = pc.index_in(verdicts["stem"], suspects.stems).to_numpy()
+    stands_alone = verdicts["unaccompanied"].to_numpy() >= np.maximum(3, suspects.clean_texts[places])
+    is_clear = stands_alone & (suspects.evidence[places] > _CLEAR_EVIDENCE)
+    kept = np.sort(places[verdicts["leads"].to_numpy() | is_clear])
+    return _Suspects(suspects.stems.take(kept), suspects.evidence[kept], suspects.clean_texts[kept])
+
+
 def train_toxicity(sentences: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Learn from ``(text, label)`` of sentences, where 1 is toxic, 0 is clean and other labels are ignored.
 
@@ -150,10 +164,11 @@ def _witnesses(sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], by
 
 @dataclass(frozen=True)
 class _Suspects:
-    """Beginnings of words that are typical of toxic texts, each with the log-likelihood ratio of its counts."""
+    """Beginnings of words that are typical of toxic texts, by falling log-likelihood ratio of their counts."""
 
     stems: pa.Array
     evidence: np.ndarray
+    clean_texts: np.ndarray
 
     @staticmethod
     def among(texts: DataFrame, purity: float = _SUSPECT_PURITY, evidence: float = _SUSPECT_EVIDENCE) -> _Suspects:
@@ -162,16 +177,11 @@ class _Suspects:
         totals = tallies.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         share, clean = F.col("toxic") / F.col("texts"), F.col("texts") - F.col("toxic")
         ratio = F.col("toxic") * F.log(share / prior) + F.zeroifnull(clean * F.log((1 - share) / (1 - prior)))
-        typical = totals.where(share >= max(purity, prior)).select("stem", ratio.alias("evidence"))
+        is_typical = share >= max(purity, prior)
+        typical = totals.where(is_typical).select("stem", ratio.alias("evidence"), clean.alias("clean"))
         strongest = typical.where(F.col("evidence") > evidence).orderBy(F.desc("evidence"), F.desc("stem"))
         found = strongest.limit(_MOST_SUSPECTS).toArrow()
-        return _Suspects(found["stem"].combine_chunks(), found["evidence"].to_numpy())
-
-    def are(self, stems: pa.ChunkedArray) -> np.ndarray:
-        return pc.is_in(self.stems, stems).to_numpy(zero_copy_only=False)
-
-    def only(self, kept: np.ndarray) -> _Suspects:
-        return _Suspects(self.stems.filter(kept), self.evidence[kept])
+        return _Suspects(found["stem"].combine_chunks(), found["evidence"].to_numpy(), found["clean"].to_numpy())
 
     def merits(self, words: pa.Array) -> np.ndarray:
         """The evidence of each word's strongest stem."""
