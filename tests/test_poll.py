@@ -128,7 +128,7 @@ def test_the_latest_version_and_the_least_location_win_and_the_rest_is_rejected(
         ("OLD", "OAK", "superseded"),
         ("SMOKE", "OAK", "null_key"),
         ("SMOKE", "OAK", "bad_time"),
-        ("SMOKE", "OAK", "spare_location"),
+        ("NEW", "OAK", "spare_location"),
     )
 
 
