@@ -19,7 +19,7 @@ from callboard.jobs.archive import Archive, days_of, event_days, on_days
 from callboard.jobs.ingest import set_aside
 from callboard.operators.joins import broadcast_if_small, join_on, narrow_to
 from callboard.operators.rows import no_rows, stack, without_nulls
-from callboard.plans.feed import VERSION_KEYS, apply_versions, changes_to, keyed_versions, new_changes
+from callboard.plans.feed import VERSION_KEYS, changes_to, keyed_versions, new_changes, replace_versions
 from callboard.run_log import logged
 from callboard.schemas import SOURCE_COLUMNS, TABLES, schema_of
 from callboard.sources.snapshots import VersionedTable
@@ -77,7 +77,7 @@ def _rewrites(
     dirty = materialize(dirty.distinct())
     contents = present.where(on_days(days_of(dirty)))
     if table in VERSION_KEYS:
-        contents = apply_versions(contents, newer, table)
+        contents = replace_versions(contents, newer, table)
     refiled = join_on(contents, events, ["eid"], "left").withColumn("event_day", F.coalesce("new_day", "event_day"))
     return stack([refiled, dirty.withColumn("is_final", F.lit(True))]).withColumn("src_table", F.lit(table))
 

@@ -51,7 +51,12 @@ def inapplicable_changes(feed: DataFrame) -> DataFrame:
     return empty_as_null(feed).withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def apply_versions(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+def apply_versions(stored: DataFrame, feed: DataFrame, table: str) -> DataFrame:
+    """:func:`replace_versions` with all that the feed holds for a table."""
+    return replace_versions(stored, keyed_versions(feed, table), table)
+
+
+def replace_versions(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Let each key's latest of the :func:`keyed_versions` replace all stored rows of that key.
 
     ``stored`` carries the ``change_id`` that made each row, null for an original one, so a change

@@ -148,7 +148,7 @@ def interrupted_jobs(request, spark, hostile_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_an_interrupted_stream_gives_the_batch_result(interrupted_jobs, hostile_dir, name):
     job = interrupted_jobs[name].result()
-    result = job.board(FEED_ENDS_AT) if isinstance(job, BoardStream) else getattr(job, CASES[name].result)()
+    result = job.board(FEED_ENDS_AT) if type(job) is BoardStream else getattr(job, CASES[name].result)()
     assert_same(result, expected(hostile_dir, name))
 
 
