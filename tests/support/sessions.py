@@ -61,7 +61,7 @@ def stored_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
 
 
 def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     start = log.stat().st_size
     start += len(_flushed(spark, log, start))
     action()
