@@ -56,7 +56,9 @@ def test_the_board_stream_reads_no_more_after_thirty_batches(spark, tmp_path):
     with configured(spark, {**SMALL_PAGES, "spark.sql.shuffle.partitions": "1"}):
         (early, late), end = run_for_a_long_time(job, 32, calls_in=(2, 30))
     assert late <= 1.1 * early
-    assert_rows(job.board(end).select("eid", "efeanme", "comments", "unit_count"), (0, "ELM", "a", 1))
+    unexpired = [0, *range(30 * EVENTS_PER_BATCH, 31 * EVENTS_PER_BATCH)]
+    board = job.board(end).select("eid", "efeanme", "comments", "unit_count")
+    assert_rows(board, *((eid, "ELM", "a", 1) for eid in unexpired))
 
 
 def test_the_unanswered_calls_stream_reads_no_more_after_thirty_batches(spark, tmp_path):
