@@ -52,10 +52,11 @@ def _stretches(texts: pa.Array) -> Words:
     data, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
     alphanumeric = _IS_ALPHANUMERIC.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]]]] = True
     is_cut[bounds] = True
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    # The texts lie end to end, but a space that ends one does not lead the first word of the next.
+    is_cut[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_cut[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return Words.encode(stretches, np.searchsorted(cuts, bounds))

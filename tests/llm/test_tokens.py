@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -33,6 +34,13 @@ def test_cutting_into_stretches_changes_no_match(texts):
     assert found == [[match for match, _ in splitter.pre_tokenize_str(text)] for text in texts[1:]]
 
 
+def test_the_matches_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["".join(characters) for length in range(5) for characters in product("s'1.é \n\xa0", repeat=length)]
+    splitter, words = Split(Regex(SPLIT_PATTERN), "isolated"), split_pretokens(pa.array(texts))
+    found = pa.ListArray.from_arrays(words.offsets, words.values.take(words.codes)).to_pylist()
+    assert found == [[match for match, _ in splitter.pre_tokenize_str(text)] for text in texts]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 50, 500_000])
 def test_counts_equal_the_library_however_much_is_broadcast(spark, broadcast_rows):
     path = tokenizer_file("byte_bpe_50k.json")
