@@ -65,15 +65,18 @@ def peak_units_on_scene(un_hi: DataFrame, settings: PollSettings = DEFAULTS) ->
     visits = materialize(arrivals.groupBy(*_RUN_KEY).agg(F.min("at").alias("came")))
     moves = _with_first(visits, un_hi, [TRANSPORTING, CLEARED], "at > came", "went")
     changes = moves.selectExpr(*DISPATCH_KEY, "stack(2, came, 1, went, -1) AS (at, change)").where("at IS NOT NULL")
-    in_order = OrderedGroups.split(changes, DISPATCH_KEY, ["at", "change"], sized_by=visits)
+    seconds = changes.groupBy(*DISPATCH_KEY, "at").agg(
+        F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS arrivals")
+    )
+    in_order = OrderedGroups.split(seconds, DISPATCH_KEY, ["at"], sized_by=visits)
     return (
         in_order.with_running(already_there=sum_before(F.col("change")))
-        .rows.where("change > 0")
+        .rows.withColumn("on_scene", F.expr("already_there + change"))
         .groupBy(*DISPATCH_KEY)
         .agg(
-            F.expr("count(*) AS arrived_units"),
-            F.expr("max(already_there) + 1 AS peak_units"),
-            F.expr("min_by(at, struct(-already_there, at)) AS peak_at"),
+            F.expr("sum(arrivals) AS arrived_units"),
+            F.expr("max(on_scene) AS peak_units"),
+            F.expr("min_by(at, struct(-on_scene, at)) AS peak_at"),
         )
     )
 
