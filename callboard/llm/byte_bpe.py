@@ -47,8 +47,14 @@ WITH RECURSIVE steps(word, start, stop, token, next, finished) AS (
 SELECT word, token FROM steps WHERE finished ORDER BY word, start
 """
 
-# One contraction per step would make a very long word cost the square of its length. A merge only ever
-# brings about merges of greater rank, so all pairs of the least rank can go at once, from left to right.
+# The neighbours with which a token merges at a rank below its own, and so ahead of its own other occurrences.
+EAGER_NEIGHBOURS_SQL = """
+SELECT head AS rank, tail AS neighbour FROM merges WHERE merges.rank < head
+UNION SELECT tail, head FROM merges WHERE merges.rank < tail
+"""
+
+# One contraction per step would make a very long word cost the square of its length. All pairs of the least rank
+# can go at once, from left to right, unless the word holds an eager neighbour of their token.
 CONTRACT_ALL_LEAST_PAIRS_SQL = """
 WITH RECURSIVE steps(word, start, width, token, finished) AS (
     SELECT word, start, 1, token, false FROM letters
@@ -60,12 +66,19 @@ WITH RECURSIVE steps(word, start, width, token, finished) AS (
             LEFT JOIN merges ON merges.head = own.token AND merges.tail = next.token
             WHERE NOT own.finished
         ), least AS MATERIALIZED (
-            SELECT word, min(rank) AS rank FROM pairs GROUP BY word
+            SELECT word, min(rank) AS rank, arg_min(start, (rank::BIGINT << 32) + start) AS leftmost
+            FROM pairs GROUP BY word
+        ), interrupted AS (
+            SELECT DISTINCT word, leftmost
+            FROM pairs JOIN least USING (word) JOIN eager_neighbours eager ON eager.rank = least.rank
+            WHERE neighbour IN (token, least.rank)
         ), chained AS (
             SELECT *, start + width - sum(width) OVER (PARTITION BY word ORDER BY start) AS chain
             FROM pairs SEMI JOIN least USING (word, rank)
         ), chosen AS MATERIALIZED (
-            SELECT * FROM chained QUALIFY row_number() OVER (PARTITION BY word, chain ORDER BY start) % 2 = 1
+            SELECT * FROM chained LEFT JOIN interrupted USING (word)
+            WHERE interrupted.word IS NULL OR start = leftmost
+            QUALIFY row_number() OVER (PARTITION BY word, chain ORDER BY start) % 2 = 1
         )
         SELECT word, start, coalesce(chosen.merged_width, pairs.width), coalesce(chosen.rank, pairs.token),
             least.rank IS NULL
@@ -155,6 +168,7 @@ class BytePairCodec:
         # Spark gives a task one core, and the slices are small enough never to need a spill folder.
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
             database.from_arrow(self.merges).create("merges")
+            database.sql(EAGER_NEIGHBOURS_SQL).create("eager_neighbours")
             database.from_arrow(self.vocabulary).select("rank, hex(bytes) AS hex").create("vocabulary")
             yield database
 

@@ -76,6 +76,21 @@ def test_of_equal_pairs_the_leftmost_is_contracted_and_a_whole_token_needs_no_me
     assert computed(spark, texts, BytePairCodec.of(ranks).encode("text")) == list(map(library_encoder(ranks), texts))
 
 
+def test_in_a_long_word_a_merge_may_bring_about_one_of_lower_rank(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"cd": 256, b"abcd": 257, b"abcda": 258, b"ab": 259}
+    texts = ["abcd" * 10, "abcd" * 100, "ab" * 300]
+    assert computed(spark, texts, BytePairCodec.of(ranks).encode("text")) == list(map(library_encoder(ranks), texts))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_long_words_equal_the_library_under_any_order_of_ranks(spark, seed):
+    rng, spellings = random.Random(seed), [bytes(token) for n in range(2, 6) for token in product(b"ab", repeat=n)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *rng.sample(spellings, 45)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    texts = ["".join(rng.choices("ab", k=period)) * (300 // period) for period in (1, 2, 3, 5, 300)]
+    assert computed(spark, texts, BytePairCodec.of(ranks).encode("text")) == list(map(library_encoder(ranks), texts))
+
+
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark):
     decoded = BytePairCodec.of({bytes([byte]): byte for byte in range(256)}).decode("ids")
     ids = spark.createDataFrame([([0xC3],), ([],), (None,)], "ids array<int>").coalesce(1)
