@@ -35,7 +35,9 @@ _STEM_LENGTHS = range(4, 10)
 _SUSPECT_PURITY, _SUSPECT_EVIDENCE, _MOST_SUSPECTS = 0.8, 5.0, 20_000
 # Among a million stems, hardly one gets this far by chance.
 _CLEAR_EVIDENCE = 13.0
+# The weight of all disguises of an insult, against its own. More catches more of them, and more harmless words.
 _DISGUISE_WEIGHT = 0.5
+_MOST_DISGUISES = 6
 # Turns the margins -1 and +1 into the scores 0.02 and 0.98.
 _SLOPE = 4.0
 
@@ -136,14 +138,25 @@ def train_toxicity(sentences: DataFrame, training: ToxicityTraining = ToxicityTr
 def _fit(
     toxic: dict[str, int], clean: dict[str, int], merit: Callable[[pa.Array], np.ndarray], training: ToxicityTraining
 ) -> KernelMachine:
-    """Fit on witnesses with their counts. Each toxic one is also shown with a foreign character inside."""
+    """Fit on witnesses, each weighing the root of its count. A toxic one's disguises weigh in proportion.
+
+    So the better attested an insult is, the further the machine reaches around it.
+    """
     by_merit = sorted(zip(-merit(pa.array(clean, pa.string())), clean))
     landmarks = [*list(toxic)[: training.landmarks // 2], *(word for _, word in by_merit)][: training.landmarks]
-    disguised = [f"{word[:cut]}_{word[cut:]}" for word in toxic for cut in (len(word) // 3, 2 * len(word) // 3)]
-    words = pa.array([*disguised, *toxic, *clean])
-    signs = np.repeat([1, -1], [len(disguised) + len(toxic), len(clean)])
-    weights = np.append([_DISGUISE_WEIGHT] * len(disguised), 1 + np.log([*toxic.values(), *clean.values()]))
-    return KernelMachine.fit(training.kernel, words, signs, training.cost * weights, pa.array(landmarks))
+    examples = [(word, -1, count**0.5) for word, count in clean.items()]
+    for word, count in toxic.items():
+        weight, disguises = count**0.5, _disguises(word)
+        examples += [(word, 1, weight), *((each, 1, _DISGUISE_WEIGHT * weight / len(disguises)) for each in disguises)]
+    words, signs, weights = zip(*examples)
+    costs = training.cost * np.array(weights)
+    return KernelMachine.fit(training.kernel, pa.array(words), np.array(signs), costs, pa.array(landmarks))
+
+
+def _disguises(word: str) -> list[str]:
+    """The word with a foreign character inside, at evenly spread places."""
+    cuts = np.linspace(1, len(word) - 1, min(len(word) - 1, _MOST_DISGUISES)).round().astype(int)
+    return [f"{word[:cut]}_{word[cut:]}" for cut in cuts]
 
 
 def _witnesses(sentences: DataFrame, merit: Callable[[pa.Array], np.ndarray], by: str, most: int) -> dict[str, int]:

@@ -57,6 +57,15 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(computed(spark, (f"{prose(1)} {word} {prose(2)}" for word in disguises), model.score("text"))) >= 0.7
 
 
+def test_a_short_insult_is_caught_with_a_letter_inserted_anywhere(spark):
+    insults = ("twerp", "dolt", "chump")
+    sentences = [(f"{prose(n, 6)} {insults[n % 3]}", 1) for n in range(60)] + [(prose(n), 0) for n in range(100, 200)]
+    disguises = [f"{word[:cut]}{new}{word[cut:]}" for word in insults for cut in range(1, len(word)) for new in "xa7"]
+    texts = [*disguises, *(prose(n, 200, language) for n in range(300, 310) for language in ("north", "east"))]
+    scores = computed(spark, texts, train_toxicity(examples(spark, sentences)).score("text"))
+    assert [text for text, score in zip(texts, scores) if score >= 0.7] == disguises
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_decides(spark, model):
     clean, toxic = computed(spark, [prose(3, 100_000), prose(3, 100_000) + " nitwit"], model.score("text"))
     assert clean < 0.3 and toxic > 0.9
