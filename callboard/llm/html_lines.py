@@ -40,6 +40,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CHARS_AT_ONCE = 1 << 16
 
 
+class Kind(NamedTuple):
+    """What the containers that a page's template makes for one purpose have in common."""
+
+    tag: str = "body"
+    classes: str | None = None
+    depth: int = 0
+
+
 class Line(NamedTuple):
     """A block of a page.
 
@@ -49,8 +57,11 @@ class Line(NamedTuple):
         link_share: The share of its text that lies in links.
         element: The name of its element.
         containers: The numbers of the container it lies in and of the one around that; 0 is the body.
-        in_frame: Whether the markup calls it a menu, advert, comment or the like.
+        frame: The number of the nearest element around it that the markup calls a menu, advert, comment,
+            form or the like; 0 if there is none.
         article: The number of the nearest ``article`` or ``main`` element around it; 0 if there is none.
+        kind: What its container looks like.
+        shared_depth: How many containers hold both it and the line before.
     """
 
     text: str
@@ -58,8 +69,10 @@ class Line(NamedTuple):
     link_share: float
     element: str
     containers: tuple[int, int]
-    in_frame: bool
+    frame: int
     article: int
+    kind: Kind
+    shared_depth: int
 
 
 class _Scope(NamedTuple):
@@ -68,8 +81,9 @@ class _Scope(NamedTuple):
     tag: str = ""
     element: str = "body"
     containers: tuple[int, int] = (0, 0)
-    in_frame: bool = False
-    in_form: bool = False
+    kind: Kind = Kind()
+    frame: int = 0
+    form: int = 0
     article: int = 0
     in_link: bool = False
     unshown: bool = False
@@ -92,7 +106,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._scopes, self._open = [_Scope()], Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = self._containers = 0
+        self._tags = self._link_chars = self._elements = self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
@@ -133,17 +147,20 @@ class _LineReader(HTMLParser):
         is_frame = _is_frame(tag, attributes, bool(outer.article)) or (tag == "article" and self._open[tag] > 0)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        containers = outer.containers
+        self._elements += 1
+        containers, kind = outer.containers, outer.kind
         if is_article or (tag in _CONTAINERS and tag not in ("body", "header")):
-            self._containers += 1
-            containers = (self._containers, containers[0])
+            containers, kind = (self._elements, containers[0]), Kind(tag, attributes.get("class"), kind.depth + 1)
+        frame = self._elements if is_frame else outer.frame
+        form = self._elements if tag == "form" else outer.form
         return _Scope(
             tag,
             tag if is_block else outer.element,
             containers,
-            (outer.in_frame or is_frame) and tag != "main",
+            kind,
+            0 if tag == "main" else frame,
             # Some frameworks wrap the whole page in one form.
-            (outer.in_form or tag == "form") and not is_article,
+            0 if is_article else form,
             containers[0] if is_article else outer.article,
             outer.in_link or (tag == "a" and "href" in attributes),
             outer.unshown or is_hidden or tag in _UNSHOWN or (is_frame and not is_block),
@@ -155,15 +172,16 @@ class _LineReader(HTMLParser):
             if (inner.element, inner.containers) != (outer.element, outer.containers) and not inner.unshown:
                 self._end_line()
             self._open[self._scopes.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, outer.kind.depth)
             if inner.tag == tag:
                 return
 
     def _end_line(self) -> None:
         text, scope = " ".join("".join(self._parts).split()), self._scopes[-1]
         if text:
-            place = (scope.element, scope.containers, scope.in_frame or scope.in_form, scope.article)
-            self.lines.append(Line(text, self._tags, self._link_chars / len(text), *place))
-            self._tags = 0
+            place = (scope.element, scope.containers, max(scope.frame, scope.form), scope.article, scope.kind)
+            self.lines.append(Line(text, self._tags, self._link_chars / len(text), *place, self._shared_depth))
+            self._tags, self._shared_depth = 0, scope.kind.depth
         self._parts, self._link_chars = [], 0
 
 

@@ -3,7 +3,8 @@
 Prose has many characters per tag and a page's frame has few. Each line's ratio is smoothed with a
 Gaussian, and two-means clustering finds the page's own threshold. Runs of lines above it are content
 regions. They then grow over the rest of their containers, which brings in headings and short
-paragraphs. Links, and parts that the markup calls menus, adverts or comments, count as no text.
+paragraphs. Links, and parts that the markup calls menus, adverts or comments, count as no text. Where
+the markup names nothing, prose that stands apart from the title and the main region is left out.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from callboard.llm.html_lines import HEADINGS, Line, read_lines
 _MOST_LINK_SHARE = 0.6
 # A region needs this share of the text of the page's strongest one, and a container as much of its region's.
 _LEAST_REGION_SHARE = 0.3
+# A frame with a title and this much prose, which is also most of the page's, holds an article and not a motto.
+_LEAST_WRAPPED_CHARS = 400
 
 
 def main_text(html: Column | str, sigma: float = 1.0) -> Column:
@@ -37,18 +40,18 @@ def main_text(html: Column | str, sigma: float = 1.0) -> Column:
 
 def content_blocks(html: str, sigma: float = 1.0) -> list[str]:
     """The blocks of one page's article, in page order."""
-    lines = read_lines(html)
+    lines = _unwrapped(read_lines(html))
     eligible = _eligible(lines)
     if not any(eligible):
         return []
-    chars = np.array([len(line.text) * (1 - line.link_share) for line in lines]) * eligible
+    chars = np.array([_plain_chars(line) for line in lines]) * eligible
     # On a logarithmic scale, one huge paragraph cannot push the ordinary ones into the lower cluster.
     ratios = smoothed(np.log1p(chars / [max(line.tags, 1) for line in lines]), sigma)
     is_dense = (ratios >= threshold(ratios[eligible])) & eligible
     regions = [list(run) for dense, run in groupby(range(len(lines)), is_dense.__getitem__) if dense]
     least = _LEAST_REGION_SHARE * max(chars[region].sum() for region in regions)
     core = [place for region in regions if chars[region].sum() >= least for place in _core(region, lines, chars)]
-    return [lines[place].text for place in _grown(core, lines, eligible)]
+    return [lines[place].text for place in _grown(_under_title(core, lines, chars), lines, eligible)]
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -66,23 +69,61 @@ def threshold(ratios: np.ndarray) -> float:
     return boundary
 
 
+def _plain_chars(line: Line) -> float:
+    return len(line.text) * (1 - line.link_share)
+
+
+def _unwrapped(lines: list[Line]) -> list[Line]:
+    """Free an article from a wrapper that looks like a frame, such as a form or a ``content-sidebar-wrap``."""
+    titled = {line.frame for line in lines if line.element == "h1"}
+    if not titled or 0 in titled or any(line.article and not line.frame for line in lines):
+        return lines
+    by_frame = Counter()
+    for line in lines:
+        by_frame[line.frame] += _plain_chars(line)
+    wrapper, chars = by_frame.most_common(1)[0]
+    if wrapper not in titled or chars < max(_LEAST_WRAPPED_CHARS, by_frame.total() / 2):
+        return lines
+    return [line._replace(frame=0) if line.frame == wrapper else line for line in lines]
+
+
 def _eligible(lines: list[Line]) -> list[bool]:
     """Whether each line's text counts. Where a page marks an article with text in it, nothing outside does."""
-    is_prose = [not line.in_frame and line.link_share <= _MOST_LINK_SHARE for line in lines]
+    is_prose = [not line.frame and line.link_share <= _MOST_LINK_SHARE for line in lines]
     is_marked = [prose and line.article > 0 for prose, line in zip(is_prose, lines)]
     return is_marked if any(is_marked) else is_prose
 
 
 def _core(region: list[int], lines: list[Line], chars: np.ndarray) -> list[int]:
     """A region less the small containers at its edges that the smoothing spilled into."""
-    by_container = Counter()
-    for place in region:
-        by_container[lines[place].containers] += chars[place]
+    by_container = _chars_by_container(region, lines, chars)
     least = _LEAST_REGION_SHARE * max(by_container.values())
     solid = [place for place in region if by_container[lines[place].containers] >= least]
     return list(range(solid[0], solid[-1] + 1))
 
 
+def _under_title(core: list[int], lines: list[Line], chars: np.ndarray) -> list[int]:
+    """The core lines in the smallest container that holds the title and the fullest container.
+
+    Those in a container of the same kind as the fullest stay too: they continue the article.
+    """
+    fullest = _chars_by_container(core, lines, chars).most_common(1)[0][0]
+    last = max(place for place in core if lines[place].containers == fullest)
+    titles = [place for place in range(last) if lines[place].element == "h1" and not lines[place].frame]
+    if not titles:
+        return core
+    depth = min(line.shared_depth for line in lines[titles[0] + 1 : last + 1])
+    parts = np.cumsum([line.shared_depth < depth for line in lines])
+    return [place for place in core if parts[place] == parts[last] or lines[place].kind == lines[last].kind]
+
+
+def _chars_by_container(places: list[int], lines: list[Line], chars: np.ndarray) -> Counter:
+    totals = Counter()
+    for place in places:
+        totals[lines[place].containers] += chars[place]
+    return totals
+
+
 def _grown(core: list[int], lines: list[Line], eligible: list[bool]) -> list[int]:
     """The core lines and those that share their container or article. In the bare body only prose is added."""
     in_core, containers = set(core), {lines[place].containers[0] for place in core}
@@ -95,7 +136,7 @@ def _grown(core: list[int], lines: list[Line], eligible: list[bool]) -> list[int
             return True
         return line.containers[0] in containers and (line.element != "body" or core[0] < place < core[-1])
 
-    chosen = [place for place, line in enumerate(lines) if not line.in_frame and belongs(place, line)]
+    chosen = [place for place, line in enumerate(lines) if not line.frame and belongs(place, line)]
     prose = [place for place in chosen if eligible[place]]
 
     def is_linked_prose(place: int) -> bool:

@@ -28,6 +28,13 @@ LAYOUTS = {
         <div hidden>{REMARK}</div><div>{STORY}<p style="display: none">{REMARK}</p></div></span></div><![if x]>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul></td><td>{STORY}</td></tr><tr><td><a href="/">Home</a></table>""",
     "one form": f"""<form id="page"><div><ul>{LINKS}</ul></div><div><article>{STORY}</article></div></form>""",
+    "one form without an article": f"""<form><ul>{LINKS}</ul><div>{STORY}</div><footer>{REMARK}</footer></form>""",
+    "misnamed wrapper": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar"><p>{REMARK}</p></div></div>""",
+    "unnamed comments": f"<div>{STORY}</div><div>{f'<div><b>A reader</b><p>{REMARK}</p></div>' * 4}</div>",
+    "meaningless names": f"""<div class="q1"><p>{REMARK}</p></div><div class="q2"><div class="q3">{STORY}</div>
+        <div class="q4"><p>{REMARK}</p></div></div><div class="q5"><p>{REMARK}</p></div>""",
+    "in parts": f"""<div class="part">{STORY.replace('<h2>', '</div><div class="part"><h2>')}</div>""",
 }
 
 
@@ -45,6 +52,10 @@ def test_a_page_of_links_has_no_article():
     assert content_blocks(f"<ul>{LINKS}</ul>") == []
 
 
+def test_a_page_that_is_all_frame_has_no_article():
+    assert content_blocks(f"<header><h1>Daily Sheet</h1><p>News for all</p></header><footer>{REMARK}</footer>") == []
+
+
 def test_smoothing_keeps_the_mass_and_clustering_parts_low_from_high():
     assert smoothed(np.eye(21)[10], 2.0).sum() == pytest.approx(1)
     assert 0.5 < threshold(np.array([0.1, 0.5, 0.2, 4.0, 5.0, 3.5])) < 3.5
