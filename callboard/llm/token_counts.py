@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from callboard.llm.batches import Words, flat_map_texts, offsets_of, stream_texts, text_or_empty
+from callboard.llm.batches import Words, flat_map_texts, offsets_of, text_or_empty
 from callboard.llm.pretokens import split_pretokens
 from callboard.llm.rows import row_key
 from callboard.operators.joins import join_on
@@ -83,18 +83,21 @@ def _pieces_per_pretoken(texts: DataFrame, definition: str, specials: list[str])
         words = _pretokens(batch["text"], specials)
         return pa.record_batch([words.values, np.bincount(words.codes)], ["pretoken", "uses"])
 
-    def count_pieces(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        for pretokens in slices:
-            encodings = (tokenizer.encode(pretoken, add_special_tokens=False) for pretoken in pretokens.to_pylist())
-            yield pa.array(map(len, encodings), pa.int32())
+        # No pre-token comes twice, and a worker would keep the cache of every task that it has run.
+        tokenizer.model._resize_cache(0)
+        for batch in batches:
+            encodings = (tokenizer.encode(pretoken, add_special_tokens=False) for pretoken in batch["text"].to_pylist())
+            pieces = pa.array(map(len, encodings), pa.int32())
+            yield pa.record_batch([batch["text"], batch["uses"], pieces], ["pretoken", "uses", "pieces"])
 
     tallies = flat_map_texts(texts.select("text"), "pretoken string, uses long", lambda batches: map(tally, batches))
     vocabulary = tallies.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
-    return vocabulary.withColumn("pieces", stream_texts("pretoken", "int", count_pieces))
+    return flat_map_texts(vocabulary.toDF("text", "uses"), "pretoken string, uses long, pieces int", count_pieces)
 
 
 def _frequencies(texts: DataFrame, specials: list[str]) -> DataFrame:
