@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callboard.concurrency import for_each
 from callboard.functions.stamps import in_lookback, with_times
-from callboard.operators.joins import broadcast_if_small, join_on, unmatched
+from callboard.operators.joins import broadcast_if_small, join_on, measured_broadcasts_only, unmatched
 from callboard.operators.rows import stack
 from callboard.plans.records import call_records
 from callboard.run_log import logged
@@ -51,8 +51,8 @@ class Archive:
             if is_rerun:
                 self._withdraw_moved_events(table, days)
 
-        with logged("archiving the sources"):
-            days = broadcast_if_small(materialize(event_days(sources.agency_event)))
+        with logged("archiving the sources"), measured_broadcasts_only(self.folder.spark):
+            days = broadcast_if_small(materialize(event_days(sources.agency_event)), copies=len(SOURCE_COLUMNS))
             for_each(self.folder.spark, SOURCE_COLUMNS, write)
             touch(self.folder.spark, self._marker)
         return self.read()

@@ -60,6 +60,16 @@ def stored_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and take the number of rows that its tasks wrote to shuffles from the event log."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in _task_metrics(spark, action))
+
+
+def most_bytes_gathered_from_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and take its largest task result, such as the rows for a broadcast, from the event log."""
+    return max(task["Result Size"] for task in _task_metrics(spark, action))
+
+
 def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     start = log.stat().st_size
