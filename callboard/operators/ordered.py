@@ -36,6 +36,12 @@ class Running:
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    def delayed(self, partition: Sequence[str], tick: str, delay: int) -> Column:
+        """The window expression for the rows up to ``delay`` past a row's integer ``tick``, or for those beyond."""
+        direction, end = (F.desc, -delay - 1) if self.looks_ahead else (F.asc, delay)
+        window = Window.partitionBy(*partition).orderBy(direction(tick))
+        return self.aggregate(self.value).over(window.rangeBetween(Window.unboundedPreceding, end))
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""

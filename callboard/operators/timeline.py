@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callboard.operators.ordered import OrderedGroups, Running, max_after, max_before
 from callboard.operators.rows import stack, without_nulls
+from callboard.operators.skew import in_large_group
+from callboard.sources.storage import materialize
 
 
 def read_timeline(
@@ -22,19 +24,64 @@ def read_timeline(
     keys: Sequence[str],
     tick: str,
     sized_by: DataFrame | None = None,
+    delays: Sequence[int] | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add to each probe running aggregates over its key's marks: those up to its ``tick``, or those after it.
 
     Long timelines are cut into blocks, as :class:`OrderedGroups` does, where ``sized_by`` is explained.
     A probe with a null key meets no mark.
+
+    With ``delays``, a probe gives one row per ``delay``, read that many ticks later. The ticks must then be
+    ``bigint``, and those of the probes not null.
     """
     values = {f"_{name}": each.value for name, each in measures.items()}
     marks = without_nulls(marks, [*keys, tick]).withColumns(values).select(*keys, tick, *values)
     timeline = stack([marks.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))])
     running = {name: replace(each, value=F.col(f"_{name}")) for name, each in measures.items()}
+    if delays is not None:
+        answered = _read_delayed(timeline, keys, tick, sized_by, delays, running)
+        return answered.select(*probes.columns, "delay", *measures)
+    return _read(timeline, keys, tick, sized_by, running).select(*probes.columns, *measures)
+
+
+def _read(
+    timeline: DataFrame, keys: Sequence[str], tick: str, sized_by: DataFrame | None, running: dict[str, Running]
+) -> DataFrame:
     scanned = OrderedGroups.split(timeline, keys, [tick, "_is_probe"], sized_by).with_running(**running)
-    return scanned.rows.where("_is_probe").select(*probes.columns, *measures)
+    return scanned.rows.where("_is_probe")
+
+
+def _read_delayed(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    tick: str,
+    sized_by: DataFrame | None,
+    delays: Sequence[int],
+    running: dict[str, Running],
+) -> DataFrame:
+    """A probe is shuffled and sorted once, with a frame per delay. Only long timelines get a copy of it per delay."""
+
+    def reading(delay: int) -> Column:
+        values = (each.combine(each.delayed(keys, tick, delay), F.lit(None)) for each in running.values())
+        return F.struct(F.lit(delay).alias("delay"), *(value.alias(name) for name, value in zip(running, values)))
+
+    def read_whole(rows: DataFrame) -> DataFrame:
+        answered = rows.withColumn("_readings", F.array(*map(reading, delays))).where("_is_probe")
+        return answered.select(*rows.columns, F.inline("_readings"))
+
+    def read_in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        own_delays = F.when(F.col("_is_probe"), F.lit(list(delays))).otherwise(F.lit([0]))
+        copies = rows.withColumn("delay", F.explode(own_delays)).withColumn("_at", F.col(tick) + F.col("delay"))
+        return _read(copies, keys, "_at", sizes, running)
+
+    sizes = timeline if sized_by is None else sized_by
+    if not delays:
+        return read_in_blocks(timeline, sizes)
+    if (is_long := in_large_group(sizes, keys)) is None:
+        return read_whole(timeline)
+    long = materialize(timeline.where(is_long))
+    return stack([read_whole(timeline.where(~is_long)), read_in_blocks(long, long)])
 
 
 def greatest_nearby(

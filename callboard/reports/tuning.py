@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.functions.stamps import last_cutoff
-from callboard.functions.times import (
-    MINUTE,
-    SECOND,
-    ceil_to,
-    floor_to,
-    interval,
-    second_number,
-    seconds_between,
-    time_literal,
-)
+from callboard.functions.times import MINUTE, SECOND, ceil_to, floor_to, second_number, seconds_between, time_literal
 from callboard.operators.ordered import sum_after, sum_before
 from callboard.operators.rows import stack, without_nulls
 from callboard.operators.timeline import read_timeline
@@ -65,20 +56,16 @@ def unit_lookback_tuning(
     agency_event: DataFrame, un_hi: DataFrame, lookback_minutes: Sequence[int], settings: PollSettings = DEFAULTS
 ) -> DataFrame:
     """Per agency, the arrivals that each lookback would capture and the calls it would count in full."""
-    deadlines = (
-        accepted_calls(agency_event, "ag_id")
-        .withColumn("lookback_minutes", F.explode(F.lit(list(lookback_minutes))))
-        .withColumn("visible_at", F.col("created_at") + interval(MINUTE) * F.col("lookback_minutes"))
-        .select(*DISPATCH_KEY, "lookback_minutes", "visible_at")
-    )
+    calls = accepted_calls(agency_event, "ag_id").select(*DISPATCH_KEY, second_number("created_at").alias("second"))
     records, one = without_nulls(arrival_records(un_hi, settings), ["unid"]), F.lit(1)
-    sizes = stack([records, agency_event])
+    units = first_arrivals(records).withColumn("second", second_number("visible_at"))
+    sizes, delays = stack([records, agency_event]), [minutes * 60 for minutes in lookback_minutes]
     counted = read_timeline(
-        deadlines, first_arrivals(records), DISPATCH_KEY, "visible_at", sizes, seen=sum_before(one), late=sum_after(one)
+        calls, units, DISPATCH_KEY, "second", sizes, delays, seen=sum_before(one), late=sum_after(one)
     )
     return (
         counted.where("seen + late > 0")
-        .groupBy("ag_id", "lookback_minutes")
+        .groupBy("ag_id", F.expr("int(delay div 60) AS lookback_minutes"))
         .agg(
             F.expr("sum(seen + late) AS arrivals"),
             F.expr("sum(seen) AS captured_arrivals"),

@@ -19,7 +19,7 @@ from callboard.reports.tuning import unit_lookback_tuning
 from callboard.reports.units import first_arrival_waits, peak_units_on_scene, unit_response_times
 from callboard.schemas import SOURCE_COLUMNS, TABLES
 from tests.support.rows import NOON, RECENT
-from tests.support.sessions import NO_BROADCASTS, configured, most_rows_shuffled_to_a_task, plan_of
+from tests.support.sessions import NO_BROADCASTS, configured, most_rows_shuffled_to_a_task, plan_of, rows_shuffled
 
 HOT_ROWS = 12_000
 
@@ -117,3 +117,12 @@ def test_no_task_gets_even_half_of_a_hot_address(spark):
     address = dict.fromkeys(("estnum", "edirpre", "efeanme", "efeatyp"), "if(id % 3 = 0, 0, id)")
     tables = generated(spark, "agency_event", eid="id"), generated(spark, "common_event", eid="id", **address)
     assert largest_task(spark, lambda: repeat_address_events(*tables, timedelta(hours=2))) < HOT_ROWS / 2
+
+
+def test_more_unit_lookbacks_do_not_multiply_the_calls_that_are_sorted(spark):
+    calls, units = (generated(spark, name, eid="id") for name in ("agency_event", "un_hi"))
+
+    def shuffled(lookback_minutes):
+        return rows_shuffled(spark, lambda: unit_lookback_tuning(calls, units, lookback_minutes).collect())
+
+    assert shuffled(range(5, 61, 5)) < 1.1 * shuffled([25])
