@@ -17,7 +17,7 @@ from callboard.functions.text import empty_as_null
 from callboard.functions.times import time_literal
 from callboard.jobs.archive import Archive, days_of, event_days, on_days
 from callboard.jobs.ingest import set_aside
-from callboard.operators.joins import broadcast_if_small, join_on, narrow_to
+from callboard.operators.joins import broadcast_if_small, join_on, measured_broadcasts_only, narrow_to
 from callboard.operators.rows import no_rows, stack, without_nulls
 from callboard.plans.feed import VERSION_KEYS, changes_to, keyed_versions, new_changes, replace_versions
 from callboard.run_log import logged
@@ -36,13 +36,13 @@ def load_changes(archive: Archive, feed: DataFrame, through: datetime, after: da
     """
     spark = archive.folder.spark
     pending = VersionedTable(spark, f"{archive.folder.root}/_pending_days", _PENDING_DAYS)
-    with logged(f"loading the archive through {through}"):
+    with logged(f"loading the archive through {through}"), measured_broadcasts_only(spark):
         _rewrite_pending_days(archive, pending)
         is_due = (F.col("visible_at") > time_literal(after)) & (F.col("visible_at") <= time_literal(through))
         changes = materialize(empty_as_null(feed.where(is_due)))
         if changes.isEmpty():
             return
-        events = broadcast_if_small(materialize(_touched_events(archive, changes)))
+        events = broadcast_if_small(materialize(_touched_events(archive, changes)), copies=len(SOURCE_COLUMNS))
         days = days_of(events.selectExpr("explode(array(old_day, new_day, NULL)) AS event_day"))
         rewrites = for_each(spark, SOURCE_COLUMNS, lambda table: _rewrites(archive, table, days, events, changes))
         pending.replace(stack([no_rows(spark, _PENDING_DAYS), *rewrites.values()]))
