@@ -5,8 +5,8 @@ the benchmark's passages. A candidate is a leak if the two have a long common su
 shorter one and the item's answer is nearby. Words count by their inverse frequency in the corpus,
 so a string of function words proves nothing.
 
-The benchmark is the query set. It is taken in shards of bounded size, each of which costs two scans
-of the corpus, one for the frequencies and one for the search. No text is shuffled to find leaks.
+The benchmark is the query set. It is taken in shards of bounded size, each of which costs three scans
+of the whole corpus: for the words' frequencies, the space and the search. No text is shuffled to find leaks.
 """
 
 from __future__ import annotations
@@ -23,13 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callboard.llm.batches import flat_map_texts, text_or_empty
-from callboard.llm.latent_space import NO_TERM, Passages, fit_term_vectors, inverse_frequencies, plain_words
+from callboard.llm.latent_space import (
+    NO_TERM,
+    Passages,
+    fit_term_vectors,
+    inverse_frequencies,
+    passage_counts,
+    plain_words,
+)
 from callboard.llm.rows import row_key, whole_row
-from callboard.llm.sampling import sample_texts
 from callboard.operators.joins import broadcast_if_small, join_on
 from callboard.sources.storage import materialize, materialize_as_table
 
-_SAMPLE_TASKS = 8
 _CELLS_AT_ONCE = 1 << 21
 _CANDIDATES_AT_ONCE = 2048
 # The closing words that stand in for the answer of an item that has none.
@@ -48,9 +53,7 @@ class LeakSearch:
         copy_overlap: The weighted share of a benchmark passage that is a leak when found in order.
         paraphrase_overlap: The share that is enough together with the answer.
         min_words: Shorter items cannot be told from chance and are not searched for.
-        sample_rows: The most documents that the space is fitted on, besides the benchmark.
-        sample_bytes: The most bytes of them.
-        common_terms: How many of their commonest words join the benchmark's in the vocabulary.
+        common_terms: How many of the corpus's commonest words join the benchmark's in the vocabulary.
         shard_bytes: About how much benchmark text is searched for at once.
     """
 
@@ -59,8 +62,6 @@ class LeakSearch:
     copy_overlap: float = 0.6
     paraphrase_overlap: float = 0.4
     min_words: int = 6
-    sample_rows: int = 1000
-    sample_bytes: int = 1 << 20
     common_terms: int = 8192
     shard_bytes: int = 2 << 20
 
@@ -101,12 +102,11 @@ def _worst_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_c
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", text_or_empty("text").alias("text"), text_or_empty(answer).alias("answer"))
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / search.shard_bytes)
-    sample = materialize_as_table(sample_texts(texts.select("text"), search.sample_rows, search.sample_bytes))
     kinds = {**dict(texts.dtypes), **dict(items.dtypes)}
     schema = f"key {kinds['key']}, item_id {kinds['item_id']}, overlap double, answer_found boolean"
 
     def leaks_of(shard: int) -> DataFrame:
-        index = fit_index(texts, sample, items.where(f"pmod(xxhash64(text), {shards}) = {shard}"), search)
+        index = fit_index(texts, texts, items.where(f"pmod(xxhash64(text), {shards}) = {shard}"), search)
         return materialize_as_table(flat_map_texts(texts, schema, lambda batches: map(index.leaks_in, batches)))
 
     leaks = reduce(DataFrame.union, map(leaks_of, range(shards)))
@@ -114,24 +114,27 @@ def _worst_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_c
     return worst.selectExpr("key", "leak.item_id", "-leak.lack AS overlap", "NOT leak.no AS answer_found")
 
 
-def fit_index(texts: DataFrame, sample: DataFrame, items: DataFrame, search: LeakSearch) -> BenchmarkIndex:
-    """Index one shard of items, with frequencies from all ``texts`` and a space fitted on the items and ``sample``."""
+def fit_index(texts: DataFrame, background: DataFrame, items: DataFrame, search: LeakSearch) -> BenchmarkIndex:
+    """Index one shard of items, with words counted in all ``texts`` and a space of the items and all ``background``."""
     table = items.distinct().toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
     table = table.filter(plain_words(table["text"].combine_chunks()).counts >= search.min_words)
     questions, answers = table["text"].combine_chunks(), table["answer"].combine_chunks()
     own = plain_words(pa.concat_arrays([questions, answers]))
-    background = plain_words(sample.toArrow()["text"].combine_chunks().sort())
-    commonest = np.argsort(-np.bincount(background.codes), kind="stable")[: search.common_terms]
-    vocabulary = pc.unique(pa.concat_arrays([own.values, background.values.take(commonest)]))
-    weights = inverse_frequencies(texts, vocabulary)
-    # The sample as a whole weighs no more than the benchmark, whose directions the space has to keep.
-    emphasis = min(1.0, math.sqrt(len(own.codes) / max(len(background.codes), 1)))
-    rows = items.select("text", F.lit(1.0).alias("emphasis")).union(sample.select("text", F.lit(emphasis)))
+    counts = materialize_as_table(passage_counts(texts))
+    # The empty word, which counts all passages, comes first.
+    commonest = counts.orderBy(F.desc("passages"), "word").take(search.common_terms + 1)
+    common_words = pa.array([row.word for row in commonest[1:]], own.values.type)
+    vocabulary = pc.unique(pa.concat_arrays([own.values, common_words]))
+    weights, passages = inverse_frequencies(texts, vocabulary, counts), Passages.cut(questions, vocabulary)
+    # The corpus as a whole weighs no more than the benchmark, whose directions the space has to keep.
+    emphasis = min(1.0, math.sqrt(len(passages.owners) / max(commonest[0].passages if commonest else 0, 1)))
+    guide = materialize(items.select("text", F.lit(1.0).alias("emphasis")))
+    rows = guide.union(background.select("text", F.lit(emphasis)))
     return BenchmarkIndex(
         vocabulary,
         weights,
-        fit_term_vectors(materialize(rows.repartition(_SAMPLE_TASKS)), vocabulary, weights, search.dimensions),
-        Passages.cut(questions, vocabulary),
+        fit_term_vectors(rows, vocabulary, weights, search.dimensions, guide),
+        passages,
         table["item_id"].combine_chunks(),
         _answer_terms(questions, answers, vocabulary),
         search,

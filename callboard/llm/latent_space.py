@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,12 @@ STEP = 16
 NO_TERM = 0
 
 _OVERSAMPLING, _POWER_ITERATIONS = 8, 2
-_TERMS_PER_ROW = 512
-_STEPS_AT_ONCE = 512
+# Random directions that join those of a guide, so that what only the other texts share is found too.
+_FREE_DIRECTIONS = 16
+_TERMS_PER_ROW = 32
+_TASKS_PER_SUM = 64
+_STEPS_AT_ONCE = 256
+_SLICES_PER_TALLY = 8
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -47,7 +52,11 @@ class Passages:
     def cut(cls, texts: pa.Array, vocabulary: pa.Array) -> Passages:
         """Cover all words of the texts. A word's term is its place in the vocabulary, counted from 1."""
         words = plain_words(texts)
-        terms = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1
+        return cls.of_words(words, pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1)
+
+    @classmethod
+    def of_words(cls, words: Words, terms: np.ndarray) -> Passages:
+        """Cover all words, given the term of each distinct one."""
         rows = -(-words.counts // STEP)
         first_rows = offsets_of(rows + 1) + 1
         steps = np.full((first_rows[-1] + 1) * STEP, NO_TERM, np.int32)
@@ -63,26 +72,55 @@ class Passages:
 
     def project(self, term_vectors: np.ndarray) -> np.ndarray:
         """Unit vectors along the sums of the passages' term vectors. A term counts once per step."""
-        terms = _once_per_row(self.steps)
-        starts = range(0, len(terms), _STEPS_AT_ONCE)
-        sums = np.concatenate([term_vectors[terms[start : start + _STEPS_AT_ONCE].T].sum(axis=0) for start in starts])
+        sums = _row_sums(term_vectors, _once_per_row(self.steps))
         return _unit(sums[self.firsts] + sums[self.firsts + 1])
 
+    def gram_product(self, weights: np.ndarray, emphasis: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        """``A.T @ (A @ basis)``, where a row of ``A`` is the sum of the TF-IDF rows of a passage's two steps.
 
-def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Each term's smoothed inverse frequency among all passages of all ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            terms = _once_per_row(Passages.cut(batch["text"], vocabulary).terms())
-            found = np.bincount(terms.ravel(), minlength=len(counts))
-            found[NO_TERM] = len(terms)
-            counts += found
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["term", "passages"])
-
-    tallies = flat_map_texts(texts.select("text"), "term long, passages long", count)
-    totals = tallies.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
+        These are scaled so that, side by side, they are as long as the ``emphasis`` of their text.
+        """
+        terms = _once_per_row(self.steps)
+        squares = np.square(weights)[terms].sum(axis=1)
+        squares = squares[self.firsts] + squares[self.firsts + 1]
+        scales = np.zeros((len(terms) - 1, 1), np.float32)
+        scales[self.firsts, 0] = np.square(emphasis[self.owners]) / np.maximum(squares, 1e-12)
+        sums = _row_sums(weights[:, None] * basis, terms)
+        images = sums[:-1] + sums[1:]
+        images *= scales
+        # Each step takes back the images of the two passages that cover it; the outermost rows are blank.
+        np.add(images[:-1], images[1:], out=sums[1:-1])
+        return weights[:, None] * _term_sums(sums, terms, len(weights))
+
+
+def passage_counts(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of all ``text`` with the number of ``passages`` that hold it. The empty word is in all of them."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(batch["text"])
+        terms = _once_per_row(Passages.of_words(words, np.arange(1, len(words.values) + 1, dtype=np.int32)).terms())
+        found = np.bincount(terms.ravel(), minlength=len(words.values) + 1)
+        found[NO_TERM] = len(terms)
+        spellings = pa.concat_arrays([pa.array([""], words.values.type), words.values])
+        return pa.record_batch([spellings, found], ["word", "passages"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while counts := list(map(count, islice(batches, _SLICES_PER_TALLY))):
+            totals = pa.Table.from_batches(counts).group_by("word", use_threads=False).aggregate([("passages", "sum")])
+            yield from pa.table({"word": totals["word"], "passages": totals["passages_sum"]}).to_batches()
+
+    tallies = flat_map_texts(texts.select("text"), "word string, passages long", tally)
+    return tallies.groupBy("word").agg(F.sum("passages").alias("passages"))
+
+
+def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array, counts: DataFrame | None = None) -> np.ndarray:
+    """Each term's smoothed inverse frequency among all passages of all ``text``.
+
+    ``counts`` are the texts' :func:`passage_counts`, if they are at hand.
+    """
+    words = pa.table({"word": ["", *vocabulary.to_pylist()], "term": np.arange(len(vocabulary) + 1)})
+    counts = passage_counts(texts) if counts is None else counts
+    totals = counts.join(F.broadcast(texts.sparkSession.createDataFrame(words)), "word").toArrow()
     passages = np.zeros(len(vocabulary) + 1)
     passages[totals["term"].to_numpy()] = totals["passages"].to_numpy()
     weights = 1 + np.log((1 + passages[NO_TERM]) / (1 + passages))
@@ -90,34 +128,46 @@ def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def fit_term_vectors(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, dimensions: int) -> np.ndarray:
+def fit_term_vectors(
+    texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, dimensions: int, guide: DataFrame | None = None
+) -> np.ndarray:
     """The vectors that fold a passage's terms into the leading singular directions of ``(text, emphasis)``.
 
     The matrix has a TF-IDF row of length ``emphasis`` per passage and stays on the executors, which
     multiply it and its transpose with a thin basis. Only that basis, terms by dimensions, is gathered.
+
+    Power iterations prepare the basis, on the ``guide`` if one names the few rows that weigh most. The
+    directions and their lengths then come from its product with all rows, by Nyström's method (section 5.4).
     """
-    size = (len(weights), min(dimensions + _OVERSAMPLING, len(weights)))
-    basis = np.random.default_rng(0).standard_normal(size, np.float32)
+    random = np.random.default_rng(0)
+    basis = random.standard_normal((len(weights), min(dimensions + _OVERSAMPLING, len(weights))), np.float32)
     for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(_gram_product(texts, vocabulary, weights, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, vocabulary, weights, basis))
-    leading = np.flatnonzero(squares > 1e-5 * squares[-1])[-dimensions:]
+        basis = np.linalg.qr(_gram_product(texts if guide is None else guide, vocabulary, weights, basis)).Q
+    if guide is not None:
+        basis = np.linalg.qr(np.hstack([basis, random.standard_normal((len(basis), _FREE_DIRECTIONS), np.float32)])).Q
+    image = _gram_product(texts, vocabulary, weights, basis)
+    squares, rotation = _leading_eigenpairs(basis.T @ image, basis.shape[1])
+    root = image @ (rotation / np.sqrt(squares))
+    squares, rotation = _leading_eigenpairs(root.T @ root, dimensions)
     # Directions that many passages share, such as a language's, are damped; those of less than one are not raised.
-    return weights[:, None] * (basis @ (rotation[:, leading] / np.sqrt(np.maximum(squares[leading], 1))))
+    return weights[:, None] * (root @ (rotation / np.sqrt(squares * np.maximum(squares, 1))))
+
+
+def _leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(matrix)
+    leading = np.flatnonzero(values > 1e-5 * values[-1])[-most:]
+    return values[leading], vectors[:, leading]
 
 
 def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ (A @ basis)`` for the passage matrix ``A``, summed over the tasks in blocks of terms."""
+    """``A.T @ (A @ basis)`` for the passage matrix ``A``, summed in blocks of terms: over some tasks, then over all."""
+    basis = np.ascontiguousarray(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(basis)
         for batch in batches:
             passages = Passages.cut(batch["text"], vocabulary)
-            terms = _once_per_row(passages.terms().reshape(-1, STEP)).reshape(-1, 2 * STEP)
-            entries = _unit(weights[terms]) * batch["emphasis"].to_numpy()[passages.owners, None]
-            images = sum(column[:, None] * basis[own] for column, own in zip(entries.T, terms.T))
-            for sums, image in zip(product.T, images.T):
-                sums += np.bincount(terms.ravel(), (entries * image[:, None]).ravel(), len(basis))
+            product += passages.gram_product(weights, batch["emphasis"].to_numpy(), basis)
         starts = range(0, len(product), _TERMS_PER_ROW)
         blocks = [product[start : start + _TERMS_PER_ROW].tobytes() for start in starts]
         yield pa.record_batch([pa.array(starts), pa.array(blocks)], ["start", "block"])
@@ -127,8 +177,46 @@ def _gram_product(texts: DataFrame, vocabulary: pa.Array, weights: np.ndarray, b
         return pa.table({"start": parts["start"][:1], "block": [total.tobytes()]})
 
     schema = "start long, block binary"
-    blocks = sorted(flat_map_texts(texts, schema, multiply).groupBy("start").applyInArrow(add_up, schema).collect())
-    return np.frombuffer(b"".join(row.block for row in blocks), np.float32).reshape(basis.shape)
+    share = F.floor(F.spark_partition_id() / _TASKS_PER_SUM)
+    parts = flat_map_texts(texts, schema, multiply).withColumn("share", share)
+    shares = parts.groupBy("start", "share").applyInArrow(add_up, schema)
+    product = np.zeros_like(basis)
+    for start, block in shares.groupBy("start").applyInArrow(add_up, schema).collect():
+        product[start : start + _TERMS_PER_ROW] = np.frombuffer(block, np.float32).reshape(-1, basis.shape[1])
+    return product
+
+
+def _row_sums(vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``vectors[places].sum(axis=1)``, where vector 0 is zero. Rows of like fullness go together, to skip their 0s."""
+    places = np.sort(places, axis=1)
+    blanks = (places == 0).sum(axis=1, dtype=np.uint8)
+    order = np.argsort(blanks, kind="stable")
+    sums = np.empty((len(places), vectors.shape[1]), vectors.dtype)
+    for start in range(0, len(order), _STEPS_AT_ONCE):
+        rows = order[start : start + _STEPS_AT_ONCE]
+        total = vectors.take(places[rows, -1], axis=0)
+        for column in places[rows, blanks[rows[0]] : -1].T:
+            total += vectors.take(column, axis=0)
+        sums[rows] = total
+    return sums
+
+
+def _term_sums(vectors: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` terms, the sum of the vectors of the steps that hold it. Step 0 is blank."""
+    steps, found = np.nonzero(terms)[0], terms[terms != NO_TERM]
+    members = steps[np.argsort(found.astype(np.min_scalar_type(size)), kind="stable")]
+    counts = np.bincount(found, minlength=size)
+    # A term's steps fill rows of their own, whose sums are summed in the same way until each term has one left.
+    while True:
+        rows = np.maximum(-(-counts // STEP), 1)
+        first_rows = offsets_of(rows) + 1
+        owners, ranks = spread(counts)
+        places = np.zeros(first_rows[-1] * STEP, np.int32)
+        places[first_rows[owners] * STEP + ranks] = members
+        vectors = _row_sums(vectors, places.reshape(-1, STEP))
+        if len(vectors) == size + 1:
+            return vectors[1:]
+        members, counts = np.arange(1, len(vectors)), rows
 
 
 def _once_per_row(terms: np.ndarray) -> np.ndarray:

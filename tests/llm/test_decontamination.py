@@ -97,3 +97,33 @@ def test_the_distributed_svd_finds_the_leading_directions(spark):
     folded = matrix @ (fit_term_vectors(texts, pa.array(vocabulary), weights, 4)[1:] / weights[1:, None])
     exact = np.linalg.svd(matrix).U[:, :4]
     assert folded @ folded.T == pytest.approx(exact @ exact.T, abs=1e-3)
+
+
+def test_the_vocabulary_and_the_space_come_from_every_document(spark, monkeypatch):
+    indexes = []
+
+    def recorded(*arguments):
+        indexes.append(fit_index(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr("callboard.llm.decontamination.fit_index", recorded)
+    # One very long made-up text, among many short ones, holds the corpus's two commonest words.
+    find_leaks(documents(spark, [*(prose(n, 20) for n in range(1500)), "zyx wvu " * 150_000]), benchmark(spark))
+    (index,) = indexes
+    assert {"zyx", "wvu"} <= set(index.vocabulary.to_pylist())
+    first, second = Passages.cut(pa.array(["zyx", "wvu"]), index.vocabulary).project(index.term_vectors)
+    assert first @ second == pytest.approx(1, abs=1e-3)
+
+
+def test_the_gram_product_equals_that_of_the_dense_matrix():
+    rng, vocabulary = np.random.default_rng(0), [f"w{n}" for n in range(30)]
+    texts = [" ".join(rng.choice([*vocabulary[:-1], "other"], size)) for size in (0, 1, 17, 40, 20_000)] + ["other"]
+    passages = Passages.cut(pa.array(texts), pa.array(vocabulary))
+    weights, emphasis = np.append(0, 1 + rng.random(30)).astype(np.float32), rng.random(len(texts))
+    basis = rng.standard_normal((31, 5), np.float32)
+
+    in_step = (passages.steps[:, :, None] == np.arange(31)).any(axis=1) * weights
+    halves = in_step[passages.firsts], in_step[passages.firsts + 1]
+    lengths = np.maximum(np.linalg.norm(np.hstack(halves), axis=1), 1e-9)
+    matrix = sum(halves) * (emphasis[passages.owners] / lengths)[:, None]
+    assert passages.gram_product(weights, emphasis, basis) == pytest.approx(matrix.T @ matrix @ basis, abs=1e-3)
