@@ -155,7 +155,7 @@ def fit_term_vectors(
 
 def _leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(matrix)
-    leading = np.flatnonzero(values > 1e-5 * values[-1])[-most:]
+    leading = np.flatnonzero(values > 1e-5 * values.max(initial=0))[-most:]
     return values[leading], vectors[:, leading]
 
 
