@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from callboard.llm.batches import flat_map_texts, text_or_empty
 from callboard.llm.latent_space import (
     NO_TERM,
+    STEP,
     Passages,
     fit_term_vectors,
     inverse_frequencies,
@@ -37,6 +38,10 @@ from callboard.sources.storage import materialize, materialize_as_table
 
 _CELLS_AT_ONCE = 1 << 21
 _CANDIDATES_AT_ONCE = 2048
+# The size of the hash table of a benchmark passage's words, and the type of its entries.
+_SLOTS, _BIT_PER_WORD = 512, np.dtype(f"<u{2 * STEP // 8}")
+# The allowance for adding up the same weights in another order.
+_ROUNDING = 1e-4
 # The closing words that stand in for the answer of an item that has none.
 _CLOSING_WORDS = 3
 # How far from a matching passage the answer may stand.
@@ -164,7 +169,7 @@ class BenchmarkIndex:
     def leaks_in(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """``(key, item_id, overlap, answer_found)`` for each row of ``(key, text)`` and item leaked into it."""
         passages, worst = Passages.cut(batch["text"], self.vocabulary), {}
-        for found, sought in self.candidates(passages):
+        for found, sought in self._within_reach(passages):
             overlaps = self._overlaps(self.passages.terms(sought), passages.terms(found, margin=1))
             for hit in np.flatnonzero(overlaps >= self.search.paraphrase_overlap):
                 pair = (passages.owners[found[hit]], self.passages.owners[sought[hit]])
@@ -178,16 +183,53 @@ class BenchmarkIndex:
 
     def candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a given and a benchmark passage whose cosine is high enough, a bounded number at a time."""
-        # A short item fills only part of the passage around it, which bounds their cosine.
-        fullness = (self.passages.terms() != NO_TERM).mean(axis=1, dtype=np.float32)
-        queries = self.passages.project(self.term_vectors) / np.sqrt(fullness)[:, None]
-        vectors, at_once = passages.project(self.term_vectors), _CELLS_AT_ONCE // (len(queries) + 1) + 1
-        for start in range(0, len(vectors), at_once):
-            cells = np.flatnonzero(vectors[start : start + at_once] @ queries.T >= self.search.min_cosine)
+        at_once = _CELLS_AT_ONCE // (len(self._queries) + 1) + 1
+        for start in range(0, len(passages.owners), at_once):
+            vectors = passages.project(self.term_vectors, slice(start, start + at_once))
+            cells = np.flatnonzero(vectors @ self._queries.T >= self.search.min_cosine)
             for first in range(0, len(cells), _CANDIDATES_AT_ONCE):
-                found, sought = np.divmod(cells[first : first + _CANDIDATES_AT_ONCE], len(queries))
+                found, sought = np.divmod(cells[first : first + _CANDIDATES_AT_ONCE], len(self._queries))
                 yield start + found, sought
 
+    @cached_property
+    def _queries(self) -> np.ndarray:
+        # A short item fills only part of the passage around it, which bounds their cosine.
+        fullness = (self.passages.terms() != NO_TERM).mean(axis=1, dtype=np.float32)
+        return self.passages.project(self.term_vectors) / np.sqrt(fullness)[:, None]
+
+    @cached_property
+    def _word_shares(self) -> np.ndarray:
+        weights = self.weights[self.passages.terms()]
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    @cached_property
+    def _word_bits(self) -> np.ndarray:
+        """For each benchmark passage and slot, one bit per word of the passage: whether it falls into that slot."""
+        slots = _slots(self.passages.terms())
+        bits = np.zeros((len(slots), _SLOTS), _BIT_PER_WORD)
+        for place, column in enumerate(slots.T):
+            bits[np.arange(len(slots)), column] |= 1 << place
+        return bits
+
+    def _within_reach(self, passages: Passages) -> Iterator[np.ndarray]:
+        """The candidates that may share enough words for a leak, at one lookup per word, a bounded number at a time.
+
+        Different words of one slot pass for equal here. That only raises a share, so no leak is lost.
+        """
+        slotted, kept = replace(passages, steps=_slots(passages.steps)), np.empty((2, 0), np.int64)
+        for found, sought in self.candidates(passages):
+            cells = slotted.terms(found, margin=1)
+            cells += sought[:, None] * _SLOTS
+            bits = np.bitwise_or.reduce(self._word_bits.take(cells), axis=1, keepdims=True)
+            is_met = np.unpackbits(bits.astype(_BIT_PER_WORD).view(np.uint8), axis=1, bitorder="little")
+            shares = np.einsum("ij,ij->i", self._word_shares.take(sought, axis=0), is_met.astype(np.float32))
+            enough = shares >= self.search.paraphrase_overlap - _ROUNDING
+            kept = np.hstack([kept, [found[enough], sought[enough]]])
+            if kept.shape[1] >= _CANDIDATES_AT_ONCE:
+                yield kept
+                kept = kept[:, :0]
+        yield kept
+
     def _overlaps(self, needles: np.ndarray, haystacks: np.ndarray) -> np.ndarray:
         """The subsequence shares. Where the shared words are too few in any order, their share stands in."""
         weights, is_shared = self.weights[needles], (needles[:, :, None] == haystacks[:, None, :]).any(axis=2)
@@ -206,6 +248,10 @@ def subsequence_shares(needles: np.ndarray, haystacks: np.ndarray, weights: np.n
     return best[-1] / weights[needles].sum(axis=1)
 
 
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return (terms % _SLOTS).astype(np.intp)
+
+
 def _holds(passages: Passages, passage: int, answer: np.ndarray) -> bool:
     """Whether the answer stands word for word near a passage, within the same text."""
     first, last = np.searchsorted(passages.owners, passages.owners[passage] + np.arange(2)) - [0, 1]

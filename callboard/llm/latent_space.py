@@ -27,11 +27,44 @@ _TASKS_PER_SUM = 64
 _STEPS_AT_ONCE = 256
 _SLICES_PER_TALLY = 8
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_WIDE_SPACES = np.array([space.encode() for space in _WHITE_SPACE if not space.isascii()])
+
 
 def plain_words(texts: pa.Array) -> Words:
     """Words in one case and without the marks around them."""
     words = Words.split(texts)
-    return words.respelled(pc.replace_substring(pc.utf8_lower(pc.utf8_trim(words.values, PUNCTUATION)), "ß", "ss"))
+    return words.respelled(_one_case(pc.utf8_trim(words.values, PUNCTUATION)))
+
+
+def _one_case(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+
+
+def _plain_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """:func:`plain_words` without a dictionary: pieces, which of them are words, and where each text's words start."""
+    pieces, offsets = _cut_before_spaces(_one_case(texts))
+    pieces = pc.utf8_trim(pieces, _WHITE_SPACE + PUNCTUATION)
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    return pieces, is_word, offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each white space character, without copying them, and where each text's pieces start."""
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    content = (content or pa.py_buffer(b""))[bounds[0] : bounds[-1]]
+    data, bounds = np.frombuffer(content, np.uint8), bounds - bounds[0]
+    # Bytes wrap around, so one comparison tests a range: of ASCII spaces, then of the first bytes of wider ones.
+    is_cut = np.append((data - 0x09 < 5) | (data - 0x1C < 5), True)
+    wide = np.flatnonzero((data == 0xC2) | (data - 0xE1 < 3))
+    heads = data.take(wide[:, None] + np.arange(3), mode="clip")
+    heads[heads[:, 0] == 0xC2, 2] = 0
+    is_cut[wide] = np.isin(heads.view("S3").ravel(), _WIDE_SPACES)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
 
 
 @dataclass(frozen=True)
@@ -51,29 +84,32 @@ class Passages:
     @classmethod
     def cut(cls, texts: pa.Array, vocabulary: pa.Array) -> Passages:
         """Cover all words of the texts. A word's term is its place in the vocabulary, counted from 1."""
-        words = plain_words(texts)
-        return cls.of_words(words, pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1)
+        pieces, is_word, offsets = _plain_pieces(texts)
+        return cls.of_terms(pc.index_in(pieces, vocabulary).fill_null(-1).to_numpy()[is_word] + 1, offsets)
 
     @classmethod
-    def of_words(cls, words: Words, terms: np.ndarray) -> Passages:
-        """Cover all words, given the term of each distinct one."""
-        rows = -(-words.counts // STEP)
+    def of_terms(cls, terms: np.ndarray, offsets: np.ndarray) -> Passages:
+        """Cover all words, given as the terms of consecutive texts and where each text starts."""
+        counts = np.diff(offsets)
+        rows = -(-counts // STEP)
         first_rows = offsets_of(rows + 1) + 1
         steps = np.full((first_rows[-1] + 1) * STEP, NO_TERM, np.int32)
-        shifts = np.repeat(first_rows[:-1] * STEP - words.offsets[:-1], words.counts)
-        steps[np.arange(len(shifts)) + shifts] = terms[words.codes]
+        shifts = np.repeat(first_rows[:-1] * STEP - offsets[:-1], counts)
+        steps[np.arange(len(shifts)) + shifts] = terms
         owners, places = spread(np.where(rows > 1, rows - 1, rows))
         return cls(steps.reshape(-1, STEP), first_rows[owners] + places, owners)
 
     def terms(self, chosen: np.ndarray | slice = slice(None), margin: int = 0) -> np.ndarray:
         """The terms of the chosen passages in order, one row each, with ``margin`` more steps on either side."""
         rows = self.firsts[chosen, None] + np.arange(-margin, 2 + margin)
-        return self.steps[rows].reshape(len(rows), (2 + 2 * margin) * STEP)
+        return self.steps.take(rows, axis=0).reshape(len(rows), (2 + 2 * margin) * STEP)
 
-    def project(self, term_vectors: np.ndarray) -> np.ndarray:
-        """Unit vectors along the sums of the passages' term vectors. A term counts once per step."""
-        sums = _row_sums(term_vectors, _once_per_row(self.steps))
-        return _unit(sums[self.firsts] + sums[self.firsts + 1])
+    def project(self, term_vectors: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
+        """Unit vectors along the sums of the chosen passages' term vectors. A term counts once per step."""
+        firsts = self.firsts[chosen]
+        start, stop = (firsts[0], firsts[-1] + 2) if len(firsts) else (0, 0)
+        sums = _row_sums(term_vectors, _once_per_row(self.steps[start:stop]))
+        return _unit((sums[:-1] + sums[1:]).take(firsts - start, axis=0))
 
     def gram_product(self, weights: np.ndarray, emphasis: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """``A.T @ (A @ basis)``, where a row of ``A`` is the sum of the TF-IDF rows of a passage's two steps.
@@ -97,8 +133,9 @@ def passage_counts(texts: DataFrame) -> DataFrame:
     """Each ``word`` of all ``text`` with the number of ``passages`` that hold it. The empty word is in all of them."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = plain_words(batch["text"])
-        terms = _once_per_row(Passages.of_words(words, np.arange(1, len(words.values) + 1, dtype=np.int32)).terms())
+        pieces, is_word, offsets = _plain_pieces(batch["text"])
+        words = Words.encode(pieces.filter(is_word), offsets)
+        terms = _once_per_row(Passages.of_terms(words.codes + 1, words.offsets).terms())
         found = np.bincount(terms.ravel(), minlength=len(words.values) + 1)
         found[NO_TERM] = len(terms)
         spellings = pa.concat_arrays([pa.array([""], words.values.type), words.values])
@@ -202,21 +239,23 @@ def _row_sums(vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _term_sums(vectors: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` terms, the sum of the vectors of the steps that hold it. Step 0 is blank."""
-    steps, found = np.nonzero(terms)[0], terms[terms != NO_TERM]
-    members = steps[np.argsort(found.astype(np.min_scalar_type(size)), kind="stable")]
+    """For each of ``size`` terms, the sum of the vectors of the steps that hold it."""
+    places = np.flatnonzero(terms != NO_TERM)
+    found = terms.take(places)
+    steps = places[np.argsort(found.astype(np.min_scalar_type(size)), kind="stable")] // STEP
     counts = np.bincount(found, minlength=size)
-    # A term's steps fill rows of their own, whose sums are summed in the same way until each term has one left.
-    while True:
-        rows = np.maximum(-(-counts // STEP), 1)
-        first_rows = offsets_of(rows) + 1
-        owners, ranks = spread(counts)
-        places = np.zeros(first_rows[-1] * STEP, np.int32)
-        places[first_rows[owners] * STEP + ranks] = members
-        vectors = _row_sums(vectors, places.reshape(-1, STEP))
-        if len(vectors) == size + 1:
-            return vectors[1:]
-        members, counts = np.arange(1, len(vectors)), rows
+    offsets, rests = offsets_of(counts), counts % _STEPS_AT_ONCE
+    sums, ones = np.zeros((size, vectors.shape[1]), vectors.dtype), np.ones(_STEPS_AT_ONCE, vectors.dtype)
+    # Frequent terms fill blocks of steps on their own. Terms with equally many steps left over share blocks.
+    for rest in np.unique(rests[rests > 0]):
+        alike, at_once = np.flatnonzero(rests == rest), _STEPS_AT_ONCE // rest
+        members = steps[offsets[alike, None] + np.arange(rest)]
+        for start in range(0, len(alike), at_once):
+            sums[alike[start : start + at_once]] = ones[:rest] @ vectors.take(members[start : start + at_once], axis=0)
+    for term in np.flatnonzero(counts >= _STEPS_AT_ONCE):
+        for block in steps[offsets[term] + rests[term] : offsets[term + 1]].reshape(-1, _STEPS_AT_ONCE):
+            sums[term] += ones @ vectors.take(block, axis=0)
+    return sums
 
 
 def _once_per_row(terms: np.ndarray) -> np.ndarray:

@@ -6,8 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from callboard.llm.decontamination import LeakSearch, drop_leaks, find_leaks, fit_index, subsequence_shares
-from callboard.llm.latent_space import STEP, Passages, fit_term_vectors, inverse_frequencies
+from callboard.llm.decontamination import (
+    BenchmarkIndex,
+    LeakSearch,
+    drop_leaks,
+    find_leaks,
+    fit_index,
+    subsequence_shares,
+)
+from callboard.llm.latent_space import STEP, Passages, fit_term_vectors, inverse_frequencies, plain_words
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.support.tables import assert_rows
 
@@ -127,3 +134,47 @@ def test_the_gram_product_equals_that_of_the_dense_matrix():
     lengths = np.maximum(np.linalg.norm(np.hstack(halves), axis=1), 1e-9)
     matrix = sum(halves) * (emphasis[passages.owners] / lengths)[:, None]
     assert passages.gram_product(weights, emphasis, basis) == pytest.approx(matrix.T @ matrix @ basis, abs=1e-3)
+
+
+def test_few_candidates_are_compared_word_by_word_and_no_leak_is_lost(monkeypatch):
+    rng, words, search = np.random.default_rng(0), [f"w{n}" for n in range(5000)], LeakSearch(copy_overlap=0.4)
+    items = [" ".join(rng.choice(words, 8 + n)) for n in range(50)]
+    # Made-up rewordings, whose overlaps lie on both sides of the bar.
+    texts = [" ".join([*rng.choice(words, 150), reworded(items[n % 50], n, 0.6)]) for n in range(100)]
+    vocabulary, weights = pa.array(words), np.append(0, 1 + 9 * rng.random(5000)).astype(np.float32)
+    sought, passages = Passages.cut(pa.array(items), vocabulary), Passages.cut(pa.array(texts), vocabulary)
+    found, wanted = np.indices((len(passages.owners), len(sought.owners))).reshape(2, -1)
+    shares, best = subsequence_shares(sought.terms(wanted), passages.terms(found, 1), weights), np.zeros((100, 50))
+    np.maximum.at(best, (passages.owners[found], sought.owners[wanted]), shares)
+    compared, overlaps = [], BenchmarkIndex._overlaps
+
+    def counted(index, needles, haystacks):
+        compared.append(len(needles))
+        return overlaps(index, needles, haystacks)
+
+    monkeypatch.setattr(BenchmarkIndex, "_overlaps", counted)
+    # In a space of one direction, every pair is a candidate.
+    index = BenchmarkIndex(vocabulary, weights, weights[:, None], sought, pa.array(range(50)), [[1]] * 50, search)
+    leaks = index.leaks_in(pa.record_batch({"key": range(100), "text": texts})).to_pylist()
+    truth = {pair: round(float(best[pair]), 4) for pair in zip(*np.nonzero(best >= search.copy_overlap))}
+    assert 20 < len(truth) < 80 and {(leak["key"], leak["item_id"]): leak["overlap"] for leak in leaks} == truth
+    assert sum(compared) < 0.05 * len(found)
+
+
+def test_passages_hold_the_plain_words_for_every_character():
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    # Made-up texts with each character before, inside and after a word.
+    texts = [" ".join(f"{one}A{one}b{one}" for one in characters[first::64]) for first in range(64)]
+    texts += [*(text or "" for text in ODD_TEXTS), "ends\u3000", "\xa0starts", "ends\xa0"]
+    words = plain_words(pa.array(texts))
+    wanted = Passages.of_terms(words.codes + 1, words.offsets)
+    for kind in (pa.string(), pa.large_string()):
+        passages = Passages.cut(pa.array(["left out", *texts], kind)[1:], words.values.cast(kind))
+        assert np.array_equal(passages.steps, wanted.steps) and np.array_equal(passages.owners, wanted.owners)
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", " ", "?!"]])
+def test_texts_without_words_have_no_passages(texts):
+    chunks = pa.chunked_array([[text] for text in texts], pa.string())
+    passages = Passages.cut(chunks.combine_chunks(), pa.array(["", "word"]))
+    assert not passages.steps.any() and passages.project(np.ones((3, 2), np.float32)).shape == (0, 2)
