@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from callboard.concurrency import for_each
 from callboard.functions.stamps import in_lookback, with_times
 from callboard.operators.joins import broadcast_if_small, join_on, measured_broadcasts_only, unmatched
-from callboard.operators.rows import stack
+from callboard.operators.merge import delete_where
+from callboard.operators.rows import no_rows, stack
 from callboard.plans.records import call_records
 from callboard.run_log import logged
 from callboard.schemas import BOARD_COLUMNS, SOURCE_COLUMNS, schema_of
@@ -45,7 +46,10 @@ class Archive:
 
         def write(table: str) -> None:
             is_rerun = exists(self.folder.spark, self.folder.path(table))
-            rows = stack([sources[table], self._forgotten_rows(table, sources)]) if is_rerun else sources[table]
+            # With the empty column stored, a load's search for applied changes skips these files by their statistics.
+            rows = stack([sources[table], no_rows(self.folder.spark, schema_of("change_id"))])
+            if is_rerun:
+                rows = stack([rows, self._forgotten_rows(table, sources)])
             dated = join_on(rows, days, ["eid"], "left").select(*rows.columns, "event_day")
             self.folder.replace_partitions(table, dated, "event_day")
             if is_rerun:
@@ -133,6 +137,11 @@ def daily_counts(archived: Sources) -> DataFrame:
     )
 
 
+def recount_days(archive: Archive, counts: DataFrame, days: Collection[date | None]) -> DataFrame:
+    """The :func:`daily_counts` of an archive in which only the given days have changed since it gave ``counts``."""
+    return stack([delete_where(counts, on_days(days)), daily_counts(archive.read(days))])
+
+
 def backfill_call_records(sources: Sources, target: TableFolder, settings: PollSettings = DEFAULTS) -> DataFrame:
     """Write every call's full record, replacing the creation days concerned; return the table as stored."""
     with logged("backfilling call records"):

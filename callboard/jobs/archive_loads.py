@@ -1,8 +1,9 @@
 """Keep the archive by day current from the change feed, touching only the days that change.
 
-New log rows are appended under their event's day. A day is rewritten only if a call or location in
-it gets a newer version, or if rows move in or out because their event has gained an earlier day. The
-new contents of all such days are stored first, so a load that stops half way is finished by the next.
+New log rows are appended under their event's day, and so are rows that move because their event has
+gained an earlier day. A day is rewritten only if rows move out of it, or if a call or location in it gets
+a newer version. The new contents of such days and the moving rows are stored first, so a load that stops
+half way is finished by the next.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from callboard.functions.times import time_literal
 from callboard.jobs.archive import Archive, days_of, event_days, on_days
 from callboard.jobs.ingest import set_aside
 from callboard.operators.joins import broadcast_if_small, join_on, measured_broadcasts_only, narrow_to
-from callboard.operators.rows import no_rows, stack, without_nulls
+from callboard.operators.rows import listed, no_rows, stack, without_nulls
 from callboard.plans.feed import VERSION_KEYS, changes_to, keyed_versions, new_changes, replace_versions
 from callboard.run_log import logged
 from callboard.schemas import SOURCE_COLUMNS, TABLES, schema_of
@@ -26,74 +27,99 @@ from callboard.sources.snapshots import VersionedTable
 from callboard.sources.storage import materialize
 
 # A row that ``is_final`` closes the list of a table's rows for a day, so that an emptied day is listed too.
+# A day without such a row keeps what it holds and gains the rows listed for it.
 _PENDING_DAYS = schema_of(*TABLES["change_feed"].names, "event_day", "is_final")
+_HAS_MOVED = "NOT old_day <=> new_day"
 
 
-def load_changes(archive: Archive, feed: DataFrame, through: datetime, after: datetime = datetime.min) -> None:
+def load_changes(
+    archive: Archive, feed: DataFrame, through: datetime, after: datetime = datetime.min
+) -> list[date | None]:
     """Apply the changes visible in a span of time to a stored archive, and quarantine those that fit no table.
 
     Applied rows keep their ``change_id``. Spans may therefore overlap, and an older version replaces nothing.
+    The result is the days that these changes may have altered.
     """
     spark = archive.folder.spark
     pending = VersionedTable(spark, f"{archive.folder.root}/_pending_days", _PENDING_DAYS)
     with logged(f"loading the archive through {through}"), measured_broadcasts_only(spark):
-        _rewrite_pending_days(archive, pending)
+        _rewrite_pending_days(archive, pending, is_resumed=True)
         is_due = (F.col("visible_at") > time_literal(after)) & (F.col("visible_at") <= time_literal(through))
         changes = materialize(empty_as_null(feed.where(is_due)))
         if changes.isEmpty():
-            return
+            return []
         events = broadcast_if_small(materialize(_touched_events(archive, changes)), copies=len(SOURCE_COLUMNS))
-        days = days_of(events.selectExpr("explode(array(old_day, new_day, NULL)) AS event_day"))
-        rewrites = for_each(spark, SOURCE_COLUMNS, lambda table: _rewrites(archive, table, days, events, changes))
+        days = list({None, *days_of(events.selectExpr("explode(array(old_day, new_day)) AS event_day"))})
+        left = days_of(events.where(_HAS_MOVED).selectExpr("old_day AS event_day"))
+        rewrites = for_each(spark, SOURCE_COLUMNS, lambda table: _rewrites(archive, table, days, left, events, changes))
         pending.replace(stack([no_rows(spark, _PENDING_DAYS), *rewrites.values()]))
-        _rewrite_pending_days(archive, pending)
+        _rewrite_pending_days(archive, pending, is_resumed=False)
         logs = [table for table in SOURCE_COLUMNS if table not in VERSION_KEYS]
         for_each(spark, logs, lambda table: _append(archive, table, days, events, changes))
         set_aside(changes, archive.folder)
+        return days
 
 
 def _touched_events(archive: Archive, changes: DataFrame) -> DataFrame:
     """The ``old_day`` and ``new_day`` of each event with a change. A call keeps its stamp, so days only get earlier."""
-    events = without_nulls(changes, ["eid"]).select("eid").distinct()
-    before = event_days(narrow_to(archive.read().agency_event, events, ["eid"])).toDF("eid", "old_day")
-    added = event_days(keyed_versions(changes, "agency_event"))
-    dated = events.join(before, "eid", "left").join(added, "eid", "left")
-    return dated.selectExpr("eid", "old_day", "least(old_day, event_day) AS new_day")
+    events = without_nulls(changes, ["eid"]).select("eid")
+    added = materialize(event_days(stack([events, keyed_versions(changes, "agency_event")])))
+    before = event_days(narrow_to(archive.read().agency_event, added, ["eid"])).toDF("eid", "old_day")
+    return added.join(before, "eid", "left").selectExpr("eid", "old_day", "least(old_day, event_day) AS new_day")
 
 
 def _rewrites(
-    archive: Archive, table: str, days: list[date | None], events: DataFrame, changes: DataFrame
+    archive: Archive,
+    table: str,
+    days: list[date | None],
+    left: list[date | None],
+    events: DataFrame,
+    changes: DataFrame,
 ) -> DataFrame:
-    """The whole new contents of the days of a table that cannot simply be appended to."""
-    present = archive.with_change_ids(table).where(on_days(days))
-    changed = join_on(present.select("eid"), events.where("NOT old_day <=> new_day"), ["eid"])
-    dirty = changed.selectExpr("explode(array(old_day, new_day)) AS event_day")
+    """The whole new contents of the days of a table that cannot simply be appended to, and the rows that leave them.
+
+    ``days`` are all days of the ``events``, and ``left`` those that some of them move out of.
+    """
+    stored = archive.with_change_ids(table)
+    leaving = join_on(stored.where(on_days(left)), events.where(_HAS_MOVED), ["eid"])
+    changed = leaving.select("event_day")
     if table in VERSION_KEYS:
         key = VERSION_KEYS[table]
-        applied = present.where("change_id IS NOT NULL").selectExpr(*key, "change_id AS applied")
+        applied = stored.where(on_days(days)).where("change_id IS NOT NULL").selectExpr(*key, "change_id AS applied")
         versions = join_on(keyed_versions(changes, table), applied, key, "left")
-        newer = versions.where("applied IS NULL OR change_id > applied")
-        dirty = dirty.union(join_on(newer, events, ["eid"]).select("new_day"))
-    dirty = materialize(dirty.distinct())
-    contents = present.where(on_days(days_of(dirty)))
+        newer = materialize(versions.where("applied IS NULL OR change_id > applied").drop("applied", "visible_at"))
+        changed = changed.union(join_on(newer, events, ["eid"]).select("new_day"))
+    dirty = days_of(changed)
+    contents = stored.where(on_days(dirty))
     if table in VERSION_KEYS:
         contents = replace_versions(contents, newer, table)
     refiled = join_on(contents, events, ["eid"], "left").withColumn("event_day", F.coalesce("new_day", "event_day"))
-    return stack([refiled, dirty.withColumn("is_final", F.lit(True))]).withColumn("src_table", F.lit(table))
+    names = listed(archive.folder.spark, "day", (day and day.isoformat() for day in dirty))
+    closing = names.selectExpr("date(day) AS event_day", "true AS is_final")
+    return stack([refiled, closing]).withColumn("src_table", F.lit(table))
 
 
-def _rewrite_pending_days(archive: Archive, pending: VersionedTable) -> None:
+def _rewrite_pending_days(archive: Archive, pending: VersionedTable, is_resumed: bool) -> None:
     def rewrite(table: str) -> None:
         own = rows.where(F.col("src_table") == table)
-        days = own.groupBy("event_day").agg(F.expr("count(*) = count(is_final) AS is_emptied")).collect()
         contents = own.where("is_final IS NULL").select(*SOURCE_COLUMNS[table], "change_id", "event_day")
-        if days:
-            archive.folder.replace_partitions(table, contents, "event_day")
-        for day in (row.event_day for row in days if row.is_emptied):
-            archive.folder.replace_partition(table, contents.drop("event_day").where("false"), "event_day", day)
+        days = [day for day in pending_days if day.src_table == table]
+        if replaced := [day.event_day for day in days if day.is_whole and day.has_rows]:
+            archive.folder.replace_partitions(table, contents.where(on_days(replaced)), "event_day")
+        if extended := [day.event_day for day in days if not day.is_whole]:
+            moving = contents.where(on_days(extended))
+            if is_resumed:
+                # An event has no rows under its new day but those that the stopped load has already moved.
+                present = archive.with_change_ids(table).where(on_days(extended))
+                moving = moving.exceptAll(narrow_to(present, moving, ["eid"]))
+            archive.folder.append_partitions(table, moving, "event_day")
+        for emptied in (day.event_day for day in days if not day.has_rows):
+            archive.folder.replace_partition(table, contents.drop("event_day").where("false"), "event_day", emptied)
 
     rows = pending.current()
     if rows is not None and not rows.isEmpty():
+        kinds = F.expr("any(is_final IS NOT NULL) AS is_whole"), F.expr("any(is_final IS NULL) AS has_rows")
+        pending_days = rows.groupBy("src_table", "event_day").agg(*kinds).collect()
         for_each(pending.spark, SOURCE_COLUMNS, rewrite)
         pending.replace(rows.where("false"))
 

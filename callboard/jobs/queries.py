@@ -265,15 +265,19 @@ def update_archive(
     if not by_day.is_exported():
         by_day.export(tables.sources())
 
-    def load(number: int, after: datetime, through: datetime) -> DataFrame:
+    spans = pairwise([datetime.min, *(clock + delay for delay in load_delays), datetime.max])
+    reports, counts = [], None
+    for number, (after, through) in enumerate(spans, start=1):
         report = VersionedTable(spark, f"{target.root}/_loads/{to_stamp(through)}", archive.DAILY_COUNTS)
         if report.current() is None:
-            load_changes(by_day, changes, through, after)
-            report.replace(archive.daily_counts(by_day.read()))
-        return report.current().selectExpr(f"{number} AS load_no", "*")
-
-    spans = pairwise([datetime.min, *(clock + delay for delay in load_delays), datetime.max])
-    return stack(load(number, *span) for number, span in enumerate(spans, start=1))
+            days = load_changes(by_day, changes, through, after)
+            if counts is None:
+                # An earlier run may have changed any day after its last report.
+                counts = report.replace(archive.daily_counts(by_day.read()))
+            else:
+                counts = report.replace(archive.recount_days(by_day, counts, days))
+        reports.append(report.current().selectExpr(f"{number} AS load_no", "*"))
+    return stack(reports)
 
 
 def backfill_call_records(
