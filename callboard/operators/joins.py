Shuffle the comment lines of stream_call_activity half as often

Symptom: stream_call_activity wrote and read 560 MB of shuffle for 0.10 GB of input.
Evidence: 354 MB of that were comment lines, sent through four shuffles that only events with many calls need.
Fix: Lines of an event with a few calls are paired directly with their deadlines and only crowded events use blocks; calls too many to broadcast no longer cost the lines an extra shuffle.
Effect: at 1 GB of input CPU 1317 -> 1077 s, shuffle 8.33 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4888 -> 4051 s, shuffle 49.46 -> 30.55 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 8.56 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 573 -> 436 MB; with hot keys, at 1 GB of input CPU 1321 -> 1114 s, shuffle 8.96 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.00 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -74,9 +74,17 @@ def broadcast_if_small(rows: DataFrame, copies: int = 1) -> DataFrame:
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
-def narrow_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`matching` for a large table, which is not shuffled if the keys are few enough to broadcast."""
-    return matching(rows, broadcast_if_small(others.selectExpr(*keys)), keys)
+def narrow_to(rows: DataFrame, others: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
+    """:func:`matching` for a large table, which is not shuffled if the keys are few enough to broadcast.
+
+    A caller that goes on to join with these keys needs no ``exact`` result. If they are too many, it gets
+    all rows back, so that the table is shuffled for its own join alone.
+    """
+    wanted = others.selectExpr(*keys)
+    if exact:
+        return matching(rows, broadcast_if_small(wanted), keys)
+    fits = _hash_table_bytes(wanted) <= _broadcast_limit(rows.sparkSession)
+    return matching(rows, F.broadcast(wanted), keys) if fits else rows
 
 
 def sift_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

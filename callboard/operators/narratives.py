@@ -21,6 +21,8 @@ from callboard.operators.skew import in_large_group
 # many narratives' worth of text.
 _MAX_SHARES = 8192
 _SHARES_PER_PARTITION = 16
+# A line is paired with up to this many moments. It would enter about as many blocks of a day's seconds.
+_PAIRED_MOMENTS = 8
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,7 @@ def leading_lines(
     form: NarrativeFormat,
     totals: Sequence[str] = (),
     sized_by: DataFrame | None = None,
+    trimmed: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Each group's lines that end within the limit, and the first line that does not.
 
@@ -68,6 +71,7 @@ def leading_lines(
     A line that does not lead its share of a group cannot lead the group. Shares are therefore
     trimmed first, in parallel. Where most lines belong to small groups, name a table to count the
     groups in as ``sized_by``. The lines are then read twice, but the small groups shuffled only once.
+    ``trimmed`` are further lines, already few per group, which take part only in the last step.
     """
     if sized_by is None:
         candidates = _trim_shares(lines, keys, form, totals)
@@ -75,7 +79,7 @@ def leading_lines(
         candidates = lines
     else:
         candidates = stack([lines.where(~is_large), _trim_shares(lines.where(is_large), keys, form, totals)])
-    return _trim(candidates, keys, form, totals)
+    return _trim(stack([candidates, *trimmed]), keys, form, totals)
 
 
 def leading_lines_as_of(
@@ -89,16 +93,31 @@ def leading_lines_as_of(
 ) -> DataFrame:
     """For each distinct key and ``tick`` of ``moments``, the leading lines among those known by then.
 
-    ``tick`` is a ``bigint`` column of both inputs. ``earlier`` is a result of this function for
-    other lines, which the new ones then extend.
+    ``tick`` is a ``bigint`` column of both inputs. Every moment has one, and a line without one has always
+    been known. ``earlier`` is a result of this function for other lines, which the new ones then extend.
 
-    Pairing every line with every moment of its group would be quadratic, so the two meet in
-    blocks, as in a Fenwick tree. Counting ticks from the group's first moment, a line enters the
+    Most groups have a few moments, and their lines are simply paired with those that know them. That would
+    be quadratic in a group with many moments, so the lines of such groups are read apart and put in blocks.
+    """
+    moments, trimmed = moments.select(*keys, tick), [] if earlier is None else [earlier]
+    if (is_crowded := in_large_group(moments, keys, _PAIRED_MOMENTS)) is not None:
+        trimmed.append(_trim_blocks(lines.where(is_crowded), moments.where(is_crowded), keys, tick, form, totals))
+        lines, moments = lines.where(~is_crowded), moments.where(~is_crowded)
+    pairs = join_on(lines.withColumnRenamed(tick, "_known_at"), broadcast_if_small(moments).distinct(), keys)
+    known = pairs.where(f"_known_at IS NULL OR _known_at <= `{tick}`")
+    return leading_lines(known, [*keys, tick], form, totals, trimmed=trimmed)
+
+
+def _trim_blocks(
+    lines: DataFrame, moments: DataFrame, keys: Sequence[str], tick: str, form: NarrativeFormat, totals: Sequence[str]
+) -> DataFrame:
+    """For each distinct moment, the leading lines of a few blocks that together hold all lines known by then.
+
+    The blocks are those of a Fenwick tree. Counting ticks from the group's first moment, a line enters the
     blocks named by the nearest multiples of 1, 2, 4, ... at or above its tick, and a moment reads
     those named by the nearest multiples at or below its own. They share exactly one block if the
     line is not later than the moment, and none otherwise. A single moment has a single block.
     """
-    moments = moments.select(*keys, tick)
     spans = (
         broadcast_if_small(moments)
         .groupBy(*keys)
@@ -120,8 +139,7 @@ def leading_lines_as_of(
     block_keys = [*keys, "_block"]
     entered = in_blocks(lines, "shiftleft(shiftright(_at - 1, bits) + 1, bits)")
     read = in_blocks(moments.distinct(), "shiftleft(shiftright(_at, bits), bits)").select(*block_keys, tick)
-    candidates = join_on(read, leading_lines(entered, block_keys, form, totals), block_keys)
-    return _trim(candidates if earlier is None else stack([earlier, candidates]), [*keys, tick], form, totals)
+    return join_on(read, leading_lines(entered, block_keys, form, totals), block_keys)
 
 
 def _trim_shares(lines: DataFrame, keys: Sequence[str], form: NarrativeFormat, totals: Sequence[str]) -> DataFrame:

@@ -15,13 +15,15 @@ LARGE_GROUP_ROWS = 1_000
 _MOST_LARGE_GROUPS = 10_000
 
 
-def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def in_large_group(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> Column | None:
     """Count the groups now, and return a test for the rows of the large ones; ``None`` if there are none.
 
     The test compares a hash of the keys, so it takes keys of any type, nulls included.
+    ``most_rows`` is the size of the largest group that is still small, if not that of the setting.
     """
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    most_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    if most_rows is None:
+        most_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
     sizes = rows.groupBy(F.expr(f"{group} AS id")).count().where(f"count > {most_rows}")
     largest = sizes.orderBy(F.desc("count")).take(_MOST_LARGE_GROUPS)
     return F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})") if largest else None

@@ -26,9 +26,11 @@ def usable_lines(evcom: DataFrame, settings: PollSettings = DEFAULTS) -> DataFra
     return narrative_lines(evcom.where(~is_noise("comm", settings.noise_rules)), settings)
 
 
-def usable_lines_of(evcom: DataFrame, events: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:
-    """The :func:`usable_lines` of the given events. The rules run only on the lines of those events."""
-    return without_noise(narrow_to(narrative_lines(evcom, settings), events, ["eid"]), settings)
+def usable_lines_of(
+    evcom: DataFrame, events: DataFrame, settings: PollSettings = DEFAULTS, exact: bool = True
+) -> DataFrame:
+    """The :func:`usable_lines` of the given events. The rules run only on the lines that :func:`narrow_to` leaves."""
+    return without_noise(narrow_to(narrative_lines(evcom, settings), events, ["eid"], exact), settings)
 
 
 def without_noise(lines: DataFrame, settings: PollSettings = DEFAULTS) -> DataFrame:

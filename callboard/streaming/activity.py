@@ -45,8 +45,8 @@ class CallActivityStream(FeedLanding):
         landed = self.land(step, without_unusable_log_rows(rows, self.settings))
         calls = materialize(self._open_calls(step, landed["agency_event"]))
         changes, is_near = self.rows_of_events(step, landed, calls), within_ranges_of(calls, "eid")
-        narratives = self._narratives(calls, stack([self.evcom.where(is_near), changes["evcom"]]))
-        counted = self._with_unit_counts(calls, stack([self.un_hi.where(is_near), changes["un_hi"]]))
+        narratives = self._narratives(calls, stack([self.evcom, changes["evcom"]]).where(is_near))
+        counted = self._with_unit_counts(calls, stack([self.un_hi, changes["un_hi"]]).where(is_near))
         activity = join_on(counted, narratives, ["eid", "last_second"], "left").fillna({"line_count": 0})
         is_final = step.has_passed("last_deadline")
         self.write(step, activity=activity.withColumn("is_final", is_final), open_calls=calls.where(~is_final))
@@ -72,7 +72,7 @@ class CallActivityStream(FeedLanding):
 
     def _narratives(self, calls: DataFrame, evcom: DataFrame) -> DataFrame:
         form = self.settings.narrative
-        lines = usable_lines_of(evcom, calls, self.settings)
+        lines = usable_lines_of(evcom, calls, self.settings, exact=False)
         lines = lines.withColumns({"line_count": F.lit(1), "last_second": second_number("visible_at")})
         leading = leading_lines_as_of(lines, calls, ["eid"], "last_second", form, totals=["line_count"])
         return leading.groupBy("eid", "last_second").agg(

@@ -100,6 +100,21 @@ def test_a_narrative_as_of_a_moment_has_each_line_known_by_then_once(spark):
     )
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 20])
+def test_odd_lines_count_alike_for_few_and_for_many_moments(spark, repeats):
+    twice, untimed, late, keyless = (1, 5, 2, "b", 1), (1, None, None, "c", 1), (1, 10, 1, "d", 1), (None, 1, 1, "e", 1)
+    lines = frame(spark, "k tick place text n", [twice, twice, untimed, late, keyless, (2, 3, 1, "f", 1)])
+    moments = frame(spark, "k tick", [*[(1, 4), (1, 5), (None, 5)] * repeats, (2, 2), (2, 3), (3, 1)])
+    earlier = frame(spark, "k tick place text n", [(1, 5, 1, "a", 7)])
+    leading = narratives.leading_lines_as_of(lines, moments, ["k"], "tick", FORM, ["n"], earlier)
+    assert_rows(
+        leading.groupBy("k", "tick").agg(narratives.narrative(narratives.gathered_lines(FORM), FORM), F.sum("n")),
+        (1, 4, "c", 1),
+        (1, 5, "a, b, b, c", 10),
+        (2, 3, "f", 1),
+    )
+
+
 @pytest.mark.parametrize(("copies", "text"), [(1, "a, b"), (2, "a, a, b, b"), (10**10, "a, " * 8 + "a")])
 def test_copies_repeat_each_line(spark, copies, text):
     assert_rows(spark.range(1).select(narratives.narrative(F.lit(["a", "b"]), FORM, F.lit(copies))), (text,))

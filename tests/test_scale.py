@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables: filters that reach the scan, and hot keys that are spread."""
 
 import re
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from callboard import Sources
 from callboard.catalog import QUERIES
 from callboard.learning.major_calls import with_outcome
+from callboard.operators.narratives import leading_lines_as_of
 from callboard.plans.board import next_board
 from callboard.plans.calls import accepted_calls
 from callboard.plans.collect import collect
@@ -18,8 +20,10 @@ from callboard.reports.incidents import repeat_address_events
 from callboard.reports.tuning import unit_lookback_tuning
 from callboard.reports.units import first_arrival_waits, peak_units_on_scene, unit_response_times
 from callboard.schemas import SOURCE_COLUMNS, TABLES
-from tests.support.rows import NOON, RECENT
+from callboard.settings import DEFAULTS
+from tests.support.rows import NOON, RECENT, call, line
 from tests.support.sessions import NO_BROADCASTS, configured, most_rows_shuffled_to_a_task, plan_of, rows_shuffled
+from tests.support.tables import assert_same, expected, write_tables
 
 HOT_ROWS = 12_000
 
@@ -108,6 +112,25 @@ def test_no_task_gets_even_half_of_a_hot_timeline_of_distinct_seconds(spark, job
     assert largest_task(spark, lambda: TIMELINE_JOBS[job](tables)) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("moments", [2, 50])
+def test_no_task_gets_even_half_of_a_hot_narrative_with_few_or_many_moments(spark, moments):
+    lines = generated(spark, "evcom").withColumn("tick", F.expr(f"bigint(lin_ord % {moments})"))
+    asked = spark.range(moments).selectExpr("0L AS eid", "id AS tick")
+    form = replace(DEFAULTS.narrative, limit=400)
+    assert largest_task(spark, lambda: leading_lines_as_of(lines, asked, ["eid"], "tick", form)) < HOT_ROWS / 2
+
+
+@pytest.mark.parametrize(("settings", "shuffles"), [({}, 2), (NO_BROADCASTS, 3)], ids=["few calls", "many calls"])
+def test_the_activity_stream_shuffles_a_line_only_to_join_and_to_trim_it(spark, tmp_path, settings, shuffles):
+    lines, results = [line("a", lin_ord=number) for number in range(1000)], []
+    others = [line("no call", eid=2), line("no event", eid=None), line(None), line("")]
+    tables = write_tables(tmp_path, agency_event=[call(), call(), call(eid=3)], evcom=[*lines, *others])
+    with configured(spark, settings):
+        shuffled = rows_shuffled(spark, lambda: results.append(QUERIES["stream_call_activity"](spark, tables)))
+    assert shuffled // len(lines) <= shuffles
+    assert_same(results[0], expected(tables, "stream_call_activity"))
+
+
 def test_the_noise_rules_run_only_on_the_lines_of_recent_events(spark, hostile_dir):
     above, _, below = plan_of(QUERIES["collect_comments"](spark, hostile_dir)).partition("LeftSemi")
     assert "DOR RESPONSE" in above and "DOR RESPONSE" not in below and "evcom" in below
